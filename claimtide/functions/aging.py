@@ -34,7 +34,9 @@ def is_not_void() -> Column:
     return ~F.col("claim_status_code").eqNullSafe("VOID")
 
 
-def days_outstanding(as_of: Day, billed: ColumnOrName = "billed_date", paid: ColumnOrName | None = "paid_date") -> Column:
+def days_outstanding(
+    as_of: Day, billed: ColumnOrName = "billed_date", paid: ColumnOrName | None = "paid_date"
+) -> Column:
     """Days from billing to payment, or to ``as_of`` while unpaid.
 
     Even a partial payment stops the clock. With ``paid=None`` the clock never stops.

@@ -44,7 +44,7 @@ def rounded_ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     Counting whole hundredths involves a single rounding.
     """
     part, whole = as_column(part).cast("decimal(30,2)"), as_column(whole).cast("decimal(30,2)")
-    size = F.abs(F.nullif(whole, F.lit(0)))
+    size = F.when(whole != 0, F.abs(whole))
     hundredths = whole_times(F.abs(part) * 200 + size, size * 2)
     signed = F.when((part < 0) != (whole < 0), -hundredths).otherwise(hundredths)
     return (signed * F.lit(Decimal("0.01"))).cast(TOTAL)

@@ -22,6 +22,11 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def referenced_by(rows: DataFrame, referrers: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``referrers``."""
+    return attach(rows, referrers.select(key).dropna().distinct(), [key], "left_semi")
+
+
 def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Repeat aggregates of each group on its rows; without keys, aggregates of all rows.
 

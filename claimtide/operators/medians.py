@@ -1,7 +1,7 @@
 """Exact medians of amounts.
 
-Spark's ``median`` holds a group's distinct values in one task's memory. That suits day counts,
-which the calendar bounds, but not money.
+Spark's ``median`` keeps a counter for each of a group's distinct values in one task's memory.
+That suits day counts, which the calendar bounds, but not money.
 """
 
 from collections.abc import Sequence
@@ -9,25 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtide.operators.scans import running_sum, scan
+from claimtide.operators.scans import group_sum, running_sum, scan_groups
 
 
 def exact_medians(frequencies: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Per key, the median of ``value`` as column ``name``, and the number of values as ``count``.
 
-    ``frequencies`` has one row per key and non-null value, with how often it occurs in ``count``.
-    For an even number of values the median is the mean of the middle two.
+    ``frequencies`` holds distinct rows with a non-null ``value`` and how often it occurs in
+    ``count``. For an even number of values the median is the mean of the middle two.
     """
-    placed = scan(
-        frequencies.select(*keys, value, "count"),
-        keys,
-        [value],
-        smaller=running_sum("count", include_current=False),
-        larger=running_sum("count", include_current=False, backwards=True),
-    )
+    tie_breaks = [column for column in frequencies.columns if column not in (*keys, value, "count")]
+    placed = scan_groups(frequencies, keys, [value, *tie_breaks], through=running_sum("count"), size=group_sum("count"))
     # A value is in the middle when neither side of it holds more than half of the group.
-    middle = placed.where(F.abs(F.col("smaller") - F.col("larger")) <= F.col("count"))
-    return middle.groupBy(*keys).agg(
-        ((F.min(value) + F.max(value)) / 2).alias(name),
-        F.max(F.col("smaller") + F.col("count") + F.col("larger")).alias("count"),
-    )
+    below, above = F.col("through") - F.col("count"), F.col("size") - F.col("through")
+    middle = placed.where(F.greatest(below, above) * 2 <= F.col("size"))
+    return middle.groupBy(*keys).agg(((F.min(value) + F.max(value)) / 2).alias(name), F.max("size").alias("count"))

@@ -1,169 +1,185 @@
 """Running values over ordered rows, for groups of any size.
 
-A window function needs a whole group in one task. That is fine where the calendar bounds a
-group, but not for the versions or payments of one claim, nor for a ranking of all accounts.
-:func:`scan` measures the groups first. If none is oversized it uses plain windows. Otherwise it
-cuts the large ones into pieces along their order, runs the windows piece by piece, and carries
-each piece's total over to the pieces after it. The result is the same either way.
+A window function needs its whole group in one task. That is fine where the calendar bounds a
+group, but nothing bounds the versions of one claim or a ranking of all accounts. Such rows are
+cut into pieces by range of their order. The windows run piece by piece, and a one-row summary
+of each piece is carried over to the others.
+
+:func:`by_group` sends only the groups that need it down that path; all others share a single
+shuffle and plain windows. The result is the same either way.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import Literal
+from functools import partial
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from claimtide.functions import ColumnOrName, as_column
+from claimtide.functions import ColumnOrName
+from claimtide.functions.money import or_zero
 from claimtide.operators.joins import attach
-from claimtide.session import materialize
+from claimtide.session import materialize, shuffle_partitions
 
-# Cutting is not worth it below this many rows per piece.
-MIN_PIECE_ROWS = 10_000
-# Bounds the cut points and the carried totals, and with them both broadcasts below.
-MAX_PIECES = 8192
-_PIECES_PER_PARTITION = 4
-_SAMPLES_PER_PIECE = 32
+# Session setting: groups of about this many rows or more are cut into pieces.
+HOT_GROUP_ROWS = "spark.claimtide.hotGroupRows"
+_DEFAULT_HOT_GROUP_ROWS = "100000"
+_PROBES_PER_HOT_GROUP = 100
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A running value: what is accumulated, how, and over which rows."""
-
-    kind: Literal["sum", "max", "last"]
-    value: Column
-    include_current: bool = True
-    backwards: bool = False
-
-    def over(self, keys: Sequence[str], order: Sequence[Column]) -> Column:
-        """The running value as a window expression."""
-        window = (
-            Window.partitionBy(*keys)
-            .orderBy(*(column.desc() if self.backwards else column for column in order))
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow if self.include_current else -1)
-        )
-        if self.kind == "sum":
-            return F.coalesce(F.sum(self.value).over(window), F.lit(0))
-        if self.kind == "max":
-            return F.max(self.value).over(window)
-        return F.last(self.value, ignorenulls=True).over(window)
-
-    def total(self, position: Column) -> Column:
-        """The aggregate that one piece hands on to the next."""
-        if self.kind == "sum":
-            return F.sum(self.value)
-        if self.kind == "max":
-            return F.max(self.value)
-        return (F.min_by if self.backwards else F.max_by)(self.value, F.when(self.value.isNotNull(), position))
-
-    def combine(self, within_piece: Column, carried: Column) -> Column:
-        """The running value of the whole group, from that of a piece and what was carried into it."""
-        if self.kind == "sum":
-            return within_piece + F.coalesce(carried, F.lit(0))
-        return (F.greatest if self.kind == "max" else F.coalesce)(within_piece, carried)
-
-
-def running_sum(value: ColumnOrName, *, include_current: bool = True, backwards: bool = False) -> Measure:
-    """Sum so far, or with ``backwards`` from here on; zero over no rows."""
-    return Measure("sum", as_column(value), include_current, backwards)
-
-
-def running_count(*, backwards: bool = False) -> Measure:
-    """The row's number in its group, from 1."""
-    return running_sum(F.lit(1), backwards=backwards)
+    """A value computed along ordered rows, and how it is put together from pieces.
+
+    Attributes:
+        within: The value over an ordered window.
+        summary: The aggregate that a piece hands on, given the column that orders its rows.
+        carry: What a piece receives, given the summaries and a window over the pieces.
+        combine: The final value, from the one within the piece and the one carried in.
+    """
+
+    within: Callable[[WindowSpec], Column]
+    summary: Callable[[Column], Column]
+    carry: Callable[[Column, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column] = F.coalesce
+
+
+class Scan(Protocol):
+    """Adds measures along ``order`` within each group. Except for ranks, ``order`` must have no ties."""
+
+    def __call__(self, rows: DataFrame, order: Sequence[ColumnOrName], **measures: Measure) -> DataFrame: ...
+
+
+def running_sum(value: ColumnOrName) -> Measure:
+    """Sum up to and including this row; zero while there is nothing to add."""
+    return Measure(
+        within=lambda rows: or_zero(F.sum(value).over(_so_far(rows))),
+        summary=lambda _: F.sum(value),
+        carry=lambda sums, pieces: F.sum(sums).over(_before(pieces)),
+        combine=lambda within, carried: within + or_zero(carried),
+    )
+
+
+def row_number() -> Measure:
+    """The row's place in its group, from 1."""
+    return replace(running_sum(F.lit(1)), within=lambda rows: F.row_number().over(rows).cast("bigint"))
+
+
+def rank() -> Measure:
+    """One more than the number of rows that sort strictly before this one."""
+    return replace(running_sum(F.lit(1)), within=lambda rows: F.rank().over(rows).cast("bigint"))
+
+
+def group_sum(value: ColumnOrName) -> Measure:
+    """Sum over the whole group, repeated on each row."""
+    return Measure(
+        within=lambda rows: F.sum(value).over(_whole(rows)),
+        summary=lambda _: F.sum(value),
+        carry=lambda sums, pieces: F.sum(sums).over(_whole(pieces)),
+        combine=lambda _, carried: carried,
+    )
 
 
 def earlier_max(value: ColumnOrName) -> Measure:
     """Largest value among the rows before this one."""
-    return Measure("max", as_column(value), include_current=False)
+    return Measure(
+        within=lambda rows: F.max(value).over(_before(rows)),
+        summary=lambda _: F.max(value),
+        carry=lambda largest, pieces: F.max(largest).over(_before(pieces)),
+        combine=F.greatest,
+    )
 
 
-def next_known(value: ColumnOrName) -> Measure:
-    """First non-null value from this row on."""
-    return Measure("last", as_column(value), backwards=True)
+def last_known(value: ColumnOrName) -> Measure:
+    """The latest non-null value up to and including this row."""
+    return Measure(
+        within=lambda rows: F.last(value, ignorenulls=True).over(_so_far(rows)),
+        summary=lambda position: F.max_by(value, F.when(F.isnotnull(value), position)),
+        carry=lambda lasts, pieces: F.last(lasts, ignorenulls=True).over(_before(pieces)),
+    )
 
 
 def previous_row(*columns: str) -> Measure:
     """Columns of the row before, as a struct that is null for the first row."""
-    return Measure("last", F.struct(*columns), include_current=False)
+    return Measure(
+        within=lambda rows: F.lag(F.struct(*columns)).over(rows),
+        summary=lambda position: F.max_by(F.struct(*columns), position),
+        carry=lambda lasts, pieces: F.lag(lasts).over(pieces),
+    )
 
 
 def next_row(*columns: str) -> Measure:
     """Columns of the row after, as a struct that is null for the last row."""
-    return Measure("last", F.struct(*columns), include_current=False, backwards=True)
+    return Measure(
+        within=lambda rows: F.lead(F.struct(*columns)).over(rows),
+        summary=lambda position: F.min_by(F.struct(*columns), position),
+        carry=lambda firsts, pieces: F.lead(firsts).over(pieces),
+    )
+
+
+def scan_all(rows: DataFrame, order: Sequence[ColumnOrName], **measures: Measure) -> DataFrame:
+    """Add measures along one order over all rows. Every column is checkpointed, so pass few."""
+    return _scan_pieces(["_all"], rows.withColumn("_all", F.lit(0)), order, **measures).drop("_all")
+
 
+def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **measures: Measure) -> DataFrame:
+    """Add measures along one order within each group; see :func:`by_group`."""
+    return by_group(rows, keys, lambda part, scan: scan(part, order, **measures))
 
-def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **measures: Measure) -> DataFrame:
-    """Add running measures per key, or over all rows if there are no keys.
 
-    ``order`` is ascending with nulls first (negate a number to reverse it) and must tell a
-    group's rows apart. Group sizes are measured when this is called, and every column of
-    ``rows`` may be checkpointed, so pass only those that are needed.
+def by_group(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
+    """Apply ``work``, which must treat each group on its own, with the scan that suits the group's size.
+
+    Ordinary groups are shuffled once by their keys, so whatever ``work`` groups, deduplicates or
+    scans within them needs no further shuffle. Hot groups reach ``work`` unshuffled and are cut
+    into pieces by each scan. The keys of ``rows`` are read once more to tell the two apart, so
+    pass a source table or a checkpoint rather than the result of a shuffle.
     """
-    columns = rows.columns
-    order = [as_column(column) for column in order]
-    ungrouped = not keys
-    if ungrouped:
-        rows, keys = materialize(rows.withColumn("_group", F.lit(0))), ["_group"]
-    piece_rows = _piece_rows(rows, keys)
-    if piece_rows is None:
-        return rows.select(*columns, *(measure.over(keys, order).alias(name) for name, measure in measures.items()))
-    scanned = _scan_pieces(rows if ungrouped else materialize(rows), keys, order, measures, piece_rows)
-    return scanned.select(*columns, *measures)
-
-
-def _piece_rows(rows: DataFrame, keys: Sequence[str]) -> int | None:
-    """The size to cut groups down to, or None if none would hold up its shuffle partition."""
-    row_count, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    if row_count is None:
-        return None
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece_rows = max(MIN_PIECE_ROWS, row_count // min(partitions * _PIECES_PER_PARTITION, MAX_PIECES))
-    return piece_rows if largest > 2 * piece_rows else None
-
-
-def _scan_pieces(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], measures: Mapping[str, Measure], piece_rows: int
-) -> DataFrame:
-    position = F.struct(*(column.alias(f"by{index}") for index, column in enumerate(order)))
-    cuts = _cut_points(rows, keys, position, piece_rows)
-    pieces = attach(rows.withColumn("_position", position), F.broadcast(cuts), keys).withColumn("_piece", _piece())
-    piece_keys = [*keys, "_piece"]
-
-    totals = (
-        pieces.where(F.isnotnull("_cuts"))
-        .groupBy(*piece_keys)
-        .agg(*(measure.total(F.col("_position")).alias(name) for name, measure in measures.items()))
-    )
-    carried = {
-        f"_carried_{name}": replace(measure, value=F.col(name), include_current=False).over(keys, [F.col("_piece")])
-        for name, measure in measures.items()
-    }
-    carries = totals.withColumns(carried).select(*piece_keys, *carried)
-
-    within = pieces.drop("_cuts").withColumns({name: each.over(piece_keys, order) for name, each in measures.items()})
-    return attach(within, F.broadcast(carries), piece_keys).withColumns(
-        {name: measure.combine(F.col(name), F.col(f"_carried_{name}")) for name, measure in measures.items()}
-    )
+    group = F.xxhash64(*keys)
+    hot = _hot_groups(rows, group)
+    ordinary = rows.where(~group.isin(hot)) if hot else rows
+    result = work(ordinary.repartition(*keys), partial(_scan_whole, keys))
+    return result.unionByName(work(rows.where(group.isin(hot)), partial(_scan_pieces, keys))) if hot else result
 
 
-def _cut_points(rows: DataFrame, keys: Sequence[str], position: Column, piece_rows: int) -> DataFrame:
-    """Per large group, the sorted positions that divide it into pieces of about ``piece_rows``.
+def _hot_groups(rows: DataFrame, group: Column) -> list[int]:
+    """The groups to cut up, judged from a random probe that affects speed but never the result.
 
-    The sample decides only where the cuts fall, never which rows are processed. It is
-    checkpointed so that every reader, and every retried task, sees the same cuts.
+    At most one per shuffle partition is returned; any further one is smaller than an average partition.
     """
-    sample = rows.select(*keys, position.alias("_position")).sample(min(1.0, _SAMPLES_PER_PIECE / piece_rows), seed=0)
-    numbered = sample.withColumn("_number", F.row_number().over(Window.partitionBy(*keys).orderBy("_position")))
-    chosen = numbered.where(F.col("_number") % min(_SAMPLES_PER_PIECE, piece_rows) == 0)
-    return materialize(chosen.groupBy(*keys).agg(F.sort_array(F.collect_list("_position")).alias("_cuts")))
+    hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, _DEFAULT_HOT_GROUP_ROWS))
+    probes = min(hot_rows, _PROBES_PER_HOT_GROUP)
+    sizes = rows.select(group.alias("group")).sample(probes / hot_rows, seed=0).groupBy("group").count()
+    largest = sizes.where(F.col("count") >= probes).orderBy(F.desc("count"))
+    return [row["group"] for row in largest.take(shuffle_partitions(rows.sparkSession))]
 
 
-def _piece() -> Column:
-    """How many of its group's cuts lie before the row, by binary search."""
-    strides = F.lit([2**power for power in range(MAX_PIECES.bit_length(), -1, -1)])
+def _scan_whole(keys: Sequence[str], rows: DataFrame, order: Sequence[ColumnOrName], **measures: Measure) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: measure.within(in_order) for name, measure in measures.items()})
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get("_cuts", passed + stride - 1) < F.col("_position"), passed + stride).otherwise(passed)
 
-    return F.when(F.isnull("_cuts"), 0).otherwise(F.aggregate(strides, F.lit(0), advance))
+def _scan_pieces(keys: Sequence[str], rows: DataFrame, order: Sequence[ColumnOrName], **measures: Measure) -> DataFrame:
+    # The checkpoint fixes the pieces, so that summaries, windows and retried tasks all see the same ones.
+    pieces = materialize(
+        rows.repartitionByRange(*keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumns({"_piece": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
+    )
+    piece_keys = ["_piece", *keys]
+    summaries = pieces.groupBy(*piece_keys).agg(
+        *(measure.summary(F.col("_position")).alias(name) for name, measure in measures.items())
+    )
+    piece_order = Window.partitionBy(*keys).orderBy("_piece")
+    carries = summaries.select(
+        *piece_keys,
+        *(measure.carry(F.col(name), piece_order).alias(f"_carried_{name}") for name, measure in measures.items()),
+    )
+    placed = pieces.repartitionById(shuffle_partitions(rows.sparkSession), "_piece")
+    # One row per piece and per hot group, so at most two for each shuffle partition.
+    scanned = attach(_scan_whole(piece_keys, placed, order, **measures), F.broadcast(carries), piece_keys)
+    return scanned.select(
+        *rows.columns,
+        *(measure.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, measure in measures.items()),
+    )

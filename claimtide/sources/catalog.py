@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimtide.session import new_folder
-from claimtide.sources.storage import StoredTable
+from claimtide.sources.storage import SnapshotTable
 
 LOOKUP = "lookup"
 STAGING = "staging"
@@ -15,7 +16,7 @@ BUILT_AT = "_built_at"
 
 
 def resolve_target(spark: SparkSession, target: str | None) -> str:
-    """The folder a job stores its tables in: the one given, else a new one for a trial run."""
+    """The folder a job stores its tables in: the one given, else a new one in the shared folder."""
     return target.rstrip("/") if target else new_folder(spark)
 
 
@@ -35,31 +36,34 @@ def publish_table(rows: DataFrame, target: str | None, namespace: str, name: str
     """
     spark = rows.sparkSession
     target = resolve_target(spark, target)
-    table = StoredTable(spark, f"{target}/{namespace}/{name}")
-    table.replace(rows.withColumn(BUILT_AT, F.current_timestamp()))
-    stored = table.read()
-
+    stamped = rows.withColumn(BUILT_AT, F.current_timestamp())
+    table = SnapshotTable(spark, f"{target}/{namespace}/{name}", rows.schema)
+    folder = table.replace(stamped)
     _create_namespace(spark, target, namespace)
-    full_name = f"{namespace}.{name}"
-    if spark.catalog.tableExists(full_name):
-        if spark.catalog.getTable(full_name).tableType != "EXTERNAL":
-            raise ValueError(f"{full_name} exists and was not published by a build; it is left as it is")
-        if spark.table(full_name).dtypes == stored.dtypes:
-            spark.sql(f"ALTER TABLE {full_name} SET LOCATION {_quoted(table.location)}")
-            return stored.drop(BUILT_AT)
-        # Dropping an external table leaves its files alone.
-        spark.sql(f"DROP TABLE {full_name}")
-    spark.catalog.createTable(full_name, path=table.location, source="parquet", schema=stored.schema)
-    return stored.drop(BUILT_AT)
+    _point_table_at(spark, f"{namespace}.{name}", folder, stamped.schema)
+    return table.read()
 
 
 def read_published(spark: SparkSession, target: str, namespace: str, name: str) -> DataFrame:
     """A table that :func:`publish_table` stored earlier, read without the catalog."""
-    return StoredTable(spark, f"{target.rstrip('/')}/{namespace}/{name}").read().drop(BUILT_AT)
+    return SnapshotTable(spark, f"{target.rstrip('/')}/{namespace}/{name}").read().drop(BUILT_AT)
+
+
+def _point_table_at(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and was not published by a build; it is left as it is")
+        if spark.table(name).schema.simpleString() == schema.simpleString():
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
+            return
+        # Dropping an external table removes its catalog entry and leaves its files alone.
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)
 
 
 def _create_namespace(spark: SparkSession, target: str, namespace: str) -> None:
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_quoted(f'{target}/{namespace}')}")
+    if not spark.catalog.databaseExists(namespace):
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_quoted(f'{target}/{namespace}')}")
 
 
 def _quoted(text: str) -> str:

@@ -154,7 +154,9 @@ RAW_THERAPIES = Table(
     },
 )
 
-CLAIM_EXPORT_LINES = Table("claim_export_lines", {"line_id": Kind.SEQUENCE, **_all(Kind.TEXT, "file_name", "line_text")})
+CLAIM_EXPORT_LINES = Table(
+    "claim_export_lines", {"line_id": Kind.SEQUENCE, **_all(Kind.TEXT, "file_name", "line_text")}
+)
 
 ICD_CODES = Table("icd_codes", {**_all(Kind.TEXT, "icd_code", "parent_code", "description"), "is_billable": Kind.FLAG})
 

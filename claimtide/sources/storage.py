@@ -1,177 +1,130 @@
 """Parquet tables that survive a job being stopped half way through a write.
 
-Overwriting a Parquet folder deletes the old rows before the new ones exist. Here every write
-goes to a new folder instead, and takes effect only when a small numbered commit file that lists
-the live folders is renamed into place::
+Overwriting a Parquet folder deletes the old rows before the new ones exist. So every write goes
+to a new numbered folder instead, and counts only once Spark has marked it as finished::
 
-    <table>/data/write=<id>/[<partition column>=<value>/]part-*.parquet
-    <table>/commits/<number>.json
+    <table>/write=<number>-<label>/[<partition column>=<value>/]part-*.parquet
+    <table>/write=<number>-<label>/_SUCCESS
 
-Readers see the table before a write or after it, never in between. Nothing is ever deleted;
-:meth:`StoredTable.superseded_folders` tells housekeeping what can go. A table has one writer
-at a time.
+Readers see a table before a write or after it, never in between, and the labels of the finished
+writes tell a restarted job what is already done. Nothing is ever deleted here; the folders that
+``superseded`` lists are left to housekeeping. A table has one writer at a time.
 """
 
-import json
-import uuid
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_UNDIVIDED = "all"
-
-
-@dataclass(frozen=True)
-class _Commit:
-    number: int = 0
-    schema: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    notes: dict[str, object] = field(default_factory=dict)
+_LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 
 
 class StoredTable:
-    """A table at ``path``, optionally divided by one non-null date or integer column."""
+    """The writes of one table. Without a ``schema`` it is read from the stored files."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
-        self.partition_by = partition_by
-        self._files = _Files(spark, path)
+        self.schema = schema
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path = self._files.makeQualified(self._hadoop_path(path)).toString()
 
-    @property
-    def exists(self) -> bool:
-        """Whether any write has been committed."""
-        return self._files.exists(_commit_file(1))
+    def labels(self) -> list[str]:
+        """The labels of the finished writes, oldest first."""
+        return [folder.rpartition("/")[2].partition("-")[2] for folder in self._finished()]
 
-    @property
-    def notes(self) -> Mapping[str, object]:
-        """What writers recorded together with their rows, such as the deliveries already merged."""
-        return self._current().notes
+    def _finished(self) -> list[str]:
+        return [marker.removesuffix("/_SUCCESS") for marker in self._find("write=*/_SUCCESS")]
 
-    @property
-    def partitions(self) -> set[str]:
-        """The partition values written so far, as text, including those that came out empty."""
-        return set(self._current().folders)
+    def _find(self, pattern: str) -> list[str]:
+        found = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}"))
+        return sorted(entry.getPath().toString() for entry in found)
 
-    @property
-    def location(self) -> str:
-        """The one folder that holds an undivided table after a full replacement."""
-        (folder,) = self._current().folders[_UNDIVIDED]
-        return self._files.path(folder)
+    def _next_folder(self, label: str) -> str:
+        if not _LABEL.fullmatch(label):
+            raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-', got {label!r}")
+        numbers = [int(folder.rpartition("=")[2].partition("-")[0]) for folder in self._find("write=*")]
+        return f"{self.path}/write={max(numbers, default=0) + 1:08d}-{label}"
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The committed rows, of all partitions or of the given ones."""
-        current = self._current()
-        if current.schema is None:
-            raise FileNotFoundError(f"Nothing is stored at {self._files.path('')}")
-        schema = StructType.fromJson(current.schema)
-        wanted = current.folders if partitions is None else map(str, partitions)
-        folders = [self._files.path(folder) for value in wanted for folder in current.folders.get(value, [])]
+    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*partition_by).mode("append").parquet(folder)
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self._files.path("data"))
-        return reader.parquet(*folders).select(*schema.names)
-
-    def create(self, schema: StructType) -> None:
-        """Start the table out empty, unless it exists."""
-        if not self.exists:
-            self._commit(_Commit(), schema, {}, {})
-
-    def replace(
-        self, rows: DataFrame, partitions: Iterable[object] | None = None, notes: Mapping[str, object] | None = None
-    ) -> None:
-        """Replace the whole table, or only the given partitions; one without new rows is emptied."""
-        current = self._current()
-        written = self._write(rows)
-        if partitions is not None:
-            emptied = {str(value): [] for value in partitions}
-            if strays := written.keys() - emptied.keys():
-                raise ValueError(f"Rows fall outside the partitions to replace: {sorted(strays)}")
-            written = current.folders | emptied | written
-        self._commit(current, rows.schema, written, notes or {})
-
-    def append(self, rows: DataFrame, notes: Mapping[str, object] | None = None) -> None:
-        """Add rows to those already stored."""
-        current = self._current()
-        grown = {value: current.folders.get(value, []) + added for value, added in self._write(rows).items()}
-        self._commit(current, rows.schema, current.folders | grown, notes or {})
-
-    def superseded_folders(self) -> list[str]:
-        """Data folders the table no longer uses. Ask only while no write is under way."""
-        live = {folder for folders in self._current().folders.values() for folder in folders}
-        found = [folder for write in self._files.subfolders("data") for folder in self._leaves(f"data/{write}").values()]
-        return [self._files.path(folder) for folder in sorted(found) if folder not in live]
-
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        folder = f"data/write=w{uuid.uuid4().hex}"
-        if self.partition_by:
-            # Rebalancing gives few, evenly sized files per partition and spreads a huge one over tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
-        writer.parquet(self._files.path(folder))
-        return {value: [leaf] for value, leaf in self._leaves(folder).items()}
-
-    def _leaves(self, folder: str) -> dict[str, str]:
-        if not self.partition_by:
-            return {_UNDIVIDED: folder}
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in self._files.subfolders(folder) if "=" in name}
-
-    def _current(self) -> _Commit:
-        # Commits are numbered without gaps, so the last is found without listing them all.
-        number, stride = 0, 1
-        while stride:
-            if self._files.exists(_commit_file(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        return _Commit(**json.loads(self._files.read(_commit_file(number)))) if number else _Commit()
-
-    def _commit(self, base: _Commit, schema: StructType, folders: dict[str, list[str]], notes: Mapping) -> None:
-        commit = _Commit(base.number + 1, schema.toNullable().jsonValue(), folders, {**base.notes, **notes})
-        self._files.create(_commit_file(commit.number), json.dumps(asdict(commit)))
-
-
-def _commit_file(number: int) -> str:
-    return f"commits/{number:010d}.json"
-
-
-class _Files:
-    """The few file operations a table needs, on whichever file system Spark is configured for."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._hadoop_path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._root = self._system.makeQualified(self._hadoop_path(root)).toString()
-
-    def path(self, name: str) -> str:
-        return f"{self._root}/{name}"
-
-    def exists(self, name: str) -> bool:
-        return self._system.exists(self._at(name))
-
-    def subfolders(self, name: str) -> list[str]:
-        entries = self._system.listStatus(self._at(name)) if self.exists(name) else []
-        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
-
-    def read(self, name: str) -> str:
-        stream = self._system.open(self._at(name))
-        try:
-            return stream.readAllBytes().decode()
-        finally:
-            stream.close()
-
-    def create(self, name: str, text: str) -> None:
-        """Make the file appear whole or not at all."""
-        draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.exists(name) or not self._system.rename(draft, self._at(name)):
-            raise FileExistsError(f"Another writer committed {self.path(name)} first")
-
-    def _at(self, name: str):
-        return self._hadoop_path(self.path(name))
+            if self.schema is None:
+                raise FileNotFoundError(f"Nothing is stored at {self.path}")
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
+        reader = self.spark.read.option("basePath", self.path)
+        if self.schema is None:
+            return reader.parquet(*folders).drop("write")
+        return reader.schema(self.schema).parquet(*folders).select(*self.schema.names)
+
+
+class SnapshotTable(StoredTable):
+    """A table that each write replaces in full."""
+
+    def replace(self, rows: DataFrame, label: str = "build") -> str:
+        """Make ``rows`` the table's content, and return the folder that holds them."""
+        folder = self._next_folder(label)
+        self._write(rows, folder)
+        return folder
+
+    def read(self) -> DataFrame:
+        """The rows of the last finished write."""
+        return self._read(self._finished()[-1:])
+
+    def superseded(self) -> list[str]:
+        """Folders older than the table's content."""
+        finished = self._finished()
+        return [folder for folder in self._find("write=*") if finished and folder < finished[-1]]
+
+
+class GrowingTable(StoredTable):
+    """A table to which each write adds rows."""
+
+    def append(self, rows: DataFrame, label: str = "load", partition_by: Sequence[str] = ()) -> None:
+        """Add ``rows``, all of them or none."""
+        self._write(rows, self._next_folder(label), partition_by)
+
+    def read(self) -> DataFrame:
+        """The rows of every finished write."""
+        return self._read(self._finished())
+
+
+class PartitionedTable(StoredTable):
+    """A table divided by one non-null date or integer column; a write replaces some of its partitions."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str, schema: StructType | None = None):
+        super().__init__(spark, path, schema)
+        self.partition_by = partition_by
+
+    def replace(self, rows: DataFrame, partitions: Iterable[object], label: str = "build") -> None:
+        """Replace ``partitions`` together. One for which there are no rows is emptied."""
+        folder = self._next_folder(label)
+        for value in partitions:
+            self._files.mkdirs(self._hadoop_path(f"{folder}/{self.partition_by}={value}"))
+        # Rebalancing gives few, evenly sized files per partition and spreads a huge one over tasks.
+        self._write(rows.hint("rebalance", self.partition_by), folder, [self.partition_by])
+
+    def partitions(self) -> dict[str, str]:
+        """Each partition value written so far, as text, with the folder that now holds it."""
+        finished = set(self._finished())
+        folders = [folder for folder in self._partition_folders() if folder.rpartition("/")[0] in finished]
+        return {folder.rpartition("=")[2]: folder for folder in folders}
+
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The rows of all partitions, or of the given ones."""
+        stored = self.partitions()
+        wanted = stored if partitions is None else map(str, partitions)
+        return self._read([stored[value] for value in wanted if value in stored])
+
+    def superseded(self) -> list[str]:
+        """Partition folders that a later finished write has replaced."""
+        stored = self.partitions()
+        return [folder for folder in self._partition_folders() if folder < stored.get(folder.rpartition("=")[2], "")]
+
+    def _partition_folders(self) -> list[str]:
+        return self._find(f"write=*/{self.partition_by}=*")

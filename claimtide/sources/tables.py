@@ -56,8 +56,8 @@ def _casts(found: StructType, table: Table) -> list[str]:
         raise ValueError(f"{table.name} lacks the columns {', '.join(missing)}")
     casts = []
     for name, kind in table.columns.items():
-        text_id = kind is Kind.ID and isinstance(types[name], StringType)
-        casts.append(f"CAST({name if name in types else 'NULL'} AS {'string' if text_id else SQL_TYPES[kind]}) AS {name}")
+        sql_type = "string" if kind is Kind.ID and isinstance(types[name], StringType) else SQL_TYPES[kind]
+        casts.append(f"CAST({name if name in types else 'NULL'} AS {sql_type}) AS {name}")
     return casts
 
 

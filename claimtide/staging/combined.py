@@ -1,7 +1,5 @@
 """Several staged tables presented as one."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,14 +58,12 @@ def clinical_timeline(referrals: DataFrame, orders: DataFrame, therapies: DataFr
             *(F.col(column).alias(name) for name, column in more.items()),
         )
 
-    timeline = reduce(
-        lambda first, second: first.unionByName(second, allowMissingColumns=True),
-        [
-            events(referrals, "REFERRAL", "referral_id", "referral_status", "received_at"),
-            events(orders, "ORDER", "order_id", "order_status", "order_date", parent_id="referral_id"),
-            events(therapies, "THERAPY", "therapy_id", "end_reason", "start_date", parent_id="order_id", end_date="end_date"),
-        ],
+    referred = events(referrals, "REFERRAL", "referral_id", "referral_status", "received_at")
+    ordered = events(orders, "ORDER", "order_id", "order_status", "order_date", parent_id="referral_id")
+    treated = events(
+        therapies, "THERAPY", "therapy_id", "end_reason", "start_date", parent_id="order_id", end_date="end_date"
     )
+    timeline = treated.unionByName(ordered, allowMissingColumns=True).unionByName(referred, allowMissingColumns=True)
     ends_in_order = F.isnull("end_date") | (F.col("end_date") >= F.col("start_date"))
     return timeline.select(
         "record_kind",

@@ -12,10 +12,12 @@ from enum import Enum, auto
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimtide.operators.joins import referenced_by
 from claimtide.operators.versions import current_versions
 from claimtide.sources import schemas
 from claimtide.sources.schemas import Kind, Table
 from claimtide.sources.tables import read_table
+from claimtide.staging.combined import billing_ledger
 
 LOADED_AT = "_loaded_at"
 BALANCE = "coalesce(billed_amount, 0) - coalesce(paid_amount, 0) - coalesce(adjustment_amount, 0)"
@@ -151,10 +153,18 @@ class Staged:
     def _stage(self, model: StagingModel) -> DataFrame:
         return model.stage(self.raw(model.table))
 
+    def delivered(self, model: StagingModel) -> DataFrame:
+        """A table cleaned row by row, with its copies and old versions still in it."""
+        return model.clean(self.raw(model.table))
+
     @property
     def claim_versions(self) -> DataFrame:
         """Every delivered version of every claim, copies included."""
-        return CLAIMS.clean(self.raw(CLAIMS.table))
+        return self.delivered(CLAIMS)
+
+    def claims_named_by(self, rows: DataFrame) -> DataFrame:
+        """The current claims that ``rows`` refer to, found without ranking the versions of all others."""
+        return CLAIMS.stage(referenced_by(self.raw(CLAIMS.table), rows, "claim_id"))
 
     @property
     def claims(self) -> DataFrame:
@@ -191,6 +201,11 @@ class Staged:
         """Each adjustment once."""
         return self._stage(ADJUSTMENTS)
 
+    @property
+    def ledger(self) -> DataFrame:
+        """Each charge, payment and adjustment once, as one signed ledger."""
+        return billing_ledger(self.charges, self.payments, self.adjustments)
+
     @property
     def referrals(self) -> DataFrame:
         """One row per referral."""
