@@ -32,6 +32,11 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return ratio(part, whole) * 100
 
 
+def exact_count(count: ColumnOrName) -> Column:
+    """A count as a decimal, so that the product of two cannot overflow."""
+    return as_column(count).cast("decimal(16,0)")
+
+
 def whole_times(dividend: Column, divisor: Column) -> Column:
     """How often the divisor fits into the dividend, exactly, truncated toward zero."""
     return F.call_function("div", dividend, divisor)

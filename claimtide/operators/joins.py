@@ -27,6 +27,17 @@ def referenced_by(rows: DataFrame, referrers: DataFrame, key: str) -> DataFrame:
     return attach(rows, referrers.select(key).dropna().distinct(), [key], "left_semi")
 
 
+def fan_out(rows: DataFrame, details: DataFrame, key: str, detail_key: str) -> DataFrame:
+    """Left-join rows that are unique in ``key`` to their few ``details``, one per ``detail_key``.
+
+    ``has_detail`` tells a match from a row without any. ``is_first`` is true on exactly one result
+    per input row, so that rows and details can be totalled in the same pass.
+    """
+    numbered = details.withColumn("_number", F.row_number().over(Window.partitionBy(key).orderBy(detail_key)))
+    marks = {"has_detail": F.isnotnull("_number"), "is_first": F.coalesce("_number", F.lit(1)) == 1}
+    return rows.join(numbered, key, "left").withColumns(marks).drop("_number")
+
+
 def with_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Repeat aggregates of each group on its rows; without keys, aggregates of all rows.
 

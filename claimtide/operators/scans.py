@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimtide.functions import ColumnOrName
-from claimtide.functions.money import or_zero
 from claimtide.operators.joins import attach
 from claimtide.session import materialize, shuffle_partitions
 
@@ -52,12 +51,12 @@ class Scan(Protocol):
 
 
 def running_sum(value: ColumnOrName) -> Measure:
-    """Sum up to and including this row; zero while there is nothing to add."""
+    """Sum up to and including this row; null while there is nothing to add."""
     return Measure(
-        within=lambda rows: or_zero(F.sum(value).over(_so_far(rows))),
+        within=lambda rows: F.sum(value).over(_so_far(rows)),
         summary=lambda _: F.sum(value),
         carry=lambda sums, pieces: F.sum(sums).over(_before(pieces)),
-        combine=lambda within, carried: within + or_zero(carried),
+        combine=lambda within, carried: F.coalesce(within + carried, within, carried),
     )
 
 
@@ -183,3 +182,15 @@ def _scan_pieces(keys: Sequence[str], rows: DataFrame, order: Sequence[ColumnOrN
         *rows.columns,
         *(measure.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, measure in measures.items()),
     )
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -129,7 +129,8 @@ def rollforward(ledger: DataFrame, claims: DataFrame) -> DataFrame:
 
     An entry belongs to the payer of its current claim, and to the null payer without one.
     """
-    entries = attach(ledger.where(F.isnotnull("entry_date")), claims.select("claim_id", "payer_id"), ["claim_id"])
+    dated = ledger.where(F.isnotnull("entry_date")).select("entry_kind", "entry_id", "claim_id", "entry_date", "amount")
+    entries = attach(dated.distinct(), claims.select("claim_id", "payer_id"), ["claim_id"])
     months = entries.groupBy("payer_id", month_of("entry_date").alias("ledger_month")).agg(
         total("amount", where=is_entry(CHARGE)).alias("charges"),
         total("amount", where=is_entry(PAYMENT)).alias("payments"),

@@ -100,7 +100,7 @@ def ar_roll_rates(spark: SparkSession, source: str, settings: Settings = DEFAULT
 def ar_rollforward(spark: SparkSession, source: str) -> DataFrame:
     """The monthly walk from each payer's opening to its closing balance, according to the ledger."""
     staged = Staged(spark, source)
-    return ids_as_text(history.rollforward(staged.ledger, staged.claims))
+    return ids_as_text(history.rollforward(staged.delivered_ledger, staged.claims))
 
 
 def ar_expected_outcome(spark: SparkSession, source: str) -> DataFrame:

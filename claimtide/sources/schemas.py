@@ -166,6 +166,9 @@ DENIAL_REASONS = Table(
 )
 
 LOOKUPS = (ICD_CODES, DENIAL_REASONS)
+BILLING_TABLES = (RAW_CLAIMS, RAW_DENIALS, RAW_CHARGES, RAW_PAYMENTS, RAW_ADJUSTMENTS, CLAIM_EXPORT_LINES)
+CLINICAL_TABLES = (RAW_PATIENTS, RAW_REFERRALS, RAW_ORDERS, RAW_THERAPIES)
+SOURCE_TABLES = BILLING_TABLES + CLINICAL_TABLES + LOOKUPS
 
 # The values that the billing system documents for its status and category codes.
 ACCEPTED_VALUES = {

@@ -141,7 +141,11 @@ THERAPIES = StagingModel("stg_therapies", schemas.RAW_THERAPIES, Repeats.KEPT)
 
 @dataclass(frozen=True)
 class Staged:
-    """The staged tables of one source, as lazy DataFrames. Nothing is stored or published."""
+    """The staged tables of one source, as lazy DataFrames. Nothing is stored or published.
+
+    The ledgers come with their redelivered copies. Spark cannot push a filter below the removal
+    of copies, so each job first picks its rows and columns and then calls ``distinct``.
+    """
 
     spark: SparkSession
     source: str
@@ -153,14 +157,13 @@ class Staged:
     def _stage(self, model: StagingModel) -> DataFrame:
         return model.stage(self.raw(model.table))
 
-    def delivered(self, model: StagingModel) -> DataFrame:
-        """A table cleaned row by row, with its copies and old versions still in it."""
+    def _clean(self, model: StagingModel) -> DataFrame:
         return model.clean(self.raw(model.table))
 
     @property
     def claim_versions(self) -> DataFrame:
         """Every delivered version of every claim, copies included."""
-        return self.delivered(CLAIMS)
+        return self._clean(CLAIMS)
 
     def claims_named_by(self, rows: DataFrame) -> DataFrame:
         """The current claims that ``rows`` refer to, found without ranking the versions of all others."""
@@ -187,24 +190,24 @@ class Staged:
         return self._stage(PATIENTS)
 
     @property
-    def charges(self) -> DataFrame:
-        """Each charge line once."""
-        return self._stage(CHARGES)
+    def delivered_charges(self) -> DataFrame:
+        """Charge lines, copies included."""
+        return self._clean(CHARGES)
 
     @property
-    def payments(self) -> DataFrame:
-        """Each cash posting once."""
-        return self._stage(PAYMENTS)
+    def delivered_payments(self) -> DataFrame:
+        """Cash postings, copies included."""
+        return self._clean(PAYMENTS)
 
     @property
-    def adjustments(self) -> DataFrame:
-        """Each adjustment once."""
-        return self._stage(ADJUSTMENTS)
+    def delivered_adjustments(self) -> DataFrame:
+        """Adjustments, copies included."""
+        return self._clean(ADJUSTMENTS)
 
     @property
-    def ledger(self) -> DataFrame:
-        """Each charge, payment and adjustment once, as one signed ledger."""
-        return billing_ledger(self.charges, self.payments, self.adjustments)
+    def delivered_ledger(self) -> DataFrame:
+        """Charges, payments and adjustments as one signed ledger, copies included."""
+        return billing_ledger(self.delivered_charges, self.delivered_payments, self.delivered_adjustments)
 
     @property
     def referrals(self) -> DataFrame:
