@@ -22,3 +22,8 @@ def expand(statement: str) -> str:
 def crosscheck_sql(name: str) -> str:
     """The self-contained statement called ``name``."""
     return expand(_files()[name].read_text(encoding="utf-8"))
+
+
+def has_crosscheck(name: str) -> bool:
+    """Whether there is a statement called ``name``."""
+    return name in _files()

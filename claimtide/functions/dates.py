@@ -35,6 +35,11 @@ def days_between(start: Day, end: Day) -> Column:
     return F.datediff(as_day(end), as_day(start))
 
 
+def days_covered(first: Day, last: Day) -> Column:
+    """Number of days from ``first`` through ``last``, both included."""
+    return days_between(first, last) + 1
+
+
 def elapsed_days(start: Day, end: Day) -> Column:
     """Days from ``start`` to ``end``; null when the dates are the wrong way around."""
     days = days_between(start, end)

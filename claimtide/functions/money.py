@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from claimtide.functions import ColumnOrName, as_column
 
+AMOUNT = "decimal(12,2)"
+BALANCE = "decimal(14,2)"
 TOTAL = "decimal(24,2)"
 
 

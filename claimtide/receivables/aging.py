@@ -49,25 +49,31 @@ def aged_claim_details(aged: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def aging_groups(claims: DataFrame, denials: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Open receivables per payer and bucket. A payer with several names or types has a row for each."""
-    receivables = age_claims(claims, denials.where("is_open"), settings).where("is_open_ar")
-    return receivables.groupBy("payer_id", "payer_name", "payer_type", "ar_aging_bucket", "ar_aging_bucket_order").agg(
-        F.count("*").alias("claim_count"),
-        F.count_distinct("patient_id").alias("patient_count"),
-        total("outstanding_balance").alias("outstanding_balance"),
-        F.sum("billed_amount").cast(TOTAL).alias("total_billed"),
-        F.count_if("has_open_denial").alias("claims_with_open_denial"),
-        total("outstanding_balance", where="has_open_denial").alias("balance_with_open_denial"),
+    """Open receivables per payer and bucket, with the payer's total.
+
+    A payer with several names or types has a row for each, and one total across them.
+    """
+    balance = F.col("outstanding_balance")
+    return (
+        age_claims(claims, denials.where("is_open"), settings)
+        .where("is_open_ar")
+        .groupBy("payer_id", "payer_name", "payer_type", "ar_aging_bucket", "ar_aging_bucket_order")
+        .agg(
+            F.count("*").alias("claim_count"),
+            F.count_distinct("patient_id").alias("patient_count"),
+            total(balance).alias("outstanding_balance"),
+            F.sum("billed_amount").cast(TOTAL).alias("total_billed"),
+            F.count_if("has_open_denial").alias("claims_with_open_denial"),
+            total(balance, where="has_open_denial").alias("balance_with_open_denial"),
+        )
+        .withColumn("payer_total_ar", F.sum(balance).over(Window.partitionBy("payer_id")).cast(TOTAL))
     )
 
 
 def aging_mart(claims: DataFrame, denials: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """:func:`aging_groups` with each row's share of its payer and of all receivables."""
     balance = F.col("outstanding_balance")
-    groups = aging_groups(claims, denials, settings).withColumn(
-        "payer_total_ar", F.sum(balance).over(Window.partitionBy("payer_id")).cast(TOTAL)
-    )
-    return with_totals(groups, [], grand_total_ar=total(balance)).select(
+    return with_totals(aging_groups(claims, denials, settings), [], grand_total_ar=total(balance)).select(
         surrogate_key(*AGING_GRAIN).alias("aging_id"),
         *("payer_id", "payer_name", "payer_type", "ar_aging_bucket", "ar_aging_bucket_order"),
         *("claim_count", "patient_count", "outstanding_balance"),

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,14 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# Streams never forget a key, so their state has to live on disk instead of in executor memory.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for; ``conf`` overrides them."""
@@ -23,6 +32,19 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those settings of ``conf`` that the session leaves open."""
+    unset = [key for key in conf if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, conf[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts out with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -48,6 +70,15 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/claimtide-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while the block reads them several times. Lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for plans that read them several times."""
     shared_folder(rows.sparkSession)

@@ -7,10 +7,15 @@ from pyspark.sql.types import StructType
 from claimtide.session import new_folder
 from claimtide.sources.storage import SnapshotTable
 
+# The namespaces, each of which is also a folder under the target.
 LOOKUP = "lookup"
 STAGING = "staging"
 MART_RCM = "mart_rcm"
 MART_CLINICAL = "mart_clinical"
+LOADED = "loaded"
+LIVE = "live"
+MODELS = "models"
+AUDIT = "audit"
 
 BUILT_AT = "_built_at"
 

@@ -38,6 +38,11 @@ class Table:
     name: str
     columns: dict[str, Kind]
 
+    @property
+    def key(self) -> str:
+        """The column that identifies a record, which comes first."""
+        return next(iter(self.columns))
+
     @property
     def schema(self) -> str:
         """The columns as a DDL string."""
@@ -170,6 +175,14 @@ BILLING_TABLES = (RAW_CLAIMS, RAW_DENIALS, RAW_CHARGES, RAW_PAYMENTS, RAW_ADJUST
 CLINICAL_TABLES = (RAW_PATIENTS, RAW_REFERRALS, RAW_ORDERS, RAW_THERAPIES)
 SOURCE_TABLES = BILLING_TABLES + CLINICAL_TABLES + LOOKUPS
 
+# Each table whose key other tables refer to, under the same column name.
+REFERENCES = (
+    (RAW_CLAIMS, (RAW_DENIALS, RAW_CHARGES, RAW_PAYMENTS, RAW_ADJUSTMENTS)),
+    (RAW_PATIENTS, (RAW_CLAIMS, RAW_THERAPIES)),
+    (RAW_ORDERS, (RAW_CLAIMS, RAW_THERAPIES)),
+    (RAW_REFERRALS, (RAW_ORDERS,)),
+)
+
 # The values that the billing system documents for its status and category codes.
 ACCEPTED_VALUES = {
     "claim_status_code": ("DRAFT", "SUBMITTED", "DENIED", "APPEALED", "BALANCE_DUE", "PAID", "WRITTEN_OFF", "VOID"),
@@ -177,3 +190,15 @@ ACCEPTED_VALUES = {
     "denial_category": ("CLINICAL", "ADMINISTRATIVE", "AUTHORIZATION", "CODING", "DUPLICATE"),
     "appeal_status": ("NOT_APPEALED", "PENDING", "UPHELD", "OVERTURNED"),
 }
+
+# The kinds of therapy that the provider offers.
+SERVICE_LINES = (
+    "ANTI_INFECTIVE",
+    "NUTRITION",
+    "IMMUNE_GLOBULIN",
+    "BIOLOGIC",
+    "HYDRATION",
+    "PAIN",
+    "CARDIAC",
+    "ONCOLOGY",
+)

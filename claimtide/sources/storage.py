@@ -21,6 +21,12 @@ from pyspark.sql.types import StructType
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, and so drops from unions and joins."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
+
+
 class StoredTable:
     """The writes of one table. Without a ``schema`` it is read from the stored files."""
 
@@ -49,6 +55,9 @@ class StoredTable:
         return f"{self.path}/write={max(numbers, default=0) + 1:08d}-{label}"
 
     def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+        if partition_by:
+            # Rebalancing gives few, evenly sized files per partition and spreads a huge one over tasks.
+            rows = rows.hint("rebalance", *partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partition_by).mode("append").parquet(folder)
 
@@ -56,7 +65,7 @@ class StoredTable:
         if not folders:
             if self.schema is None:
                 raise FileNotFoundError(f"Nothing is stored at {self.path}")
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.option("basePath", self.path)
         if self.schema is None:
             return reader.parquet(*folders).drop("write")
@@ -106,8 +115,11 @@ class PartitionedTable(StoredTable):
         folder = self._next_folder(label)
         for value in partitions:
             self._files.mkdirs(self._hadoop_path(f"{folder}/{self.partition_by}={value}"))
-        # Rebalancing gives few, evenly sized files per partition and spreads a huge one over tasks.
-        self._write(rows.hint("rebalance", self.partition_by), folder, [self.partition_by])
+        self._write(rows, folder, [self.partition_by])
+
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partitions that ``rows`` fall into; there is a folder for each, so they are few."""
+        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
     def partitions(self) -> dict[str, str]:
         """Each partition value written so far, as text, with the folder that now holds it."""

@@ -1,21 +1,9 @@
 """Jobs that publish the staging views and return what they hold."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtide.sources.catalog import STAGING, publish_view, resolve_target
-from claimtide.sources.tables import table_query
 from claimtide.staging import combined, models
-
-
-def publish_staging(
-    spark: SparkSession, source: str, staging_models: Sequence[models.StagingModel], target: str | None
-) -> list[DataFrame]:
-    """Publish each model as a view in the staging namespace; return the rows without the load time."""
-    target = resolve_target(spark, target)
-    queries = {model.name: model.view_query(table_query(spark, source, model.table)) for model in staging_models}
-    return [publish_view(spark, target, STAGING, name, query).drop(models.LOADED_AT) for name, query in queries.items()]
+from claimtide.staging.views import publish_staging
 
 
 def stg_claims(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

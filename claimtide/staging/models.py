@@ -20,7 +20,7 @@ from claimtide.sources.tables import read_table
 from claimtide.staging.combined import billing_ledger
 
 LOADED_AT = "_loaded_at"
-BALANCE = "coalesce(billed_amount, 0) - coalesce(paid_amount, 0) - coalesce(adjustment_amount, 0)"
+BALANCE_SQL = "coalesce(billed_amount, 0) - coalesce(paid_amount, 0) - coalesce(adjustment_amount, 0)"
 
 _CLEANING = {Kind.CODE: "upper(trim({}))", Kind.TEXT: "trim({})"}
 
@@ -39,7 +39,7 @@ class StagingModel:
 
     Attributes:
         name: Name of the published view.
-        table: The source table; its first column is the key, and rows without one are dropped.
+        table: The source table; rows without a key are dropped.
         repeats: Whether rows that share a key all stay, yield to the current one, or are copies.
         renamed: New names of source columns.
         derived: SQL for added columns, over the cleaned ones.
@@ -55,11 +55,6 @@ class StagingModel:
     derived_after: str | None = None
     internal: tuple[str, ...] = ()
 
-    @property
-    def key(self) -> str:
-        """The column that identifies a record."""
-        return next(iter(self.table.columns))
-
     @property
     def view_columns(self) -> list[str]:
         """The published columns, in order."""
@@ -73,22 +68,22 @@ class StagingModel:
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """Clean every keyed row, without looking at any other. Works on streams too."""
-        return raw.where(F.isnotnull(self.key)).selectExpr(*self._cleaned()).selectExpr("*", *self._added())
+        return raw.where(F.isnotnull(self.table.key)).selectExpr(*self._cleaned()).selectExpr("*", *self._added())
 
     def stage(self, raw: DataFrame) -> DataFrame:
         """Clean the rows and resolve repeated keys."""
-        rows = self.clean(raw)
+        rows, keys = self.clean(raw), [self.table.key]
         if self.repeats is Repeats.VERSIONS:
-            return current_versions(rows, [self.key])
-        return rows.dropDuplicates([self.key]) if self.repeats is Repeats.COPIES else rows
+            return current_versions(rows, keys)
+        return rows.dropDuplicates(keys) if self.repeats is Repeats.COPIES else rows
 
     def view_query(self, source_query: str) -> str:
         """SQL equal to :meth:`stage`, with ids as text and a load timestamp."""
-        distinct = "DISTINCT " if self.repeats is Repeats.COPIES else ""
-        rows = f"SELECT {distinct}{', '.join(self._cleaned())} FROM ({source_query}) WHERE {self.key} IS NOT NULL"
+        key, distinct = self.table.key, "DISTINCT " if self.repeats is Repeats.COPIES else ""
+        rows = f"SELECT {distinct}{', '.join(self._cleaned())} FROM ({source_query}) WHERE {key} IS NOT NULL"
         rows = f"SELECT {', '.join(['*', *self._added()])} FROM ({rows})"
         if self.repeats is Repeats.VERSIONS:
-            age = f"row_number() OVER (PARTITION BY {self.key} ORDER BY updated_at DESC NULLS FIRST, load_seq DESC)"
+            age = f"row_number() OVER (PARTITION BY {key} ORDER BY updated_at DESC NULLS FIRST, load_seq DESC)"
             rows = f"SELECT * FROM (SELECT *, {age} AS _age FROM ({rows})) WHERE _age = 1"
         shown = [
             f"CAST({name} AS string) AS {name}" if self.table.columns.get(name) is Kind.ID else name
@@ -111,7 +106,7 @@ CLAIMS = StagingModel(
     schemas.RAW_CLAIMS,
     Repeats.VERSIONS,
     renamed={"primary_icd10_code": "primary_diagnosis_code"},
-    derived={"outstanding_balance": BALANCE},
+    derived={"outstanding_balance": BALANCE_SQL},
     derived_after="patient_responsibility",
     internal=("load_date", "load_seq"),
 )
@@ -138,6 +133,8 @@ REFERRALS = StagingModel("stg_referrals", schemas.RAW_REFERRALS, Repeats.KEPT)
 ORDERS = StagingModel("stg_orders", schemas.RAW_ORDERS, Repeats.KEPT)
 THERAPIES = StagingModel("stg_therapies", schemas.RAW_THERAPIES, Repeats.KEPT)
 
+ALL_MODELS = (CLAIMS, DENIALS, PATIENTS, CHARGES, PAYMENTS, ADJUSTMENTS, REFERRALS, ORDERS, THERAPIES)
+
 
 @dataclass(frozen=True)
 class Staged:
