@@ -54,12 +54,19 @@ def aging_snapshots(versions: DataFrame, days: Sequence[date], settings: Setting
     days = sorted(set(days))
     snapshot_days = F.lit(days).cast("array<date>")
     days_missed = sum(((as_day("updated_at") > day).cast("int") for day in days), F.lit(0))
-    placed = versions.withColumn("first", days_missed).where(F.col("first") < len(days))
+    placed = versions.select(
+        *("claim_id", "updated_at", "load_seq", "payer_id", "billed_date", "paid_date"),
+        F.when(is_open_receivable(settings), F.col("outstanding_balance")).alias("outstanding_balance"),
+        days_missed.alias("first"),
+    )
     takeover = F.lead("first", default=len(days)).over(Window.partitionBy("claim_id").orderBy("first"))
+
+    def with_last_snapshot(rows: DataFrame, _: Scan) -> DataFrame:
+        return current_versions(rows, ["claim_id", "first"]).withColumn("last", takeover - 1)
+
     return (
-        current_versions(placed, ["claim_id", "first"])
-        .withColumn("last", takeover - 1)
-        .where(is_open_receivable(settings))
+        by_group(placed.where(F.col("first") < len(days)), ["claim_id"], with_last_snapshot)
+        .where(F.isnotnull("outstanding_balance"))
         .withColumn("index", F.explode(F.sequence("first", "last")))
         .withColumn("snapshot_date", F.get(snapshot_days, "index"))
         .groupBy(

@@ -12,11 +12,21 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# On one machine the time goes into starting small tasks, which these settings make cheaper.
+LOCAL_DEFAULTS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=400m -XX:ReservedCodeCacheSize=512m",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 # Streams never forget a key, so their state has to live on disk instead of in executor memory.
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,10 +36,15 @@ STATE_STORE_DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for; ``conf`` overrides them."""
-    builder = SparkSession.builder.appName("claimtide").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return SparkSession.builder.appName("claimtide").config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+
+
+def local_session(cores: int, conf: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine, for development and small sources."""
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session({**LOCAL_DEFAULTS, **sized, **(conf or {})})
 
 
 @contextmanager

@@ -58,12 +58,13 @@ def _point_table_at(spark: SparkSession, name: str, folder: str, schema: StructT
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and was not published by a build; it is left as it is")
-        if spark.table(name).schema.simpleString() == schema.simpleString():
+        if spark.table(name).dtypes == [(field.name, field.dataType.simpleString()) for field in schema]:
             spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
             return
         # Dropping an external table removes its catalog entry and leaves its files alone.
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)
+    columns = schema.toNullable().toDDL()
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {_quoted(folder)}")
 
 
 def _create_namespace(spark: SparkSession, target: str, namespace: str) -> None:

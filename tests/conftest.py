@@ -6,22 +6,14 @@ from pathlib import Path
 import pytest
 
 from claimtide.operators.scans import HOT_GROUP_ROWS
-from claimtide.session import build_session
+from claimtide.session import local_session
 from tests.support import Source
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    session = local_session(8, {"spark.sql.warehouse.dir": str(scratch / "warehouse")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
