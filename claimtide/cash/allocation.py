@@ -1,12 +1,35 @@
-"""Applying a claim's payments to its charge lines, oldest first."""
+"""Applying cash: payments to claims, and a claim's payments to its charge lines."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtide.functions.money import AMOUNT
+from claimtide.functions.aging import is_not_void
+from claimtide.functions.money import AMOUNT, or_zero
+from claimtide.operators.joins import attach
 from claimtide.operators.scans import Scan, by_group, last_known, running_sum
 
 
+def suggest_claims(payments: DataFrame, claims: DataFrame) -> DataFrame:
+    """Each payer receipt that names no claim, with the claim it most probably pays.
+
+    Candidates are the payer's billed claims that expect exactly that amount and have no payer
+    receipt yet. The oldest is suggested; with a ``candidate_count`` of one it is safe to apply.
+    """
+    receipts = payments.where((F.col("payment_source") == "PAYER") & (F.col("payment_amount") > 0))
+    expected = F.col("allowed_amount") - or_zero("patient_responsibility")
+    candidates = (
+        claims.where(F.isnotnull("payer_id") & F.isnotnull("billed_date") & is_not_void())
+        .join(receipts.select("claim_id").distinct(), "claim_id", "left_anti")
+        .groupBy("payer_id", expected.alias("payment_amount"))
+        .agg(
+            F.count("*").alias("candidate_count"),
+            F.min_by("claim_id", F.struct("billed_date", "claim_id")).alias("suggested_claim_id"),
+        )
+    )
+    unapplied = receipts.where(F.isnull("claim_id")).select("payment_id", "payer_id", "posted_date", "payment_amount")
+    return attach(unapplied.distinct(), candidates, ["payer_id", "payment_amount"]).fillna({"candidate_count": 0})
+
+
 def allocate_payments(charges: DataFrame, payments: DataFrame) -> DataFrame:
     """How much of each payment goes to each charge; what is left over has a null ``charge_id``.
 

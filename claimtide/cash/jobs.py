@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimtide.cash import allocation, payers, postings
 from claimtide.functions.codes import ids_as_text
 from claimtide.settings import DEFAULTS, Settings
-from claimtide.sources.catalog import MART_RCM, publish_table
+from claimtide.sources.catalog import LOOKUP, MART_RCM, publish_table
 from claimtide.staging import Staged
 
 
@@ -35,6 +35,19 @@ def payment_allocation(spark: SparkSession, source: str) -> DataFrame:
     return ids_as_text(allocation.allocate_payments(staged.delivered_charges, staged.delivered_payments))
 
 
+def unapplied_cash_matches(spark: SparkSession, source: str) -> DataFrame:
+    """Payer cash that was posted without a claim, with the claim that expects exactly that amount."""
+    staged = Staged(spark, source)
+    return ids_as_text(allocation.suggest_claims(staged.delivered_payments, staged.claims))
+
+
+def payer_directory(
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish one name and type per payer, by which dashboards can merge the rows that spellings split."""
+    return publish_table(ids_as_text(payers.directory(Staged(spark, source).claims, settings)), target, LOOKUP, "payers")
+
+
 def payer_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """The figures to bring to contract talks with each payer."""
     staged = Staged(spark, source)

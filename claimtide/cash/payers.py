@@ -1,10 +1,10 @@
 """How much and how fast each payer pays."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtide.functions.aging import is_not_void
-from claimtide.functions.dates import elapsed_days
+from claimtide.functions.dates import days_between, elapsed_days
 from claimtide.functions.money import percent, total
 from claimtide.operators.scans import rank, scan_all
 from claimtide.settings import DEFAULTS, Settings
@@ -48,6 +48,37 @@ def scorecard(claims: DataFrame, denials: DataFrame) -> DataFrame:
     return ranked.withColumn("volume_rank", F.col("volume_rank").cast("int"))
 
 
+def directory(claims: DataFrame, settings: Settings = DEFAULTS, recent_days: int = 90) -> DataFrame:
+    """One standard name and type for each payer, and how many others its claims carry.
+
+    The standard is the value on most claims billed in the last ``recent_days``, so that a new name
+    takes over soon after a payer is renamed. Ties go to the commonest overall, then to the lowest.
+    """
+    is_recent = days_between("billed_date", settings.as_of).between(0, recent_days - 1)
+    spellings = (
+        claims.where(F.isnotnull("payer_id"))
+        .groupBy("payer_id", "payer_name", "payer_type")
+        .agg(F.count("*").alias("claims"), F.count_if(is_recent).alias("recent"))
+    )
+
+    def preference(column: str) -> Column:
+        same = Window.partitionBy("payer_id", column)
+        return F.when(F.isnotnull(column), F.struct(-F.sum("recent").over(same), -F.sum("claims").over(same), column))
+
+    return (
+        spellings.withColumns({"name_order": preference("payer_name"), "type_order": preference("payer_type")})
+        .groupBy("payer_id")
+        .agg(
+            F.min_by("payer_name", "name_order").alias("payer_name"),
+            F.min_by("payer_type", "type_order").alias("payer_type"),
+            F.count_distinct("payer_name").alias("names_used"),
+            F.count_distinct("payer_type").alias("types_used"),
+            F.sum("claims").alias("claim_count"),
+            F.sum("recent").alias("recent_claims"),
+        )
+    )
+
+
 def days_to_pay_percentiles(claims: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Percentiles of the days from billing to payment per payer and year, within 1/``accuracy`` in rank."""
     sketch = F.percentile_approx("days", [percentile / 100 for percentile in _PERCENTILES], accuracy)

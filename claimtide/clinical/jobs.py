@@ -54,6 +54,12 @@ def order_renewal_chains(spark: SparkSession, source: str) -> DataFrame:
     return ids_as_text(referrals.renewal_chains(staged.orders, staged.claims))
 
 
+def expiring_authorizations(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Orders to renew now, because therapy is about to outlast the payer's approval or already has."""
+    staged = Staged(spark, source)
+    return ids_as_text(referrals.lapsing_orders(staged.orders, staged.therapies, settings))
+
+
 def approx_patient_counts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish patient sketches per payer and month, and estimate distinct patients from them alone."""
     sketches = ids_as_text(reach.patient_sketches(Staged(spark, source).claims))

@@ -10,6 +10,7 @@ from claimtide.functions.dates import days_between, elapsed_days, month_of
 from claimtide.functions.money import percent, total
 from claimtide.operators.graphs import trace_roots
 from claimtide.operators.joins import attach
+from claimtide.settings import DEFAULTS, Settings
 
 
 def time_to_start(referrals: DataFrame, orders: DataFrame, therapies: DataFrame) -> DataFrame:
@@ -80,5 +81,25 @@ def renewal_chains(orders: DataFrame, claims: DataFrame) -> DataFrame:
     return attach(traced, chains, ["root_order_id"]).withColumn("is_looped", F.isnull("root_order_id"))
 
 
+def lapsing_orders(
+    orders: DataFrame, therapies: DataFrame, settings: Settings = DEFAULTS, notice_days: int = 14
+) -> DataFrame:
+    """Active orders without a renewal whose approval ends within ``notice_days`` while their therapy goes on.
+
+    ``days_left`` is negative once the approval has run out.
+    """
+    goes_on = (F.col("start_date") <= settings.as_of) & (F.isnull("end_date") | (F.col("end_date") > settings.as_of))
+    running = therapies.where(goes_on).groupBy("order_id").agg(F.count("*").alias("running_therapies"))
+    status = F.col("order_status")
+    renewed = orders.where(~status.eqNullSafe("CANCELLED")).select(F.col("previous_order_id").alias("order_id"))
+    days_left = days_between(settings.as_of, "auth_end_date")
+    return (
+        orders.where((status == "ACTIVE") & (days_left <= notice_days))
+        .select("order_id", "patient_id", "service_line", "auth_end_date", days_left.alias("days_left"))
+        .join(running, "order_id")
+        .join(renewed.distinct(), "order_id", "left_anti")
+    )
+
+
 def _first_starts(therapies: DataFrame) -> DataFrame:
     return therapies.groupBy("order_id").agg(F.min("start_date").alias("started"))

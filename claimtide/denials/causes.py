@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtide.functions.dates import as_day, days_between, month_of
-from claimtide.functions.money import or_zero, ratio, total
-from claimtide.operators.joins import attach, referenced_by, with_neighbours
-from claimtide.operators.scans import Scan, by_group, next_row
+from claimtide.functions.money import ratio, total
+from claimtide.operators.joins import attach, with_neighbours
+from claimtide.operators.scans import Scan, by_group, group_sum, last_known, next_row, running_sum
 from claimtide.operators.versions import first_row
 
 # Adjustments that give up money, as opposed to contractual discounts and corrections.
@@ -60,23 +60,39 @@ def reason_sequences(denials: DataFrame) -> DataFrame:
 
 
 def state_before_denial(denials: DataFrame, versions: DataFrame) -> DataFrame:
-    """Each denial with the last version of its claim from before the day of the denial."""
-    events = denials.select("denial_id", "claim_id", "denial_date").dropna().distinct()
+    """Each denial with the last version of its claim from before the day of the denial.
+
+    Denials and versions are merged into one timeline per claim, instead of being joined in pairs.
+    """
     state = F.struct(
         F.col("updated_at").alias("version_updated_at"),
         *("payer_id", "claim_status_code", "primary_diagnosis_code", "outstanding_balance"),
     )
-    days = (
-        referenced_by(versions.where(F.isnotnull("updated_at")), denials, "claim_id")
-        .groupBy("claim_id", as_day("updated_at").alias("day"))
-        .agg(
-            F.max_by(state, F.struct("updated_at", "load_seq")).alias("state"),
-            F.count_distinct("load_seq").alias("versions"),
-        )
-        .withColumn("versions_from", F.sum("versions").over(Window.partitionBy("claim_id").orderBy(F.desc("day"))))
+    saved = versions.where(F.isnotnull("updated_at")).select(
+        "claim_id", F.col("updated_at").alias("time"), "load_seq", state.alias("state")
     )
-    return with_neighbours(events, F.col("denial_date"), days, "day", ["claim_id"]).select(
-        *events.columns, "before.state.*", or_zero("after.versions_from").alias("later_versions")
+    denied = denials.select("claim_id", F.col("denial_date").cast("timestamp_ntz").alias("time"), "denial_id").dropna()
+    is_version = F.isnull("denial_id").cast("int")
+
+    def look_back(timeline: DataFrame, scan: Scan) -> DataFrame:
+        return scan(
+            timeline.distinct(),
+            ["time", F.asc_nulls_last("denial_id"), "load_seq"],
+            before=last_known("state"),
+            earlier=running_sum(is_version),
+            versions=group_sum(is_version),
+        )
+
+    return (
+        by_group(saved.unionByName(denied, allowMissingColumns=True), ["claim_id"], look_back)
+        .where(F.isnotnull("denial_id"))
+        .select(
+            "denial_id",
+            "claim_id",
+            as_day("time").alias("denial_date"),
+            "before.*",
+            (F.col("versions") - F.col("earlier")).alias("later_versions"),
+        )
     )
 
 

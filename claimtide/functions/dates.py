@@ -1,6 +1,6 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ def as_day(day: Day) -> Column:
     return F.lit(day) if isinstance(day, date) else as_column(day).cast("date")
 
 
+def end_of(day: date) -> Column:
+    """The midnight that ends the day. Comparing times with it is far cheaper than turning each into a date."""
+    return F.lit(day + timedelta(days=1)).cast("timestamp_ntz")
+
+
 def month_of(day: Day) -> Column:
     """First day of the month."""
     return F.trunc(as_day(day), "month")

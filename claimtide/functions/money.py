@@ -34,6 +34,14 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return ratio(part, whole) * 100
 
 
+def rounded_score(score: Column, digits: int) -> Column:
+    """A double without the last digits, which depend on the order in which tasks add up.
+
+    Spark's ``round`` would take every value through a decimal, at many times the cost.
+    """
+    return F.rint(score * 10**digits) / 10**digits
+
+
 def exact_count(count: ColumnOrName) -> Column:
     """A count as a decimal, so that the product of two cannot overflow."""
     return as_column(count).cast("decimal(16,0)")

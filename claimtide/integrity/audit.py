@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtide.functions.dates import days_between
-from claimtide.functions.money import TOTAL, or_zero, ratio, whole_times
+from claimtide.functions.money import TOTAL, or_zero, ratio, rounded_score, whole_times
 from claimtide.operators.joins import attach
 from claimtide.operators.medians import exact_medians
 from claimtide.operators.scans import row_number, running_sum, scan_all
@@ -99,9 +99,8 @@ def anomaly_scores(claims: DataFrame, charges: DataFrame, payments: DataFrame) -
     largest = F.greatest(*(F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in surprises.items()))
     scored = judged.select(
         *("claim_id", "payer_id", "procedure_code", "billed_amount"),
-        # Rounding hides the last digits, which depend on the order in which tasks add up.
-        F.round(sum(surprises.values()), 4).alias("anomaly_score"),
-        F.when(largest["size"] > _MIN_SPREAD, largest["name"]).alias("main_reason"),
+        rounded_score(sum(surprises.values()), 4).alias("anomaly_score"),
+        largest["name"].alias("main_reason"),
     )
     return scan_all(scored, [F.desc("anomaly_score"), "claim_id"], anomaly_rank=row_number())
 

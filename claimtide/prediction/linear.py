@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.functions import ColumnOrName
+from claimtide.functions.money import rounded_score
 from claimtide.session import materialize
 
 _HASHED_FEATURES = 2**15
@@ -25,9 +26,6 @@ _MAX_PASSES = 30
 # Pulls the effect of a value toward zero until there are some dozens of examples of it.
 _SHRINKAGE = 5.0
 
-# Further digits depend on the order in which tasks add up, and would differ between runs.
-_SCORE_DIGITS = 4
-
 
 def magnitude(value: ColumnOrName) -> Column:
     """A number as a category: bands that each span a factor of about three, on either side of zero."""
@@ -42,13 +40,15 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], label: str) ->
 
 def fit_regressor(examples: DataFrame, features: Sequence[str], label: str, prior: float) -> PipelineModel:
     """Least-squares regression of ``label``, which predicts ``prior`` if there are no examples."""
-    merged = examples.groupBy(*features).agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
+    # A decimal mean is the same in whatever order the rows come.
+    mean = F.avg(F.col(label).cast("decimal(11,6)")).cast("double")
+    merged = examples.groupBy(*features).agg(mean.alias("label"), F.count("*").alias("weight"))
     return _fit(LinearRegression(solver="l-bfgs"), merged, features, prior_labels=[prior])
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     """Add a classifier's probability of true."""
-    chance = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DIGITS)
+    chance = rounded_score(vector_to_array(F.col("probability"))[1], 4)
     return model.transform(rows).select(*rows.columns, chance.alias(name))
 
 
@@ -66,7 +66,7 @@ def _fit(learner: Estimator, merged: DataFrame, features: Sequence[str], prior_l
     priors = merged.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(prior_labels)).alias("label"), F.lit(1).alias("weight")
     )
-    training = materialize(merged.unionByName(priors, allowMissingColumns=True))
+    training = materialize(merged.sortWithinPartitions(merged.columns).unionByName(priors, allowMissingColumns=True))
     example_count = training.agg(F.sum("weight")).first()[0]
     learner.setParams(weightCol="weight", regParam=_SHRINKAGE / example_count, standardization=False, maxIter=_MAX_PASSES)
     hasher = FeatureHasher(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.functions.dates import elapsed_days
+from claimtide.functions.money import rounded_score
 from claimtide.prediction import linear
 
 FEATURES = ("payer_id", "payer_type", "procedure_code")
@@ -38,7 +39,7 @@ def fit(claims: DataFrame) -> PipelineModel:
 
 def score(model: PipelineModel, claims: DataFrame) -> DataFrame:
     """Add ``predicted_days`` to staged claims."""
-    days = F.round(F.greatest(F.expm1("prediction"), F.lit(0.0)), 1)
+    days = rounded_score(F.greatest(F.expm1("prediction"), F.lit(0.0)), 1)
     return model.transform(claims).select(*claims.columns, days.alias("predicted_days"))
 
 

@@ -1,6 +1,7 @@
 """Checks that work on any table and show what is wrong, where a data test only counts it."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from decimal import Decimal
 from functools import reduce
 
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.functions import ColumnOrName
+from claimtide.functions.dates import as_day, days_between, end_of
 from claimtide.functions.money import TOTAL, or_zero, percent
 
 
@@ -27,6 +29,22 @@ def null_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def freshness(rows: DataFrame, column: str, as_of: date, max_days_behind: int) -> DataFrame:
+    """How far the newest date or time in ``column`` lies behind ``as_of``.
+
+    Rows dated later are counted apart, so that a mistyped year cannot hide a feed that has stopped.
+    """
+    is_future = F.col(column) >= end_of(as_of)
+    newest = as_day(F.max(F.when(~is_future, F.col(column))))
+    return rows.agg(
+        F.lit(column).alias("column_name"),
+        F.count("*").alias("row_count"),
+        F.count_if(is_future).alias("future_rows"),
+        newest.alias("newest_date"),
+        days_between(newest, as_of).alias("days_behind"),
+    ).withColumn("is_fresh", (F.col("days_behind") <= max_days_behind).eqNullSafe(True))
+
+
 def repeated_keys(rows: DataFrame, grain: Sequence[str]) -> DataFrame:
     """The values of ``grain`` that occur on more than one row, with their ``row_count``."""
     return rows.groupBy(*grain).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)

@@ -16,7 +16,7 @@ from claimtide.receivables.aging import AGING_GRAIN, aging_groups, review_column
 from claimtide.receivables.jobs import mart_ar_aging
 from claimtide.settings import DEFAULTS, Settings
 from claimtide.sources.catalog import resolve_target
-from claimtide.sources.schemas import ACCEPTED_VALUES, RAW_CLAIMS, RAW_DENIALS, RAW_PATIENTS, REFERENCES
+from claimtide.sources.schemas import ACCEPTED_VALUES, ENTRY_TIMES, RAW_CLAIMS, RAW_DENIALS, RAW_PATIENTS, REFERENCES
 from claimtide.staging import Staged
 
 
@@ -90,6 +90,18 @@ def dq_orphan_references(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def source_freshness(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, max_days_behind: int = 3
+) -> DataFrame:
+    """Whether each feed is up to date; a stalled one passes every other test while the marts drift."""
+    staged = Staged(spark, source)
+    ages = {
+        table.name: checks.freshness(staged.raw(table), column, settings.as_of, max_days_behind)
+        for table, column in ENTRY_TIMES
+    }
+    return _labelled("table_name", ages)
+
+
 def claim_load_audit(spark: SparkSession, source: str) -> DataFrame:
     """What each day's claim delivery consisted of, to notice a feed that repeats itself or lags."""
     return load_audit(Staged(spark, source).raw(RAW_CLAIMS))

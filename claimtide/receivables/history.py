@@ -5,9 +5,11 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimtide.functions.aging import bucket_label, days_outstanding, is_open_receivable
-from claimtide.functions.dates import as_day, month_of
+from claimtide.functions.codes import ids_as_text
+from claimtide.functions.dates import end_of, month_of
 from claimtide.functions.money import TOTAL, ratio, total
 from claimtide.operators.joins import attach
 from claimtide.operators.scans import Scan, by_group, group_sum, next_row, previous_row, row_number
@@ -16,6 +18,10 @@ from claimtide.settings import DEFAULTS, Settings
 from claimtide.sources.storage import PartitionedTable
 from claimtide.staging.combined import ADJUSTMENT, CHARGE, PAYMENT, is_entry
 
+_SNAPSHOTS = (
+    "snapshot_date date, payer_id string, ar_aging_bucket string, claim_count bigint, outstanding_balance decimal(24,2)"
+)
+
 
 def status_periods(versions: DataFrame) -> DataFrame:
     """One row for each unbroken run of a claim's versions with the same status, with its validity times."""
@@ -52,9 +58,8 @@ def aging_snapshots(versions: DataFrame, days: Sequence[date], settings: Setting
     one row per day. A version then stands in every snapshot until the next one takes over.
     """
     days = sorted(set(days))
-    snapshot_days = F.lit(days).cast("array<date>")
-    days_missed = sum(((as_day("updated_at") > day).cast("int") for day in days), F.lit(0))
-    placed = versions.select(
+    days_missed = sum((F.col("updated_at") >= end_of(day)).cast("int") for day in days)
+    placed = versions.where(F.col("updated_at") < end_of(days[-1])).select(
         *("claim_id", "updated_at", "load_seq", "payer_id", "billed_date", "paid_date"),
         F.when(is_open_receivable(settings), F.col("outstanding_balance")).alias("outstanding_balance"),
         days_missed.alias("first"),
@@ -65,10 +70,10 @@ def aging_snapshots(versions: DataFrame, days: Sequence[date], settings: Setting
         return current_versions(rows, ["claim_id", "first"]).withColumn("last", takeover - 1)
 
     return (
-        by_group(placed.where(F.col("first") < len(days)), ["claim_id"], with_last_snapshot)
+        by_group(placed, ["claim_id"], with_last_snapshot)
         .where(F.isnotnull("outstanding_balance"))
         .withColumn("index", F.explode(F.sequence("first", "last")))
-        .withColumn("snapshot_date", F.get(snapshot_days, "index"))
+        .withColumn("snapshot_date", F.get(F.lit(days), "index"))
         .groupBy(
             "snapshot_date",
             "payer_id",
@@ -91,13 +96,12 @@ def backfill_snapshots(
     Each write reads the versions once and commits up to ``days_per_write`` snapshots, which is
     the most that a stop can cost.
     """
-    schema = aging_snapshots(versions, [], settings).schema
-    table = PartitionedTable(versions.sparkSession, path, "snapshot_date", schema)
+    table = PartitionedTable(versions.sparkSession, path, "snapshot_date", StructType.fromDDL(_SNAPSHOTS))
     stored = table.partitions()
     due = sorted({*restate, *(day for day in days if str(day) not in stored)})
     for start in range(0, len(due), days_per_write):
         batch = due[start : start + days_per_write]
-        table.replace(aging_snapshots(versions, batch, settings), batch)
+        table.replace(ids_as_text(aging_snapshots(versions, batch, settings)), batch)
     return table.read()
 
 
@@ -111,7 +115,7 @@ def roll_rates(versions: DataFrame, from_day: date, to_day: date, settings: Sett
         is_open = is_open_receivable(settings)
         state = F.when(is_open, bucket_label(days_outstanding(day), settings.bucket_bounds)).otherwise("CLOSED")
         facts = F.struct(state.alias("state"), F.when(is_open, F.col("outstanding_balance")).alias("balance"))
-        return F.max_by(facts, F.when(as_day("updated_at") <= day, F.struct("updated_at", "load_seq")))
+        return F.max_by(facts, F.when(F.col("updated_at") < end_of(day), F.struct("updated_at", "load_seq")))
 
     moves = (
         versions.groupBy("claim_id")

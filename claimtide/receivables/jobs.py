@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtide.functions.codes import ids_as_text
-from claimtide.receivables import aging, history, outcomes, review
+from claimtide.receivables import aging, history, outcomes, reserves, review
 from claimtide.settings import DEFAULTS, Settings
 from claimtide.sources.catalog import MART_RCM, publish_table, resolve_target
 from claimtide.staging import Staged
@@ -89,7 +89,7 @@ def ar_month_end_snapshots(
     """Store the aging of past month ends, adding only the missing ones and those asked to be restated."""
     path = f"{resolve_target(spark, target)}/{MART_RCM}/ar_month_end_snapshots"
     versions = Staged(spark, source).claim_versions
-    return ids_as_text(history.backfill_snapshots(versions, path, settings.month_ends(months), settings, restate))
+    return history.backfill_snapshots(versions, path, settings.month_ends(months), settings, restate)
 
 
 def ar_roll_rates(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -97,6 +97,11 @@ def ar_roll_rates(spark: SparkSession, source: str, settings: Settings = DEFAULT
     return history.roll_rates(Staged(spark, source).claim_versions, *settings.month_ends(2), settings)
 
 
+def ar_reserve_estimate(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How much of today's receivables to expect never to collect, going by what became of last year's."""
+    return reserves.reserve_estimate(Staged(spark, source).claim_versions, settings)
+
+
 def ar_rollforward(spark: SparkSession, source: str) -> DataFrame:
     """The monthly walk from each payer's opening to its closing balance, according to the ledger."""
     staged = Staged(spark, source)

@@ -5,7 +5,7 @@ WITH standing AS (
     JOIN {dated_claim_versions} ON updated_at::DATE <= snapshot_date
     ORDER BY snapshot_date, claim_id, updated_at DESC
 )
-SELECT snapshot_date, claim_id, payer_id, is_open, balance, CASE
+SELECT snapshot_date, claim_id, payer_id, payer_type, paid_amount, is_open, balance, CASE
     WHEN NOT is_open THEN 'CLOSED'
     WHEN age IS NULL OR age < 0 OR age > 90 THEN '90+'
     WHEN age > 60 THEN '61-90'

@@ -183,6 +183,19 @@ REFERENCES = (
     (RAW_REFERRALS, (RAW_ORDERS,)),
 )
 
+# Each feed, with the column that says when a row was entered.
+ENTRY_TIMES = (
+    (RAW_CLAIMS, "updated_at"),
+    (RAW_DENIALS, "created_at"),
+    (RAW_CHARGES, "created_at"),
+    (RAW_PAYMENTS, "created_at"),
+    (RAW_ADJUSTMENTS, "created_at"),
+    (RAW_PATIENTS, "updated_at"),
+    (RAW_REFERRALS, "received_at"),
+    (RAW_ORDERS, "order_date"),
+    (RAW_THERAPIES, "start_date"),
+)
+
 # The values that the billing system documents for its status and category codes.
 ACCEPTED_VALUES = {
     "claim_status_code": ("DRAFT", "SUBMITTED", "DENIED", "APPEALED", "BALANCE_DUE", "PAID", "WRITTEN_OFF", "VOID"),
