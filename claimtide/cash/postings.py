@@ -72,10 +72,14 @@ def cohort_curves(claims: DataFrame, payments: DataFrame, settings: Settings = D
         .agg(F.sum("payment_amount").alias("cash"))
     )
     offset = F.greatest(F.col("posted") - month_number("billed_date"), F.lit(0))
+    # Billing is an event at offset zero, so a curve starts there even if no cash came that month.
+    billing = F.lit(0), F.when(F.col("is_first"), F.col("billed_amount")), F.lit(None)
+    events = F.stack(F.lit(2), *billing, offset, F.lit(None), F.col("cash"))
     steps = (
         fan_out(claims.where(F.col("billed_date") <= settings.as_of), monthly_cash, "claim_id", "posted")
-        .groupBy(month_of("billed_date").alias("billed_month"), offset.alias("months_since_billing"))
-        .agg(total("billed_amount", where="is_first").alias("billed"), total("cash").alias("collected"))
+        .select(month_of("billed_date").alias("billed_month"), events.alias("months_since_billing", "billed", "cash"))
+        .groupBy("billed_month", "months_since_billing")
+        .agg(total("billed").alias("billed"), total("cash").alias("collected"))
     )
     cohort = Window.partitionBy("billed_month")
     curves = steps.select(

@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from claimtide.operators.scans import HOT_GROUP_ROWS
 from claimtide.session import local_session
+from tests.messy import messy_source
 from tests.support import Source
 
 
@@ -24,6 +24,11 @@ def sample_data():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def messy(tmp_path_factory):
+    return messy_source(tmp_path_factory.mktemp("messy")).path
+
+
 @pytest.fixture
 def source(tmp_path):
     return Source(tmp_path / "source")
@@ -32,11 +37,3 @@ def source(tmp_path):
 @pytest.fixture
 def target(tmp_path):
     return str(tmp_path / "target")
-
-
-@pytest.fixture
-def tiny_hot_groups(spark):
-    """Treat any group of three rows as hot, so that small inputs take the path of very large groups."""
-    spark.conf.set(HOT_GROUP_ROWS, "3")
-    yield
-    spark.conf.unset(HOT_GROUP_ROWS)

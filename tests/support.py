@@ -1,15 +1,18 @@
 """Building small source folders, and comparing a job's rows with its SQL statement."""
 
 import math
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from claimtide.crosscheck import crosscheck_sql
+from claimtide.crosscheck import crosscheck_sql, expand
 from claimtide.sources.schemas import SOURCE_TABLES, Kind
 
 ARROW_TYPES = {
@@ -53,6 +56,39 @@ def _typed(value, kind):
     return PARSERS[kind](str(value)) if kind in PARSERS and value is not None else value
 
 
+@contextmanager
+def session_conf(spark, conf):
+    """Override session settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def stop_on_call(monkeypatch, owner, method, number, after=False):
+    """Expect the block to be cut short just before, or just after, the ``number``-th call of a method."""
+    real, calls = getattr(owner, method), count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != number:
+            return real(*args, **kwargs)
+        if after:
+            real(*args, **kwargs)
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(owner, method, stopping)
+        yield
+
+
 def run_sql(folder, statement):
     """The column names and rows that DuckDB gives for a statement over the tables in ``folder``."""
     with duckdb.connect() as connection:
@@ -60,7 +96,7 @@ def run_sql(folder, statement):
             path = Path(folder) / f"{table.name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
-        result = connection.execute(statement)
+        result = connection.execute(expand(statement))
         return [column[0] for column in result.description], result.fetchall()
 
 
