@@ -45,7 +45,8 @@ def payer_directory(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish one name and type per payer, by which dashboards can merge the rows that spellings split."""
-    return publish_table(ids_as_text(payers.directory(Staged(spark, source).claims, settings)), target, LOOKUP, "payers")
+    directory = payers.directory(Staged(spark, source).claims, settings)
+    return publish_table(ids_as_text(directory), target, LOOKUP, "payers")
 
 
 def payer_scorecard(spark: SparkSession, source: str) -> DataFrame:

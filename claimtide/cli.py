@@ -9,7 +9,7 @@ from dataclasses import fields, replace
 from datetime import date
 from decimal import Decimal, InvalidOperation
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from claimtide.plans.build import LAYERS, TESTS, last_test_results
 from claimtide.plans.jobs import warehouse_build
@@ -69,13 +69,13 @@ def _build(args: argparse.Namespace) -> int:
     settings, layers = _settings(args, DEFAULTS), args.layer or LAYERS
     spark = build_session()
     _show(warehouse_build(spark, args.source, args.target, settings, layers))
-    return int(args.strict and TESTS in layers and not _tests_passed(spark, args.target))
+    return int(args.strict and TESTS in layers and not all_passed(last_test_results(spark, args.target)))
 
 
 def _run(args: argparse.Namespace) -> int:
     job = all_jobs()[args.job]
     parameters = inspect.signature(job).parameters
-    options = {name: value for name in ("target", "every") if (value := getattr(args, name))}
+    options = {name: value for name in ("target", "files", "every") if (value := getattr(args, name))}
     if unused := options.keys() - parameters.keys():
         raise SystemExit(f"{args.job} takes no --{min(unused)}")
     if "settings" in parameters:
@@ -88,10 +88,6 @@ def _run(args: argparse.Namespace) -> int:
     return 0
 
 
-def _tests_passed(spark: SparkSession, target: str) -> bool:
-    return all_passed(last_test_results(spark, target))
-
-
 def _show(rows: DataFrame) -> None:
     rows.show(40, truncate=40)
 
@@ -138,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[shared], help="run one job")
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from 'claimtide list'")
     run.add_argument("--target", help="folder for the tables that the job stores")
+    run.add_argument("--files", help="folder of delimited files for a loading job")
     run.add_argument("--every", help="keep a stream running at this interval, such as '5 minutes'")
     run.add_argument("--output", help="new folder to write the whole result to, instead of showing its first rows")
     run.add_argument("--format", default="parquet", choices=("parquet", "orc", "csv", "json"), help="of the output")

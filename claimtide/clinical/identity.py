@@ -6,16 +6,17 @@ with one link per record and key however many records share it.
 """
 
 import unicodedata
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.operators.graphs import connected_components
 from claimtide.operators.joins import attach
-from claimtide.session import write_through
+from claimtide.session import shuffle_partitions, write_through
 
 # What registration staff enter when they do not know the real value.
-UNKNOWN_BIRTH_DATE = "1900-01-01"
+UNKNOWN_BIRTH_DATE = date(1900, 1, 1)
 UNKNOWN_MEMBER_NUMBER = "UNKNOWN"
 
 # The share of a match score that each field can earn.
@@ -35,7 +36,7 @@ def identity_clusters(patients: DataFrame) -> DataFrame:
     Two records are linked by the same birth date together with the same name or member number,
     and a cluster is everything that links connect.
     """
-    people = _identifiers(patients)
+    people = write_through(_identifiers(patients))
     keys = F.stack(F.lit(2), F.lit("name"), F.col("name"), F.lit("member"), F.col("member"))
     links = _links(people.select("patient_id", "born", keys.alias("field", "text")).dropna())
     masters = connected_components(links.toDF("node", "other")).toDF("patient_id", "master_patient_id")
@@ -55,14 +56,16 @@ def probable_matches(patients: DataFrame) -> DataFrame:
     without case or accents. Two names are a typing error apart when dropping at most one letter
     from each makes them equal, which covers a missing, extra, wrong or swapped letter.
     """
-    plain = F.translate("name", "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    people = _identifiers(patients, F.nullif(F.regexp_replace(plain, r"[^\p{L},]|^\P{L}*$", ""), F.lit("")))
+    people = write_through(_identifiers(patients).withColumn("name", _plain_letters("name")))
     links = _links(_fuzzy_keys(people)).distinct()
     others = people.toDF(*(f"matched_{name}" for name in people.columns))
     pairs = attach(links.join(people, "patient_id"), others, ["matched_patient_id"])
     longer = F.greatest(F.length("name"), F.length("matched_name"))
     evidence = pairs.select(
-        *("patient_id", "matched_patient_id", "patient_name", "matched_patient_name"),
+        "patient_id",
+        "matched_patient_id",
+        "patient_name",
+        "matched_patient_name",
         (1 - F.levenshtein("name", "matched_name") / longer).alias("name_similarity"),
         (F.col("born") == F.col("matched_born")).alias("same_birth_date"),
         (F.col("member") == F.col("matched_member")).alias("same_member_number"),
@@ -73,44 +76,52 @@ def probable_matches(patients: DataFrame) -> DataFrame:
     return evidence.withColumn("match_score", F.round(score, 4))
 
 
-def _identifiers(patients: DataFrame, name: Column | None = None) -> DataFrame:
+def _identifiers(patients: DataFrame) -> DataFrame:
     """The comparable ``name``, ``born`` and ``member`` of each patient, null where unknown."""
-    people = patients.select(
+    return patients.select(
         "patient_id",
         "patient_name",
         _compact("patient_name").alias("name"),
-        F.nullif("date_of_birth", F.lit(UNKNOWN_BIRTH_DATE).cast("date")).alias("born"),
+        F.nullif("date_of_birth", F.lit(UNKNOWN_BIRTH_DATE)).alias("born"),
         F.nullif(_compact("member_number"), F.lit(UNKNOWN_MEMBER_NUMBER)).alias("member"),
     )
-    return write_through(people if name is None else people.withColumn("name", name))
 
 
 def _compact(text: str) -> Column:
     return F.nullif(F.upper(F.replace(text, F.lit(" "))), F.lit(""))
 
 
+def _plain_letters(name: str) -> Column:
+    """The unaccented letters of a name and the comma between its parts; null if it has no letter."""
+    unaccented = F.translate(name, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    return F.when(F.col(name).rlike(r"\p{L}"), F.regexp_replace(unaccented, r"[^\p{L},]", ""))
+
+
 def _fuzzy_keys(people: DataFrame) -> DataFrame:
-    born, member, name = F.col("born").cast("string"), F.col("member"), F.col("name")
+    born, member, name = F.col("born"), F.col("member"), F.col("name")
     family, given = F.substring_index(name, ",", 1), F.substring_index(name, ",", -1)
     whole_record = F.array(
         _key("card", born, member),
-        _key("family", born, family, F.soundex(given)),
-        _key("given", born, given, F.soundex(family)),
+        _key("family", born, F.concat(family, F.soundex(given))),
+        _key("given", born, F.concat(given, F.soundex(family))),
     )
     # The position just past the end drops nothing, and stands for the name as it is.
     dropped = F.explode(F.sequence(F.lit(1), F.length(name) + 1)).alias("position")
     spelling = F.overlay(name, F.lit(""), "position", 1)
     by_spelling = F.array(_key("born", born, spelling), _key("member", member, spelling))
+    # A record grows into dozens of keys, so the records are spread out first.
+    spread = people.repartition(shuffle_partitions(people.sparkSession), "patient_id")
     return (
-        people.select("patient_id", F.explode(whole_record).alias("key"))
-        .union(people.select("*", dropped).select("patient_id", F.explode(by_spelling)))
+        people.select("patient_id", F.inline(whole_record))
+        .union(spread.select("*", dropped).select("patient_id", F.inline(by_spelling)))
         .dropna()
     )
 
 
-def _key(rule: str, *parts: Column) -> Column:
-    """A text that is equal where the rule and all parts are, and null if a part is."""
-    return F.concat(F.lit(rule), *(piece for part in parts for piece in (F.lit(" "), part)))
+def _key(rule: str, fixed: Column, variant: Column) -> Column:
+    """Two hashes that stand for the two halves of a match key, or null if a half is unknown."""
+    hashes = F.struct(F.xxhash64(F.lit(rule), fixed).alias("fixed"), F.xxhash64(variant).alias("variant"))
+    return F.when(fixed.isNotNull() & variant.isNotNull(), hashes)
 
 
 def _links(keys: DataFrame) -> DataFrame:

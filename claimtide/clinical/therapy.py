@@ -15,7 +15,9 @@ def covered_ranges(therapies: DataFrame, settings: Settings = DEFAULTS) -> DataF
     A therapy needs a patient and a start that is not after its end. One without an end is still running.
     """
     return therapies.select(
-        *("therapy_id", "patient_id", "service_line"),
+        "therapy_id",
+        "patient_id",
+        "service_line",
         F.col("start_date").alias("first_day"),
         F.least("end_date", F.lit(settings.as_of)).alias("last_day"),
     ).where(F.isnotnull("patient_id") & (F.col("first_day") <= F.col("last_day")))

@@ -66,7 +66,10 @@ def state_before_denial(denials: DataFrame, versions: DataFrame) -> DataFrame:
     """
     state = F.struct(
         F.col("updated_at").alias("version_updated_at"),
-        *("payer_id", "claim_status_code", "primary_diagnosis_code", "outstanding_balance"),
+        "payer_id",
+        "claim_status_code",
+        "primary_diagnosis_code",
+        "outstanding_balance",
     )
     saved = versions.where(F.isnotnull("updated_at")).select(
         "claim_id", F.col("updated_at").alias("time"), "load_seq", state.alias("state")

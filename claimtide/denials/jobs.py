@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimtide.denials import appeals, causes, monthly, rates, trends
 from claimtide.functions.codes import ids_as_text
 from claimtide.functions.dates import as_day
+from claimtide.session import write_through
 from claimtide.settings import DEFAULTS, Settings
 from claimtide.sources.catalog import MART_RCM, publish_table, resolve_target
 from claimtide.staging import Staged
@@ -72,7 +73,7 @@ def denial_drivers(spark: SparkSession, source: str) -> DataFrame:
 def appeal_worklist(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The order in which to write appeals, so that no deadline with money behind it lapses."""
     staged = Staged(spark, source)
-    appealable = appeals.appealable_denials(staged.denials, staged.denial_reasons, settings)
+    appealable = write_through(appeals.appealable_denials(staged.denials, staged.denial_reasons, settings))
     return ids_as_text(appeals.worklist(appealable, staged.claims_named_by(appealable), settings))
 
 

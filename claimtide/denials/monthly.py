@@ -18,7 +18,12 @@ def load_delivery(denials: DataFrame, number: int, path: str) -> DataFrame:
     spark, label = denials.sparkSession, f"delivery-{number}"
     delivered = denials.where(F.isnotnull("denial_date")).select(
         month_of("denial_date").alias("denial_month"),
-        *("payer_id", "denial_category", "denial_id", "claim_id", "denied_amount", "recovered_amount"),
+        "payer_id",
+        "denial_category",
+        "denial_id",
+        "claim_id",
+        "denied_amount",
+        "recovered_amount",
     )
     details = GrowingTable(spark, f"{path}_details", delivered.schema)
     history = PartitionedTable(spark, path, "denial_month", monthly_totals(delivered, number).schema)

@@ -34,7 +34,11 @@ def rates_by_reason(claims: DataFrame, denials: DataFrame, orders: DataFrame) ->
         counts.withColumns(totals)
         .where("is_denied")
         .select(
-            *("payer_id", "service_line", "denial_reason_code", "billed_claims", "denied_claims"),
+            "payer_id",
+            "service_line",
+            "denial_reason_code",
+            "billed_claims",
+            "denied_claims",
             percent("denied_claims", "billed_claims").alias("denial_rate_pct"),
             percent("denied_for_any", "billed_claims").alias("any_reason_rate_pct"),
         )

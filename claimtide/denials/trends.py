@@ -77,7 +77,9 @@ def weekly_trend(denials: DataFrame, claims: DataFrame, settings: Settings = DEF
         )
     )
     return weeks.select(
-        *("payer_id", "denial_week", "denial_count"),
+        "payer_id",
+        "denial_week",
+        "denial_count",
         or_zero(F.sum("denial_count").over(_weeks_before(1))).alias("previous_week_count"),
         "denied_amount",
         F.sum("denied_amount").over(_payer_weeks()).cast(TOTAL).alias("cumulative_denied"),
@@ -142,7 +144,10 @@ def daily_backlog(denials: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     )
     so_far = Window.partitionBy("denial_category").orderBy("backlog_date")
     levels = changes.select(
-        *("denial_category", "backlog_date", "opened", "resolved"),
+        "denial_category",
+        "backlog_date",
+        "opened",
+        "resolved",
         F.sum(F.col("opened") - F.col("resolved")).over(so_far).alias("backlog"),
         F.sum("amount").over(so_far).cast(TOTAL).alias("backlog_amount"),
     )

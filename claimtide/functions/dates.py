@@ -1,5 +1,7 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
+from bisect import bisect_left
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -49,3 +51,14 @@ def elapsed_days(start: Day, end: Day) -> Column:
     """Days from ``start`` to ``end``; null when the dates are the wrong way around."""
     days = days_between(start, end)
     return F.when(days >= 0, days)
+
+
+def place_among(day: Day, days: Sequence[date]) -> Column:
+    """Index of the first of the sorted ``days`` that is not before ``day``; null if there is none.
+
+    It is looked up in a calendar, so its cost per row does not grow with the number of ``days``.
+    """
+    calendar = (days[0] + timedelta(days=offset) for offset in range((days[-1] - days[0]).days + 1))
+    places = F.expr(f"array({', '.join(str(bisect_left(days, each)) for each in calendar)})")
+    offset = days_between(days[0], day)
+    return F.get(places, F.when(offset < 0, 0).otherwise(offset))

@@ -39,14 +39,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Fields lose their outer spaces, and an empty one is null. Quotes are ordinary characters. No
     line can fail the job, and the input may be a stream.
     """
-    split = lines.where(~F.startswith("line_text", F.lit("claim_id|"))).withColumn("fields", F.split("line_text", r"\|"))
+    is_header = F.col("line_text").startswith("claim_id|")
+    split = lines.where(~is_header).withColumn("fields", F.split("line_text", r"\|"))
     texts = split.withColumns(
         {name: F.nullif(F.trim(F.get("fields", index)), F.lit("")) for index, name in enumerate(CLAIM_FIELDS)}
     )
     typed = texts.withColumns({f"typed_{name}": _typed(name, kind) for name, kind in CLAIM_FIELDS.items()})
     is_accepted = F.isnull("reject_reason")
     return typed.withColumn("reject_reason", _reject_reason()).select(
-        *("line_id", "file_name", "line_text", "reject_reason"),
+        "line_id",
+        "file_name",
+        "line_text",
+        "reject_reason",
         *(F.when(is_accepted, F.col(f"typed_{name}")).alias(name) for name in CLAIM_FIELDS),
     )
 

@@ -17,14 +17,17 @@ from claimtide.sources.tables import read_table
 from claimtide.staging import Staged
 
 
-def reference_data_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Export the two reference lists as delimited files, and replace the lookup tables from those files.
+def reference_data_load(
+    spark: SparkSession, source: str, target: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Replace the diagnosis and denial-reason lookup tables from the delimited files in the folder ``files``.
 
-    Files that already exist are loaded with :func:`claimtide.ingest.lookups.load_lists`.
+    Without ``files``, the two lists of the source are first exported in that form.
     """
-    files = new_folder(spark)
-    for table in LOOKUPS:
-        lookups.write_list(read_table(spark, source, table), files, table)
+    if files is None:
+        files = new_folder(spark)
+        for table in LOOKUPS:
+            lookups.write_list(read_table(spark, source, table), files, table)
     stored = lookups.load_lists(spark, files, resolve_target(spark, target))
     diagnoses, reasons = (
         stored[table.name].withColumns({"list_name": F.lit(table.name), "code": F.col(table.key)}) for table in LOOKUPS
@@ -34,10 +37,15 @@ def reference_data_load(spark: SparkSession, source: str, target: str | None = N
     )
 
 
-def claim_export_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load the branches' claim lines into a typed table, keeping the faulty ones aside for correction."""
+def claim_export_ingest(
+    spark: SparkSession, source: str, target: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Load the branches' claim lines into a typed table, keeping the faulty ones aside for correction.
+
+    The lines come from the text files at ``files`` if given, else from the source's table of lines.
+    """
     folder = f"{resolve_target(spark, target)}/{LOADED}"
-    lines = read_table(spark, source, CLAIM_EXPORT_LINES)
+    lines = exports.read_export_files(spark, files) if files else read_table(spark, source, CLAIM_EXPORT_LINES)
     return exports.load_lines(lines, f"{folder}/branch_claims", f"{folder}/branch_quarantine")
 
 

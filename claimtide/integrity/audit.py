@@ -30,7 +30,8 @@ def dollar_unit_sample(claims: DataFrame, start: Decimal, interval: Decimal) ->
         raise ValueError(f"start must lie within the first interval of {interval}, got {start}")
 
     def points_through(dollars: Column) -> Column:
-        return whole_times(dollars + F.lit(interval - start), F.lit(interval))
+        cents = (dollars * 100).cast("bigint")
+        return whole_times(cents + int((interval - start) * 100), F.lit(int(interval * 100)))
 
     paid = claims.where(F.col("paid_amount") > 0).select("claim_id", "payer_id", "paid_amount")
     through = F.col("through").cast(TOTAL)
@@ -82,7 +83,11 @@ def anomaly_scores(claims: DataFrame, charges: DataFrame, payments: DataFrame) -
         _with_ledger_facts(claims, charges, payments)
         .withColumn("diagnosis_chapter", F.left("primary_diagnosis_code", F.lit(1)))
         .select(
-            *("claim_id", "payer_id", "procedure_code", "billed_amount", *_PROFILE_CODES),
+            "claim_id",
+            "payer_id",
+            "procedure_code",
+            "billed_amount",
+            *_PROFILE_CODES,
             *(value.alias(name) for name, value in measures.items()),
         )
     )
@@ -98,7 +103,10 @@ def anomaly_scores(claims: DataFrame, charges: DataFrame, payments: DataFrame) -
     surprises = {name.upper(): F.col(f"{name}_surprise") for name in (*measures, *_PROFILE_CODES)}
     largest = F.greatest(*(F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in surprises.items()))
     scored = judged.select(
-        *("claim_id", "payer_id", "procedure_code", "billed_amount"),
+        "claim_id",
+        "payer_id",
+        "procedure_code",
+        "billed_amount",
         rounded_score(sum(surprises.values()), 4).alias("anomaly_score"),
         largest["name"].alias("main_reason"),
     )

@@ -57,7 +57,9 @@ def overpayments(claims: DataFrame, payments: DataFrame, settings: Settings = DE
         claims.where(credit > 0)
         .join(cash, "claim_id", "left")
         .select(
-            *("claim_id", "payer_id", "patient_id"),
+            "claim_id",
+            "payer_id",
+            "patient_id",
             credit.alias("credit_amount"),
             refunded.alias("refunded_amount"),
             F.greatest(credit - refunded, F.lit(0)).cast(TOTAL).alias("refund_due"),

@@ -35,7 +35,10 @@ def duplicates(claims: DataFrame) -> DataFrame:
         .select(
             "claim_id",
             F.col("original.claim_id").alias("original_claim_id"),
-            *("patient_id", "service_date", "billed_amount", "set_size"),
+            "patient_id",
+            "service_date",
+            "billed_amount",
+            "set_size",
             days_between("original.billed_date", "billed_date").alias("days_after_original"),
             (F.col("is_paid") & F.col("original.is_paid")).alias("both_paid"),
         )
@@ -82,7 +85,12 @@ def unauthorized_claims(claims: DataFrame, orders: DataFrame, denials: DataFrame
         with_authorization(judged, orders)
         .where(F.isnotnull("gap_reason"))
         .select(
-            *("claim_id", "payer_id", "order_id", "gap_reason", "days_outside", "billed_amount"),
+            "claim_id",
+            "payer_id",
+            "order_id",
+            "gap_reason",
+            "days_outside",
+            "billed_amount",
             F.col("has_been_denied").alias("denied_for_authorization"),
         )
     )
@@ -100,7 +108,9 @@ def therapies_without_claim(therapies: DataFrame, claims: DataFrame, settings: S
         with_neighbours(ranges, F.col("first_day"), service_days, "service_date", ["patient_id"])
         .where(F.isnull("after") | (F.col("after.service_date") > F.col("last_day")))
         .select(
-            *("therapy_id", "patient_id", "service_line"),
+            "therapy_id",
+            "patient_id",
+            "service_line",
             F.col("first_day").alias("start_date"),
             "last_day",
             days_covered("first_day", "last_day").alias("covered_days"),

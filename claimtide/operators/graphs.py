@@ -74,14 +74,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     stars = write_through(_downward(edges))
     while not _are_stars(stars):
-        arcs = _with_lowest_neighbour(stars.union(stars.select("other", "node")))
-        raised = arcs.where(F.col("other") > F.col("node")).select(F.col("other").alias("node"), F.col("lowest").alias("other"))
-        arcs = _with_lowest_neighbour(raised)
-        lowered = arcs.select(F.explode(F.array("node", "other")).alias("node"), F.col("lowest").alias("other"))
-        stars = write_through(_downward(lowered))
+        stars = write_through(_downward(_small_stars(_large_stars(stars))))
     return stars.withColumnRenamed("other", "lowest")
 
 
+def _large_stars(edges: DataFrame) -> DataFrame:
+    """Point each node's higher neighbours at the lowest node around it."""
+    arcs = _with_lowest_neighbour(edges.union(edges.select("other", "node")))
+    return arcs.where(F.col("other") > F.col("node")).select("other", "lowest").toDF("node", "other")
+
+
+def _small_stars(edges: DataFrame) -> DataFrame:
+    """Point each node and its lower neighbours at the lowest of them."""
+    return _with_lowest_neighbour(edges).select(F.explode(F.array("node", "other")), "lowest").toDF("node", "other")
+
+
 def _downward(edges: DataFrame) -> DataFrame:
     """Each edge once, pointing from its higher end to its lower end."""
     ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
@@ -96,4 +103,5 @@ def _with_lowest_neighbour(arcs: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points down to another has no further edge."""
     ends = edges.select(F.posexplode(F.array("node", "other")).alias("end", "node"))
-    return ends.groupBy("node").agg((F.bool_or(F.col("end") == 0) & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+    is_unsettled = F.bool_or(F.col("end") == 0) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_unsettled.alias("unsettled")).where("unsettled").isEmpty()

@@ -55,7 +55,8 @@ def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFr
 def classifier_quality(scored: DataFrame, label: str, probability: str) -> dict[str, float | None]:
     """How well the probabilities rank and fit the rows whose label is known."""
     known = scored.select(F.col(label).cast("double").alias("label"), F.col(probability).alias("chance")).dropna()
-    count, share, brier = known.agg(F.count("*"), F.avg("label"), F.avg((F.col("label") - F.col("chance")) ** 2)).first()
+    error = F.col("label") - F.col("chance")
+    count, share, brier = known.agg(F.count("*"), F.avg("label"), F.avg(error * error)).first()
     has_both_classes = count > 0 and 0 < share < 1
     area = BinaryClassificationEvaluator(rawPredictionCol="chance").evaluate(known) if has_both_classes else None
     return {"held_out_rows": count, "area_under_roc": area, "brier_score": brier}
@@ -67,8 +68,8 @@ def _fit(learner: Estimator, merged: DataFrame, features: Sequence[str], prior_l
         F.explode(F.lit(prior_labels)).alias("label"), F.lit(1).alias("weight")
     )
     training = materialize(merged.sortWithinPartitions(merged.columns).unionByName(priors, allowMissingColumns=True))
-    example_count = training.agg(F.sum("weight")).first()[0]
-    learner.setParams(weightCol="weight", regParam=_SHRINKAGE / example_count, standardization=False, maxIter=_MAX_PASSES)
+    penalty = _SHRINKAGE / training.agg(F.sum("weight")).first()[0]
+    learner.setParams(weightCol="weight", regParam=penalty, standardization=False, maxIter=_MAX_PASSES)
     hasher = FeatureHasher(
         inputCols=list(features), categoricalCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
     )

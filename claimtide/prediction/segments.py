@@ -41,7 +41,8 @@ def with_segment(payers: DataFrame, segments: int = 4, restarts: int = 3) -> Dat
         return payers.withColumn("segment", F.lit(1))
     scaled = [(F.col(name) - mean) / (spread or 1) for name, (mean, spread) in zip(MEASURES, moments)]
     points = payers.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = (KMeans(k=segments, seed=seed).fit(points) for seed in range(restarts))
+    # Only the row solver copes with fewer distinct payers than segments.
+    fits = (KMeans(k=segments, seed=seed, solver="row").fit(points) for seed in range(restarts))
     model = min(fits, key=lambda fit: round(fit.summary.trainingCost / count, 9))
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])

@@ -15,7 +15,9 @@ log = logging.getLogger(__name__)
 Quality = Mapping[str, float | None]
 
 
-def publish_report(spark: SparkSession, target: str, name: str, quality: Quality, model_path: str | None = None) -> None:
+def publish_report(
+    spark: SparkSession, target: str, name: str, quality: Quality, model_path: str | None = None
+) -> None:
     """Log the quality figures and publish them as the one row of the table ``models.<name>``."""
     log.info("%s: %s", name, dict(quality))
     figures = [F.lit(value).cast("double").alias(figure) for figure, value in quality.items()]

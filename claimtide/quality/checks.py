@@ -57,8 +57,8 @@ def unaccepted_values(rows: DataFrame, accepted: Mapping[str, Sequence[str]]) ->
         for name in rows.columns
         if name in accepted
     ]
-    found = F.array(*strays).cast("array<struct<column_name: string, bad_value: string>>")
-    return rows.select(F.inline(found)).dropna().groupBy("column_name", "bad_value").agg(F.count("*").alias("row_count"))
+    found = rows.select(F.inline(F.array(*strays).cast("array<struct<column_name: string, bad_value: string>>")))
+    return found.dropna().groupBy("column_name", "bad_value").agg(F.count("*").alias("row_count"))
 
 
 def orphan_references(parent: DataFrame, key: str, children: Mapping[str, DataFrame]) -> DataFrame:

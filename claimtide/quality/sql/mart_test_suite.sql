@@ -26,4 +26,8 @@ aging_results (test_name, column_name, failure_count) AS (
     FROM denials WHERE denial_category NOT IN ('CLINICAL', 'ADMINISTRATIVE', 'AUTHORIZATION', 'CODING', 'DUPLICATE')
 )
 SELECT *, failure_count = 0 AS passed
-FROM (SELECT 'mart_ar_aging' AS model, * FROM aging_results UNION ALL SELECT 'mart_denial_summary', * FROM denial_results)
+FROM (
+    SELECT 'mart_ar_aging' AS model, * FROM aging_results
+    UNION ALL
+    SELECT 'mart_denial_summary', * FROM denial_results
+)

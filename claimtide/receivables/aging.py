@@ -39,12 +39,35 @@ def age_claims(claims: DataFrame, denials: DataFrame, settings: Settings = DEFAU
 def aged_claim_details(aged: DataFrame, patients: DataFrame) -> DataFrame:
     """Aged claims as collectors see them, with the patient's name and date of birth."""
     return attach(aged, patients.select("patient_id", "patient_name", "date_of_birth"), ["patient_id"]).select(
-        *("claim_id", "patient_id", "payer_id", "order_id", "patient_name", "date_of_birth"),
-        *("service_date", "billed_date", "paid_date"),
-        *("billed_amount", "allowed_amount", "paid_amount", "adjustment_amount", "outstanding_balance"),
-        *("payer_name", "payer_type", "plan_name", "claim_status_code", "primary_diagnosis_code", "procedure_code"),
-        *("days_outstanding", "ar_aging_bucket", "ar_aging_bucket_order"),
-        *("total_denials", "has_open_denial", "most_recent_denial_date", "has_been_denied", "is_paid", "is_open_ar"),
+        "claim_id",
+        "patient_id",
+        "payer_id",
+        "order_id",
+        "patient_name",
+        "date_of_birth",
+        "service_date",
+        "billed_date",
+        "paid_date",
+        "billed_amount",
+        "allowed_amount",
+        "paid_amount",
+        "adjustment_amount",
+        "outstanding_balance",
+        "payer_name",
+        "payer_type",
+        "plan_name",
+        "claim_status_code",
+        "primary_diagnosis_code",
+        "procedure_code",
+        "days_outstanding",
+        "ar_aging_bucket",
+        "ar_aging_bucket_order",
+        "total_denials",
+        "has_open_denial",
+        "most_recent_denial_date",
+        "has_been_denied",
+        "is_paid",
+        "is_open_ar",
     )
 
 
@@ -75,13 +98,22 @@ def aging_mart(claims: DataFrame, denials: DataFrame, settings: Settings = DEFAU
     balance = F.col("outstanding_balance")
     return with_totals(aging_groups(claims, denials, settings), [], grand_total_ar=total(balance)).select(
         surrogate_key(*AGING_GRAIN).alias("aging_id"),
-        *("payer_id", "payer_name", "payer_type", "ar_aging_bucket", "ar_aging_bucket_order"),
-        *("claim_count", "patient_count", "outstanding_balance"),
+        "payer_id",
+        "payer_name",
+        "payer_type",
+        "ar_aging_bucket",
+        "ar_aging_bucket_order",
+        "claim_count",
+        "patient_count",
+        "outstanding_balance",
         rounded_ratio(balance, "claim_count").alias("avg_balance_per_claim"),
-        *("total_billed", "payer_total_ar", "grand_total_ar"),
+        "total_billed",
+        "payer_total_ar",
+        "grand_total_ar",
         rounded_percent(balance, "payer_total_ar").cast(_SHARE).alias("pct_of_payer_ar"),
         rounded_percent(balance, "grand_total_ar").cast(_SHARE).alias("pct_of_total_ar"),
-        *("claims_with_open_denial", "balance_with_open_denial"),
+        "claims_with_open_denial",
+        "balance_with_open_denial",
         rounded_percent("claims_with_open_denial", "claim_count").cast(_SHARE).alias("open_denial_rate_pct"),
     )
 
@@ -109,11 +141,8 @@ def aging_by_basis(claims: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     On basis TO_PAYMENT a partial payment stops the clock, and on TO_AS_OF it does not. The
     difference shows how much old debt looks young only because something was paid on it.
     """
-    ages = F.stack(
-        F.lit(2),
-        *(F.lit("TO_AS_OF"), aging.days_outstanding(settings.as_of, paid=None)),
-        *(F.lit("TO_PAYMENT"), aging.days_outstanding(settings.as_of)),
-    )
+    to_as_of, to_payment = aging.days_outstanding(settings.as_of, paid=None), aging.days_outstanding(settings.as_of)
+    ages = F.stack(F.lit(2), F.lit("TO_AS_OF"), to_as_of, F.lit("TO_PAYMENT"), to_payment)
     return (
         claims.where(aging.is_open_receivable(settings))
         .select("payer_id", "outstanding_balance", ages.alias("basis", "age"))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from claimtide.functions.aging import bucket_label, days_outstanding, is_open_receivable
 from claimtide.functions.codes import ids_as_text
-from claimtide.functions.dates import end_of, month_of
+from claimtide.functions.dates import end_of, month_of, place_among
 from claimtide.functions.money import TOTAL, ratio, total
 from claimtide.operators.joins import attach
 from claimtide.operators.scans import Scan, by_group, group_sum, next_row, previous_row, row_number
@@ -58,11 +58,15 @@ def aging_snapshots(versions: DataFrame, days: Sequence[date], settings: Setting
     one row per day. A version then stands in every snapshot until the next one takes over.
     """
     days = sorted(set(days))
-    days_missed = sum((F.col("updated_at") >= end_of(day)).cast("int") for day in days)
     placed = versions.where(F.col("updated_at") < end_of(days[-1])).select(
-        *("claim_id", "updated_at", "load_seq", "payer_id", "billed_date", "paid_date"),
+        "claim_id",
+        "updated_at",
+        "load_seq",
+        "payer_id",
+        "billed_date",
+        "paid_date",
         F.when(is_open_receivable(settings), F.col("outstanding_balance")).alias("outstanding_balance"),
-        days_missed.alias("first"),
+        place_among("updated_at", days).alias("first"),
     )
     takeover = F.lead("first", default=len(days)).over(Window.partitionBy("claim_id").orderBy("first"))
 
@@ -153,5 +157,8 @@ def rollforward(ledger: DataFrame, claims: DataFrame) -> DataFrame:
         "payer_id",
         "ledger_month",
         (F.col("closing_balance") - change).cast(TOTAL).alias("opening_balance"),
-        *("charges", "payments", "adjustments", "closing_balance"),
+        "charges",
+        "payments",
+        "adjustments",
+        "closing_balance",
     )

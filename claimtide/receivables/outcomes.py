@@ -57,13 +57,15 @@ def _solve(moves: pd.DataFrame) -> pd.DataFrame:
     shares = counts / counts.sum(axis=1, keepdims=True)
     onward, closing = shares[:, :size], shares[:, size:-1]
 
-    # Statuses that only lead to each other would make the system singular; their chances stay zero.
-    can_close = closing.any(axis=1)
-    while (reached := ~can_close & onward[:, can_close].any(axis=1)).any():
-        can_close |= reached
-    chances = np.zeros_like(closing)
+    can_reach = closing > 0
+    while (reached := (onward @ can_reach > 0) & ~can_reach).any():
+        can_reach |= reached
+    # Statuses that only lead to each other would make the system singular, so they are left out of it.
+    can_close = can_reach.any(axis=1)
     staying = onward[np.ix_(can_close, can_close)]
-    chances[can_close] = np.linalg.solve(np.eye(len(staying)) - staying, closing[can_close]).clip(0, 1)
+    chances = np.zeros_like(closing)
+    chances[can_close] = np.linalg.solve(np.eye(len(staying)) - staying, closing[can_close])
+    chances = np.where(can_reach, chances.clip(0, 1), 0.0)
 
     labels = {"payer_id": moves["payer_id"].iat[0], "claim_status_code": statuses, "move_count": counts.sum(axis=1)}
     return pd.DataFrame({**labels, **dict(zip(_CHANCES, chances.T))})

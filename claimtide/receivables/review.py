@@ -34,8 +34,13 @@ def review_worklist(
     listed = top_rows(receivables, ["payer_id"], urgency, per_payer, "review_rank")
     workloads = receivables.groupBy("payer_id").agg(F.count("*").alias("payer_open_claims"))
     return attach(listed, workloads, ["payer_id"]).select(
-        *("payer_id", "review_rank", "claim_id", "outstanding_balance"),
-        *("days_outstanding", "has_open_denial", "payer_open_claims"),
+        "payer_id",
+        "review_rank",
+        "claim_id",
+        "outstanding_balance",
+        "days_outstanding",
+        "has_open_denial",
+        "payer_open_claims",
     )
 
 

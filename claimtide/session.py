@@ -33,6 +33,7 @@ STATE_STORE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -101,10 +102,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def write_through(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but through Parquet, for the state of a loop.
+    """Like :func:`materialize`, but through Parquet, where later steps need the true size or few columns.
 
-    A checkpoint inherits the size estimate of the plan behind it, and each self-join squares
-    that estimate. Files have a true size, so every pass is planned on what is really left.
+    A checkpoint inherits the size estimate of the plan behind it, which every join inflates. Files
+    have a true size, so a small result is broadcast and a loop is planned on what is really left.
     """
     folder = new_folder(rows.sparkSession)
     rows.write.parquet(folder)

@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 
+# A write to no more partitions than this lets every task write to each, which saves a shuffle.
+_FILES_PER_TASK = 4
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, and so drops from unions and joins."""
@@ -55,9 +58,6 @@ class StoredTable:
         return f"{self.path}/write={max(numbers, default=0) + 1:08d}-{label}"
 
     def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-        if partition_by:
-            # Rebalancing gives few, evenly sized files per partition and spreads a huge one over tasks.
-            rows = rows.hint("rebalance", *partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partition_by).mode("append").parquet(folder)
 
@@ -96,7 +96,7 @@ class GrowingTable(StoredTable):
 
     def append(self, rows: DataFrame, label: str = "load", partition_by: Sequence[str] = ()) -> None:
         """Add ``rows``, all of them or none."""
-        self._write(rows, self._next_folder(label), partition_by)
+        self._write(_gathered(rows, partition_by) if partition_by else rows, self._next_folder(label), partition_by)
 
     def read(self) -> DataFrame:
         """The rows of every finished write."""
@@ -110,12 +110,13 @@ class PartitionedTable(StoredTable):
         super().__init__(spark, path, schema)
         self.partition_by = partition_by
 
-    def replace(self, rows: DataFrame, partitions: Iterable[object], label: str = "build") -> None:
+    def replace(self, rows: DataFrame, partitions: Sequence[object], label: str = "build") -> None:
         """Replace ``partitions`` together. One for which there are no rows is emptied."""
         folder = self._next_folder(label)
         for value in partitions:
             self._files.mkdirs(self._hadoop_path(f"{folder}/{self.partition_by}={value}"))
-        self._write(rows, folder, [self.partition_by])
+        by = [self.partition_by]
+        self._write(_gathered(rows, by) if len(partitions) > _FILES_PER_TASK else rows, folder, by)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall into; there is a folder for each, so they are few."""
@@ -140,3 +141,8 @@ class PartitionedTable(StoredTable):
 
     def _partition_folders(self) -> list[str]:
         return self._find(f"write=*/{self.partition_by}=*")
+
+
+def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Arrange for few, evenly sized files per partition, with a huge partition spread over tasks."""
+    return rows.hint("rebalance", *partition_by)

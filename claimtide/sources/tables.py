@@ -27,7 +27,8 @@ def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
 
 def stream_table(spark: SparkSession, source: str, table: Table, max_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     """The rows of a source table as its files arrive."""
-    reader = spark.readStream.option("maxBytesPerTrigger", max_bytes)
+    # By default Spark skips a new file whose timestamp is over a week older than the newest it has seen.
+    reader = spark.readStream.options(maxBytesPerTrigger=max_bytes, maxFileAge="36500d")
     if source.startswith(CATALOG_PREFIX):
         return conform(reader.table(_relation(source, table)), table)
     # As a glob the name may be a single file; as a plain path it would have to be a folder.

@@ -35,8 +35,14 @@ def keep_aging(versions: DataFrame, path: str, settings: Settings = DEFAULTS, ev
     """
     spark = versions.sparkSession
     facts = versions.select(
-        *("claim_id", "updated_at", "load_seq", "payer_id"),
-        *("claim_status_code", "outstanding_balance", "billed_date", "paid_date"),
+        "claim_id",
+        "updated_at",
+        "load_seq",
+        "payer_id",
+        "claim_status_code",
+        "outstanding_balance",
+        "billed_date",
+        "paid_date",
     )
     claims = ClaimTable(spark, f"{path}/claims", facts.schema)
     by_block = _block_aging(with_block(facts), settings)
@@ -49,8 +55,7 @@ def keep_aging(versions: DataFrame, path: str, settings: Settings = DEFAULTS, ev
         aging.replace(_overall_aging(subtotals.read()), terms)
 
     def store(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            restate(claims.merge(batch, lambda rows: current_versions(rows, ["claim_id"])))
+        restate(claims.merge(batch, lambda rows: current_versions(rows, ["claim_id"])))
 
     if {*subtotals.labels()[-1:], *aging.labels()[-1:]} - {terms}:
         restate(list(claims.partitions()))
@@ -81,7 +86,9 @@ def keep_follow_ups(
     """
     spark, status = versions.sparkSession, F.col("claim_status_code")
     events = versions.where(F.isnotnull("updated_at") & status.isin("SUBMITTED", *ANSWER_STATUSES)).select(
-        *("claim_id", "payer_id", "load_seq"),
+        "claim_id",
+        "payer_id",
+        "load_seq",
         F.when(status == "SUBMITTED", F.col("updated_at")).alias("submitted_at"),
         F.when(status != "SUBMITTED", F.col("updated_at")).alias("answered_at"),
     )
@@ -93,8 +100,7 @@ def keep_follow_ups(
         return first_row(rows, ["claim_id", "answered_at"], [F.asc("submitted_at"), F.desc("load_seq")])
 
     def store(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            blocks = history.merge(batch, first_submission_and_answers)
+        blocks = history.merge(batch, first_submission_and_answers)
         follow_ups.replace(with_block(_unanswered(history.read(blocks), wait_days)), blocks)
 
     run_stream(events, store, path, every)
@@ -118,7 +124,10 @@ def _overall_aging(subtotals: DataFrame) -> DataFrame:
 
 def _branch_claims(parsed: DataFrame) -> DataFrame:
     return exports.accepted_lines(parsed).select(
-        *("claim_id", "line_id", "file_name", "payer_id"),
+        "claim_id",
+        "line_id",
+        "file_name",
+        "payer_id",
         F.upper("claim_status_code").alias("claim_status_code"),
         F.expr(BALANCE_SQL).alias("outstanding_balance"),
         "updated_at",

@@ -37,7 +37,12 @@ def denial_updates(denials: DataFrame, versions: DataFrame, within_days: int = 7
         entries.join(updates, ["claim_id", "stretch"])
         .where(F.abs(created - updated) <= reach)
         .select(
-            *("denial_id", "claim_id", "created_at", "load_seq", "updated_at", "payer_id"),
+            "denial_id",
+            "claim_id",
+            "created_at",
+            "load_seq",
+            "updated_at",
+            "payer_id",
             (created - updated).cast("decimal(18,6)").cast("double").alias("lag_seconds"),
         )
     )

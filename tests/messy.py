@@ -41,7 +41,7 @@ ROW_COUNTS = (
     (schemas.RAW_THERAPIES, 150),
 )
 ID_COUNTS = {"claim_id": 260, "denial_id": 200, "payer_id": 4, "source_id": 5}
-NULL_SHARES = {"resolved_date": 0.5, "paid_date": 0.4, "paid_amount": 0.4, "adjustment_amount": 0.5}
+OFTEN_NULL = ("resolved_date", "paid_date", "paid_amount", "adjustment_amount", "end_date", "previous_order_id")
 OFTEN_DENIED = range(4, 130, 4)
 VERSIONED = (schemas.RAW_CLAIMS, schemas.RAW_DENIALS, schemas.RAW_PATIENTS)
 REDELIVERED = (*VERSIONED, schemas.RAW_CHARGES, schemas.RAW_PAYMENTS, schemas.RAW_ADJUSTMENTS)
@@ -85,22 +85,29 @@ def _rows(rng, table, size):
             row["load_seq"] = number
         if "load_date" in row:
             row["load_date"] = _day(rng)
-        if table is schemas.RAW_DENIALS and number % 3 == 0:
-            row["claim_id"] = rng.choice(OFTEN_DENIED)
-        if table is schemas.RAW_CLAIMS and row["claim_id"] in OFTEN_DENIED:
-            row["place_of_service_code"] = "ER"
+        _plant_patterns(rng, table, row)
     if table in REDELIVERED:
         rows += rng.choices(rows, k=size // 8)
     rng.shuffle(rows)
     return rows
 
 
+def _plant_patterns(rng, table, row):
+    """One service that is billed again and again, and one place of service that is denied unusually often."""
+    if table is schemas.RAW_CLAIMS and rng.random() < 0.15:
+        row.update(patient_id=_id(1), service_date=AS_OF, billed_amount=Decimal(100))
+    if table is schemas.RAW_CLAIMS and row["claim_id"] in OFTEN_DENIED:
+        row["place_of_service_code"] = "ER"
+    if table is schemas.RAW_DENIALS and rng.random() < 1 / 3:
+        row["claim_id"] = rng.choice(OFTEN_DENIED)
+
+
 def _day(rng):
     return AS_OF - timedelta(days=rng.choice(DAYS_BACK) if rng.random() < 0.7 else rng.randrange(500))
 
 
 def _value(rng, name, kind):
-    if rng.random() < NULL_SHARES.get(name, 0.08):
+    if rng.random() < (0.4 if name in OFTEN_NULL else 0.08):
         return None
     if kind is Kind.ID:
         return _id(1 if rng.random() < 1 / 3 else rng.randrange(ID_COUNTS.get(name, 60)))

@@ -40,7 +40,7 @@ class Source:
             self.deliver(table)
 
     def deliver(self, table, *rows, **shared):
-        """Add ``rows``, given as dicts over the ``shared`` values. Dates, times and money may be text."""
+        """Add and return a file of ``rows``: dicts over the ``shared`` values, with dates and money as text."""
         typed = []
         for row in rows:
             assert {*row, *shared} <= set(table.columns)
@@ -49,7 +49,9 @@ class Source:
             typed.append({name: _typed(values.get(name), kind) for name, kind in table.columns.items()})
         schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in table.columns.items()])
         folder = Path(self.path) / f"{table.name}.parquet"
-        pq.write_table(pa.Table.from_pylist(typed, schema), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+        file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+        pq.write_table(pa.Table.from_pylist(typed, schema), file)
+        return file
 
 
 def _typed(value, kind):

@@ -49,7 +49,8 @@ def test_clusters_follow_chains_but_not_placeholders(spark, source):
         (16, "Yew, Di", "1980-01-01", "unknown"),
     )
     source.deliver(RAW_PATIENTS, *records)
-    clusters = keyed(jobs.patient_identity_clusters(spark, source.path), "patient_id", "master_patient_id", "cluster_size")
+    result = jobs.patient_identity_clusters(spark, source.path)
+    clusters = keyed(result, "patient_id", "master_patient_id", "cluster_size")
     assert clusters == {**dict.fromkeys(["9", "10", "11"], ("9", 3)), **{str(n): (str(n), 1) for n in range(12, 17)}}
 
 
@@ -100,7 +101,10 @@ def test_patient_estimates_are_close_at_every_level_and_for_any_period(spark, sa
         SELECT
             ['PAYER_MONTH', 'PAYER', 'MONTH', 'TOTAL'][grouping(payer, served) + 1], payer, served,
             count(*), list(DISTINCT patient_id)
-        FROM (SELECT *, payer_id::VARCHAR AS payer, date_trunc('month', service_date)::DATE AS served FROM {current_claims})
+        FROM (
+            SELECT patient_id, payer_id::VARCHAR AS payer, date_trunc('month', service_date)::DATE AS served
+            FROM {current_claims}
+        )
         WHERE patient_id IS NOT NULL AND served IS NOT NULL
         GROUP BY CUBE (payer, served)
     """

@@ -41,7 +41,7 @@ def test_a_payment_stops_the_clock_unless_told_not_to(spark):
 
 
 def test_a_diagnosis_needs_three_letters_or_digits_and_keeps_its_punctuation(spark):
-    expected = {" e11.9 ": "E11.9", "E 11 9": "E 11 9", "e11\t": "E11\t", "E-1": None, "é1.2": None, "": None, None: None}
+    expected = {" e11.9 ": "E11.9", "E 11 9": "E 11 9", "e11\t": "E11\t"} | dict.fromkeys(["E-1", "é1.2", "", None])
     rows = [(code,) for code in expected]
     assert evaluate(spark, "code string", rows, codes.valid_diagnosis("code")) == list(expected.values())
 

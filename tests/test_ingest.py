@@ -13,6 +13,8 @@ from claimtide.sources.storage import GrowingTable, PartitionedTable
 from claimtide.staging import Staged
 from tests.support import assert_matches_sql, keyed, session_conf, stop_on_call
 
+REASONS_HEADER = ",".join(DENIAL_REASONS.columns)
+
 
 def line(**fields):
     return "|".join({"claim_id": "1", **fields}.get(name, "") for name in CLAIM_FIELDS)
@@ -26,7 +28,7 @@ def parse(spark, texts):
 def test_a_line_is_rejected_for_its_first_fault(spark):
     bad_dates = "2025-02-29", "2025-1-05", "2025", "0000-01-01", "2025-01-05\t", "2025-01-05\n", "2025-01-05 10:00:00"
     bad_amounts = "1,200.00", "1e3", "+1", ".5", "5.", "٣", "9999999999.995", "-10000000000", "9" * 60
-    bad_times = "2025-01-05", "2025-01-05T10:00:00", "2025-01-05 24:00:00", "2025-01-05 23:59:60", "2025-01-05 10:00:00.5"
+    bad_times = ["2025-01-05" + time for time in ("", "T10:00:00", " 24:00:00", " 23:59:60", " 10:00:00.5")]
     expected = {
         line(): None,
         line(payer_name='"stray', paid_date="2024-02-29", created_at=" 2025-03-09 02:30:00 "): None,
@@ -45,13 +47,20 @@ def test_a_line_is_rejected_for_its_first_fault(spark):
 
 
 def test_amounts_round_half_away_from_zero_and_ids_keep_their_characters(spark):
-    amounts = {"1.005": "1.01", "-1.005": "-1.01", "0" * 50 + "7": "7", "0.00" + "4" * 60: "0", "9999999999.994": "9999999999.99"}
-    expected = {line(claim_id=" 007a ", billed_amount=text): ("007a", Decimal(cents)) for text, cents in amounts.items()}
+    amounts = {
+        "1.005": Decimal("1.01"),
+        "-1.005": Decimal("-1.01"),
+        "0" * 50 + "7": Decimal(7),
+        "0.00" + "4" * 60: Decimal(0),
+        "9999999999.994": Decimal("9999999999.99"),
+    }
+    expected = {line(claim_id=" 007a ", billed_amount=text): ("007a", amount) for text, amount in amounts.items()}
     assert keyed(parse(spark, expected), "line_text", "claim_id", "billed_amount") == expected
 
 
 def test_loading_again_or_after_a_stop_stores_each_line_once(spark, source, target, monkeypatch):
-    source.deliver(CLAIM_EXPORT_LINES, dict(line_id=1, line_text=line()), dict(line_id=2, line_text="cut"), file_name="a")
+    lines = dict(line_id=1, line_text=line()), dict(line_id=2, line_text="cut")
+    source.deliver(CLAIM_EXPORT_LINES, *lines, file_name="a")
     with stop_on_call(monkeypatch, GrowingTable, "append", 2):
         jobs.claim_export_ingest(spark, source.path, target)
     jobs.claim_export_ingest(spark, source.path, target)
@@ -71,6 +80,15 @@ def test_lines_of_split_files_are_numbered_in_order(spark, tmp_path):
     assert all(row.line_text == f"{row.file_name} {row.line_id}" for row in rows)
 
 
+def test_text_files_can_be_loaded_directly(spark, source, target, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name in ("east.txt", "west.txt"):
+        (inbox / name).write_text(f"{'|'.join(CLAIM_FIELDS)}\n{line(claim_id=name)}\n")
+        loaded = jobs.claim_export_ingest(spark, source.path, target, files=str(inbox))
+    assert keyed(loaded, "claim_id", "line_id") == {"east.txt": 2, "west.txt": 2}
+
+
 def test_every_value_survives_the_round_trip_through_delimited_files(spark, source, target):
     texts = [None, "", " ", "  padded ", "a,b", '"', '""', 'say "x"', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "\r"]
     texts += ["\t", "007", "null", "\\N", "#note", "é漢😀", "\ufeffmark", "\0", "icd_code", "x" * 40_000]
@@ -83,12 +101,12 @@ def test_every_value_survives_the_round_trip_through_delimited_files(spark, sour
 
 
 def test_a_list_saved_by_a_spreadsheet_is_read(spark, tmp_path):
-    text = "\ufeff" + ",".join(DENIAL_REASONS.columns) + '\r\nDR-1,"Late, again","",\r\n'
+    text = f'\ufeff{REASONS_HEADER}\r\nDR-1,"Late, again","",\r\n'
     (tmp_path / "denial_reasons.csv").write_bytes(text.encode())
     assert lookups.read_list(spark, str(tmp_path), DENIAL_REASONS).collect() == [("DR-1", "Late, again", "", None)]
 
 
-@pytest.mark.parametrize("text", ["code,text,group,days\nDR-1,a,b,30\n", ",".join(DENIAL_REASONS.columns) + "\na,b,c,soon\n"])
+@pytest.mark.parametrize("text", ["code,text,group,days\nDR-1,a,b,30\n", f"{REASONS_HEADER}\na,b,c,soon\n"])
 def test_a_list_with_a_wrong_header_or_value_is_refused(spark, tmp_path, text):
     (tmp_path / "denial_reasons.csv").write_text(text)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):

@@ -40,15 +40,16 @@ def matured(large):
 
 def test_denial_risk_ranks_held_out_claims_and_scores_again_once_stored(spark, large, matured, target):
     scores = keyed(jobs.denial_risk_model(spark, large, target), "claim_id", "was_denied", "denial_probability")
-    labels = run_sql(large, "SELECT claim_id::VARCHAR, denied FROM {billed_claims} WHERE billed_date >= '2025-07-01'")[1]
-    assert {claim: denied for claim, (denied, _) in scores.items()} == dict(labels)
+    statement = "SELECT claim_id::VARCHAR, denied FROM {billed_claims} WHERE billed_date >= '2025-07-01'"
+    assert {claim: denied for claim, (denied, _) in scores.items()} == dict(run_sql(large, statement)[1])
     assert area_under_roc(*zip(*(scores[claim] for claim in matured))) >= 0.7
     report = store.read_report(spark, target, "denial_risk").first()
     assert report.area_under_roc == pytest.approx(area_under_roc(*zip(*scores.values())), abs=1e-3)
 
     staged = Staged(spark, large)
     claims = denial_risk.with_features(staged.claims, staged.orders, staged.icd_codes)
-    again = keyed(denial_risk.score(store.load_model(spark, target, "denial_risk"), claims), "claim_id", "denial_probability")
+    scored = denial_risk.score(store.load_model(spark, target, "denial_risk"), claims)
+    again = keyed(scored, "claim_id", "denial_probability")
     assert all(again[int(claim)] == chance for claim, (_, chance) in scores.items())
 
 
@@ -166,3 +167,8 @@ def test_equal_payers_share_a_segment_even_if_segments_stay_unused(spark):
     rows = [(1, 0.5, 30.0, 0.7), (2, 0.1, 30.0, 0.7), (3, 0.5, 30.0, 0.7)]
     payers = spark.createDataFrame(rows, ["payer_id", *segments.MEASURES])
     assert keyed(segments.with_segment(payers), "payer_id", "segment") == {1: 2, 2: 1, 3: 2}
+
+
+def test_a_single_payer_is_its_own_segment(spark):
+    payers = spark.createDataFrame([(1, 0.5, 30.0, 0.7)], ["payer_id", *segments.MEASURES])
+    assert keyed(segments.with_segment(payers), "payer_id", "segment") == {1: 1}

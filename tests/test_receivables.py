@@ -95,7 +95,9 @@ def test_a_backfill_resumes_and_restates_only_what_it_is_asked_to(spark, source,
 
 
 def test_expected_outcomes_match_following_the_moves_step_by_step(spark, messy):
-    statement = "SELECT claim_id, payer_id::VARCHAR, claim_status_code FROM {dated_claim_versions} ORDER BY 1, updated_at"
+    statement = """
+        SELECT claim_id, payer_id::VARCHAR, claim_status_code FROM {dated_claim_versions} ORDER BY 1, updated_at
+    """
     versions = [row for row in run_sql(messy, statement)[1] if row[2] is not None]
     moves = defaultdict(Counter)
     for (claim, payer, status), (next_claim, _, next_status) in pairwise(versions):

@@ -21,7 +21,8 @@ def test_the_current_version_is_undated_else_latest_else_last_to_arrive(spark, s
         dict(claim_id=3, updated_at="2025-06-01 10:00", plan_name=None),
         dict(claim_id=None, plan_name="no key"),
     )
-    assert keyed(jobs.stg_claims(spark, source.path), "claim_id", "plan_name") == {"1": "undated", "2": "latest", "3": None}
+    plans = keyed(jobs.stg_claims(spark, source.path), "claim_id", "plan_name")
+    assert plans == {"1": "undated", "2": "latest", "3": None}
 
 
 def test_cleaning_trims_only_spaces_and_the_balance_reads_null_as_zero(spark, source):
@@ -35,7 +36,8 @@ def test_cleaning_trims_only_spaces_and_the_balance_reads_null_as_zero(spark, so
 
 
 def test_a_denial_is_open_only_with_a_known_undecided_status_and_no_resolution(spark, source):
-    cases = list(product(["not_appealed", " PENDING", "UPHELD", "overturned ", "WITHDRAWN", None], [None, "2025-01-01"]))
+    statuses = "not_appealed", " PENDING", "UPHELD", "overturned ", "WITHDRAWN", None
+    cases = list(product(statuses, [None, "2025-01-01"]))
     rows = (dict(denial_id=n, appeal_status=status, resolved_date=day) for n, (status, day) in enumerate(cases))
     source.deliver(RAW_DENIALS, *rows)
     flags = keyed(Staged(spark, source.path).denials, "denial_id", "is_open", "is_recovered")

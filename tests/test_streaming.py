@@ -1,12 +1,13 @@
 """Each stream ends up equal to its SQL however its rows are dealt into batches, and despite being stopped."""
 
+import os
 from datetime import date
 
 import pytest
 
 from claimtide import Settings
 from claimtide.cli import jobs_of
-from claimtide.sources.schemas import CLAIM_EXPORT_LINES, RAW_CLAIMS
+from claimtide.sources.schemas import CLAIM_EXPORT_LINES, RAW_CLAIMS, RAW_PAYMENTS
 from claimtide.sources.storage import GrowingTable, StoredTable
 from claimtide.streaming import jobs
 from tests.messy import messy_deliveries
@@ -55,6 +56,13 @@ def test_a_follow_up_falls_due_with_time_and_is_withdrawn_by_a_late_timely_answe
     assert follow_ups(date(2025, 2, 15)) == 0
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, source, target):
+    source.deliver(RAW_PAYMENTS, dict(payment_id=1))
+    jobs.stream_cash_postings(spark, source.path, target)
+    os.utime(source.deliver(RAW_PAYMENTS, dict(payment_id=2)), (10**9, 10**9))
+    assert jobs.stream_cash_postings(spark, source.path, target).first().payment_count == 2
+
+
 def test_a_bad_line_is_quarantined_once_when_its_batch_is_repeated(spark, source, target, monkeypatch):
     # The cut line is made up for the test.
     source.deliver(CLAIM_EXPORT_LINES, dict(line_id=1, file_name="a", line_text="7|cut"))
