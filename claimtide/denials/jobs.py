@@ -41,9 +41,9 @@ def open_denial_backlog(spark: SparkSession, source: str, settings: Settings = D
 def denial_months_refresh(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Start the stored monthly history: load the denials entered before the as-of month, then the rest.
+    """Load the stored monthly history in two deliveries: denials entered before the as-of month, and the rest.
 
-    Later deliveries are added with :func:`claimtide.denials.monthly.load_delivery`.
+    A single delivery is loaded with :func:`claimtide.denials.monthly.load_delivery`.
     """
     path = f"{resolve_target(spark, target)}/{MART_RCM}/denial_months"
     denials = Staged(spark, source).denials

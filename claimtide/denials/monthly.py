@@ -1,19 +1,19 @@
 """A stored monthly denial history that each delivery restates only where it has to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtide.functions.dates import month_of
 from claimtide.functions.money import total
-from claimtide.sources.storage import GrowingTable, PartitionedTable
+from claimtide.sources.storage import PartitionedTable
 
 
 def load_delivery(denials: DataFrame, number: int, path: str) -> DataFrame:
-    """Add delivery ``number`` to the history at ``path``, restate the months it touches and return the history.
+    """Load delivery ``number`` into the history at ``path``, restate the months it touches and return the history.
 
     Distinct counts cannot be added up, so the few columns behind them are kept in a second table,
-    also divided by month. Each table records the deliveries it holds: loading one again does
-    nothing, and after a stop only the missing step runs.
+    also divided by month. In each of its months a delivery takes the place of the rows stored under
+    its number. Loading it again, even after it has grown or after a stop, therefore doubles nothing.
     """
     spark, label = denials.sparkSession, f"delivery-{number}"
     delivered = denials.where(F.isnotnull("denial_date")).select(
@@ -24,23 +24,22 @@ def load_delivery(denials: DataFrame, number: int, path: str) -> DataFrame:
         "claim_id",
         "denied_amount",
         "recovered_amount",
+        F.lit(number).alias("delivery"),
     )
-    details = GrowingTable(spark, f"{path}_details", delivered.schema)
-    history = PartitionedTable(spark, path, "denial_month", monthly_totals(delivered, number).schema)
-    if label not in details.labels():
-        details.append(delivered, label, partition_by=["denial_month"])
-    if label not in history.labels():
-        months = history.partitions_of(delivered)
-        history.replace(monthly_totals(details.read().where(F.col("denial_month").isin(months)), number), months, label)
+    details = PartitionedTable(spark, f"{path}_details", "denial_month", delivered.schema)
+    history = PartitionedTable(spark, path, "denial_month", _monthly_totals(delivered).schema)
+    months = details.partitions_of(delivered)
+    details.replace(details.read(months).where(F.col("delivery") != number).union(delivered), months, label)
+    history.replace(_monthly_totals(details.read(months)), months, label)
     return history.read()
 
 
-def monthly_totals(details: DataFrame, delivery: int) -> DataFrame:
-    """Denials per month, payer and category, stamped with the delivery that caused the build."""
-    return details.groupBy("denial_month", "payer_id", "denial_category").agg(
+def _monthly_totals(details: DataFrame) -> DataFrame:
+    totals = details.groupBy("denial_month", "payer_id", "denial_category").agg(
         F.count_distinct("denial_id").alias("denial_count"),
         F.count_distinct("claim_id").alias("affected_claims"),
         total("denied_amount").alias("denied_amount"),
         total("recovered_amount").alias("recovered_amount"),
-        F.lit(delivery).alias("last_delivery"),
+        F.max("delivery").alias("last_delivery"),
     )
+    return totals.withColumn("last_delivery", F.max("last_delivery").over(Window.partitionBy("denial_month")))

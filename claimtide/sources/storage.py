@@ -94,9 +94,9 @@ class SnapshotTable(StoredTable):
 class GrowingTable(StoredTable):
     """A table to which each write adds rows."""
 
-    def append(self, rows: DataFrame, label: str = "load", partition_by: Sequence[str] = ()) -> None:
+    def append(self, rows: DataFrame, label: str = "load") -> None:
         """Add ``rows``, all of them or none."""
-        self._write(_gathered(rows, partition_by) if partition_by else rows, self._next_folder(label), partition_by)
+        self._write(rows, self._next_folder(label))
 
     def read(self) -> DataFrame:
         """The rows of every finished write."""
@@ -115,8 +115,10 @@ class PartitionedTable(StoredTable):
         folder = self._next_folder(label)
         for value in partitions:
             self._files.mkdirs(self._hadoop_path(f"{folder}/{self.partition_by}={value}"))
-        by = [self.partition_by]
-        self._write(_gathered(rows, by) if len(partitions) > _FILES_PER_TASK else rows, folder, by)
+        if len(partitions) > _FILES_PER_TASK:
+            # Rebalancing gives few, evenly sized files per partition and spreads a huge one over tasks.
+            rows = rows.hint("rebalance", self.partition_by)
+        self._write(rows, folder, [self.partition_by])
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall into; there is a folder for each, so they are few."""
@@ -141,8 +143,3 @@ class PartitionedTable(StoredTable):
 
     def _partition_folders(self) -> list[str]:
         return self._find(f"write=*/{self.partition_by}=*")
-
-
-def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Arrange for few, evenly sized files per partition, with a huge partition spread over tasks."""
-    return rows.hint("rebalance", *partition_by)

@@ -1,5 +1,5 @@
 """Cleaned, typed and deduplicated views of the source tables, which every other job reads."""
 
-from claimtide.staging.models import Staged
+from claimtide.staging.staged import Staged
 
 __all__ = ["Staged"]

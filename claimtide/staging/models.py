@@ -6,18 +6,16 @@ to the data tests. The rules are SQL expressions because they serve both the Dat
 read and the permanent views that analysts query.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from enum import Enum, auto
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtide.operators.joins import referenced_by
 from claimtide.operators.versions import current_versions
 from claimtide.sources import schemas
 from claimtide.sources.schemas import Kind, Table
-from claimtide.sources.tables import read_table
-from claimtide.staging.combined import billing_ledger
 
 LOADED_AT = "_loaded_at"
 BALANCE_SQL = "coalesce(billed_amount, 0) - coalesce(paid_amount, 0) - coalesce(adjustment_amount, 0)"
@@ -66,9 +64,10 @@ class StagingModel:
                 names.extend(self.derived)
         return names
 
-    def clean(self, raw: DataFrame) -> DataFrame:
-        """Clean every keyed row, without looking at any other. Works on streams too."""
-        return raw.where(F.isnotnull(self.table.key)).selectExpr(*self._cleaned()).selectExpr("*", *self._added())
+    def clean(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Clean every keyed row on its own, so that streams can use it too. ``keep`` names undeclared columns."""
+        keyed = raw.where(F.isnotnull(self.table.key))
+        return keyed.selectExpr(*self._cleaned(), *keep).selectExpr("*", *self._added())
 
     def stage(self, raw: DataFrame) -> DataFrame:
         """Clean the rows and resolve repeated keys."""
@@ -134,99 +133,3 @@ ORDERS = StagingModel("stg_orders", schemas.RAW_ORDERS, Repeats.KEPT)
 THERAPIES = StagingModel("stg_therapies", schemas.RAW_THERAPIES, Repeats.KEPT)
 
 ALL_MODELS = (CLAIMS, DENIALS, PATIENTS, CHARGES, PAYMENTS, ADJUSTMENTS, REFERRALS, ORDERS, THERAPIES)
-
-
-@dataclass(frozen=True)
-class Staged:
-    """The staged tables of one source, as lazy DataFrames. Nothing is stored or published.
-
-    The ledgers come with their redelivered copies. Spark cannot push a filter below the removal
-    of copies, so each job first picks its rows and columns and then calls ``distinct``.
-    """
-
-    spark: SparkSession
-    source: str
-
-    def raw(self, table: Table) -> DataFrame:
-        """A source table as delivered."""
-        return read_table(self.spark, self.source, table)
-
-    def _stage(self, model: StagingModel) -> DataFrame:
-        return model.stage(self.raw(model.table))
-
-    def _clean(self, model: StagingModel) -> DataFrame:
-        return model.clean(self.raw(model.table))
-
-    @property
-    def claim_versions(self) -> DataFrame:
-        """Every delivered version of every claim, copies included."""
-        return self._clean(CLAIMS)
-
-    def claims_named_by(self, rows: DataFrame) -> DataFrame:
-        """The current claims that ``rows`` refer to, found without ranking the versions of all others."""
-        return CLAIMS.stage(referenced_by(self.raw(CLAIMS.table), rows, "claim_id"))
-
-    @property
-    def claims(self) -> DataFrame:
-        """The current version of each claim."""
-        return self._stage(CLAIMS)
-
-    @property
-    def denials(self) -> DataFrame:
-        """Every delivered denial row; an id may repeat."""
-        return self._stage(DENIALS)
-
-    @property
-    def distinct_denials(self) -> DataFrame:
-        """Denial rows, counting once those that were delivered identically."""
-        return DENIALS.stage(self.raw(DENIALS.table).distinct())
-
-    @property
-    def patients(self) -> DataFrame:
-        """The current version of each patient."""
-        return self._stage(PATIENTS)
-
-    @property
-    def delivered_charges(self) -> DataFrame:
-        """Charge lines, copies included."""
-        return self._clean(CHARGES)
-
-    @property
-    def delivered_payments(self) -> DataFrame:
-        """Cash postings, copies included."""
-        return self._clean(PAYMENTS)
-
-    @property
-    def delivered_adjustments(self) -> DataFrame:
-        """Adjustments, copies included."""
-        return self._clean(ADJUSTMENTS)
-
-    @property
-    def delivered_ledger(self) -> DataFrame:
-        """Charges, payments and adjustments as one signed ledger, copies included."""
-        return billing_ledger(self.delivered_charges, self.delivered_payments, self.delivered_adjustments)
-
-    @property
-    def referrals(self) -> DataFrame:
-        """One row per referral."""
-        return self._stage(REFERRALS)
-
-    @property
-    def orders(self) -> DataFrame:
-        """One row per prescription order."""
-        return self._stage(ORDERS)
-
-    @property
-    def therapies(self) -> DataFrame:
-        """One row per stretch of treatment."""
-        return self._stage(THERAPIES)
-
-    @property
-    def icd_codes(self) -> DataFrame:
-        """The diagnosis list, as maintained."""
-        return self.raw(schemas.ICD_CODES)
-
-    @property
-    def denial_reasons(self) -> DataFrame:
-        """The standard denial reasons, as maintained."""
-        return self.raw(schemas.DENIAL_REASONS)

@@ -48,6 +48,7 @@ def keep_aging(versions: DataFrame, path: str, settings: Settings = DEFAULTS, ev
     by_block = _block_aging(with_block(facts), settings)
     subtotals = PartitionedTable(spark, f"{path}/subtotals", BLOCK, by_block.schema)
     aging = SnapshotTable(spark, f"{path}/aging", _overall_aging(by_block).schema)
+    # Each write is labelled with the settings it was aged under.
     terms = "_".join(map(str, [settings.as_of, f"{settings.min_balance:f}", *settings.bucket_bounds]))
 
     def restate(blocks: list) -> None:
@@ -57,7 +58,7 @@ def keep_aging(versions: DataFrame, path: str, settings: Settings = DEFAULTS, ev
     def store(batch: DataFrame, _: int) -> None:
         restate(claims.merge(batch, lambda rows: current_versions(rows, ["claim_id"])))
 
-    if {*subtotals.labels()[-1:], *aging.labels()[-1:]} - {terms}:
+    if any(last != terms for table in (subtotals, aging) for last in table.labels()[-1:]):
         restate(list(claims.partitions()))
     run_stream(facts, store, path, every)
     return aging.read()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimtide.functions.dates import as_day
 from claimtide.sources.storage import GrowingTable
+from claimtide.streaming.copies import without_copies
 from claimtide.streaming.runner import run_stream
 
 
@@ -22,19 +23,14 @@ def denial_updates(denials: DataFrame, versions: DataFrame, within_days: int = 7
         return F.floor(F.unix_date(as_day(time)) / (2 * within_days))
 
     created, updated = F.col("created_at"), F.col("updated_at")
-    entries = (
-        denials.select("denial_id", "claim_id", "created_at")
-        .dropna()
-        .distinct()
-        .withColumn("stretch", F.explode(F.sequence(stretch(created - reach), stretch(created + reach))))
-    )
-    updates = (
-        versions.where((F.col("claim_status_code") == "DENIED") & updated.isNotNull())
-        .select("claim_id", stretch(updated).alias("stretch"), "load_seq", "updated_at", "payer_id")
-        .dropDuplicates(["load_seq"])
+    entries = denials.select("denial_id", "claim_id", "created_at").dropna()
+    updates = versions.where((F.col("claim_status_code") == "DENIED") & updated.isNotNull()).select(
+        "claim_id", stretch(updated).alias("stretch"), "load_seq", "updated_at", "payer_id"
     )
     return (
-        entries.join(updates, ["claim_id", "stretch"])
+        without_copies(entries, entries.columns)
+        .withColumn("stretch", F.explode(F.sequence(stretch(created - reach), stretch(created + reach))))
+        .join(without_copies(updates, ["claim_id", "updated_at", "load_seq"]), ["claim_id", "stretch"])
         .where(F.abs(created - updated) <= reach)
         .select(
             "denial_id",

@@ -2,11 +2,20 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from claimtide.session import STATE_STORE_DEFAULTS, session_defaults
+from claimtide.session import is_local, session_defaults
 from claimtide.sources.storage import SnapshotTable
 
+# Streams never forget a key, so their state has to live on disk instead of in executor memory.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def run_stream(
     rows: DataFrame, store: Callable[[DataFrame, int], object], path: str, every: str | None, mode: str = "append"
@@ -18,7 +27,7 @@ def run_stream(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(store).trigger(**trigger)
-    with session_defaults(rows.sparkSession, STATE_STORE_DEFAULTS):
+    with session_defaults(rows.sparkSession, _state_settings(rows.sparkSession)):
         query = writer.start(checkpointLocation=f"{path}/_checkpoint")
     try:
         query.awaitTermination()
@@ -31,3 +40,10 @@ def keep_totals(totals: DataFrame, path: str, every: str | None) -> DataFrame:
     table = SnapshotTable(totals.sparkSession, path, totals.schema)
     run_stream(totals, lambda batch, number: table.replace(batch, f"batch-{number}"), path, every, mode="complete")
     return table.read()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    if not is_local(spark):
+        return _STATE_STORE
+    # Every partition opens stores of its own, and Spark's default of 200 is far too many for one machine.
+    return {**_STATE_STORE, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}

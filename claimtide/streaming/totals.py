@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from claimtide.functions.dates import as_day, days_between
 from claimtide.functions.money import total
 from claimtide.staging.models import DENIALS
+from claimtide.streaming.copies import without_copies
 
 
 def daily_cash(payments: DataFrame, late_after_days: int = 7) -> DataFrame:
     """Cash per posting day and source, with each payment counted once and late entries counted apart too."""
+    postings = payments.select(
+        "payment_id", "claim_id", "posted_date", "payment_source", "payment_amount", "created_at"
+    )
     return (
-        payments.select("payment_id", "claim_id", "posted_date", "payment_source", "payment_amount", "created_at")
-        .dropDuplicates(["payment_id"])
+        without_copies(postings, ["payment_id"])
         .groupBy("posted_date", "payment_source")
         .agg(
             F.count("*").alias("payment_count"),
@@ -29,12 +32,14 @@ def rolling_denials(raw_denials: DataFrame, days: int = 7) -> DataFrame:
     Rows that are identical as delivered count once. A stream remembers a digest of each instead
     of the row, whose description can run to thousands of characters.
     """
-    entered = raw_denials.dropna(subset=["denial_id", "created_at"])
-    digest = F.unhex(F.sha2(F.to_json(F.array(*(F.col(name).cast("string") for name in entered.columns))), 256))
-    entered_on = as_day("created_at")
+    as_delivered = F.to_json(F.array(*(F.col(name).cast("string") for name in raw_denials.columns)))
+    entered = raw_denials.where(F.isnotnull("created_at")).withColumn("digest", F.unhex(F.sha2(as_delivered, 256)))
+    denials = DENIALS.clean(entered, keep=["digest"]).select(
+        "digest", as_day("created_at").alias("entered_on"), "denial_category", "denied_amount"
+    )
     return (
-        DENIALS.clean(entered.withColumn("digest", digest).dropDuplicates(["digest"]))
-        .withColumn("period_start", F.explode(F.sequence(F.date_sub(entered_on, days - 1), entered_on)))
+        without_copies(denials, ["digest"])
+        .withColumn("period_start", F.explode(F.sequence(F.date_sub("entered_on", days - 1), "entered_on")))
         .groupBy("period_start", F.date_add("period_start", days - 1).alias("period_end"), "denial_category")
         .agg(F.count("*").alias("denial_rows"), total("denied_amount").alias("denied_amount"))
     )

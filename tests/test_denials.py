@@ -82,5 +82,9 @@ def test_a_delivery_restates_only_its_months_and_counts_once_despite_a_stop(spar
     january = PartitionedTable(spark, target, "denial_month").partitions()["2025-01-01"]
     with stop_on_call(monkeypatch, PartitionedTable, "replace", 1):
         load(2)
-    assert load(2) == load(2) == load(1) == {date(2025, 1, 1): (1, 10, 1), date(2025, 2, 1): (1, 20, 2)}
+    both = {date(2025, 1, 1): (1, 10, 1), date(2025, 2, 1): (1, 20, 2)}
+    assert load(2) == both
     assert PartitionedTable(spark, target, "denial_month").partitions()["2025-01-01"] == january
+    assert load(2) == load(1) == both
+    source.deliver(RAW_DENIALS, dict(patient_id=2, denial_id=3, denial_date="2025-02-11", denied_amount=5))
+    assert load(2)[date(2025, 2, 1)] == (2, 25, 2)

@@ -9,7 +9,9 @@ from claimtide import Settings
 from claimtide.cli import jobs_of
 from claimtide.sources.schemas import CLAIM_EXPORT_LINES, RAW_CLAIMS, RAW_PAYMENTS
 from claimtide.sources.storage import GrowingTable, StoredTable
+from claimtide.sources.tables import stream_table
 from claimtide.streaming import jobs
+from claimtide.streaming.copies import without_copies
 from tests.messy import messy_deliveries
 from tests.support import assert_matches_sql, keyed, session_conf, stop_on_call
 
@@ -63,6 +65,16 @@ def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, source, t
     assert jobs.stream_cash_postings(spark, source.path, target).first().payment_count == 2
 
 
+def test_copies_of_one_row_are_thinned_out_before_they_are_shuffled(spark, source, target):
+    source.deliver(RAW_PAYMENTS, *[dict(payment_id=1)] * 3000, dict(payment_id=2))
+    payments = stream_table(spark, source.path, RAW_PAYMENTS)
+    writer = without_copies(payments, ["payment_id"]).writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=target)
+    query.awaitTermination()
+    (state,) = query.lastProgress["stateOperators"]
+    assert (state["numRowsUpdated"], state["customMetrics"]["numDroppedDuplicateRows"]) == (2, 0)
+
+
 def test_a_bad_line_is_quarantined_once_when_its_batch_is_repeated(spark, source, target, monkeypatch):
     # The cut line is made up for the test.
     source.deliver(CLAIM_EXPORT_LINES, dict(line_id=1, file_name="a", line_text="7|cut"))
