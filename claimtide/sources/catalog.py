@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimtide.session import new_folder
+from claimtide.sources.files import Folder
 from claimtide.sources.storage import SnapshotTable
 
 # The namespaces, each of which is also a folder under the target.
@@ -22,7 +23,7 @@ BUILT_AT = "_built_at"
 
 def resolve_target(spark: SparkSession, target: str | None) -> str:
     """The folder a job stores its tables in: the one given, else a new one in the shared folder."""
-    return target.rstrip("/") if target else new_folder(spark)
+    return Folder(spark, target or new_folder(spark)).path
 
 
 def publish_view(spark: SparkSession, target: str, namespace: str, name: str, query: str) -> DataFrame:
@@ -51,7 +52,7 @@ def publish_table(rows: DataFrame, target: str | None, namespace: str, name: str
 
 def read_published(spark: SparkSession, target: str, namespace: str, name: str) -> DataFrame:
     """A table that :func:`publish_table` stored earlier, read without the catalog."""
-    return SnapshotTable(spark, f"{target.rstrip('/')}/{namespace}/{name}").read().drop(BUILT_AT)
+    return SnapshotTable(spark, f"{target}/{namespace}/{name}").read().drop(BUILT_AT)
 
 
 def _point_table_at(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:

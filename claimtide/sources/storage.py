@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimtide.sources.files import Folder
+
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 
 # A write to no more partitions than this lets every task write to each, which saves a shuffle.
@@ -36,30 +38,29 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
         self.schema = schema
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self.path = self._files.makeQualified(self._hadoop_path(path)).toString()
+        self._folder = Folder(spark, path)
+        self.path = self._folder.path
 
     def labels(self) -> list[str]:
         """The labels of the finished writes, oldest first."""
         return [folder.rpartition("/")[2].partition("-")[2] for folder in self._finished()]
 
     def _finished(self) -> list[str]:
-        return [marker.removesuffix("/_SUCCESS") for marker in self._find("write=*/_SUCCESS")]
-
-    def _find(self, pattern: str) -> list[str]:
-        found = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}"))
-        return sorted(entry.getPath().toString() for entry in found)
+        return [marker.removesuffix("/_SUCCESS") for marker in self._folder.find("write=*/_SUCCESS")]
 
-    def _next_folder(self, label: str) -> str:
+    def _next_write(self, label: str) -> str:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-', got {label!r}")
-        numbers = [int(folder.rpartition("=")[2].partition("-")[0]) for folder in self._find("write=*")]
-        return f"{self.path}/write={max(numbers, default=0) + 1:08d}-{label}"
+        numbers = [int(folder.rpartition("=")[2].partition("-")[0]) for folder in self._folder.find("write=*")]
+        return f"write={max(numbers, default=0) + 1:08d}-{label}"
 
-    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    def _write(self, rows: DataFrame, write: str, partition_by: Sequence[str] = ()) -> str:
+        folder = f"{self.path}/{write}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partition_by).mode("append").parquet(folder)
+        if not self._folder.find(f"{write}/_SUCCESS"):
+            raise RuntimeError(f"The session's output committer did not mark {folder} as finished")
+        return folder
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -77,9 +78,7 @@ class SnapshotTable(StoredTable):
 
     def replace(self, rows: DataFrame, label: str = "build") -> str:
         """Make ``rows`` the table's content, and return the folder that holds them."""
-        folder = self._next_folder(label)
-        self._write(rows, folder)
-        return folder
+        return self._write(rows, self._next_write(label))
 
     def read(self) -> DataFrame:
         """The rows of the last finished write."""
@@ -88,7 +87,7 @@ class SnapshotTable(StoredTable):
     def superseded(self) -> list[str]:
         """Folders older than the table's content."""
         finished = self._finished()
-        return [folder for folder in self._find("write=*") if finished and folder < finished[-1]]
+        return [folder for folder in self._folder.find("write=*") if finished and folder < finished[-1]]
 
 
 class GrowingTable(StoredTable):
@@ -96,7 +95,7 @@ class GrowingTable(StoredTable):
 
     def append(self, rows: DataFrame, label: str = "load") -> None:
         """Add ``rows``, all of them or none."""
-        self._write(rows, self._next_folder(label))
+        self._write(rows, self._next_write(label))
 
     def read(self) -> DataFrame:
         """The rows of every finished write."""
@@ -112,13 +111,13 @@ class PartitionedTable(StoredTable):
 
     def replace(self, rows: DataFrame, partitions: Sequence[object], label: str = "build") -> None:
         """Replace ``partitions`` together. One for which there are no rows is emptied."""
-        folder = self._next_folder(label)
+        write = self._next_write(label)
         for value in partitions:
-            self._files.mkdirs(self._hadoop_path(f"{folder}/{self.partition_by}={value}"))
+            self._folder.make(f"{write}/{self.partition_by}={value}")
         if len(partitions) > _FILES_PER_TASK:
             # Rebalancing gives few, evenly sized files per partition and spreads a huge one over tasks.
             rows = rows.hint("rebalance", self.partition_by)
-        self._write(rows, folder, [self.partition_by])
+        self._write(rows, write, [self.partition_by])
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall into; there is a folder for each, so they are few."""
@@ -142,4 +141,4 @@ class PartitionedTable(StoredTable):
         return [folder for folder in self._partition_folders() if folder < stored.get(folder.rpartition("=")[2], "")]
 
     def _partition_folders(self) -> list[str]:
-        return self._find(f"write=*/{self.partition_by}=*")
+        return self._folder.find(f"write=*/{self.partition_by}=*")

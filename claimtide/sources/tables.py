@@ -7,6 +7,7 @@ A source is either a folder with one Parquet file or folder per table, called
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from claimtide.sources.files import Folder
 from claimtide.sources.schemas import SQL_TYPES, Kind, Table
 
 CATALOG_PREFIX = "catalog:"
@@ -37,7 +38,10 @@ def stream_table(spark: SparkSession, source: str, table: Table, max_bytes: int
 
 def table_query(spark: SparkSession, source: str, table: Table) -> str:
     """A SELECT over the source table that a permanent view can be defined on."""
-    relation = _relation(source, table)
+    if source.startswith(CATALOG_PREFIX):
+        relation = _relation(source, table)
+    else:
+        relation = f"parquet.`{_path(Folder(spark, source).path, table).replace('`', '``')}`"
     return f"SELECT {', '.join(_casts(spark.table(relation).schema, table))} FROM {relation}"
 
 
@@ -67,6 +71,4 @@ def _path(source: str, table: Table) -> str:
 
 
 def _relation(source: str, table: Table) -> str:
-    if source.startswith(CATALOG_PREFIX):
-        return f"{source.removeprefix(CATALOG_PREFIX)}.{table.name}"
-    return f"parquet.`{_path(source, table).replace('`', '``')}`"
+    return f"{source.removeprefix(CATALOG_PREFIX)}.{table.name}"

@@ -36,4 +36,4 @@ def source(tmp_path):
 
 @pytest.fixture
 def target(tmp_path):
-    return str(tmp_path / "target")
+    return str(tmp_path / "stored tables")

@@ -57,6 +57,11 @@ def test_a_label_cannot_leave_the_table_folder(spark, target):
         SnapshotTable(spark, target).replace(spark.range(1), "../elsewhere")
 
 
+def test_a_folder_that_reads_as_a_pattern_is_refused(spark, target):
+    with pytest.raises(ValueError, match="pattern"):
+        SnapshotTable(spark, f"{target}/run[1]")
+
+
 def test_reading_a_table_that_was_never_built_says_so(spark, target):
     with pytest.raises(FileNotFoundError, match="Nothing is stored"):
         read_published(spark, target, "scratch", "missing")
