@@ -8,6 +8,7 @@ from claimtide.functions.money import TOTAL, or_zero, percent, total
 from claimtide.operators.intervals import fill_gaps
 from claimtide.operators.joins import attach, fan_out
 from claimtide.settings import DEFAULTS, Settings
+from claimtide.staging.enrich import per_claim
 
 
 def cash_mart(claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -64,13 +65,10 @@ def cohort_curves(claims: DataFrame, payments: DataFrame, settings: Settings = D
 
     Cash posted before the month of billing counts toward that month itself.
     """
-    monthly_cash = (
-        payments.where(F.isnotnull("claim_id") & (F.col("posted_date") <= settings.as_of))
-        .select("payment_id", "claim_id", month_number("posted_date").alias("posted"), "payment_amount")
-        .distinct()
-        .groupBy("claim_id", "posted")
-        .agg(F.sum("payment_amount").alias("cash"))
+    posted = payments.where(F.col("posted_date") <= settings.as_of).select(
+        "payment_id", "claim_id", month_number("posted_date").alias("posted"), "payment_amount"
     )
+    monthly_cash = per_claim(posted, F.sum("payment_amount").alias("cash"), by=["posted"])
     offset = F.greatest(F.col("posted") - month_number("billed_date"), F.lit(0))
     # Billing is an event at offset zero, so a curve starts there even if no cash came that month.
     billing = F.lit(0), F.when(F.col("is_first"), F.col("billed_amount")), F.lit(None)

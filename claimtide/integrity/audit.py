@@ -11,6 +11,7 @@ from claimtide.operators.joins import attach
 from claimtide.operators.medians import exact_medians
 from claimtide.operators.scans import row_number, running_sum, scan_all
 from claimtide.session import write_through
+from claimtide.staging.enrich import per_claim
 
 # The median of cents can fall on a half cent, and the median distance from it on a quarter cent.
 _FINE_AMOUNT = "decimal(16,4)"
@@ -114,17 +115,16 @@ def anomaly_scores(claims: DataFrame, charges: DataFrame, payments: DataFrame) -
 
 
 def _with_ledger_facts(claims: DataFrame, charges: DataFrame, payments: DataFrame) -> DataFrame:
-    charged = (
-        charges.select("charge_id", "claim_id", "quantity", "charge_amount")
-        .distinct()
-        .groupBy("claim_id")
-        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum("charge_amount").alias("charged"))
+    charged = per_claim(
+        charges.select("charge_id", "claim_id", "quantity", "charge_amount"),
+        F.count("*").alias("lines"),
+        F.sum("quantity").alias("units"),
+        F.sum("charge_amount").alias("charged"),
     )
-    received = (
-        payments.select("payment_id", "claim_id", "payment_amount")
-        .distinct()
-        .groupBy("claim_id")
-        .agg(F.count("*").alias("postings"), F.sum("payment_amount").alias("cash"))
+    received = per_claim(
+        payments.select("payment_id", "claim_id", "payment_amount"),
+        F.count("*").alias("postings"),
+        F.sum("payment_amount").alias("cash"),
     )
     return claims.join(charged, "claim_id", "left").join(received, "claim_id", "left")
 

@@ -9,6 +9,7 @@ from claimtide.functions.money import BALANCE, TOTAL, or_zero, total
 from claimtide.operators.joins import with_totals
 from claimtide.settings import DEFAULTS, Settings
 from claimtide.staging.combined import ADJUSTMENT, CHARGE, PAYMENT, is_entry
+from claimtide.staging.enrich import per_claim
 
 # Each total on a claim, with the kind of ledger entry that should add up to it.
 _LEDGER_OF = {"billed": CHARGE, "paid": PAYMENT, "adjustment": ADJUSTMENT}
@@ -16,12 +17,9 @@ _LEDGER_OF = {"billed": CHARGE, "paid": PAYMENT, "adjustment": ADJUSTMENT}
 
 def reconcile(claims: DataFrame, ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Claims that differ from their ledger entries or have none, and entries of unknown claims."""
-    booked = (
-        ledger.where(F.isnotnull("claim_id"))
-        .select("entry_kind", "entry_id", "claim_id", "amount")
-        .distinct()
-        .groupBy("claim_id")
-        .agg(*(total("amount", where=is_entry(kind)).alias(f"{name}_entries") for name, kind in _LEDGER_OF.items()))
+    booked = per_claim(
+        ledger.select("entry_kind", "entry_id", "claim_id", "amount"),
+        *(total("amount", where=is_entry(kind)).alias(f"{name}_entries") for name, kind in _LEDGER_OF.items()),
     )
     differences = {
         f"{name}_difference": (or_zero(f"{name}_amount") - or_zero(f"{name}_entries")).cast(TOTAL)
@@ -71,13 +69,8 @@ def overpayments(claims: DataFrame, payments: DataFrame, settings: Settings = DE
 
 def underpayments(claims: DataFrame, payments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Claims on which the payer paid, but less than the allowed amount without the patient's share."""
-    payer_cash = (
-        payments.where(F.col("payment_source") == "PAYER")
-        .select("payment_id", "claim_id", "payment_amount")
-        .distinct()
-        .groupBy("claim_id")
-        .agg(total("payment_amount").alias("payer_paid"))
-    )
+    from_payers = payments.where(F.col("payment_source") == "PAYER").select("payment_id", "claim_id", "payment_amount")
+    payer_cash = per_claim(from_payers, total("payment_amount").alias("payer_paid"))
     expected = (F.col("allowed_amount") - or_zero("patient_responsibility")).cast(BALANCE)
     short = (
         claims.where(F.isnotnull("allowed_amount") & is_not_void())

@@ -63,12 +63,7 @@ def with_neighbours(rows: DataFrame, day: Column, events: DataFrame, event_day:
     timeline = events.select(*keys, F.col(event_day).alias("_day"), F.struct(*details).alias("_event")).unionByName(
         rows.select(*keys, "_day").distinct(), allowMissingColumns=True
     )
-    per_key = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_event = F.isnotnull("_event")
-    nearest = timeline.withColumns(
-        {
-            "before": F.last("_event", ignorenulls=True).over(per_key.orderBy("_day", is_event)),
-            "after": F.last("_event", ignorenulls=True).over(per_key.orderBy(F.desc("_day"), is_event.desc())),
-        }
-    )
-    return attach(rows, nearest.where(~is_event).drop("_event"), [*keys, "_day"]).drop("_day")
+    in_order = Window.partitionBy(*keys).orderBy("_day", "_is_event")
+    before, after = (F.expr(f"{step}(_event) IGNORE NULLS").over(in_order) for step in ("lag", "lead"))
+    nearest = timeline.withColumn("_is_event", F.isnotnull("_event")).withColumns({"before": before, "after": after})
+    return attach(rows, nearest.where(~F.col("_is_event")).drop("_event", "_is_event"), [*keys, "_day"]).drop("_day")

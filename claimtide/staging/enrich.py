@@ -1,11 +1,14 @@
 """Facts from other tables that many jobs add to current claims. None of them multiplies a claim."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.functions.dates import days_between
 from claimtide.functions.money import or_zero
 from claimtide.operators.joins import attach
+from claimtide.operators.scans import Scan, by_group
 
 
 def with_denial_history(claims: DataFrame, denials: DataFrame) -> DataFrame:
@@ -28,6 +31,19 @@ def with_denial_history(claims: DataFrame, denials: DataFrame) -> DataFrame:
     )
 
 
+def per_claim(entries: DataFrame, *totals: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Totals of each claim's ledger entries, counting identical rows once.
+
+    Copies of an entry name the same claim, so a single shuffle by claim serves to remove them, to
+    add up the rest and to join the result to the claims.
+    """
+
+    def add_up(rows: DataFrame, _: Scan) -> DataFrame:
+        return rows.distinct().groupBy("claim_id", *by).agg(*totals)
+
+    return by_group(entries.where(F.isnotnull("claim_id")), ["claim_id"], add_up)
+
+
 def with_service_line(claims: DataFrame, orders: DataFrame) -> DataFrame:
     """Add the ``service_line`` of the claim's order, null without one."""
     return attach(claims, orders.select("order_id", "service_line"), ["order_id"])
