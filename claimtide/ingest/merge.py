@@ -48,19 +48,26 @@ def with_block(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Delivery:
-    """The claim rows that arrived from ``first_day`` through ``last_day``. Without an end it is still open."""
+    """The claim rows that arrived from ``first_day`` through ``last_day``.
 
-    first_day: date = date.min
+    Without a start it is the initial load, which also takes rows that have no date of arrival.
+    Without an end it is still open.
+    """
+
+    first_day: date | None = None
     last_day: date | None = None
 
     @property
     def label(self) -> str:
         """The name under which a table records this delivery."""
-        return f"{self.first_day}_{self.last_day or 'open'}"
+        return f"{self.first_day or 'initial'}_{self.last_day or 'open'}"
 
     def rows_of(self, versions: DataFrame) -> DataFrame:
         """The part of ``versions`` that belongs to this delivery."""
-        return versions.where(F.col("load_date").between(str(self.first_day), str(self.last_day or date.max)))
+        arrived = F.col("load_date")
+        if self.first_day:
+            versions = versions.where(arrived >= self.first_day)
+        return versions.where(arrived.isNull() | (arrived <= self.last_day)) if self.last_day else versions
 
 
 def merge_deliveries(versions: DataFrame, deliveries: Iterable[Delivery], path: str) -> DataFrame:

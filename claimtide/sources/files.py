@@ -18,6 +18,10 @@ class Folder:
         found = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}"))
         return sorted(entry.getPath().toString() for entry in found or ())
 
+    def has_file(self, name: str) -> bool:
+        """Whether ``name`` is a plain file in the folder."""
+        return self._files.isFile(self._hadoop_path(f"{self.path}/{name}"))
+
     def make(self, name: str) -> None:
         """Create a folder below this one."""
         self._files.mkdirs(self._hadoop_path(f"{self.path}/{name}"))

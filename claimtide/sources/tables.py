@@ -32,8 +32,10 @@ def stream_table(spark: SparkSession, source: str, table: Table, max_bytes: int
     reader = spark.readStream.options(maxBytesPerTrigger=max_bytes, maxFileAge="36500d")
     if source.startswith(CATALOG_PREFIX):
         return conform(reader.table(_relation(source, table)), table)
-    # As a glob the name may be a single file; as a plain path it would have to be a folder.
-    return reader.schema(table.schema).parquet(f"{source.rstrip('/')}/{{{table.name}.parquet}}")
+    folder, name = Folder(spark, source), f"{table.name}.parquet"
+    # A stream accepts a single file only as a glob, and finds partition folders only without one.
+    pattern = "{" + name + "}" if folder.has_file(name) else name
+    return reader.schema(table.schema).parquet(f"{folder.path}/{pattern}")
 
 
 def table_query(spark: SparkSession, source: str, table: Table) -> str:

@@ -14,7 +14,7 @@ class Staged:
     """The staged tables of one source, as lazy DataFrames. Nothing is stored or published.
 
     The ledgers come with their redelivered copies. Spark cannot push a filter below the removal
-    of copies, so each job first picks its rows and columns and then calls ``distinct``.
+    of copies, so each job first picks its rows and columns and removes the copies from those.
     """
 
     def __init__(self, spark: SparkSession, source: str):

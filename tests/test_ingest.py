@@ -123,6 +123,12 @@ def test_merging_in_any_order_with_a_stop_equals_a_full_build(spark, messy, targ
     assert PartitionedTable(spark, f"{target}/loaded/current_claims", BLOCK).labels().count(summer.label) == 1
 
 
+def test_rows_without_a_date_of_arrival_come_with_the_initial_load(spark, source, target):
+    source.deliver(RAW_CLAIMS, dict(claim_id=1, load_date=None), dict(claim_id=2, load_date="2025-11-30"))
+    merged = jobs.claims_incremental_merge(spark, source.path, target)
+    assert keyed(merged, "claim_id", "first_load_date") == {"1": None, "2": date(2025, 11, 30)}
+
+
 def test_a_merge_rewrites_only_the_blocks_it_touches(spark, source, target):
     old, new = 5 * 10**12, 6 * 10**12
     source.deliver(RAW_CLAIMS, dict(claim_id=old), dict(claim_id=new), load_date="2025-01-01", billed_amount=1)

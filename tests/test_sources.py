@@ -6,12 +6,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from claimtide.receivables.jobs import days_in_ar
 from claimtide.session import materialize, new_folder, session_defaults
 from claimtide.sources.catalog import BUILT_AT, publish_table, read_published
-from claimtide.sources.schemas import RAW_ADJUSTMENTS
+from claimtide.sources.schemas import RAW_ADJUSTMENTS, RAW_CLAIMS
 from claimtide.sources.storage import GrowingTable, PartitionedTable, SnapshotTable
-from claimtide.sources.tables import conform
-from tests.support import keyed, session_conf
+from claimtide.sources.tables import conform, read_table
+from claimtide.staging.jobs import stg_claims
+from claimtide.streaming.jobs import stream_ar_aging
+from tests.support import assert_matches_sql, keyed, session_conf
 
 
 def ids(rows):
@@ -99,6 +102,13 @@ def test_foreign_tables_are_cast_strictly(spark):
         conform(as_text("1").drop("posted_date"), RAW_ADJUSTMENTS)
 
 
+def test_a_source_may_be_divided_into_folders_by_a_column(spark, messy, tmp_path):
+    claims = read_table(spark, messy, RAW_CLAIMS)
+    claims.write.partitionBy("payer_id").parquet(str(tmp_path / "raw_claims.parquet"))
+    for job in (stg_claims, days_in_ar, stream_ar_aging):
+        assert_matches_sql(job(spark, str(tmp_path)), messy, job.__name__)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     materialize(spark.range(3))
     checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
