@@ -34,6 +34,15 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return ratio(part, whole) * 100
 
 
+def signed_log(value: ColumnOrName) -> Column:
+    """A scale that is logarithmic for large values, yet defined for zero and negative ones.
+
+    This is the inverse hyperbolic sine, which Spark on its own takes to minus infinity for large credits.
+    """
+    number = as_column(value).cast("double")
+    return F.signum(number) * F.asinh(F.abs(number))
+
+
 def rounded_score(score: Column, digits: int) -> Column:
     """A double without the last digits, which depend on the order in which tasks add up.
 

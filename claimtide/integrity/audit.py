@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtide.functions.dates import days_between
-from claimtide.functions.money import TOTAL, or_zero, ratio, rounded_score, whole_times
+from claimtide.functions.money import TOTAL, or_zero, ratio, rounded_score, signed_log, whole_times
 from claimtide.operators.joins import attach
 from claimtide.operators.medians import exact_medians
 from claimtide.operators.scans import row_number, running_sum, scan_all
@@ -130,18 +130,18 @@ def _with_ledger_facts(claims: DataFrame, charges: DataFrame, payments: DataFram
 
 
 def _measures() -> dict[str, Column]:
-    """Each measure on a scale that is logarithmic, yet defined for zero and negative values."""
-    billed, allowed = F.asinh("billed_amount"), F.asinh("allowed_amount")
+    """The measures on a logarithmic scale, on which a share is a difference."""
+    billed, allowed = signed_log("billed_amount"), signed_log("allowed_amount")
     return {
         "amount": billed,
         "allowed_share": allowed - billed,
-        "charged_share": F.asinh(or_zero("charged")) - billed,
-        "cash_share": F.asinh("cash") - allowed,
-        "charge_lines": F.asinh("lines"),
-        "quantity": F.asinh("units"),
-        "payment_count": F.asinh("postings"),
-        "days_to_bill": F.asinh(days_between("service_date", "billed_date")),
-        "days_to_pay": F.asinh(days_between("billed_date", "paid_date")),
+        "charged_share": signed_log(or_zero("charged")) - billed,
+        "cash_share": signed_log("cash") - allowed,
+        "charge_lines": signed_log("lines"),
+        "quantity": signed_log("units"),
+        "payment_count": signed_log("postings"),
+        "days_to_bill": signed_log(days_between("service_date", "billed_date")),
+        "days_to_pay": signed_log(days_between("billed_date", "paid_date")),
     }
 
 

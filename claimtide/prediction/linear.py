@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.functions import ColumnOrName
-from claimtide.functions.money import rounded_score
+from claimtide.functions.money import rounded_score, signed_log
 from claimtide.session import materialize
 
 _HASHED_FEATURES = 2**15
@@ -29,7 +29,7 @@ _SHRINKAGE = 5.0
 
 def magnitude(value: ColumnOrName) -> Column:
     """A number as a category: bands that each span a factor of about three, on either side of zero."""
-    return F.round(F.asinh(value)).cast("int")
+    return F.rint(signed_log(value)).cast("int")
 
 
 def fit_classifier(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:

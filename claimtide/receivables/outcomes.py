@@ -53,7 +53,7 @@ def _solve(moves: pd.DataFrame) -> pd.DataFrame:
     # The last column takes moves into statuses that are not final and that no claim ever left.
     destination = pd.Index([*statuses, *CLOSED_STATUSES]).get_indexer(moves["next_status"])
     counts = np.zeros((size, size + len(CLOSED_STATUSES) + 1), dtype=np.int64)
-    counts[origin, destination] = moves["move_count"]
+    np.add.at(counts, (origin, destination), moves["move_count"].to_numpy())
     shares = counts / counts.sum(axis=1, keepdims=True)
     onward, closing = shares[:, :size], shares[:, size:-1]
 

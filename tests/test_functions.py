@@ -1,7 +1,9 @@
+import math
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimtide.functions import aging, codes, dates, money
@@ -66,6 +68,12 @@ def test_a_zero_or_null_divisor_gives_null(spark):
     assert set(evaluate(spark, "part int, whole int", [(1, 0), (1, None), (None, 1)], *quotients)) == {(None, None)}
 
 
+def test_the_signed_logarithm_stays_finite_for_the_largest_credit(spark):
+    amounts = [Decimal("-9999999999.99"), Decimal(0), Decimal("12.50")]
+    scaled = evaluate(spark, "amount decimal(12,2)", [(amount,) for amount in amounts], money.signed_log("amount"))
+    assert scaled == pytest.approx([math.asinh(amount) for amount in amounts])
+
+
 def test_weeks_start_on_monday(spark):
     sunday, monday = date(2025, 12, 28), date(2025, 12, 29)
     assert evaluate(spark, "day date", [(sunday,), (monday,)], dates.week_of("day")) == [date(2025, 12, 22), monday]

@@ -116,10 +116,19 @@ def test_expected_outcomes_match_following_the_moves_step_by_step(spark, messy):
     assert_same_rows(jobs.ar_expected_outcome(spark, messy).collect(), expected)
 
 
-def test_statuses_that_only_lead_to_each_other_never_close(spark, source):
-    paths = {1: ["SUBMITTED", "PAID"], 2: ["SUBMITTED", "DENIED", "APPEALED", "DENIED"]}
-    for claim, statuses in paths.items():
+def deliver_paths(source, *paths):
+    for claim, statuses in enumerate(paths):
         rows = (dict(claim_status_code=status, updated_at=f"2025-01-0{n + 1}") for n, status in enumerate(statuses))
         source.deliver(RAW_CLAIMS, *rows, claim_id=claim)
+
+
+def test_statuses_that_only_lead_to_each_other_never_close(spark, source):
+    deliver_paths(source, ["SUBMITTED", "PAID"], ["SUBMITTED", "DENIED", "APPEALED", "DENIED"])
     chances = keyed(jobs.ar_expected_outcome(spark, source.path), "claim_status_code", "p_paid", "p_void")
     assert chances == {"SUBMITTED": (0.5, 0), "DENIED": (0, 0), "APPEALED": (0, 0)}
+
+
+def test_moves_into_different_dead_ends_all_count(spark, source):
+    deliver_paths(source, *(["SUBMITTED", status] for status in ("PAID", "ON_HOLD", "DENIED", "DENIED")))
+    outcomes = keyed(jobs.ar_expected_outcome(spark, source.path), "claim_status_code", "move_count", "p_paid")
+    assert outcomes == {"SUBMITTED": (4, 0.25)}
