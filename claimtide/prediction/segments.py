@@ -12,6 +12,9 @@ from claimtide.staging.enrich import with_denial_history
 
 MEASURES = ("denial_rate", "avg_days_to_pay", "paid_ratio")
 
+# A seed picks rows by position, so payers are laid out the same way whatever the session's settings.
+_PAYER_PARTITIONS = 4
+
 
 def payer_behaviour(claims: DataFrame, denials: DataFrame, min_claims: int = 20) -> DataFrame:
     """The three measures over the paid claims of each payer that has enough of them."""
@@ -32,10 +35,9 @@ def payer_behaviour(claims: DataFrame, denials: DataFrame, min_claims: int = 20)
 def with_segment(payers: DataFrame, segments: int = 4, restarts: int = 3) -> DataFrame:
     """Add the ``segment`` that k-means finds on the standardized measures, numbered from the lowest denial rate.
 
-    K-means can settle on a poor split, so the best of several seeded runs is taken. The payers
-    are put in order first, since a seed picks rows by position.
+    K-means can settle on a poor split, so the best of several seeded runs is taken.
     """
-    payers = materialize(payers.orderBy("payer_id"))
+    payers = materialize(payers.repartition(_PAYER_PARTITIONS, "payer_id").sortWithinPartitions("payer_id"))
     count, *moments = payers.agg(F.count("*"), *(F.array(F.avg(name), F.stddev_pop(name)) for name in MEASURES)).first()
     if not count:
         return payers.withColumn("segment", F.lit(1))
