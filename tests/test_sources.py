@@ -1,6 +1,7 @@
 """Reading declared tables, and storing and publishing results so that a stop does no harm."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -116,6 +117,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert checkpoints.is_relative_to(Path(new_folder(spark).removeprefix("file:")).parent)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_session_defaults_yield_to_the_session_and_leave_no_trace(spark):
     with session_conf(spark, {"spark.test.chosen": "mine"}):
         with session_defaults(spark, {"spark.test.chosen": "default", "spark.test.open": "default"}):
