@@ -27,7 +27,7 @@ def map_texts(
     """The column that ``kernel`` computes from slices of whole, non-null texts."""
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(part.cast(pa.string())) for part in _slices(texts, slice_bytes)])
+        return pa.concat_arrays([kernel(texts[part].cast(pa.string())) for part in slices(texts, slice_bytes)])
 
     return map_batches(whole_text(text), in_slices, returns)
 
@@ -49,13 +49,13 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
-def _slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of texts of at most ``max_bytes`` together; a longer text is a slice of its own."""
     bounds = offsets_of(pc.binary_length(texts).to_numpy())
     start = 0
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1)
-        yield texts[start:stop]
+        yield slice(start, stop)
         start = stop
 
 

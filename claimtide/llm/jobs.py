@@ -1,18 +1,55 @@
 """The training-data jobs. Each takes a session and the source of the corpus tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimtide.llm import packing, rules, simhash
+from claimtide.llm import classifier, licences, neighbours, packing, rules, simhash, urls
+from claimtide.llm.licence_texts import read_licences, standard_licences
+from claimtide.llm.pieces import PieceCodec, PieceModel
 from claimtide.llm.tables import read_corpus
 from claimtide.llm.token_counts import CountCache, count_tokens
 from claimtide.llm.tokenizing import Tokenizer, tokenizer_path
+from claimtide.session import write_through
 from claimtide.sources.catalog import resolve_target
 
+N_NEIGHBOURS = 20
+QUERY_EVERY = 20
+PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
 END_ID = 0
 NEAR_COPIES = simhash.SimHash(shingle_words=3, radius=3)
+QUALITY_THRESHOLD = 0.7
+
+# The default URL rules, as (verdict, host, path).
+URL_RULES = (
+    (urls.BLOCK, "net", "/"),
+    (urls.ALLOW, "example.net", "/en/"),
+    (urls.BLOCK, "example.com", "/de/"),
+    (urls.ALLOW, "org", "/fr/"),
+)
+
+
+def nearest_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product that the index finds."""
+    vectors = write_through(neighbours.usable_vectors(read_corpus(spark, source, "embeddings")))
+    index = neighbours.build_index(vectors)
+    queries = vectors.where(F.col("id") % QUERY_EVERY == 0)
+    depth = neighbours.depth_for_recall(index, queries, N_NEIGHBOURS)
+    return neighbours.search(index, queries, N_NEIGHBOURS, depth).withColumnRenamed("id", "vec_id")
+
+
+def sentence_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    codec = PieceCodec(spark, PieceModel.load(tokenizer_path(PIECE_MODEL, tokenizer_dir)))
+    encoded = read_corpus(spark, source, "documents").select("doc_id", codec.round_trip("text").alias("coded"))
+    return encoded.select("doc_id", F.size("coded.ids").cast("bigint").alias("n_tokens"), "coded.*")
+
+
+def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL; a page that none fits is allowed."""
+    listed = spark.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))))
+    return urls.judge_urls(read_corpus(spark, source, "pages"), listed.toDF("verdict", "host", "path"))
 
 
 def simhash_duplicates(spark: SparkSession, source: str) -> DataFrame:
@@ -21,6 +58,28 @@ def simhash_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's probability of being of good quality, and whether it was held out from learning."""
+    score = classifier.score(quality_model(spark, source), quality_inputs()).alias("score")
+    scored = read_corpus(spark, source, "documents").select("doc_id", _is_held_out().alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def quality_model(spark: SparkSession, source: str) -> classifier.QualityModel:
+    """The classifier learnt from the source's labels, except for the held-out quarter."""
+    labels = read_corpus(spark, source, "labels").where(~_is_held_out())
+    return classifier.fit(read_corpus(spark, source, "documents"), labels, quality_inputs())
+
+
+def quality_inputs() -> classifier.Inputs:
+    """What a score may depend on: the text and its size, but not its language or where it came from."""
+    return classifier.Inputs("text", [classifier.size_class("text")])
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+
+
 def quality_rules(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store every document's measurements and failed rules, and judge it by the standard policy."""
     return rules.apply_policy(_rule_ledger(spark, source, target)).select(
@@ -43,6 +102,14 @@ def _rule_ledger(spark: SparkSession, source: str, target: str | None) -> DataFr
     return rules.store_ledger(ledger, f"{resolve_target(spark, target)}/corpus/rule_ledger")
 
 
+def licence_scan(spark: SparkSession, source: str, licence_dir: str | None = None) -> DataFrame:
+    """The licence that each document is and those it names, among the standard ones and any in ``licence_dir``."""
+    catalogue = standard_licences(spark)
+    if licence_dir:
+        catalogue = catalogue.union(read_licences(spark, licence_dir))
+    return licences.scan(read_corpus(spark, source, "documents"), catalogue)
+
+
 def sequence_packing(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Lay all documents out in training sequences of 2048 tokens."""
     return packing_plan(read_corpus(spark, source, "documents"), tokenizer_dir)
