@@ -2,21 +2,25 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtide.functions.dates import days_between
-from claimtide.functions.money import or_zero, total
+from claimtide.functions.money import or_zero, rounded_score, total
 
+# The share of the mean in a forecast; the rest is the median.
+_MEAN_SHARE = 0.25
 
-def weekly_forecast(payments: DataFrame, first_week: date, weeks: int = 4, history_weeks: int = 13) -> DataFrame:
+
+def weekly_forecast(payments: DataFrame, first_week: date, weeks: int = 4, half_life_weeks: float = 13) -> DataFrame:
     """Forecast ``weeks`` weeks from the day ``first_week`` for each payer that paid before it.
 
-    A payer's weekly cash is lumpy, so the forecast is its median week of the last
-    ``history_weeks``. Weeks without cash count as zero, but only since its first payment. Cash
+    Every week since the payer's first payment counts, as zero if nothing came, with a weight that
+    halves every ``half_life_weeks``. Weekly cash is lumpy, so the forecast is mostly the weighted
+    median. The weighted mean adds what a payer that skips most weeks pays all the same. Cash
     posted in the forecast weeks is shown as ``actual_cash`` and takes no part in the forecast.
     """
-    week = F.col("week")
+    week, cash = F.col("week"), F.col("cash")
     payers = (
         payments.dropna(subset=["payer_id", "posted_date"])
         .select("payment_id", "payer_id", "posted_date", "payment_amount")
@@ -24,30 +28,31 @@ def weekly_forecast(payments: DataFrame, first_week: date, weeks: int = 4, histo
         .groupBy("payer_id", F.floor(days_between(first_week, "posted_date") / 7).cast("int").alias("week"))
         .agg(total("payment_amount").alias("cash"))
         .groupBy("payer_id")
-        .agg(
-            F.min(week).alias("since"),
-            F.map_from_entries(
-                F.collect_list(F.when(week.between(-history_weeks, weeks - 1), F.struct(week, "cash")))
-            ).alias("cash_by_week"),
-        )
+        .agg(F.min(week).alias("since"), F.map_from_entries(F.collect_list(F.struct(week, cash))).alias("cash_by_week"))
         .where(F.col("since") < 0)
     )
 
     def cash_in(offset: Column) -> Column:
         return or_zero(F.try_element_at("cash_by_week", offset))
 
-    past = F.sequence(F.greatest("since", F.lit(-history_weeks)), F.lit(-1))
-    history, size = F.col("history"), F.size("history")
-    middle_two = F.get(history, ((size - 1) / 2).cast("int")) + F.get(history, (size / 2).cast("int"))
+    weight, payer = F.pow(0.5, -week / half_life_weeks), Window.partitionBy("payer_id")
+    median, mean = F.min(F.when(F.col("share_up_to") >= 0.5, cash)), F.sum(weight * cash) / F.sum(weight)
+    levels = (
+        payers.withColumn("week", F.explode(F.sequence("since", F.lit(-1))))
+        .select("payer_id", week, cash_in(week).cast("double").alias("cash"))
+        .withColumn("share_up_to", F.sum(weight).over(payer.orderBy(cash, week)) / F.sum(weight).over(payer))
+        .groupBy("payer_id")
+        .agg(rounded_score(median + _MEAN_SHARE * (mean - median), 2).alias("forecast_cash"))
+    )
     return (
-        payers.withColumn("history", F.sort_array(F.transform(past, cash_in)))
+        payers.join(levels, "payer_id")
         .withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
         .select(
             "payer_id",
             F.date_add(F.lit(first_week), week * 7).alias("week_start"),
             cash_in(week).alias("actual_cash"),
             cash_in(F.lit(-1)).alias("last_week_cash"),
-            (middle_two.cast("double") / 2).alias("forecast_cash"),
+            "forecast_cash",
         )
     )
 

@@ -78,7 +78,11 @@ def days_to_pay_model(
 
 
 def cash_forecast(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    half_life_weeks: float = 13,
 ) -> DataFrame:
     """Each payer's cash in the last four full weeks as forecast before them, next to what was posted.
 
@@ -86,7 +90,8 @@ def cash_forecast(
     """
     tomorrow = settings.as_of + timedelta(days=1)
     first_week = tomorrow - timedelta(days=tomorrow.weekday(), weeks=FORECAST_WEEKS)
-    forecast = materialize(cash.weekly_forecast(Staged(spark, source).delivered_payments, first_week, FORECAST_WEEKS))
+    payments = Staged(spark, source).delivered_payments
+    forecast = materialize(cash.weekly_forecast(payments, first_week, FORECAST_WEEKS, half_life_weeks))
     publish_report(spark, resolve_target(spark, target), "cash_forecast", cash.quality(forecast))
     return ids_as_text(forecast)
 

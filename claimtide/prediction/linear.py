@@ -21,7 +21,10 @@ from claimtide.functions.money import rounded_score, signed_log
 from claimtide.session import materialize
 
 _HASHED_FEATURES = 2**15
-_MAX_PASSES = 30
+
+# A fit ends when the optimizer meets its tolerance, usually within some hundred passes. One that is
+# still going after this many has gone wrong, and fails rather than publish a half-fitted model.
+_RUNAWAY_PASSES = 10_000
 
 # Pulls the effect of a value toward zero until there are some dozens of examples of it.
 _SHRINKAGE = 5.0
@@ -69,8 +72,11 @@ def _fit(learner: Estimator, merged: DataFrame, features: Sequence[str], prior_l
     )
     training = materialize(merged.sortWithinPartitions(merged.columns).unionByName(priors, allowMissingColumns=True))
     penalty = _SHRINKAGE / training.agg(F.sum("weight")).first()[0]
-    learner.setParams(weightCol="weight", regParam=penalty, standardization=False, maxIter=_MAX_PASSES)
+    learner.setParams(weightCol="weight", regParam=penalty, standardization=False, maxIter=_RUNAWAY_PASSES)
     hasher = FeatureHasher(
         inputCols=list(features), categoricalCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
     )
-    return Pipeline(stages=[hasher, learner]).fit(training)
+    model = Pipeline(stages=[hasher, learner]).fit(training)
+    if model.stages[-1].summary.totalIterations >= _RUNAWAY_PASSES:
+        raise RuntimeError(f"The model did not converge in {_RUNAWAY_PASSES} passes")
+    return model

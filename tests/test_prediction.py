@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from claimtide.prediction import appeal_success, cash, denial_risk, jobs, payment_delay, segments, store
+from claimtide.prediction import appeal_success, cash, denial_risk, jobs, linear, payment_delay, segments, store
 from claimtide.sources.schemas import RAW_PAYMENTS, SOURCE_TABLES
 from claimtide.staging import Staged
 from tests.support import assert_same_rows, keyed, run_sql
@@ -38,6 +38,31 @@ def matured(large):
     return [claim for (claim,) in run_sql(large, statement)[1]]
 
 
+@pytest.fixture
+def converged(monkeypatch):
+    """Expects the test to fit one model, whose loss has stopped falling by its last passes."""
+    fit, histories = linear._fit, []
+
+    def recording(*args, **kwargs):
+        model = fit(*args, **kwargs)
+        histories.append(model.stages[-1].summary.objectiveHistory)
+        return model
+
+    monkeypatch.setattr(linear, "_fit", recording)
+    yield
+    (losses,) = histories
+    assert losses[-5] - losses[-1] < 1e-6 * losses[0]
+
+
+def test_a_fit_that_does_not_converge_fails_and_publishes_nothing(spark, messy, target, monkeypatch):
+    monkeypatch.setattr(linear, "_RUNAWAY_PASSES", 2)
+    for job in (jobs.appeal_success_model, jobs.days_to_pay_model):
+        with pytest.raises(RuntimeError, match="did not converge"):
+            job(spark, messy, target)
+    assert not Path(target).exists()
+
+
+@pytest.mark.usefixtures("converged")
 def test_denial_risk_ranks_held_out_claims_and_scores_again_once_stored(spark, large, matured, target):
     scores = keyed(jobs.denial_risk_model(spark, large, target), "claim_id", "was_denied", "denial_probability")
     statement = "SELECT claim_id::VARCHAR, denied FROM {billed_claims} WHERE billed_date >= '2025-07-01'"
@@ -53,6 +78,7 @@ def test_denial_risk_ranks_held_out_claims_and_scores_again_once_stored(spark, l
     assert all(again[int(claim)] == chance for claim, (_, chance) in scores.items())
 
 
+@pytest.mark.usefixtures("converged")
 def test_appeal_success_ranks_held_out_appeals_and_scores_again_once_stored(spark, large, target):
     rows = jobs.appeal_success_model(spark, large, target).collect()
     statement = """
@@ -72,6 +98,7 @@ def test_appeal_success_ranks_held_out_appeals_and_scores_again_once_stored(spar
     assert all(again[int(row.denial_id)] == row.overturn_probability for row in rows)
 
 
+@pytest.mark.usefixtures("converged")
 def test_days_to_pay_beats_the_median_and_scores_again_once_stored(spark, large, matured, target):
     scores = keyed(jobs.days_to_pay_model(spark, large, target), "claim_id", "actual_days", "predicted_days")
     statement = """
@@ -132,16 +159,18 @@ def test_the_cash_forecast_beats_repeating_last_week(spark, large, target):
     assert (report.mean_absolute_error, report.baseline_error) == pytest.approx(errors)
 
 
-def test_the_forecast_is_the_median_week_since_a_payer_began(spark, source):
+def test_the_forecast_weighs_every_week_since_a_payer_began(spark, source):
     first_week = date(2025, 12, 1)
-    postings = [(1, -4, 40), (1, -3, 10), (1, -1, 30), (1, 0, 9999), (2, -60, 500), (3, 1, 70), (None, -1, 5)]
+    postings = [(1, -4, 40), (1, -3, 10), (1, -1, 30), (1, 0, 9999), (2, -20, 2**22), (3, 1, 70), (None, -1, 5)]
     rows = (
         dict(payment_id=n, payer_id=payer, posted_date=first_week + timedelta(weeks=week), payment_amount=amount)
         for n, (payer, week, amount) in enumerate(postings)
     )
     source.deliver(RAW_PAYMENTS, *rows)
-    forecast = cash.weekly_forecast(Staged(spark, source.path).delivered_payments, first_week, weeks=1)
-    assert keyed(forecast, "payer_id", "forecast_cash", "actual_cash") == {1: (20, 9999), 2: (0, 0)}
+    forecast = cash.weekly_forecast(Staged(spark, source.path).delivered_payments, first_week, 1, half_life_weeks=1)
+    # The first payer's 40, 10, 0 and 30 weigh 1, 2, 4 and 8, so their median is 30 and their mean 20.
+    # The second payer's only cash weighs one part in 2 ** 20, so its median is 0 and its mean 4.
+    assert keyed(forecast, "payer_id", "forecast_cash", "actual_cash") == {1: (27.5, 9999), 2: (1, 0)}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
