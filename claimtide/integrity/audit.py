@@ -1,8 +1,9 @@
 """Choosing claims for review: by dollars, by an unusual amount, or by an unusual mix of everything."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.functions.dates import days_between
@@ -16,7 +17,11 @@ from claimtide.staging.enrich import per_claim
 # The median of cents can fall on a half cent, and the median distance from it on a quarter cent.
 _FINE_AMOUNT = "decimal(16,4)"
 
-_PROFILE_CODES = ("revenue_code", "place_of_service_code", "diagnosis_chapter")
+_PROFILE_CODES = ("revenue_code", "place_of_service_code", "primary_diagnosis_code")
+
+# A procedure's norms are those it would have with this many more claims that look like all claims.
+# A claim with few or no peers is thus judged against everyone instead of against itself.
+_BORROWED_PEERS = 5
 
 # Where nearly all claims agree on a measure, a difference of under 5 percent still is not a surprise.
 _MIN_SPREAD = 0.05
@@ -73,43 +78,30 @@ def amount_outliers(claims: DataFrame, min_claims: int = 20, max_score: int = 6)
 
 
 def anomaly_scores(claims: DataFrame, charges: DataFrame, payments: DataFrame) -> DataFrame:
-    """All claims ranked by how unlike the other claims for their procedure they are.
+    """All claims ranked by how rare their procedure is and how unlike its other claims they are.
 
     The score adds up a surprise for each measure and code: the logarithm of how much less likely
-    the claim's value is than the usual one. ``main_reason`` names the largest. Measures are taken
-    to have heavy tails, so several odd values weigh more than a single extreme one.
+    the claim's value is than the usual one. ``main_reason`` names the largest, and is null for a
+    score of 0. Measures are taken to have heavy tails, so several odd values weigh more than a
+    single extreme one.
     """
     measures = _measures()
-    facts = write_through(
-        _with_ledger_facts(claims, charges, payments)
-        .withColumn("diagnosis_chapter", F.left("primary_diagnosis_code", F.lit(1)))
-        .select(
-            "claim_id",
-            "payer_id",
-            "procedure_code",
-            "billed_amount",
-            *_PROFILE_CODES,
-            *(value.alias(name) for name, value in measures.items()),
-        )
-    )
-    norms = facts.groupBy("procedure_code").agg(
-        *(F.avg(name).alias(f"{name}_mean") for name in measures),
-        *(F.greatest(F.stddev_pop(name), F.lit(_MIN_SPREAD)).alias(f"{name}_spread") for name in measures),
-    )
-    profiles = write_through(attach(_code_surprises(facts), norms, ["procedure_code"]))
+    shown = ["claim_id", "payer_id", "procedure_code", "billed_amount"]
+    facts = _with_ledger_facts(claims, charges, payments)
+    facts = write_through(facts.select(*shown, *_PROFILE_CODES, *(value.alias(name) for name, value in measures.items())))
+    norms, rarities = write_through(_norms(facts, list(measures))), write_through(_code_surprises(facts))
+
     deviations = {name: (F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_spread") for name in measures}
-    judged = attach(facts, profiles, ["procedure_code", *_PROFILE_CODES]).withColumns(
+    judged = attach(facts, norms, ["procedure_code"]).withColumns(
         {f"{name}_surprise": or_zero(F.log1p(deviation * deviation)) for name, deviation in deviations.items()}
     )
-    surprises = {name.upper(): F.col(f"{name}_surprise") for name in (*measures, *_PROFILE_CODES)}
+    for code in _PROFILE_CODES:
+        own = rarities.where(F.col("code") == code).drop("code").toDF("procedure_code", code, f"{code}_surprise")
+        judged = attach(judged, own, ["procedure_code", code])
+    surprises = {name.upper(): F.col(f"{name}_surprise") for name in (*measures, "procedure_code", *_PROFILE_CODES)}
     largest = F.greatest(*(F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in surprises.items()))
-    scored = judged.select(
-        "claim_id",
-        "payer_id",
-        "procedure_code",
-        "billed_amount",
-        rounded_score(sum(surprises.values()), 4).alias("anomaly_score"),
-        largest["name"].alias("main_reason"),
+    scored = judged.withColumn("anomaly_score", rounded_score(sum(surprises.values()), 4)).select(
+        *shown, "anomaly_score", F.when(F.col("anomaly_score") > 0, largest["name"]).alias("main_reason")
     )
     return scan_all(scored, [F.desc("anomaly_score"), "claim_id"], anomaly_rank=row_number())
 
@@ -145,16 +137,40 @@ def _measures() -> dict[str, Column]:
     }
 
 
+def _norms(facts: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Per procedure, the mean and spread of each measure, and how much rarer it is than the commonest one."""
+    overall = facts.agg(*(F.array(or_zero(F.avg(name)), or_zero(F.var_pop(name))) for name in measures)).first()
+    norms = []
+    for name, (mean, variance) in zip(measures, overall):
+        peers = F.count(name)
+        spread = F.sqrt(_with_borrowed_peers(or_zero(F.var_pop(name)), peers, variance))
+        norms.append(_with_borrowed_peers(or_zero(F.avg(name)), peers, mean).alias(f"{name}_mean"))
+        norms.append(F.greatest(spread, F.lit(_MIN_SPREAD)).alias(f"{name}_spread"))
+    commonest = facts.groupBy("procedure_code").count().agg(F.max("count")).scalar()
+    procedures = facts.groupBy("procedure_code").agg(F.count("*").alias("claims"), *norms)
+    return procedures.withColumn("procedure_code_surprise", F.log(commonest / F.col("claims")))
+
+
 def _code_surprises(facts: DataFrame) -> DataFrame:
-    """Per procedure and combination of codes, how much rarer each code is than the procedure's commonest."""
-    combinations = facts.groupBy("procedure_code", *_PROFILE_CODES).count()
-    uses = {f"{code}_uses": F.sum("count").over(Window.partitionBy("procedure_code", code)) for code in _PROFILE_CODES}
-    procedure = Window.partitionBy("procedure_code")
-    return combinations.withColumns(uses).select(
-        "procedure_code",
-        *_PROFILE_CODES,
-        *(
-            F.log(F.max(f"{code}_uses").over(procedure) / F.col(f"{code}_uses")).alias(f"{code}_surprise")
-            for code in _PROFILE_CODES
-        ),
+    """Per ``code``, procedure and ``value``, how much less likely the value is there than the likeliest."""
+    values = F.explode(F.create_map(*(part for code in _PROFILE_CODES for part in (F.lit(code), F.col(code)))))
+    keys, count = ["code", "procedure_code", "value"], F.col("count")
+    uses = write_through(facts.select("procedure_code", values.alias("code", "value")).groupBy(*keys).count())
+    overall = uses.groupBy("code", "value").agg((F.sum(count) / max(facts.count(), 1)).alias("overall"))
+    sizes = uses.groupBy("code", "procedure_code").agg(F.sum(count).alias("peers"))
+    shares = attach(attach(uses, overall, ["code", "value"]), sizes, ["code", "procedure_code"]).withColumn(
+        "share", _with_borrowed_peers(count / F.col("peers"), F.col("peers"), F.col("overall"))
+    )
+    # The likeliest value may be one that the procedure has only borrowed.
+    unused = _with_borrowed_peers(F.lit(0), F.col("peers"), F.col("top_overall"))
+    likeliest = (
+        attach(shares, overall.groupBy("code").agg(F.max("overall").alias("top_overall")), ["code"])
+        .groupBy("code", "procedure_code")
+        .agg(F.max(F.greatest("share", unused)).alias("top_share"))
     )
+    surprise = F.log(F.col("top_share") / F.col("share")).alias("surprise")
+    return attach(shares, likeliest, ["code", "procedure_code"]).select(*keys, surprise)
+
+
+def _with_borrowed_peers(own: Column, peers: Column, overall: Column | float) -> Column:
+    return (own * peers + overall * _BORROWED_PEERS) / (peers + _BORROWED_PEERS)
