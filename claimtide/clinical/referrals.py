@@ -86,12 +86,14 @@ def lapsing_orders(
 ) -> DataFrame:
     """Active orders without a renewal whose approval ends within ``notice_days`` while their therapy goes on.
 
-    ``days_left`` is negative once the approval has run out.
+    ``days_left`` is negative once the approval has run out. A cancelled order renews nothing, and no
+    order renews itself.
     """
     goes_on = (F.col("start_date") <= settings.as_of) & (F.isnull("end_date") | (F.col("end_date") > settings.as_of))
     running = therapies.where(goes_on).groupBy("order_id").agg(F.count("*").alias("running_therapies"))
     status = F.col("order_status")
-    renewed = orders.where(~status.eqNullSafe("CANCELLED")).select(F.col("previous_order_id").alias("order_id"))
+    renewals = orders.where(~status.eqNullSafe("CANCELLED") & (F.col("previous_order_id") != F.col("order_id")))
+    renewed = renewals.select(F.col("previous_order_id").alias("order_id"))
     days_left = days_between(settings.as_of, "auth_end_date")
     return (
         orders.where((status == "ACTIVE") & (days_left <= notice_days))

@@ -7,7 +7,7 @@ WHERE upper(trim(order_status, ' ')) = 'ACTIVE' AND auth_end_date <= '2026-01-14
     AND start_date <= '2025-12-31' AND (end_date <= '2025-12-31') IS NOT TRUE
     AND NOT EXISTS (
         FROM raw_orders renewal
-        WHERE renewal.previous_order_id = o.order_id
+        WHERE renewal.previous_order_id = o.order_id AND renewal.order_id <> o.order_id
             AND upper(trim(renewal.order_status, ' ')) IS DISTINCT FROM 'CANCELLED'
     )
 GROUP BY ALL

@@ -18,22 +18,23 @@ def reserve_estimate(versions: DataFrame, settings: Settings = DEFAULTS, hindsig
     That ``loss_rate`` is the share of the balance of the same type and bucket ``hindsight_days``
     ago that no payment has covered since. A type that had no such balance takes the rate of the
     whole bucket, and the rate is null if the bucket had none either.
+
+    Claims are taken as they stood at the end of each of the two days, so nothing later can count. As in
+    the month-end snapshots, a version without an update time belongs to no day and is left out.
     """
     then = settings.as_of - timedelta(days=hindsight_days)
 
     def standing(day: date) -> Column:
         bucket = bucket_label(days_outstanding(day), settings.bucket_bounds)
-        return F.struct(
+        state = F.struct(
             "payer_type",
             F.when(is_open_receivable(settings), bucket).alias("ar_aging_bucket"),
             F.col("outstanding_balance").alias("balance"),
             or_zero("paid_amount").alias("paid"),
         )
+        return F.max_by(state, F.when(F.col("updated_at") < end_of(day), recency("load_seq")))
 
-    claims = versions.groupBy("claim_id").agg(
-        F.max_by(standing(settings.as_of), recency("load_seq")).alias("now"),
-        F.max_by(standing(then), F.when(F.col("updated_at") < end_of(then), recency("load_seq"))).alias("then"),
-    )
+    claims = versions.groupBy("claim_id").agg(standing(settings.as_of).alias("now"), standing(then).alias("then"))
     is_now, balance = F.col("moment") == 0, F.col("state.balance")
     collected = F.least(F.greatest(F.col("now.paid") - F.col("state.paid"), F.lit(0)), balance)
     cells = (

@@ -1,12 +1,12 @@
-WITH hindsight AS (
+WITH latest AS (FROM {month_end_claims} WHERE snapshot_date = '2025-12-31'), hindsight AS (
     SELECT
-        past.payer_type, state AS bucket, past.balance,
+        past.payer_type, past.state AS bucket, past.balance,
         least(greatest(ifnull(c.paid_amount, 0) - ifnull(past.paid_amount, 0), 0), past.balance) AS collected
-    FROM {month_end_claims} past JOIN {current_claims} c USING (claim_id)
-    WHERE snapshot_date = '2024-12-31' AND past.is_open
+    FROM {month_end_claims} past JOIN latest c USING (claim_id)
+    WHERE past.snapshot_date = '2024-12-31' AND past.is_open
 ), today AS (
-    SELECT payer_type, bucket AS ar_aging_bucket, count(*) AS claim_count, sum(balance) AS outstanding_balance
-    FROM {aged_claims}
+    SELECT payer_type, state AS ar_aging_bucket, count(*) AS claim_count, sum(balance) AS outstanding_balance
+    FROM latest
     WHERE is_open
     GROUP BY ALL
 )
