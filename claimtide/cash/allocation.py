@@ -1,33 +1,71 @@
 """Applying cash: payments to claims, and a claim's payments to its charge lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.functions.aging import is_not_void
 from claimtide.functions.money import AMOUNT, or_zero
 from claimtide.operators.joins import attach
-from claimtide.operators.scans import Scan, by_group, last_known, running_sum
+from claimtide.operators.scans import Scan, by_group, earlier_max, last_known, running_sum
+from claimtide.session import write_through
 
 
 def suggest_claims(payments: DataFrame, claims: DataFrame) -> DataFrame:
-    """Each payer receipt that names no claim, with the claim it most probably pays.
+    """Each payer receipt that names no claim, with a claim that it may belong to. No claim is suggested twice.
+
+    Candidates are the payer's claims that expect exactly that amount, were billed by the day the
+    receipt was posted, are not void and have no payer receipt in the ledger. Those that show a payment
+    posted on that very day are paired first; then each receipt left, oldest first, takes the oldest
+    claim left. ``candidate_count`` is the number it had to choose from.
 
-    Candidates are the payer's billed claims that expect exactly that amount and have no payer
-    receipt yet. The oldest is suggested; with a ``candidate_count`` of one it is safe to apply.
+    ``match_kind`` is ALREADY_COUNTED if the claim's paid amount covers the receipt, so that only the
+    link is missing, and STILL_OWED if applying the receipt would lower its balance.
     """
     receipts = payments.where((F.col("payment_source") == "PAYER") & (F.col("payment_amount") > 0))
-    expected = F.col("allowed_amount") - or_zero("patient_responsibility")
-    candidates = (
-        claims.where(F.isnotnull("payer_id") & F.isnotnull("billed_date") & is_not_void())
+    unapplied = receipts.where(F.isnull("claim_id")).select("payment_id", "payer_id", "posted_date", "payment_amount")
+    unapplied, alike = write_through(unapplied.distinct()), ["payer_id", "payment_amount"]
+    expected = (F.col("allowed_amount") - or_zero("patient_responsibility")).alias("payment_amount")
+    candidates = write_through(
+        claims.where(F.isnotnull("billed_date") & is_not_void())
         .join(receipts.select("claim_id").distinct(), "claim_id", "left_anti")
-        .groupBy("payer_id", expected.alias("payment_amount"))
-        .agg(
-            F.count("*").alias("candidate_count"),
-            F.min_by("claim_id", F.struct("billed_date", "claim_id")).alias("suggested_claim_id"),
-        )
+        .select("claim_id", "payer_id", expected, "billed_date", "posted_date", "paid_amount")
+        .transform(attach, unapplied.select(*alike).dropna().distinct(), alike, "left_semi")
     )
-    unapplied = receipts.where(F.isnull("claim_id")).select("payment_id", "payer_id", "posted_date", "payment_amount")
-    return attach(unapplied.distinct(), candidates, ["payer_id", "payment_amount"]).fillna({"candidate_count": 0})
+    same_day = _pair_in_order(unapplied, candidates, [*alike, "posted_date"])
+    receipts_left = unapplied.join(same_day, "payment_id", "left_anti")
+    pairs = same_day.union(_pair_in_order(receipts_left, candidates.join(same_day, "claim_id", "left_anti"), alike))
+    suggestions = pairs.join(candidates.select("claim_id", "paid_amount"), "claim_id")
+    kind = F.when(F.col("paid_amount") >= F.col("payment_amount"), "ALREADY_COUNTED")
+    return unapplied.join(suggestions, "payment_id", "left").select(
+        *unapplied.columns,
+        or_zero("waiting").alias("candidate_count"),
+        F.col("claim_id").alias("suggested_claim_id"),
+        kind.when(F.isnotnull("claim_id"), "STILL_OWED").alias("match_kind"),
+    )
+
+
+def _pair_in_order(receipts: DataFrame, claims: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Within ``keys``, give each receipt the oldest claim that is billed by then and still ``waiting``.
+
+    The number of receipts that have found no claim so far is the most that receipts ever outnumbered
+    claims by. Running sums therefore tell whose turn it is, without joining all receipts to all claims.
+    """
+
+    def take_turns(events: DataFrame, scan: Scan) -> DataFrame:
+        order, is_claim = ["day", "payment_id", "claim_id"], F.isnotnull("claim_id")
+        billed, received = running_sum(is_claim.cast("int")), running_sum((~is_claim).cast("int"))
+        counted = scan(events, order, billed=billed, received=received)
+        counted = scan(counted, order, unserved=earlier_max(F.col("received") - F.col("billed")))
+        turn = F.when(is_claim, F.col("billed")).otherwise(F.col("received") - F.greatest("unserved", F.lit(0)))
+        turns = counted.withColumns({"turn": turn, "waiting": F.col("billed") - turn + 1}).where(F.col("waiting") > 0)
+        paired = scan(turns, ["turn", "payment_id"], claim=last_known("claim_id")).where(~is_claim)
+        return paired.select("payment_id", F.col("claim").alias("claim_id"), "waiting")
+
+    arrivals = receipts.select(*keys, F.col("posted_date").alias("day"), "payment_id").dropna()
+    billings = claims.select(*keys, F.col("billed_date").alias("day"), "claim_id").dropna()
+    return write_through(by_group(arrivals.unionByName(billings, allowMissingColumns=True), keys, take_turns))
 
 
 def allocate_payments(charges: DataFrame, payments: DataFrame) -> DataFrame:
