@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimtide.denials import appeals, causes, monthly, rates, trends
 from claimtide.functions.codes import ids_as_text
-from claimtide.functions.dates import as_day
 from claimtide.session import write_through
 from claimtide.settings import DEFAULTS, Settings
-from claimtide.sources.catalog import MART_RCM, publish_table, resolve_target
+from claimtide.sources.catalog import MART_RCM, publish_stored, publish_table, resolve_target
 from claimtide.staging import Staged
 
 
@@ -41,15 +40,16 @@ def open_denial_backlog(spark: SparkSession, source: str, settings: Settings = D
 def denial_months_refresh(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Load the stored monthly history in two deliveries: denials entered before the as-of month, and the rest.
+    """Bring the stored monthly denial history up to date, restating only the months that new denials touch.
 
-    A single delivery is loaded with :func:`claimtide.denials.monthly.load_delivery`.
+    The first run loads two deliveries: the denials entered before the as-of month, and the rest. Later
+    runs read only what was entered since the last closed month.
     """
-    path = f"{resolve_target(spark, target)}/{MART_RCM}/denial_months"
-    denials = Staged(spark, source).denials
-    is_new = (as_day("created_at") >= settings.as_of.replace(day=1)).eqNullSafe(True)
-    monthly.load_delivery(denials.where(~is_new), 1, path)
-    return ids_as_text(monthly.load_delivery(denials.where(is_new), 2, path))
+    target = resolve_target(spark, target)
+    history = monthly.history_table(spark, f"{target}/{MART_RCM}/denial_months")
+    monthly.refresh(Staged(spark, source).denials, settings.as_of, history.path)
+    publish_stored(target, MART_RCM, "denial_months", history)
+    return history.read()
 
 
 def denial_rates(spark: SparkSession, source: str) -> DataFrame:

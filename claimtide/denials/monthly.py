@@ -1,22 +1,67 @@
-"""A stored monthly denial history that each delivery restates only where it has to."""
+"""A stored monthly denial history that each delivery restates only where it has to.
 
-from pyspark.sql import DataFrame, Window
+A delivery is the denials entered within a fixed range of days, so a row belongs to the same one on
+every run. Distinct counts cannot be added up, so the few columns behind them are kept in a second
+table, also divided by month.
+"""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from claimtide.functions.codes import ids_as_text
 from claimtide.functions.dates import month_of
 from claimtide.functions.money import total
+from claimtide.ingest.merge import Delivery
 from claimtide.sources.storage import PartitionedTable
 
+_HISTORY = """
+    denial_month date, payer_id string, denial_category string, denial_count bigint, affected_claims bigint,
+    denied_amount decimal(24,2), recovered_amount decimal(24,2), last_delivery int
+"""
+_DAY = timedelta(days=1)
+
+
+def history_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The history stored at ``path``."""
+    return PartitionedTable(spark, path, "denial_month", StructType.fromDDL(_HISTORY))
 
-def load_delivery(denials: DataFrame, number: int, path: str) -> DataFrame:
-    """Load delivery ``number`` into the history at ``path``, restate the months it touches and return the history.
 
-    Distinct counts cannot be added up, so the few columns behind them are kept in a second table,
-    also divided by month. In each of its months a delivery takes the place of the rows stored under
-    its number. Loading it again, even after it has grown or after a stop, therefore doubles nothing.
+def refresh(denials: DataFrame, as_of: date, path: str) -> None:
+    """Load what the history at ``path`` has not recorded.
+
+    The days of entry before the month of ``as_of`` that no delivery has closed yet form one, which is
+    never read again. All later days form the open delivery, which is loaded on every run.
     """
-    spark, label = denials.sparkSession, f"delivery-{number}"
-    delivered = denials.where(F.isnotnull("denial_date")).select(
+    recorded = map(Delivery.from_label, _details_table(denials, path).labels())
+    closed = sorted({delivery.last_day for delivery in recorded if delivery.last_day})
+    last_day = as_of.replace(day=1) - _DAY
+    if not closed or closed[-1] < last_day:
+        load_delivery(denials, Delivery(closed[-1] + _DAY if closed else None, last_day), len(closed) + 1, path)
+        closed.append(last_day)
+    load_delivery(denials, Delivery(closed[-1] + _DAY), len(closed) + 1, path)
+
+
+def load_delivery(denials: DataFrame, delivery: Delivery, number: int, path: str) -> None:
+    """Let the denials entered on the delivery's days take the place of all stored rows of those days.
+
+    Only months in which the two differ are restated, so repeating a delivery writes no row. Denials
+    without a time of entry may turn up in any delivery; they always count under the first. The details
+    are written last, so a load that stopped half way still finds the difference when it is repeated.
+    """
+    details = _details_table(denials, path)
+    is_delivered = F.isnull("created_at") | delivery.covers(F.col("created_at").cast("date"))
+    delivered = _details(denials, number).where(is_delivered)
+    months = _differing_months(details.read().where(is_delivered), delivered)
+    restated = details.read(months).where(~is_delivered).union(delivered.where(F.col("denial_month").isin(months)))
+    history_table(denials.sparkSession, path).replace(ids_as_text(_monthly_totals(restated)), months, delivery.label)
+    details.replace(restated, months, delivery.label)
+
+
+def _details(denials: DataFrame, number: int) -> DataFrame:
+    return denials.where(F.isnotnull("denial_date")).select(
         month_of("denial_date").alias("denial_month"),
         "payer_id",
         "denial_category",
@@ -24,14 +69,19 @@ def load_delivery(denials: DataFrame, number: int, path: str) -> DataFrame:
         "claim_id",
         "denied_amount",
         "recovered_amount",
-        F.lit(number).alias("delivery"),
+        "created_at",
+        F.when(F.isnull("created_at"), 1).otherwise(number).alias("delivery"),
     )
-    details = PartitionedTable(spark, f"{path}_details", "denial_month", delivered.schema)
-    history = PartitionedTable(spark, path, "denial_month", _monthly_totals(delivered).schema)
-    months = details.partitions_of(delivered)
-    details.replace(details.read(months).where(F.col("delivery") != number).union(delivered), months, label)
-    history.replace(_monthly_totals(details.read(months)), months, label)
-    return history.read()
+
+
+def _details_table(denials: DataFrame, path: str) -> PartitionedTable:
+    return PartitionedTable(denials.sparkSession, f"{path}_details", "denial_month", _details(denials, 1).schema)
+
+
+def _differing_months(stored: DataFrame, delivered: DataFrame) -> list[date]:
+    digest = F.xxhash64(F.to_json(F.struct(*delivered.columns))).cast("decimal(28,0)")
+    signed = delivered.select("denial_month", digest.alias("digest")).union(stored.select("denial_month", -digest))
+    return [month for month, balance in signed.groupBy("denial_month").sum("digest").collect() if balance]
 
 
 def _monthly_totals(details: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """Claim files from the branches: one version of a claim per line, with fields separated by ``|``."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from claimtide.operators.scans import row_number, scan_groups
+from claimtide.operators.joins import attach, referenced_by
+from claimtide.operators.scans import row_number, scan_all, scan_groups
 from claimtide.session import cached
 from claimtide.sources.schemas import CLAIM_FIELDS, SQL_TYPES, Kind
 from claimtide.sources.storage import GrowingTable
@@ -21,16 +25,26 @@ _FORMATS = {
 }
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """The text files at ``path`` as ``line_id``, ``file_name`` and ``line_text``, each numbered from 1."""
-    lines = spark.read.text(path).select(
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line_text"),
+def read_export_files(spark: SparkSession, path: str, register_path: str) -> DataFrame:
+    """The text files at ``path`` as ``line_id``, ``file_name`` and ``line_text``.
+
+    A file is named by its whole path, since branches use the same names. The table at ``register_path``
+    gives each file a lasting number. A ``line_id`` is that number followed by ten digits that count the
+    file's lines from 1, so it is unique among all files and the same whenever the file is read.
+    """
+    file_name = F.col("_metadata.file_path").alias("file_name")
+    register = GrowingTable(spark, register_path, StructType.fromDDL("file_name string, file_number bigint"))
+    known = register.read()
+    unseen = spark.read.format("binaryFile").load(path).select(file_name).join(known, "file_name", "left_anti")
+    numbered = scan_all(unseen, ["file_name"], file_number=row_number())
+    register.append(numbered.withColumn("file_number", F.col("file_number") + known.count()))
+
+    place = F.monotonically_increasing_id().alias("place")
+    lines = spark.read.text(path).select(file_name, "_metadata.file_block_start", place, "value")
+    counted = scan_groups(lines, ["file_name"], ["file_block_start", "place"], line=row_number())
+    return attach(counted, register.read(), ["file_name"], "inner").select(
+        (F.col("file_number") * 10**10 + F.col("line")).alias("line_id"), "file_name", F.col("value").alias("line_text")
     )
-    numbered = scan_groups(lines, ["file_name"], ["file_block_start", "place"], line_id=row_number())
-    return numbered.select("line_id", "file_name", "line_text")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -60,22 +74,40 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnull("reject_reason")).drop("line_text", "reject_reason")
 
 
-def quarantine(parsed: DataFrame, path: str) -> DataFrame:
-    """Add the rejected lines with their text and reason to the table at ``path``, and return that table."""
-    rejected = parsed.where(F.isnotnull("reject_reason")).select("line_id", "file_name", "reject_reason", "line_text")
-    return _add_new_lines(rejected, path)
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The lines for the quarantine, with their text and reason."""
+    return parsed.where(F.isnotnull("reject_reason")).select("line_id", "file_name", "reject_reason", "line_text")
+
+
+class LineTable(GrowingTable):
+    """Rows that each came from one line of a file, and an index of the writes that hold each file's lines."""
 
+    def add_new(self, lines: DataFrame) -> None:
+        """Append those of ``lines`` that are not stored yet. Only writes that hold their files are read.
 
-def load_lines(lines: DataFrame, claims_path: str, quarantine_path: str) -> DataFrame:
-    """Store each line as a typed row or in quarantine, and return the fate of every line loaded so far.
+        The index is written first, so a stop can leave it naming a write that never came, but not missing one.
+        """
+        index = GrowingTable(self.spark, f"{self.path}_index", StructType.fromDDL("file_name string, label string"))
+        earlier = referenced_by(index.read(), lines, "file_name").select("label").distinct().collect()
+        stored = referenced_by(self.read({row.label for row in earlier}), lines, "file_name")
+        new, label = lines.join(stored, LINE_KEY, "left_anti"), uuid.uuid4().hex
+        index.append(new.select("file_name").distinct().withColumn("label", F.lit(label)))
+        self.append(new, label)
+
+
+def load_lines(lines: DataFrame, claims_path: str, quarantine_path: str) -> tuple[LineTable, LineTable]:
+    """Store each line as a typed row or in quarantine, and return those two tables.
 
     Each table skips the lines it already holds, so loading a file again adds nothing and a load
     that stopped between the two tables is completed by the next.
     """
     with cached(parse_lines(lines)) as parsed:
-        accepted = _add_new_lines(accepted_lines(parsed), claims_path)
-        rejected = quarantine(parsed, quarantine_path)
-    return rejected.drop("line_text").unionByName(accepted, allowMissingColumns=True)
+        accepted, rejected = accepted_lines(parsed), rejected_lines(parsed)
+        claims = LineTable(lines.sparkSession, claims_path, accepted.schema)
+        quarantine = LineTable(lines.sparkSession, quarantine_path, rejected.schema)
+        claims.add_new(accepted)
+        quarantine.add_new(rejected)
+    return claims, quarantine
 
 
 def _typed(name: str, kind: Kind) -> Column:
@@ -93,9 +125,3 @@ def _reject_reason() -> Column:
             if kind is checked:
                 reason = reason.when(F.isnotnull(name) & F.isnull(f"typed_{name}"), fault)
     return reason
-
-
-def _add_new_lines(lines: DataFrame, path: str) -> DataFrame:
-    table = GrowingTable(lines.sparkSession, path, lines.schema)
-    table.append(lines.join(table.read(), LINE_KEY, "left_anti"))
-    return table.read()

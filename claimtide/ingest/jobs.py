@@ -11,7 +11,7 @@ from claimtide.ingest import exports, lookups
 from claimtide.ingest.merge import Delivery, merge_deliveries
 from claimtide.session import new_folder
 from claimtide.settings import DEFAULTS, Settings
-from claimtide.sources.catalog import LOADED, resolve_target
+from claimtide.sources.catalog import BLOCK, LOADED, MART_RCM, publish_stored, resolve_target
 from claimtide.sources.schemas import CLAIM_EXPORT_LINES, LOOKUPS
 from claimtide.sources.tables import read_table
 from claimtide.staging import Staged
@@ -44,9 +44,16 @@ def claim_export_ingest(
 
     The lines come from the text files at ``files`` if given, else from the source's table of lines.
     """
-    folder = f"{resolve_target(spark, target)}/{LOADED}"
-    lines = exports.read_export_files(spark, files) if files else read_table(spark, source, CLAIM_EXPORT_LINES)
-    return exports.load_lines(lines, f"{folder}/branch_claims", f"{folder}/branch_quarantine")
+    target = resolve_target(spark, target)
+    folder = f"{target}/{LOADED}"
+    if files:
+        lines = exports.read_export_files(spark, files, f"{folder}/branch_files")
+    else:
+        lines = read_table(spark, source, CLAIM_EXPORT_LINES)
+    claims, quarantine = exports.load_lines(lines, f"{folder}/branch_claims", f"{folder}/branch_quarantine")
+    publish_stored(target, LOADED, "branch_claims", claims)
+    publish_stored(target, LOADED, "branch_quarantine", quarantine)
+    return quarantine.read().drop("line_text").unionByName(claims.read(), allowMissingColumns=True)
 
 
 def claims_incremental_merge(
@@ -66,5 +73,7 @@ def claims_incremental_merge(
         month_end = settings.as_of.replace(day=1) - day
         month = Delivery(month_end.replace(day=1), month_end)
         deliveries = [Delivery(last_day=month.first_day - day), month, Delivery(month_end + day), month]
-    path = f"{resolve_target(spark, target)}/{LOADED}/current_claims"
-    return ids_as_text(merge_deliveries(Staged(spark, source).claim_versions, deliveries, path))
+    target = resolve_target(spark, target)
+    table = merge_deliveries(Staged(spark, source).claim_versions, deliveries, f"{target}/{LOADED}/current_claims")
+    publish_stored(target, MART_RCM, "current_claims", table)
+    return ids_as_text(table.read().drop(BLOCK))

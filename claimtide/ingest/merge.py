@@ -1,54 +1,76 @@
 """Stored tables of claims that are kept current by merging in changes."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
+from math import isqrt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from claimtide.operators.versions import recency
+from claimtide.sources.catalog import BLOCK
 from claimtide.sources.storage import PartitionedTable
 
-BLOCK = "id_block"
+_FIRST_BLOCK = -(2**63)
+_LEAST_BLOCK_CLAIMS = 1000
 
-# Ids that differ only in their last eight characters share a block, which comes to a few gigabytes.
-# Both numbers are part of the layout of every stored table.
-_BLOCK_DIGITS = 8
-_BLOCKS = 256
+# A new block gets about this many claims for each block there is. Both their number and their size thus
+# grow with the square root of the table: ten billion claims lie in some ten thousand blocks of a million.
+_CLAIMS_PER_BLOCK_PER_BLOCK = 100
 
 
 class ClaimTable(PartitionedTable):
     """Rows about claims, divided into blocks of neighbouring claim ids.
 
-    Ids are issued in sequence and old claims stop changing, so a day's changes fall into a few
+    Ids are issued in sequence and old claims stop changing, so a day's changes fall into the recent
     blocks and a merge rewrites only those. Scattered ids cost more rewriting, never a wrong result.
+
+    A block is named after the id that it starts at and reaches up to the next, so the layout is stored
+    and committed with the rows. An arriving id starts a new block if its hash happens to be small.
+    Blocks therefore follow the ids wherever they are dense, without the stored claims being counted.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        super().__init__(spark, path, BLOCK, StructType([*schema, StructField(BLOCK, IntegerType())]))
+        super().__init__(spark, path, BLOCK, StructType([*schema, StructField(BLOCK, LongType())]))
 
-    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame], label: str = "merge") -> list[int]:
-        """Store what ``resolve`` keeps of the stored rows and ``changes`` together; return the blocks touched.
+    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame], label: str) -> list[str]:
+        """Store what ``resolve`` keeps of the stored rows and ``changes`` together.
 
         ``resolve`` must not depend on the order of rows or on copies. A merge can then be repeated safely.
+        Returns the blocks last written under ``label``, which include those of an attempt that was stopped.
         """
-        placed = with_block(changes)
-        blocks = self.partitions_of(placed)
-        self.replace(resolve(self.read(blocks).unionByName(placed)), blocks, label)
-        return blocks
+        starts = {_FIRST_BLOCK, *map(int, self.partitions())}
+        n_blocks = max(len(starts), isqrt(changes.count() // _CLAIMS_PER_BLOCK_PER_BLOCK))
+        block_claims = max(_LEAST_BLOCK_CLAIMS, n_blocks * _CLAIMS_PER_BLOCK_PER_BLOCK)
+        new_start = F.when(F.xxhash64(_position()) / 2.0**64 + 0.5 < 1 / block_claims, _position())
+        found = changes.select(_block_among(starts), new_start).distinct().collect()
+        blocks = sorted({start for row in found for start in row if start is not None})
+        merged = resolve(self.read(blocks).drop(BLOCK).unionByName(changes))
+        self.replace(merged.withColumn(BLOCK, _block_among({_FIRST_BLOCK, *blocks})), blocks, label)
+        return [block for block, folder in self.partitions().items() if self._label_of(folder) == label]
+
+
+def _position() -> Column:
+    """Where a claim lies among the blocks: at its id, or at a hash of an id that is no number."""
+    return F.coalesce(F.col("claim_id").try_cast("bigint"), F.xxhash64("claim_id"))
 
 
-def with_block(rows: DataFrame) -> DataFrame:
-    """Add the block that each row's claim is stored in."""
-    text = F.col("claim_id").cast("string")
-    return rows.withColumn(BLOCK, F.pmod(F.hash(F.left(text, F.length(text) - _BLOCK_DIGITS)), F.lit(_BLOCKS)))
+def _block_among(starts: Collection[int]) -> Column:
+    """The last of ``starts`` that is not beyond the claim, by binary search."""
+    ordered = F.expr(f"array({', '.join(f'{start}L' for start in sorted(starts))})")
+    steps = F.lit([1 << bit for bit in reversed(range(len(starts).bit_length()))])
+
+    def advance(place: Column, step: Column) -> Column:
+        return F.when(F.get(ordered, place + step) <= _position(), place + step).otherwise(place)
+
+    return F.get(ordered, F.aggregate(steps, F.lit(0), advance))
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The claim rows that arrived from ``first_day`` through ``last_day``.
+    """The rows that arrived from ``first_day`` through ``last_day``.
 
     Without a start it is the initial load, which also takes rows that have no date of arrival.
     Without an end it is still open.
@@ -62,15 +84,19 @@ class Delivery:
         """The name under which a table records this delivery."""
         return f"{self.first_day or 'initial'}_{self.last_day or 'open'}"
 
-    def rows_of(self, versions: DataFrame) -> DataFrame:
-        """The part of ``versions`` that belongs to this delivery."""
-        arrived = F.col("load_date")
+    @classmethod
+    def from_label(cls, label: str) -> "Delivery":
+        """The delivery that a table has recorded under ``label``."""
+        return cls(*(None if day in ("initial", "open") else date.fromisoformat(day) for day in label.split("_")))
+
+    def covers(self, arrived: Column) -> Column:
+        """Whether a row that ``arrived`` on that day belongs to this delivery."""
         if self.first_day:
-            versions = versions.where(arrived >= self.first_day)
-        return versions.where(arrived.isNull() | (arrived <= self.last_day)) if self.last_day else versions
+            return arrived.between(self.first_day, self.last_day) if self.last_day else arrived >= self.first_day
+        return arrived.isNull() | (arrived <= self.last_day) if self.last_day else F.lit(True)
 
 
-def merge_deliveries(versions: DataFrame, deliveries: Iterable[Delivery], path: str) -> DataFrame:
+def merge_deliveries(versions: DataFrame, deliveries: Iterable[Delivery], path: str) -> ClaimTable:
     """Merge each delivery that the table of current claims at ``path`` has not recorded, and return the table.
 
     A delivery's rows and its record are committed together. An open delivery is merged every
@@ -81,14 +107,15 @@ def merge_deliveries(versions: DataFrame, deliveries: Iterable[Delivery], path:
     columns = ["claim_id", *state, "first_load_date"]
 
     def latest_state(rows: DataFrame) -> DataFrame:
-        claims = rows.groupBy("claim_id", BLOCK).agg(
+        claims = rows.groupBy("claim_id").agg(
             F.max_by(F.struct(*state), recency("load_seq")).alias("latest"),
             F.min("first_load_date").alias("first_load_date"),
         )
-        return claims.select("claim_id", "latest.*", "first_load_date", BLOCK)
+        return claims.select("claim_id", "latest.*", "first_load_date")
 
     table = ClaimTable(versions.sparkSession, path, changes.select(columns).schema)
     for delivery in deliveries:
         if delivery.last_day is None or delivery.label not in table.labels():
-            table.merge(delivery.rows_of(changes).select(columns), latest_state, delivery.label)
-    return table.read().drop(BLOCK)
+            delivered = changes.where(delivery.covers(F.col("load_date")))
+            table.merge(delivered.select(columns), latest_state, delivery.label)
+    return table

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,12 +11,12 @@ from claimtide.functions.aging import bucket_label, days_outstanding, is_open_re
 from claimtide.functions.codes import ids_as_text
 from claimtide.functions.dates import end_of, month_of, place_among
 from claimtide.functions.money import TOTAL, ratio, total
-from claimtide.operators.joins import attach
 from claimtide.operators.scans import Scan, by_group, group_sum, next_row, previous_row, row_number
 from claimtide.operators.versions import current_versions, dated_versions
 from claimtide.settings import DEFAULTS, Settings
 from claimtide.sources.storage import PartitionedTable
 from claimtide.staging.combined import ADJUSTMENT, CHARGE, PAYMENT, is_entry
+from claimtide.staging.enrich import per_claim, without_claim
 
 _SNAPSHOTS = (
     "snapshot_date date, payer_id string, ar_aging_bucket string, claim_count bigint, outstanding_balance decimal(24,2)"
@@ -87,6 +87,11 @@ def aging_snapshots(versions: DataFrame, days: Sequence[date], settings: Setting
     )
 
 
+def snapshot_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The snapshots stored at ``path``."""
+    return PartitionedTable(spark, path, "snapshot_date", StructType.fromDDL(_SNAPSHOTS))
+
+
 def backfill_snapshots(
     versions: DataFrame,
     path: str,
@@ -100,7 +105,7 @@ def backfill_snapshots(
     Each write reads the versions once and commits up to ``days_per_write`` snapshots, which is
     the most that a stop can cost.
     """
-    table = PartitionedTable(versions.sparkSession, path, "snapshot_date", StructType.fromDDL(_SNAPSHOTS))
+    table = snapshot_table(versions.sparkSession, path)
     stored = table.partitions()
     due = sorted({*restate, *(day for day in days if str(day) not in stored)})
     for start in range(0, len(due), days_per_write):
@@ -144,12 +149,16 @@ def rollforward(ledger: DataFrame, claims: DataFrame) -> DataFrame:
 
     An entry belongs to the payer of its current claim, and to the null payer without one.
     """
-    dated = ledger.where(F.isnotnull("entry_date")).select("entry_kind", "entry_id", "claim_id", "entry_date", "amount")
-    entries = attach(dated.distinct(), claims.select("claim_id", "payer_id"), ["claim_id"])
-    months = entries.groupBy("payer_id", month_of("entry_date").alias("ledger_month")).agg(
-        total("amount", where=is_entry(CHARGE)).alias("charges"),
-        total("amount", where=is_entry(PAYMENT)).alias("payments"),
-        total("amount", where=is_entry(ADJUSTMENT)).alias("adjustments"),
+    month = month_of("entry_date").alias("ledger_month")
+    dated = ledger.where(F.isnotnull("entry_date")).select("entry_kind", "entry_id", "claim_id", month, "amount")
+    kinds = {"charges": CHARGE, "payments": PAYMENT, "adjustments": ADJUSTMENT}
+    sums = [total("amount", where=is_entry(kind)).alias(name) for name, kind in kinds.items()]
+    months = (
+        per_claim(dated, *sums, by=["ledger_month"])
+        .join(claims.select("claim_id", "payer_id"), "claim_id", "left")
+        .unionByName(without_claim(dated, *sums, by=["ledger_month"]), allowMissingColumns=True)
+        .groupBy("payer_id", "ledger_month")
+        .agg(*(total(name).alias(name) for name in kinds))
     )
     change = F.col("charges") - F.col("payments") - F.col("adjustments")
     closing = F.sum(change).over(Window.partitionBy("payer_id").orderBy("ledger_month"))

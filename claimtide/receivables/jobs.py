@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimtide.functions.codes import ids_as_text
 from claimtide.receivables import aging, history, outcomes, reserves, review
 from claimtide.settings import DEFAULTS, Settings
-from claimtide.sources.catalog import MART_RCM, publish_table, resolve_target
+from claimtide.sources.catalog import MART_RCM, publish_stored, publish_table, resolve_target
 from claimtide.staging import Staged
 
 LONG_CYCLE = Settings(bucket_bounds=(45, 90, 180))
@@ -87,9 +87,12 @@ def ar_month_end_snapshots(
     restate: Sequence[date] = (),
 ) -> DataFrame:
     """Store the aging of past month ends, adding only the missing ones and those asked to be restated."""
-    path = f"{resolve_target(spark, target)}/{MART_RCM}/ar_month_end_snapshots"
+    target = resolve_target(spark, target)
+    table = history.snapshot_table(spark, f"{target}/{MART_RCM}/ar_month_end_snapshots")
     versions = Staged(spark, source).claim_versions
-    return history.backfill_snapshots(versions, path, settings.month_ends(months), settings, restate)
+    snapshots = history.backfill_snapshots(versions, table.path, settings.month_ends(months), settings, restate)
+    publish_stored(target, MART_RCM, "ar_month_end_snapshots", table)
+    return snapshots
 
 
 def ar_roll_rates(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

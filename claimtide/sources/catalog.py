@@ -1,12 +1,16 @@
-"""Publishing views and tables under the names that dashboards query."""
+"""Publishing views and tables under the names that dashboards query, with the comments of the data dictionary."""
+
+from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimtide.session import new_folder
+from claimtide.sources.dictionary import column_meaning, grain_of
 from claimtide.sources.files import Folder
-from claimtide.sources.storage import SnapshotTable
+from claimtide.sources.storage import SnapshotTable, StoredTable
 
 # The namespaces, each of which is also a folder under the target.
 LOOKUP = "lookup"
@@ -17,20 +21,50 @@ LOADED = "loaded"
 LIVE = "live"
 MODELS = "models"
 AUDIT = "audit"
+EXTRACTS = "extracts"
 
 BUILT_AT = "_built_at"
 
+# The column by which tables of claims are divided. It belongs to their layout and is not published.
+BLOCK = "id_block"
+
+# Jobs may run side by side in one session, and replacing a catalog entry takes several steps.
+_ONE_CHANGE_AT_A_TIME = Lock()
+
 
 def resolve_target(spark: SparkSession, target: str | None) -> str:
     """The folder a job stores its tables in: the one given, else a new one in the shared folder."""
     return Folder(spark, target or new_folder(spark)).path
 
 
-def publish_view(spark: SparkSession, target: str, namespace: str, name: str, query: str) -> DataFrame:
-    """Define ``namespace.name`` as a permanent view and return its rows."""
-    _create_namespace(spark, target, namespace)
-    spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {query}")
-    return spark.table(f"{namespace}.{name}")
+def publish_view(
+    spark: SparkSession, target: str, namespace: str, name: str, query: str, columns: Sequence[str]
+) -> None:
+    """Define ``namespace.name`` as a permanent view of ``query``, which returns ``columns``."""
+    relation = f"{namespace}.{name}"
+    documented = ", ".join(column + _comment(column_meaning(relation, column)) for column in columns)
+    with _ONE_CHANGE_AT_A_TIME:
+        _create_namespace(spark, target, namespace)
+        spark.sql(f"CREATE OR REPLACE VIEW {relation} ({documented}){_comment(grain_of(relation))} AS {query}")
+
+
+def publish_stored(target: str, namespace: str, name: str, table: StoredTable, where: str = "true") -> None:
+    """Let ``namespace.name`` show what a table that is maintained in parts holds now, with ids as text.
+
+    The view names the table's current folders, so it moves from one finished load to the next in one
+    step and can be queried without this library.
+    """
+    pattern, shown = table.file_pattern(), {}
+    for field in table.schema:
+        value = field.name if pattern else "NULL"
+        if pattern and field.name == table.partition_by:
+            # Spark skips the files whose paths a filter on this rules out.
+            value = f"regexp_extract(_metadata.file_path, '=([^/]+)/[^/]+$')"
+        kind = "string" if field.name.endswith("_id") else field.dataType.simpleString()
+        shown[field.name] = f"CAST({value} AS {kind}) AS {field.name}"
+    shown.pop(BLOCK, None)
+    rows = f"FROM parquet.`{pattern.replace('`', '``')}` WHERE {where}" if pattern else "WHERE false"
+    publish_view(table.spark, target, namespace, name, f"SELECT {', '.join(shown.values())} {rows}", list(shown))
 
 
 def publish_table(rows: DataFrame, target: str | None, namespace: str, name: str) -> DataFrame:
@@ -45,8 +79,9 @@ def publish_table(rows: DataFrame, target: str | None, namespace: str, name: str
     stamped = rows.withColumn(BUILT_AT, F.current_timestamp())
     table = SnapshotTable(spark, f"{target}/{namespace}/{name}", rows.schema)
     folder = table.replace(stamped)
-    _create_namespace(spark, target, namespace)
-    _point_table_at(spark, f"{namespace}.{name}", folder, stamped.schema)
+    with _ONE_CHANGE_AT_A_TIME:
+        _create_namespace(spark, target, namespace)
+        _point_table_at(spark, f"{namespace}.{name}", folder, stamped.schema)
     return table.read()
 
 
@@ -56,16 +91,28 @@ def read_published(spark: SparkSession, target: str, namespace: str, name: str)
 
 
 def _point_table_at(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
+    wanted = [(field.name, field.dataType.simpleString(), column_meaning(name, field.name)) for field in schema]
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        entry = spark.catalog.getTable(name)
+        if entry.tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and was not published by a build; it is left as it is")
-        if spark.table(name).dtypes == [(field.name, field.dataType.simpleString()) for field in schema]:
+        if entry.description == grain_of(name) and documented_columns(spark.table(name)) == wanted:
             spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
             return
         # Dropping an external table removes its catalog entry and leaves its files alone.
         spark.sql(f"DROP TABLE {name}")
-    columns = schema.toNullable().toDDL()
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {_quoted(folder)}")
+    columns = ", ".join(f"{column} {kind}{_comment(meaning)}" for column, kind, meaning in wanted)
+    storage = f"USING parquet{_comment(grain_of(name))} LOCATION {_quoted(folder)}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) {storage}")
+
+
+def documented_columns(relation: DataFrame) -> list[tuple[str, str, str | None]]:
+    """The name, type and comment of each column of a catalog relation."""
+    return [(field.name, field.dataType.simpleString(), field.metadata.get("comment")) for field in relation.schema]
+
+
+def _comment(text: str | None) -> str:
+    return f" COMMENT {_quoted(text)}" if text else ""
 
 
 def _create_namespace(spark: SparkSession, target: str, namespace: str) -> None:

@@ -16,6 +16,7 @@ class Kind(Enum):
     COUNT = auto()
     SEQUENCE = auto()
     FLAG = auto()
+    PRICES = auto()
 
 
 SQL_TYPES = {
@@ -28,6 +29,7 @@ SQL_TYPES = {
     Kind.COUNT: "int",
     Kind.SEQUENCE: "bigint",
     Kind.FLAG: "boolean",
+    Kind.PRICES: "array<struct<procedure_code: string, unit_price: decimal(12,2)>>",
 }
 
 
@@ -170,10 +172,20 @@ DENIAL_REASONS = Table(
     {**_all(Kind.TEXT, "denial_reason_code", "description", "denial_category"), "appeal_window_days": Kind.COUNT},
 )
 
+PAYER_CONTRACTS = Table(
+    "payer_contracts",
+    {
+        **_all(Kind.ID, "contract_id", "payer_id"),
+        **_all(Kind.DATE, "effective_from", "effective_to"),
+        "filing_days": Kind.COUNT,
+        "prices": Kind.PRICES,
+    },
+)
+
 LOOKUPS = (ICD_CODES, DENIAL_REASONS)
 BILLING_TABLES = (RAW_CLAIMS, RAW_DENIALS, RAW_CHARGES, RAW_PAYMENTS, RAW_ADJUSTMENTS, CLAIM_EXPORT_LINES)
 CLINICAL_TABLES = (RAW_PATIENTS, RAW_REFERRALS, RAW_ORDERS, RAW_THERAPIES)
-SOURCE_TABLES = BILLING_TABLES + CLINICAL_TABLES + LOOKUPS
+SOURCE_TABLES = (*BILLING_TABLES, *CLINICAL_TABLES, *LOOKUPS, PAYER_CONTRACTS)
 
 # Each table whose key other tables refer to, under the same column name.
 REFERENCES = (

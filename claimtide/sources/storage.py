@@ -12,7 +12,8 @@ writes tell a restarted job what is already done. Nothing is ever deleted here;
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +33,11 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
 
 
-class StoredTable:
+class StoredTable(ABC):
     """The writes of one table. Without a ``schema`` it is read from the stored files."""
 
+    partition_by: str | None = None
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
         self.schema = schema
@@ -43,7 +46,24 @@ class StoredTable:
 
     def labels(self) -> list[str]:
         """The labels of the finished writes, oldest first."""
-        return [folder.rpartition("/")[2].partition("-")[2] for folder in self._finished()]
+        return list(map(self._label_of, self._finished()))
+
+    @abstractmethod
+    def folders(self) -> list[str]:
+        """The folders that hold the table's rows now."""
+
+    def read(self) -> DataFrame:
+        """The table's rows."""
+        return self._read(self.folders())
+
+    def file_pattern(self) -> str | None:
+        """A glob for the :meth:`folders`, by which plain Spark can read the table; none if they hold no file."""
+        names = [folder.removeprefix(f"{self.path}/") for folder in self.folders()]
+        has_files = any(self._folder.find(f"{name}/*.parquet") for name in names)
+        return f"{self.path}/{{{','.join(names)}}}" if has_files else None
+
+    def _label_of(self, folder: str) -> str:
+        return folder.removeprefix(f"{self.path}/").partition("/")[0].partition("-")[2]
 
     def _finished(self) -> list[str]:
         return [marker.removesuffix("/_SUCCESS") for marker in self._folder.find("write=*/_SUCCESS")]
@@ -80,9 +100,9 @@ class SnapshotTable(StoredTable):
         """Make ``rows`` the table's content, and return the folder that holds them."""
         return self._write(rows, self._next_write(label))
 
-    def read(self) -> DataFrame:
-        """The rows of the last finished write."""
-        return self._read(self._finished()[-1:])
+    def folders(self) -> list[str]:
+        """The last finished write."""
+        return self._finished()[-1:]
 
     def superseded(self) -> list[str]:
         """Folders older than the table's content."""
@@ -97,9 +117,13 @@ class GrowingTable(StoredTable):
         """Add ``rows``, all of them or none."""
         self._write(rows, self._next_write(label))
 
-    def read(self) -> DataFrame:
-        """The rows of every finished write."""
-        return self._read(self._finished())
+    def folders(self) -> list[str]:
+        """Every finished write."""
+        return self._finished()
+
+    def read(self, labels: Collection[str] | None = None) -> DataFrame:
+        """The rows of all writes, or of those with the given labels."""
+        return self._read([folder for folder in self.folders() if labels is None or self._label_of(folder) in labels])
 
 
 class PartitionedTable(StoredTable):
@@ -119,9 +143,9 @@ class PartitionedTable(StoredTable):
             rows = rows.hint("rebalance", self.partition_by)
         self._write(rows, write, [self.partition_by])
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that ``rows`` fall into; there is a folder for each, so they are few."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+    def folders(self) -> list[str]:
+        """Each partition as it was last written."""
+        return list(self.partitions().values())
 
     def partitions(self) -> dict[str, str]:
         """Each partition value written so far, as text, with the folder that now holds it."""

@@ -44,6 +44,11 @@ def per_claim(entries: DataFrame, *totals: Column, by: Sequence[str] = ()) -> Da
     return by_group(entries.where(F.isnotnull("claim_id")), ["claim_id"], add_up)
 
 
+def without_claim(entries: DataFrame, *totals: Column, by: Sequence[str]) -> DataFrame:
+    """Totals of the entries that :func:`per_claim` leaves out because they name no claim."""
+    return entries.where(F.isnull("claim_id")).distinct().groupBy(*by).agg(*totals)
+
+
 def with_service_line(claims: DataFrame, orders: DataFrame) -> DataFrame:
     """Add the ``service_line`` of the claim's order, null without one."""
     return attach(claims, orders.select("order_id", "service_line"), ["order_id"])

@@ -63,6 +63,11 @@ class Staged:
         """The current version of each patient."""
         return self._stage(models.PATIENTS)
 
+    @property
+    def patient_versions(self) -> DataFrame:
+        """Every delivered version of every patient, copies included."""
+        return self._clean(models.PATIENTS)
+
     @property
     def delivered_charges(self) -> DataFrame:
         """Charge lines, copies included."""
@@ -107,3 +112,8 @@ class Staged:
     def denial_reasons(self) -> DataFrame:
         """The standard denial reasons, as maintained."""
         return self.raw(schemas.DENIAL_REASONS)
+
+    @property
+    def contracts(self) -> DataFrame:
+        """The terms agreed with each payer, period by period, as maintained."""
+        return self.raw(schemas.PAYER_CONTRACTS)

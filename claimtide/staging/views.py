@@ -14,5 +14,7 @@ def publish_staging(
 ) -> list[DataFrame]:
     """Publish each model as a view in the staging namespace; return the rows without the load time."""
     target = resolve_target(spark, target)
-    queries = {model.name: model.view_query(table_query(spark, source, model.table)) for model in models}
-    return [publish_view(spark, target, STAGING, name, query).drop(LOADED_AT) for name, query in queries.items()]
+    for model in models:
+        query = model.view_query(table_query(spark, source, model.table))
+        publish_view(spark, target, STAGING, model.name, query, [*model.view_columns, LOADED_AT])
+    return [spark.table(f"{STAGING}.{model.name}").drop(LOADED_AT) for model in models]

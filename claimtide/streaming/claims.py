@@ -11,29 +11,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtide.functions.aging import CLOSED_STATUSES, bucket_label, days_outstanding, is_open_receivable
-from claimtide.functions.dates import as_day
 from claimtide.functions.money import total
 from claimtide.ingest import exports
-from claimtide.ingest.merge import BLOCK, ClaimTable, with_block
+from claimtide.ingest.merge import ClaimTable
 from claimtide.operators.joins import attach
 from claimtide.operators.versions import current_versions, first_row
 from claimtide.session import cached
 from claimtide.settings import DEFAULTS, Settings
+from claimtide.sources.catalog import BLOCK
 from claimtide.sources.storage import PartitionedTable, SnapshotTable
 from claimtide.staging.models import BALANCE_SQL
-from claimtide.streaming.runner import run_stream
+from claimtide.streaming.runner import LiveTable, run_stream
 
 # Statuses that show that the payer has responded to a submission.
 ANSWER_STATUSES = ("DENIED", "APPEALED", "BALANCE_DUE", *CLOSED_STATUSES)
 
 
-def keep_aging(versions: DataFrame, path: str, settings: Settings = DEFAULTS, every: str | None = None) -> DataFrame:
-    """Keep open receivables per payer and bucket current under ``path``, and return them.
+def keep_aging(versions: DataFrame, live: LiveTable, settings: Settings = DEFAULTS) -> DataFrame:
+    """Keep open receivables per payer and bucket current, and return them.
 
     The aging of each block is stored too, so a batch reads only the claims of its own blocks.
     A run with a new as-of date or new thresholds first ages all stored claims again.
     """
-    spark = versions.sparkSession
+    spark, path = versions.sparkSession, live.path
     facts = versions.select(
         "claim_id",
         "updated_at",
@@ -45,7 +45,7 @@ def keep_aging(versions: DataFrame, path: str, settings: Settings = DEFAULTS, ev
         "paid_date",
     )
     claims = ClaimTable(spark, f"{path}/claims", facts.schema)
-    by_block = _block_aging(with_block(facts), settings)
+    by_block = _block_aging(claims.read([]), settings)
     subtotals = PartitionedTable(spark, f"{path}/subtotals", BLOCK, by_block.schema)
     aging = SnapshotTable(spark, f"{path}/aging", _overall_aging(by_block).schema)
     # Each write is labelled with the settings it was aged under.
@@ -55,33 +55,38 @@ def keep_aging(versions: DataFrame, path: str, settings: Settings = DEFAULTS, ev
         subtotals.replace(_block_aging(claims.read(blocks), settings), blocks, terms)
         aging.replace(_overall_aging(subtotals.read()), terms)
 
-    def store(batch: DataFrame, _: int) -> None:
-        restate(claims.merge(batch, lambda rows: current_versions(rows, ["claim_id"])))
+    def store(batch: DataFrame, label: str) -> None:
+        restate(claims.merge(batch, lambda rows: current_versions(rows, ["claim_id"]), label))
 
     if any(last != terms for table in (subtotals, aging) for last in table.labels()[-1:]):
         restate(list(claims.partitions()))
-    run_stream(facts, store, path, every)
+    run_stream(facts, store, lambda: live.publish(aging), live)
     return aging.read()
 
 
-def keep_branch_claims(lines: DataFrame, path: str, every: str | None = None) -> DataFrame:
-    """Keep the current claims of arriving export lines under ``path``, and return them. Bad lines are quarantined."""
-    parsed = exports.parse_lines(lines)
-    claims = ClaimTable(lines.sparkSession, f"{path}/claims", _branch_claims(parsed).schema)
+def keep_branch_claims(lines: DataFrame, live: LiveTable) -> DataFrame:
+    """Keep the current claims of arriving export lines, and return them. Bad lines are quarantined."""
+    spark, parsed = lines.sparkSession, exports.parse_lines(lines)
+    claims = ClaimTable(spark, f"{live.path}/claims", _branch_claims(parsed).schema)
+    quarantine = exports.LineTable(spark, f"{live.path}/quarantine", exports.rejected_lines(parsed).schema)
 
-    def store(batch: DataFrame, _: int) -> None:
+    def store(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            exports.quarantine(batch, f"{path}/quarantine")
-            claims.merge(_branch_claims(batch), lambda rows: current_versions(rows, ["claim_id"], arrival="line_id"))
+            quarantine.add_new(exports.rejected_lines(batch))
+            claims.merge(_branch_claims(batch), lambda rows: current_versions(rows, ["claim_id"], "line_id"), label)
 
-    run_stream(parsed, store, path, every)
+    def publish() -> None:
+        live.publish(claims)
+        live.publish(quarantine, "branch_quarantine")
+
+    run_stream(parsed, store, publish, live)
     return claims.read().drop(BLOCK)
 
 
 def keep_follow_ups(
-    versions: DataFrame, path: str, settings: Settings = DEFAULTS, every: str | None = None, wait_days: int = 45
+    versions: DataFrame, live: LiveTable, settings: Settings = DEFAULTS, wait_days: int = 45
 ) -> DataFrame:
-    """Keep the submissions without a timely answer under ``path``, and return those due by the end of the as-of date.
+    """Keep the submissions without a timely answer, and return those due by the end of the as-of date.
 
     Submissions that are not due yet are stored too, so they surface on a later day without any new row.
     """
@@ -93,19 +98,20 @@ def keep_follow_ups(
         F.when(status == "SUBMITTED", F.col("updated_at")).alias("submitted_at"),
         F.when(status != "SUBMITTED", F.col("updated_at")).alias("answered_at"),
     )
-    history = ClaimTable(spark, f"{path}/history", events.schema)
-    follow_ups = ClaimTable(spark, f"{path}/follow_ups", _unanswered(history.read([]), wait_days).schema)
+    history = ClaimTable(spark, f"{live.path}/history", events.schema)
+    follow_ups = ClaimTable(spark, f"{live.path}/follow_ups", _unanswered(history.read([]), 0).drop(BLOCK).schema)
+    is_due = f"CAST(due_at AS date) <= DATE '{settings.as_of}'"
 
     def first_submission_and_answers(rows: DataFrame) -> DataFrame:
         # Every answer is kept, because an earlier submission may yet arrive and make it the first.
         return first_row(rows, ["claim_id", "answered_at"], [F.asc("submitted_at"), F.desc("load_seq")])
 
-    def store(batch: DataFrame, _: int) -> None:
-        blocks = history.merge(batch, first_submission_and_answers)
-        follow_ups.replace(with_block(_unanswered(history.read(blocks), wait_days)), blocks)
+    def store(batch: DataFrame, label: str) -> None:
+        blocks = history.merge(batch, first_submission_and_answers, label)
+        follow_ups.replace(_unanswered(history.read(blocks), wait_days), blocks, label)
 
-    run_stream(events, store, path, every)
-    return follow_ups.read().where(as_day("due_at") <= settings.as_of).drop(BLOCK)
+    run_stream(events, store, lambda: live.publish(follow_ups, where=is_due), live)
+    return follow_ups.read().where(is_due).drop(BLOCK)
 
 
 def _block_aging(claims: DataFrame, settings: Settings) -> DataFrame:
@@ -136,7 +142,7 @@ def _branch_claims(parsed: DataFrame) -> DataFrame:
 
 
 def _unanswered(history: DataFrame, wait_days: int) -> DataFrame:
-    submissions = history.where(F.isnotnull("submitted_at")).select("claim_id", "payer_id", "submitted_at")
+    submissions = history.where(F.isnotnull("submitted_at")).select("claim_id", "payer_id", "submitted_at", BLOCK)
     answers = (
         attach(history.select("claim_id", "answered_at"), submissions, ["claim_id"], "inner")
         .where(F.col("answered_at") > F.col("submitted_at"))

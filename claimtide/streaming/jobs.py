@@ -2,18 +2,19 @@
 
 Each takes up where the last run into the same ``target`` stopped, catches up and returns its stored
 table. Given an interval in ``every``, it keeps running and looks for new files that often.
+After every batch the table is published in the namespace ``live``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtide.functions.codes import ids_as_text
 from claimtide.settings import DEFAULTS, Settings
-from claimtide.sources.catalog import LIVE, resolve_target
+from claimtide.sources.catalog import resolve_target
 from claimtide.sources.schemas import CLAIM_EXPORT_LINES, RAW_DENIALS
 from claimtide.sources.tables import stream_table
 from claimtide.staging.models import CLAIMS, DENIALS, PAYMENTS, StagingModel
 from claimtide.streaming import claims, matching, totals
-from claimtide.streaming.runner import keep_totals
+from claimtide.streaming.runner import LiveTable, keep_totals
 
 
 def stream_ar_aging(
@@ -21,7 +22,7 @@ def stream_ar_aging(
 ) -> DataFrame:
     """Receivables aging that follows each claim version instead of waiting for the nightly build."""
     versions = _arriving(spark, source, CLAIMS)
-    return ids_as_text(claims.keep_aging(versions, _folder(spark, target, "ar_aging"), settings, every))
+    return ids_as_text(claims.keep_aging(versions, _live(spark, target, "ar_aging", every), settings))
 
 
 def stream_unanswered_claims(
@@ -29,7 +30,7 @@ def stream_unanswered_claims(
 ) -> DataFrame:
     """Claims to chase because the payer did not answer within 45 days of their first submission."""
     versions = _arriving(spark, source, CLAIMS)
-    return ids_as_text(claims.keep_follow_ups(versions, _folder(spark, target, "unanswered_claims"), settings, every))
+    return ids_as_text(claims.keep_follow_ups(versions, _live(spark, target, "unanswered_claims", every), settings))
 
 
 def stream_export_upsert(
@@ -37,7 +38,7 @@ def stream_export_upsert(
 ) -> DataFrame:
     """The branches' current claims, updated line by line as their files come in."""
     lines = stream_table(spark, source, CLAIM_EXPORT_LINES)
-    return claims.keep_branch_claims(lines, _folder(spark, target, "branch_claims"), every)
+    return claims.keep_branch_claims(lines, _live(spark, target, "branch_claims", every))
 
 
 def stream_cash_postings(
@@ -45,7 +46,7 @@ def stream_cash_postings(
 ) -> DataFrame:
     """Daily cash totals, in which a late entry restates the day it was posted on."""
     cash = totals.daily_cash(_arriving(spark, source, PAYMENTS))
-    return keep_totals(cash, _folder(spark, target, "cash_postings"), every)
+    return keep_totals(cash, _live(spark, target, "cash_postings", every))
 
 
 def stream_denial_counts(
@@ -53,7 +54,7 @@ def stream_denial_counts(
 ) -> DataFrame:
     """Rolling seven-day denial counts and amounts for the denial dashboard."""
     periods = totals.rolling_denials(stream_table(spark, source, RAW_DENIALS))
-    return keep_totals(periods, _folder(spark, target, "denial_counts"), every)
+    return keep_totals(periods, _live(spark, target, "denial_counts", every))
 
 
 def stream_denial_claim_match(
@@ -61,12 +62,12 @@ def stream_denial_claim_match(
 ) -> DataFrame:
     """Denials paired with the claim updates that record them, whichever of the two arrives first."""
     matches = matching.denial_updates(_arriving(spark, source, DENIALS), _arriving(spark, source, CLAIMS))
-    return matching.keep_matches(ids_as_text(matches), _folder(spark, target, "denial_matches"), every)
+    return matching.keep_matches(ids_as_text(matches), _live(spark, target, "denial_matches", every))
 
 
 def _arriving(spark: SparkSession, source: str, model: StagingModel) -> DataFrame:
     return model.clean(stream_table(spark, source, model.table))
 
 
-def _folder(spark: SparkSession, target: str | None, name: str) -> str:
-    return f"{resolve_target(spark, target)}/{LIVE}/{name}"
+def _live(spark: SparkSession, target: str | None, name: str, every: str | None) -> LiveTable:
+    return LiveTable(resolve_target(spark, target), name, every)

@@ -8,29 +8,39 @@ from pyspark.sql import functions as F
 from claimtide.functions.dates import as_day
 from claimtide.sources.storage import GrowingTable
 from claimtide.streaming.copies import without_copies
-from claimtide.streaming.runner import run_stream
+from claimtide.streaming.runner import LiveTable, run_stream
 
 
-def denial_updates(denials: DataFrame, versions: DataFrame, within_days: int = 7) -> DataFrame:
+def denial_updates(denials: DataFrame, versions: DataFrame, within_days: int = 7, salts: int = 4) -> DataFrame:
     """Each denial with each update of its claim to DENIED within so many days of its entry, on either side.
 
     The join is keyed by claim and stretch of time. A claim with a long history is thus spread over
     tasks, and a denial is compared only with updates close to it. Works on batches and on streams.
+
+    Spark does not split the hot keys of a stream. So denials and updates are each dealt into ``salts``
+    shares by id and repeated for the shares of the other side, which spreads a burst on one claim over
+    the square of that many keys while every pair still meets once. A running stream must keep its number.
     """
     reach = F.lit(timedelta(days=within_days))
 
     def stretch(time: Column) -> Column:
         return F.floor(F.unix_date(as_day(time)) / (2 * within_days))
 
+    def salted(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        every_share = F.explode(F.sequence(F.lit(0), F.lit(salts - 1).cast("bigint")))
+        return rows.withColumn(own, F.pmod(F.xxhash64(key), F.lit(salts))).withColumn(other, every_share)
+
     created, updated = F.col("created_at"), F.col("updated_at")
     entries = denials.select("denial_id", "claim_id", "created_at").dropna()
     updates = versions.where((F.col("claim_status_code") == "DENIED") & updated.isNotNull()).select(
         "claim_id", stretch(updated).alias("stretch"), "load_seq", "updated_at", "payer_id"
     )
+    entries = salted(without_copies(entries, entries.columns), "denial_id", "denial_salt", "update_salt")
+    updates = without_copies(updates, ["claim_id", "updated_at", "load_seq"])
+    keys = ["claim_id", "stretch", "denial_salt", "update_salt"]
     return (
-        without_copies(entries, entries.columns)
-        .withColumn("stretch", F.explode(F.sequence(stretch(created - reach), stretch(created + reach))))
-        .join(without_copies(updates, ["claim_id", "updated_at", "load_seq"]), ["claim_id", "stretch"])
+        entries.withColumn("stretch", F.explode(F.sequence(stretch(created - reach), stretch(created + reach))))
+        .join(salted(updates, "load_seq", "update_salt", "denial_salt"), keys)
         .where(F.abs(created - updated) <= reach)
         .select(
             "denial_id",
@@ -44,16 +54,16 @@ def denial_updates(denials: DataFrame, versions: DataFrame, within_days: int = 7
     )
 
 
-def keep_matches(matches: DataFrame, path: str, every: str | None) -> DataFrame:
-    """Add each match of a stream once to the table at ``path``, and return the table."""
-    table = GrowingTable(matches.sparkSession, path, matches.schema)
+def keep_matches(matches: DataFrame, live: LiveTable) -> DataFrame:
+    """Add each match of a stream once to the live table, and return it."""
+    table = GrowingTable(matches.sparkSession, live.path, matches.schema)
 
-    def store(batch: DataFrame, number: int) -> None:
-        if f"batch-{number}" in table.labels():
+    def store(batch: DataFrame, label: str) -> None:
+        if label in table.labels():
             # The rows are stored already, but the join has to see the batch again to save its state.
             batch.write.format("noop").mode("append").save()
         else:
-            table.append(batch, f"batch-{number}")
+            table.append(batch, label)
 
-    run_stream(matches, store, path, every)
+    run_stream(matches, store, lambda: live.publish(table), live)
     return table.read()

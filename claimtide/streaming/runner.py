@@ -1,11 +1,13 @@
 """Running a stream against its checkpoint."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtide.session import is_local, session_defaults
-from claimtide.sources.storage import SnapshotTable
+from claimtide.sources.catalog import LIVE, publish_stored
+from claimtide.sources.storage import SnapshotTable, StoredTable
 
 # Streams never forget a key, so their state has to live on disk instead of in executor memory.
 _STATE_STORE = {
@@ -17,28 +19,63 @@ _STATE_STORE = {
 }
 
 
+@dataclass(frozen=True)
+class LiveTable:
+    """Where a stream keeps its checkpoint and tables, and how long it runs.
+
+    Attributes:
+        target: The warehouse folder.
+        name: The stream's folder in the live namespace, and the name that its result is published under.
+        every: An interval such as ``"5 minutes"`` at which it runs until interrupted. Without one it
+            ends once it has caught up.
+    """
+
+    target: str
+    name: str
+    every: str | None = None
+
+    @property
+    def path(self) -> str:
+        """The stream's folder."""
+        return f"{self.target}/{LIVE}/{self.name}"
+
+    def publish(self, table: StoredTable, name: str | None = None, where: str = "true") -> None:
+        """Show what ``table`` holds now under the stream's name, or under another in the live namespace."""
+        publish_stored(self.target, LIVE, name or self.name, table, where)
+
+
 def run_stream(
-    rows: DataFrame, store: Callable[[DataFrame, int], object], path: str, every: str | None, mode: str = "append"
+    rows: DataFrame,
+    store: Callable[[DataFrame, str], object],
+    publish: Callable[[], object],
+    live: LiveTable,
+    mode: str = "append",
 ) -> None:
-    """Hand each micro-batch and its number to ``store``, resuming where the stream into ``path`` last stopped.
+    """Hand each micro-batch and a label for it to ``store``, resuming where the stream last stopped.
 
-    A batch that was under way at a stop is handed over again. Without ``every`` the stream ends
-    once it has caught up; with an interval such as ``"5 minutes"`` it runs until interrupted.
+    A batch that was under way at a stop is handed over again, with the same label. ``publish`` is
+    called at the start and after each batch.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.outputMode(mode).foreachBatch(store).trigger(**trigger)
+
+    def handle(batch: DataFrame, number: int) -> None:
+        store(batch, f"batch-{number}")
+        publish()
+
+    publish()
+    trigger = {"processingTime": live.every} if live.every else {"availableNow": True}
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
     with session_defaults(rows.sparkSession, _state_settings(rows.sparkSession)):
-        query = writer.start(checkpointLocation=f"{path}/_checkpoint")
+        query = writer.start(checkpointLocation=f"{live.path}/_checkpoint")
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def keep_totals(totals: DataFrame, path: str, every: str | None) -> DataFrame:
-    """Keep the table at ``path`` equal to a streaming aggregate with few groups, and return the table."""
-    table = SnapshotTable(totals.sparkSession, path, totals.schema)
-    run_stream(totals, lambda batch, number: table.replace(batch, f"batch-{number}"), path, every, mode="complete")
+def keep_totals(totals: DataFrame, live: LiveTable) -> DataFrame:
+    """Keep the live table equal to a streaming aggregate with few groups, and return it."""
+    table = SnapshotTable(totals.sparkSession, live.path, totals.schema)
+    run_stream(totals, table.replace, lambda: live.publish(table), live, mode="complete")
     return table.read()
 
 

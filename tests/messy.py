@@ -68,6 +68,7 @@ def messy_source(folder, seed=0):
     source.deliver(schemas.ICD_CODES, *(dict(icd_code=code, parent_code=above) for code, above in ICD_PARENTS.items()))
     reasons = (dict(denial_reason_code=code, appeal_window_days=days) for code, days in APPEAL_WINDOWS.items())
     source.deliver(schemas.DENIAL_REASONS, *reasons, denial_category="CODING")
+    source.deliver(schemas.PAYER_CONTRACTS, *_rows(random.Random(seed), schemas.PAYER_CONTRACTS, 40))
     return source
 
 
@@ -123,7 +124,10 @@ def _value(rng, name, kind):
     if kind is Kind.MONEY:
         cents = rng.randrange(20_000) if rng.random() < 0.99 else 10**12 - 1
         return Decimal(rng.choice(AMOUNTS)) if rng.random() < 0.6 else Decimal(cents) / 100
-    return rng.randrange(5)
+    if kind is Kind.PRICES:
+        entries = range(rng.randrange(6))
+        return [(_value(rng, "procedure_code", Kind.CODE), _value(rng, "unit_price", Kind.MONEY)) for _ in entries]
+    return rng.choice(DAYS_BACK) if name == "filing_days" else rng.randrange(5)
 
 
 def _export_lines(rng):

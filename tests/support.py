@@ -25,6 +25,7 @@ ARROW_TYPES = {
     Kind.COUNT: pa.int32(),
     Kind.SEQUENCE: pa.int64(),
     Kind.FLAG: pa.bool_(),
+    Kind.PRICES: pa.list_(pa.struct({"procedure_code": pa.string(), "unit_price": pa.decimal128(12, 2)})),
 }
 PARSERS = {Kind.DATE: date.fromisoformat, Kind.TIME: datetime.fromisoformat, Kind.MONEY: Decimal}
 
@@ -109,6 +110,12 @@ def assert_matches_sql(result, folder, name):
     assert_same_rows(result.collect(), expected)
 
 
+def assert_documented(spark, relation):
+    """The catalog holds a comment on the relation and on each of its columns."""
+    assert spark.catalog.getTable(relation).description
+    assert [field.name for field in spark.table(relation).schema if not field.metadata.get("comment")] == []
+
+
 def assert_same_rows(actual, expected):
     """The rows are equal in any order: doubles to nine digits, everything else exactly."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

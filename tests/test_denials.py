@@ -1,12 +1,14 @@
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pytest
+
 from claimtide import Settings
 from claimtide.denials import jobs, monthly
 from claimtide.sources.schemas import DENIAL_REASONS, RAW_CLAIMS, RAW_DENIALS
 from claimtide.sources.storage import PartitionedTable
 from claimtide.staging import Staged
-from tests.support import keyed, stop_on_call
+from tests.support import assert_same_rows, keyed, run_sql, stop_on_call
 
 
 def test_the_mart_takes_the_claims_payer_and_counts_repeats_in_amounts_only(spark, source, target):
@@ -65,26 +67,45 @@ def test_appeals_are_ordered_by_deadline_then_balance_then_id(spark, source):
     assert worklist == {1: ("12", 0), 2: ("11", 60), 3: ("9", 60), 4: ("10", 60)}
 
 
-def test_a_delivery_restates_only_its_months_and_counts_once_despite_a_stop(spark, source, target, monkeypatch):
-    def load(number):
-        delivered = Staged(spark, source.path).denials.where(f"patient_id = {number}")
-        stored = monthly.load_delivery(delivered, number, target)
+@pytest.mark.parametrize("stop_before_write", [1, 2])
+def test_a_delivery_restates_only_its_months_and_counts_once_despite_a_stop(
+    spark, source, target, monkeypatch, stop_before_write
+):
+    def refresh():
+        stored = jobs.denial_months_refresh(spark, source.path, target)
         return keyed(stored, "denial_month", "denial_count", "denied_amount", "last_delivery")
 
-    source.deliver(
-        RAW_DENIALS,
-        dict(patient_id=1, denial_id=1, denial_date="2025-01-10"),
-        dict(patient_id=1, denial_id=2, denial_date="2025-02-10"),
-        dict(patient_id=2, denial_id=2, denial_date="2025-02-10"),
-        denied_amount=10,
-    )
-    load(1)
-    january = PartitionedTable(spark, target, "denial_month").partitions()["2025-01-01"]
-    with stop_on_call(monkeypatch, PartitionedTable, "replace", 1):
-        load(2)
-    both = {date(2025, 1, 1): (1, 10, 1), date(2025, 2, 1): (1, 20, 2)}
-    assert load(2) == both
-    assert PartitionedTable(spark, target, "denial_month").partitions()["2025-01-01"] == january
-    assert load(2) == load(1) == both
-    source.deliver(RAW_DENIALS, dict(patient_id=2, denial_id=3, denial_date="2025-02-11", denied_amount=5))
-    assert load(2)[date(2025, 2, 1)] == (2, 25, 2)
+    history = monthly.history_table(spark, f"{target}/mart_rcm/denial_months")
+    february = dict(denial_id=2, denial_date="2025-02-10", denied_amount=10)
+    source.deliver(RAW_DENIALS, dict(february, denial_id=1, denial_date="2025-01-10"), february)
+    refresh()
+    january = history.partitions()["2025-01-01"]
+    source.deliver(RAW_DENIALS, february, created_at="2025-12-01")
+    with stop_on_call(monkeypatch, PartitionedTable, "replace", stop_before_write):
+        refresh()
+    assert refresh() == {date(2025, 1, 1): (1, 10, 1), date(2025, 2, 1): (1, 20, 2)}
+    source.deliver(RAW_DENIALS, dict(february, denial_id=3, denied_amount=5), created_at=None)
+    assert refresh()[date(2025, 2, 1)] == (2, 25, 2)
+    assert history.partitions()["2025-01-01"] == january
+
+
+def test_refreshing_month_after_month_equals_a_full_build(spark, sample_data, source, target):
+    folder = str(sample_data / "sf0.01")
+    history = monthly.history_table(spark, f"{target}/mart_rcm/denial_months")
+    expected = [row[:-1] for row in run_sql(folder, "FROM {denial_months_refresh}")[1]]
+    denials = [row.asDict() for row in Staged(spark, folder).raw(RAW_DENIALS).collect()]
+
+    def refresh(as_of):
+        return jobs.denial_months_refresh(spark, source.path, target, Settings(as_of=as_of)).drop("last_delivery")
+
+    early = [row for row in denials if (row["created_at"] or datetime.min) < datetime(2025, 11, 21)]
+    source.deliver(RAW_DENIALS, *early)
+    refresh(date(2025, 11, 20))
+    first_folders = history.partitions()
+    source.deliver(RAW_DENIALS, *(row for row in denials if row not in early))
+    assert_same_rows(refresh(date(2025, 12, 31)).collect(), expected)
+    for as_of in (date(2026, 1, 31), date(2025, 10, 31)):
+        assert_same_rows(refresh(as_of).collect(), expected)
+    touched = {f"{row['denial_date']:%Y-%m}-01" for row in denials if row not in early and row["denial_date"]}
+    rewritten = {month for month, place in history.partitions().items() if first_folders.get(month) != place}
+    assert rewritten <= touched and len(touched) < len(first_folders) / 2

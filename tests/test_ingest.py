@@ -1,13 +1,17 @@
 """Loading files and deliveries. The claim lines, sound and corrupted, are made up for the tests."""
 
+from bisect import bisect
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
+from claimtide.functions.codes import ids_as_text
 from claimtide.ingest import exports, jobs, lookups
-from claimtide.ingest.merge import BLOCK, Delivery, merge_deliveries
+from claimtide.ingest.merge import ClaimTable, Delivery, merge_deliveries
 from claimtide.operators.scans import HOT_GROUP_ROWS
+from claimtide.sources.catalog import BLOCK
 from claimtide.sources.schemas import CLAIM_EXPORT_LINES, CLAIM_FIELDS, DENIAL_REASONS, ICD_CODES, RAW_CLAIMS
 from claimtide.sources.storage import GrowingTable, PartitionedTable
 from claimtide.staging import Staged
@@ -70,23 +74,36 @@ def test_loading_again_or_after_a_stop_stores_each_line_once(spark, source, targ
     assert keyed(GrowingTable(spark, f"{target}/loaded/branch_quarantine").read(), "line_id", "line_text") == {2: "cut"}
 
 
-def test_lines_of_split_files_are_numbered_in_order(spark, tmp_path):
-    sizes = {"long.txt": 400, "short.txt": 3}
-    for name, size in sizes.items():
-        (tmp_path / name).write_text("".join(f"{name} {number}\r\n" for number in range(1, size + 1)))
+def test_lines_of_split_files_are_numbered_in_order(spark, tmp_path, target):
+    (tmp_path / "inbox").mkdir()
+    for number, size in ((1, 400), (2, 3)):
+        (tmp_path / "inbox" / f"{number}.txt").write_text("".join(f"{number}{n + 1:010}\r\n" for n in range(size)))
     with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "500", HOT_GROUP_ROWS: "100"}):
-        rows = exports.read_export_files(spark, str(tmp_path)).collect()
-    assert len(rows) == sum(sizes.values())
-    assert all(row.line_text == f"{row.file_name} {row.line_id}" for row in rows)
-
-
-def test_text_files_can_be_loaded_directly(spark, source, target, tmp_path):
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-    for name in ("east.txt", "west.txt"):
-        (inbox / name).write_text(f"{'|'.join(CLAIM_FIELDS)}\n{line(claim_id=name)}\n")
-        loaded = jobs.claim_export_ingest(spark, source.path, target, files=str(inbox))
-    assert keyed(loaded, "claim_id", "line_id") == {"east.txt": 2, "west.txt": 2}
+        rows = exports.read_export_files(spark, f"{tmp_path}/inbox", target).collect()
+    assert len(rows) == 403
+    assert all(row.line_text == str(row.line_id) for row in rows)
+
+
+def test_files_of_one_name_all_load_once_without_reading_each_others_rows(spark, source, target, tmp_path):
+    def load(branch):
+        return jobs.claim_export_ingest(spark, source.path, target, files=str(tmp_path / branch))
+
+    for branch in ("west side", "east"):
+        (tmp_path / branch).mkdir()
+        (tmp_path / branch / "2025-12.txt").write_text(f"{'|'.join(CLAIM_FIELDS)}\n{line(claim_id=branch)}\ncut\n")
+    load("west side")
+    # While the first file's stored rows are deliberately garbled, any attempt to read them would fail.
+    tables = [f"{target}/loaded/branch_claims", f"{target}/loaded/branch_quarantine"]
+    stored = {file: file.read_bytes() for table in tables for file in Path(table).glob("*/*.parquet")}
+    for file in stored:
+        file.write_bytes(b"garbled")
+    for _ in range(2):
+        exports.load_lines(exports.read_export_files(spark, f"{tmp_path}/east", f"{target}/loaded/branch_files"), *tables)
+    for file, content in stored.items():
+        file.write_bytes(content)
+    expected = {10_000_000_002: "west side", 10_000_000_003: None, 20_000_000_002: "east", 20_000_000_003: None}
+    assert stored and keyed(load("west side"), "line_id", "claim_id") == expected
+    assert spark.table("loaded.branch_claims").count() == spark.table("loaded.branch_quarantine").count() == 2
 
 
 def test_every_value_survives_the_round_trip_through_delimited_files(spark, source, target):
@@ -129,12 +146,25 @@ def test_rows_without_a_date_of_arrival_come_with_the_initial_load(spark, source
     assert keyed(merged, "claim_id", "first_load_date") == {"1": None, "2": date(2025, 11, 30)}
 
 
-def test_a_merge_rewrites_only_the_blocks_it_touches(spark, source, target):
-    old, new = 5 * 10**12, 6 * 10**12
-    source.deliver(RAW_CLAIMS, dict(claim_id=old), dict(claim_id=new), load_date="2025-01-01", billed_amount=1)
-    source.deliver(RAW_CLAIMS, dict(claim_id=new), dict(claim_id=new + 1), load_date="2025-01-02", billed_amount=2)
-    days = [Delivery(day, day) for day in (date(2025, 1, 1), date(2025, 1, 2), date(2025, 1, 3))]
-    merged = merge_deliveries(Staged(spark, source.path).claim_versions, days, target)
-    assert keyed(merged, "claim_id", "outstanding_balance") == {old: 1, new: 2, new + 1: 2}
-    table = PartitionedTable(spark, target, BLOCK)
-    assert (len(table.partitions()), len(table.superseded()), len(table.labels())) == (2, 1, 3)
+def test_one_days_delivery_leaves_the_blocks_of_old_claims_unwritten(spark, sample_data, target):
+    folder, day = str(sample_data / "sf0.1"), date(2025, 12, 15)
+    versions = Staged(spark, folder).claim_versions
+    before = merge_deliveries(versions, [Delivery(last_day=date(2025, 12, 14))], target).partitions()
+    table = merge_deliveries(versions, [Delivery(day, day)], target)
+    rewritten = {int(block) for block, place in table.partitions().items() if before.get(block) != place}
+    starts = sorted(map(int, table.partitions()))
+    delivered = [row.claim_id for row in versions.where(f"load_date = '{day}'").select("claim_id").collect()]
+    assert rewritten == {starts[bisect(starts, claim) - 1] for claim in delivered}
+    assert table.read(rewritten).count() < 0.6 * table.read().count()
+    merge_deliveries(versions, [Delivery(day)], target)
+    assert_matches_sql(ids_as_text(table.read().drop(BLOCK)), folder, "claims_incremental_merge")
+
+
+def test_blocks_split_as_claims_arrive_whatever_their_ids_look_like(spark, target):
+    ids = spark.range(12_000).selectExpr("if(id % 3 = 0, concat('B-', id), string(id - 500)) AS claim_id", "id")
+    table, sizes = ClaimTable(spark, target, ids.schema), []
+    for part in ("id % 10 = 0", "id < 8000", "id > 7000"):
+        table.merge(ids.where(part), lambda rows: rows.distinct(), "load")
+        sizes.append(len(table.partitions()))
+    assert sizes == sorted(set(sizes)) and sizes[-1] < 30
+    assert sorted(row.id for row in table.read().collect()) == list(range(12_000))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimtide.receivables.jobs import days_in_ar
 from claimtide.session import materialize, new_folder, session_defaults
-from claimtide.sources.catalog import BUILT_AT, publish_table, read_published
+from claimtide.sources.catalog import BUILT_AT, publish_stored, publish_table, read_published
 from claimtide.sources.schemas import RAW_ADJUSTMENTS, RAW_CLAIMS
 from claimtide.sources.storage import GrowingTable, PartitionedTable, SnapshotTable
 from claimtide.sources.tables import conform, read_table
@@ -83,6 +83,27 @@ def test_a_published_table_survives_a_failed_build_and_follows_a_finished_one(sp
     assert spark.table("scratch.numbers").columns == ["id", "extra", BUILT_AT]
 
 
+def test_a_table_kept_in_parts_is_published_as_of_its_last_finished_write(spark, target):
+    rows = spark.range(4).withColumn("part", F.col("id") % 2)
+    table = PartitionedTable(spark, f"{target}/parts", "part", rows.schema)
+
+    def published():
+        publish_stored(target, "scratch", "parts", table)
+        return spark.table("scratch.parts")
+
+    assert (ids(published()), published().dtypes) == ([], rows.dtypes)
+    table.replace(rows, [0, 1])
+    table.replace(rows.where("id = 3"), [1])
+    leave_unfinished_write(spark.range(7, 9), f"{table.path}/write=00000003-killed/part=0")
+    assert keyed(published(), "id", "part") == {0: 0, 2: 0, 3: 1}
+    # A filter on the partition does not open the other's files, which are garbled here on purpose.
+    for file in Path(target).glob("parts/write=00000002-*/part=1/*.parquet"):
+        file.write_bytes(b"garbled")
+    assert ids(spark.table("scratch.parts").where("part = 0")) == [0, 2]
+    table.replace(rows.limit(0), [0, 1])
+    assert ids(published()) == []
+
+
 def test_publishing_leaves_someone_elses_table_alone(spark, target):
     spark.range(3).write.saveAsTable("default.hand_made")
     with pytest.raises(ValueError, match="left as it is"):

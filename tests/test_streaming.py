@@ -7,13 +7,14 @@ import pytest
 
 from claimtide import Settings
 from claimtide.cli import jobs_of
+from claimtide.ingest import merge
 from claimtide.sources.schemas import CLAIM_EXPORT_LINES, RAW_CLAIMS, RAW_PAYMENTS
 from claimtide.sources.storage import GrowingTable, StoredTable
 from claimtide.sources.tables import stream_table
 from claimtide.streaming import jobs
 from claimtide.streaming.copies import without_copies
 from tests.messy import messy_deliveries
-from tests.support import assert_matches_sql, keyed, session_conf, stop_on_call
+from tests.support import assert_documented, assert_matches_sql, keyed, session_conf, stop_on_call
 
 
 @pytest.fixture(autouse=True)
@@ -22,6 +23,9 @@ def few_state_stores(spark):
         yield
 
 
+PUBLISHED_AS = {"stream_export_upsert": "branch_claims", "stream_denial_claim_match": "denial_matches"}
+
+
 @pytest.mark.parametrize("name", jobs_of("streaming"))
 def test_a_stream_stopped_after_a_write_neither_loses_nor_doubles_rows(spark, source, target, monkeypatch, name):
     def deliver_and_run(delivery):
@@ -29,11 +33,17 @@ def test_a_stream_stopped_after_a_write_neither_loses_nor_doubles_rows(spark, so
             source.deliver(table, *rows)
         return jobs_of("streaming")[name](spark, source.path, target)
 
+    # Tiny blocks, so that the stopped batch splits some.
+    monkeypatch.setattr(merge, "_LEAST_BLOCK_CLAIMS", 1)
+    monkeypatch.setattr(merge, "_CLAIMS_PER_BLOCK_PER_BLOCK", 1)
     first, second, third = messy_deliveries(3, seed=1)
     deliver_and_run(first)
     with stop_on_call(monkeypatch, StoredTable, "_write", 1, after=True):
         deliver_and_run(second)
     assert_matches_sql(deliver_and_run(third), source.path, name)
+    published = f"live.{PUBLISHED_AS.get(name, name.removeprefix('stream_'))}"
+    assert_matches_sql(spark.table(published), source.path, name)
+    assert_documented(spark, published)
 
 
 def test_aging_follows_a_claim_to_another_payer_and_a_later_as_of_date(spark, source, target):
