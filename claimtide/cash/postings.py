@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from claimtide.functions.dates import month_number, month_of
 from claimtide.functions.money import TOTAL, or_zero, percent, total
 from claimtide.operators.intervals import fill_gaps
-from claimtide.operators.joins import attach, fan_out
+from claimtide.operators.joins import fan_out
 from claimtide.settings import DEFAULTS, Settings
-from claimtide.staging.enrich import per_claim
+from claimtide.staging.enrich import per_claim, without_claim
 
 
 def cash_mart(claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -38,15 +38,24 @@ def monthly_close(payments: DataFrame, versions: DataFrame) -> DataFrame:
         "payment_id", "claim_id", month_of("posted_date").alias("posted_month"), "payer_id", "payment_source", amount
     )
     known_claims = versions.select("claim_id").distinct().withColumn("is_applied", F.lit(True))
+    grain = ["posted_month", "payer_id", "payment_source"]
+    sums = (
+        F.count("*").alias("payment_count"),
+        total(amount, where=amount > 0).alias("receipts"),
+        total(amount, where=amount < 0).alias("refunds"),
+    )
+    net = F.col("receipts") + F.col("refunds")
     months = (
-        attach(posted.distinct(), known_claims, ["claim_id"])
-        .groupBy("posted_month", "payer_id", "payment_source")
+        per_claim(posted, *sums, by=grain)
+        .join(known_claims, "claim_id", "left")
+        .unionByName(without_claim(posted, *sums, by=grain), allowMissingColumns=True)
+        .groupBy(*grain)
         .agg(
-            F.count("*").alias("payment_count"),
-            total(amount, where=amount > 0).alias("receipts"),
-            total(amount, where=amount < 0).alias("refunds"),
-            total(amount).alias("net_cash"),
-            total(amount, where=F.isnull("is_applied")).alias("unapplied_cash"),
+            F.sum("payment_count").alias("payment_count"),
+            total("receipts").alias("receipts"),
+            total("refunds").alias("refunds"),
+            total(net).alias("net_cash"),
+            total(net, where=F.isnull("is_applied")).alias("unapplied_cash"),
         )
     )
     series = ["payer_id", "payment_source"]

@@ -93,11 +93,15 @@ def bucket_variance(bucket: ColumnOrName, reported: ColumnOrName) -> Column:
 
 
 def bucket_sums(
-    rows: DataFrame, bucket: ColumnOrName, reported: ColumnOrName, tolerance: Decimal, per: str = "payer_id"
+    rows: DataFrame,
+    bucket: ColumnOrName,
+    reported: ColumnOrName,
+    tolerance: Decimal,
+    per: Sequence[str] = ("payer_id",),
 ) -> DataFrame:
     """Each group's summed buckets next to its reported total. A group without either does not fail."""
     variance = bucket_variance(bucket, reported)
-    return rows.groupBy(per).agg(
+    return rows.groupBy(*per).agg(
         F.sum(bucket).cast(TOTAL).alias("sum_of_buckets"),
         F.max(reported).cast(TOTAL).alias("reported_total"),
         variance.cast(TOTAL).alias("variance"),

@@ -3,17 +3,16 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimtide.denials.jobs import mart_denial_summary
+from claimtide.denials.jobs import denial_months_refresh, mart_denial_summary
 from claimtide.denials.trends import DENIAL_GRAIN, denial_groups, recent_denials
 from claimtide.functions.codes import ids_as_text
-from claimtide.operators.joins import with_totals
-from claimtide.quality import checks, suite
+from claimtide.quality import checks, histories, suite
 from claimtide.quality.claims import diagnosis_outcomes, load_audit
-from claimtide.receivables.aging import AGING_GRAIN, aging_groups, review_columns, review_sheet
-from claimtide.receivables.jobs import mart_ar_aging
+from claimtide.receivables.aging import AGING_GRAIN, aging_groups, reported_buckets
+from claimtide.receivables.jobs import ar_month_end_snapshots, claim_status_history, mart_ar_aging
 from claimtide.settings import DEFAULTS, Settings
 from claimtide.sources.catalog import resolve_target
 from claimtide.sources.schemas import ACCEPTED_VALUES, ENTRY_TIMES, RAW_CLAIMS, RAW_DENIALS, RAW_PATIENTS, REFERENCES
@@ -33,17 +32,25 @@ def mart_test_suite(
     return suite.run_on_published(spark, target, suite.revenue_cycle_tests(settings))
 
 
+def history_test_suite(
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Bring the three stored histories up to date, test them and reconcile each with the current data.
+
+    :func:`histories.run_on_histories` tests without building, and :func:`suite.all_passed` gives the verdict.
+    """
+    target = resolve_target(spark, target)
+    claim_status_history(spark, source, target)
+    for build in (ar_month_end_snapshots, denial_months_refresh, mart_ar_aging):
+        build(spark, source, target, settings)
+    return histories.run_on_histories(Staged(spark, source), target, settings)
+
+
 def ar_bucket_sum_check(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each payer's buckets add up to its total, in the aging mart and on the review sheet."""
-    staged = Staged(spark, source)
-    mart = aging_groups(staged.claims, staged.denials, settings)
-    sheet = review_sheet(staged.claims, settings, by=["payer_id"])
-    sheet_buckets = sum(map(F.col, review_columns(settings)))
-    sums = {
-        "mart_ar_aging": checks.bucket_sums(mart, "outstanding_balance", "payer_total_ar", settings.tolerance),
-        "ar_aging_pivot": checks.bucket_sums(sheet, sheet_buckets, "total_ar", settings.tolerance),
-    }
-    return with_totals(_labelled("model", sums), ["model"], failure_count=F.count_if("is_failure"))
+    buckets = reported_buckets(Staged(spark, source).claims, settings)
+    sums = checks.bucket_sums(buckets, "in_bucket", "reported", settings.tolerance, per=["model", "payer_id"])
+    return ids_as_text(sums.withColumn("failure_count", F.count_if("is_failure").over(Window.partitionBy("model"))))
 
 
 def dq_not_null(spark: SparkSession, source: str) -> DataFrame:

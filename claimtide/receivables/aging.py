@@ -89,10 +89,14 @@ def aging_groups(claims: DataFrame, denials: DataFrame, settings: Settings = DEF
             F.count_if("has_open_denial").alias("claims_with_open_denial"),
             total(balance, where="has_open_denial").alias("balance_with_open_denial"),
         )
-        .withColumn("payer_total_ar", F.sum(balance).over(Window.partitionBy("payer_id")).cast(TOTAL))
+        .withColumn("payer_total_ar", _payer_total())
     )
 
 
+def _payer_total(amount: str = "outstanding_balance") -> Column:
+    return F.sum(amount).over(Window.partitionBy("payer_id")).cast(TOTAL)
+
+
 def aging_mart(claims: DataFrame, denials: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """:func:`aging_groups` with each row's share of its payer and of all receivables."""
     balance = F.col("outstanding_balance")
@@ -135,6 +139,28 @@ def review_sheet(claims: DataFrame, settings: Settings = DEFAULTS, by: Sequence[
     return balances.groupBy(*by).agg(*columns, total("outstanding_balance").alias("total_ar"))
 
 
+def reported_buckets(claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per ``model`` and payer, each amount ``in_bucket`` next to the total ``reported`` for the payer.
+
+    The models are the aging mart and the review sheet. Both follow from one pass over the claims.
+    """
+    balance = "outstanding_balance"
+    cells = (
+        claims.where(aging.carries_balance(settings))
+        .groupBy("payer_id", aging.bucket_label(aging.days_outstanding(settings.as_of), settings.bucket_bounds))
+        .agg(
+            F.sum(F.when(aging.is_collectable(), F.col(balance))).alias(balance),
+            sum(total(balance, where=test) for test in review_columns(settings).values()).alias("on_sheet"),
+            total(balance).alias("any_status"),
+        )
+        .withColumns({"mart_total": _payer_total(), "sheet_total": _payer_total("any_status")})
+    )
+    mart = F.lit("mart_ar_aging"), F.col(balance).cast(TOTAL), F.col("mart_total")
+    sheet = F.lit("ar_aging_pivot"), F.col("on_sheet").cast(TOTAL), F.col("sheet_total")
+    reports = F.stack(F.lit(2), *mart, *sheet).alias("model", "in_bucket", "reported")
+    return cells.select("payer_id", reports).where(F.isnotnull("in_bucket"))
+
+
 def aging_by_basis(claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Open receivables per payer and bucket, aged twice.
 

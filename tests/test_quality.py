@@ -39,7 +39,7 @@ def test_each_kind_of_test_counts_its_failures_and_none_stops_the_others(spark):
 def test_buckets_may_miss_their_total_by_the_tolerance_and_an_unknown_total_passes(spark):
     totals = {1: Decimal("10.01"), 2: Decimal("10.02"), 3: Decimal("9.98"), 4: None}
     rows = spark.createDataFrame([(k, 10, v) for k, v in totals.items()], "plan int, part int, whole decimal(12,2)")
-    sums = checks.bucket_sums(rows, "part", "whole", CENT, per="plan")
+    sums = checks.bucket_sums(rows, "part", "whole", CENT, per=["plan"])
     assert keyed(sums, "plan", "is_failure") == {1: False, 2: True, 3: True, 4: False}
 
 

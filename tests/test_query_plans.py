@@ -3,13 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimtide.cash import jobs as cash
 from claimtide.denials import jobs as denials
 from claimtide.integrity import jobs as integrity
+from claimtide.quality import jobs as quality
 from claimtide.receivables import aging, history
+from claimtide.receivables import jobs as receivables
+from claimtide.sources.schemas import RAW_CLAIMS, RAW_DENIALS
 from claimtide.staging import Staged
-from tests.support import session_conf
+from claimtide.streaming.matching import denial_updates
+from tests.support import assert_matches_sql, session_conf
 
 
 @pytest.fixture
@@ -52,3 +57,31 @@ def test_timelines_shuffle_once_however_many_windows_they_need(spark, messy, pla
 @pytest.mark.parametrize("job", [denials.denial_rates, cash.collection_curves, integrity.ledger_reconciliation])
 def test_totals_and_details_share_one_read_of_the_claims(spark, messy, plan_of, job):
     assert len(re.findall(r"ReadSchema: .*load_seq", plan_of(job(spark, messy)))) == 1
+
+
+@pytest.mark.parametrize(("job", "entry"), [(receivables.ar_rollforward, "entry_id"), (cash.cash_monthly, "payment_id")])
+def test_ledger_and_claims_are_each_shuffled_once(spark, messy, plan_of, job, entry):
+    plan = plan_of(job(spark, messy))
+    by_claim = [keys for keys in shuffle_keys(plan) if "claim_id" in keys and entry not in keys]
+    assert by_claim == [["claim_id"], ["claim_id"]]
+    # Only the entries without a claim are shuffled by their own id.
+    assert sum(entry in keys for keys in shuffle_keys(plan)) == 1 and "IsNull(claim_id)" in plan
+
+
+def test_the_bucket_check_reads_the_claims_once_and_nothing_else(spark, messy, tmp_path, plan_of):
+    (tmp_path / "raw_claims.parquet").symlink_to(f"{messy}/raw_claims.parquet")
+    check = quality.ar_bucket_sum_check(spark, str(tmp_path))
+    assert plan_of(check).count("ReadSchema") == 1
+    assert_matches_sql(check, messy, "ar_bucket_sum_check")
+
+
+def test_a_burst_of_denials_on_one_claim_is_matched_in_many_tasks(spark, source):
+    source.deliver(RAW_DENIALS, *(dict(denial_id=n) for n in range(200)), claim_id=1, created_at="2025-06-01")
+    source.deliver(RAW_CLAIMS, *[dict(claim_id=1)] * 100, claim_status_code="DENIED", updated_at="2025-06-02")
+    staged = Staged(spark, source.path)
+    # Like a stream, the join gets neither a broadcast nor adaptive execution.
+    as_in_a_stream = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_conf(spark, {**as_in_a_stream, "spark.sql.shuffle.partitions": "32"}):
+        matches = denial_updates(staged.denials, staged.claim_versions)
+        per_task = [row["count"] for row in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200 * 100 and max(per_task) < sum(per_task) / 4
