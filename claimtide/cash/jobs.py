@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtide.cash import allocation, payers, postings
+from claimtide.cash import allocation, payers, postings, statements
 from claimtide.functions.codes import ids_as_text
 from claimtide.settings import DEFAULTS, Settings
 from claimtide.sources.catalog import LOOKUP, MART_RCM, publish_table
@@ -36,11 +36,20 @@ def payment_allocation(spark: SparkSession, source: str) -> DataFrame:
 
 
 def unapplied_cash_matches(spark: SparkSession, source: str) -> DataFrame:
-    """Payer cash that was posted without a claim, with the claim that expects exactly that amount."""
+    """Payer cash that was posted without a claim, paired one to one with claims that expect exactly that amount."""
     staged = Staged(spark, source)
     return ids_as_text(allocation.suggest_claims(staged.delivered_payments, staged.claims))
 
 
+def patient_statements(
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish a statement for each patient who owes money, in place of the last run's, and return their lines."""
+    staged = Staged(spark, source)
+    owed = statements.statements(staged.claims, staged.delivered_payments, staged.patients, settings)
+    return statements.statement_lines(publish_table(ids_as_text(owed), target, MART_RCM, "patient_statements"))
+
+
 def payer_directory(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

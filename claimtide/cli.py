@@ -29,6 +29,7 @@ JOB_PACKAGES = (
     "ingest",
     "streaming",
     "prediction",
+    "sharing",
 )
 
 Job = Callable[..., DataFrame]
@@ -68,7 +69,7 @@ def _list(_: argparse.Namespace) -> int:
 def _build(args: argparse.Namespace) -> int:
     settings, layers = _settings(args, DEFAULTS), args.layer or LAYERS
     spark = build_session()
-    _show(warehouse_build(spark, args.source, args.target, settings, layers))
+    _show(warehouse_build(spark, args.source, args.target, settings, layers, args.files))
     return int(args.strict and TESTS in layers and not all_passed(last_test_results(spark, args.target)))
 
 
@@ -120,6 +121,8 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--denial-lookback-days", type=int, help="how far back the denial mart reaches")
     shared.add_argument("--cash-variance-pct", type=_amount, help="variance from expected cash that is flagged")
     shared.add_argument("--tolerance", type=_amount, help="largest difference that still reconciles")
+    shared.add_argument("--filing-warning-days", type=int, help="days before a filing deadline that count as soon")
+    shared.add_argument("--contract-variance-pct", type=_amount, help="variance from the contract that is flagged")
 
     parser = argparse.ArgumentParser(prog="claimtide", description="Revenue-cycle and clinical analytics on Spark.")
     commands = parser.add_subparsers(required=True)
@@ -127,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
 
     build = commands.add_parser("build", parents=[shared], help="build and test the warehouse")
     build.add_argument("--target", required=True, help="folder for the stored tables")
+    build.add_argument("--files", help="folder of the lookups as delimited files; default: the source's tables")
     build.add_argument("--layer", action="append", choices=LAYERS, help="build only this layer; may be repeated")
     build.add_argument("--strict", action="store_true", help="exit with status 1 if a data test fails")
     build.set_defaults(command=_build)

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtide.functions.codes import ids_as_text
-from claimtide.integrity import audit, balances, billing
+from claimtide.integrity import audit, balances, billing, contracts, coverage
 from claimtide.settings import DEFAULTS, Settings
 from claimtide.staging import Staged
 
@@ -33,6 +33,24 @@ def unbilled_therapy(spark: SparkSession, source: str, settings: Settings = DEFA
     return ids_as_text(billing.therapies_without_claim(staged.therapies, staged.claims, settings))
 
 
+def timely_filing_risk(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Unbilled claims by the days left until their payer stops accepting them."""
+    staged = Staged(spark, source)
+    return ids_as_text(contracts.filing_risks(staged.claims, staged.contracts, settings))
+
+
+def contract_repricing(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each claim priced at its payer's contract, flagging allowed amounts that depart from it."""
+    staged = Staged(spark, source)
+    return ids_as_text(contracts.reprice(staged.claims, staged.delivered_charges, staged.contracts, settings))
+
+
+def coverage_mismatches(spark: SparkSession, source: str) -> DataFrame:
+    """Claims sent to a payer that was not the patient's insurer on the day of the service."""
+    staged = Staged(spark, source)
+    return ids_as_text(coverage.mismatches(staged.claims, staged.patient_versions))
+
+
 def ledger_reconciliation(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The claims that keep the billing system and the detail ledgers from agreeing."""
     staged = Staged(spark, source)

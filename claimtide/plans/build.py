@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.functions.money import TOTAL
+from claimtide.ingest.lookups import read_list
 from claimtide.quality.suite import DataTest, run_on_published
 from claimtide.settings import Settings
 from claimtide.sources.catalog import AUDIT, LOOKUP, MART_CLINICAL, MART_RCM, STAGING, publish_table, read_published
@@ -60,15 +61,25 @@ class Build:
     tests: Callable[[Settings], Mapping[str, Sequence[DataTest]]]
 
     def run(
-        self, spark: SparkSession, source: str, target: str, settings: Settings, layers: Collection[str] = LAYERS
+        self,
+        spark: SparkSession,
+        source: str,
+        target: str,
+        settings: Settings,
+        layers: Collection[str] = LAYERS,
+        files: str | None = None,
     ) -> DataFrame:
-        """Build the chosen layers, and return each published relation's row count and control total."""
+        """Build the chosen layers, and return each published relation's row count and control total.
+
+        The lookups come from the delimited files in the folder ``files`` if given, else from the source.
+        """
         if unknown := set(layers) - set(LAYERS):
             raise ValueError(f"Unknown layers {sorted(unknown)}; choose from {', '.join(LAYERS)}")
         built = {}
         if LOOKUP in layers:
             for table in LOOKUPS:
-                built[LOOKUP, table.name] = publish_table(read_table(spark, source, table), target, LOOKUP, table.name)
+                rows = read_list(spark, files, table) if files else read_table(spark, source, table)
+                built[LOOKUP, table.name] = publish_table(rows, target, LOOKUP, table.name)
         if STAGING in layers:
             for model, rows in zip(self.views, publish_staging(spark, source, self.views, target)):
                 built[STAGING, model.name] = rows

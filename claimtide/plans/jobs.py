@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimtide.cash.jobs import mart_cash_collections
 from claimtide.clinical.jobs import mart_patient_census, mart_referral_to_start, mart_therapy_days
-from claimtide.denials.jobs import mart_denial_summary
+from claimtide.denials.jobs import denial_months_refresh, mart_denial_summary
+from claimtide.ingest.jobs import claims_incremental_merge, reference_data_load
+from claimtide.plans import inventory
 from claimtide.plans.build import LAYERS, Build
 from claimtide.quality.suite import revenue_cycle_tests, warehouse_tests
-from claimtide.receivables.jobs import mart_ar_aging
+from claimtide.receivables.jobs import ar_month_end_snapshots, claim_status_history, mart_ar_aging
 from claimtide.settings import DEFAULTS, Settings
-from claimtide.sources.catalog import MART_CLINICAL, MART_RCM, resolve_target
+from claimtide.sources.catalog import LOOKUP, MART_CLINICAL, MART_RCM, STAGING, resolve_target
+from claimtide.sources.schemas import LOOKUPS
 from claimtide.staging import models
+from claimtide.staging.views import publish_staging
 
 REVENUE_CYCLE = Build(
     views=(models.CLAIMS, models.DENIALS, models.PATIENTS),
@@ -36,9 +40,10 @@ def revenue_cycle_build(
     target: str | None = None,
     settings: Settings = DEFAULTS,
     layers: Collection[str] = LAYERS,
+    files: str | None = None,
 ) -> DataFrame:
     """Load the lookups, stage claims, denials and patients, then build and test the aging and denial marts."""
-    return REVENUE_CYCLE.run(spark, source, resolve_target(spark, target), settings, layers)
+    return REVENUE_CYCLE.run(spark, source, resolve_target(spark, target), settings, layers, files)
 
 
 def warehouse_build(
@@ -47,6 +52,34 @@ def warehouse_build(
     target: str | None = None,
     settings: Settings = DEFAULTS,
     layers: Collection[str] = LAYERS,
+    files: str | None = None,
 ) -> DataFrame:
     """Load the lookups, stage every source, then build and test all revenue-cycle and clinical marts."""
-    return WAREHOUSE.run(spark, source, resolve_target(spark, target), settings, layers)
+    return WAREHOUSE.run(spark, source, resolve_target(spark, target), settings, layers, files)
+
+
+def warehouse_catalog(
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS, files: str | None = None
+) -> DataFrame:
+    """Publish every lookup, mart and history under a documented name, and return the data dictionary.
+
+    The lookups are loaded from the delimited files in ``files``, or else from an export of the source's.
+    """
+    target = resolve_target(spark, target)
+    reference_data_load(spark, source, target, files)
+    publish_staging(spark, source, REVENUE_CYCLE.views, target)
+    claim_status_history(spark, source, target)
+    builds = {job: f"{layer}.{job.__name__}" for layer, jobs in WAREHOUSE.marts.items() for job in jobs} | {
+        ar_month_end_snapshots: f"{MART_RCM}.ar_month_end_snapshots",
+        denial_months_refresh: f"{MART_RCM}.denial_months",
+        claims_incremental_merge: f"{MART_RCM}.current_claims",
+    }
+    for job in builds:
+        job(spark, source, target, settings)
+    relations = {
+        **{table.name: f"{LOOKUP}.{table.name}" for table in LOOKUPS},
+        **{view.name: f"{STAGING}.{view.name}" for view in REVENUE_CYCLE.views},
+        **{job.__name__: relation for job, relation in builds.items()},
+        "claim_status_history": f"{MART_RCM}.claim_status_history",
+    }
+    return inventory.read_back(spark, relations)

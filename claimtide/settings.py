@@ -19,6 +19,8 @@ class Settings:
         denial_lookback_days: How far back the denial mart and weekly trend reach.
         cash_variance_pct: Daily cash further than this from the expected amount is flagged.
         tolerance: Largest difference at which two amounts still count as reconciled.
+        filing_warning_days: An unbilled claim this close to its filing deadline is due soon.
+        contract_variance_pct: An allowed amount further than this from the contract price is flagged.
     """
 
     as_of: date = date(2025, 12, 31)
@@ -27,13 +29,16 @@ class Settings:
     denial_lookback_days: int = 90
     cash_variance_pct: Decimal = Decimal(10)
     tolerance: Decimal = Decimal("0.01")
+    filing_warning_days: int = 30
+    contract_variance_pct: Decimal = Decimal(10)
 
     def __post_init__(self) -> None:
         if not self.bucket_bounds or any(low >= high for low, high in pairwise((-1, *self.bucket_bounds))):
             raise ValueError(f"bucket_bounds must be non-negative and rising, got {self.bucket_bounds}")
-        if self.denial_lookback_days < 0:
-            raise ValueError(f"denial_lookback_days must not be negative, got {self.denial_lookback_days}")
-        for name in ("min_balance", "cash_variance_pct", "tolerance"):
+        for name in ("denial_lookback_days", "filing_warning_days"):
+            if getattr(self, name) < 0:
+                raise ValueError(f"{name} must not be negative, got {getattr(self, name)}")
+        for name in ("min_balance", "cash_variance_pct", "tolerance", "contract_variance_pct"):
             if not isinstance(getattr(self, name), Decimal | int):
                 raise TypeError(f"{name} must be a Decimal, so that money is never compared as floating point")
 

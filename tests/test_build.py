@@ -7,10 +7,10 @@ from claimtide.cli import all_jobs, main
 from claimtide.plans import jobs
 from claimtide.plans.build import last_test_results
 from claimtide.sources.catalog import read_published
-from claimtide.sources.schemas import RAW_CLAIMS, RAW_DENIALS, RAW_PATIENTS
+from claimtide.sources.schemas import DENIAL_REASONS, ICD_CODES, RAW_CLAIMS, RAW_DENIALS, RAW_PATIENTS
 from claimtide.sources.storage import SnapshotTable
 from claimtide.staging import Staged
-from tests.support import assert_matches_sql, keyed, stop_on_call
+from tests.support import assert_documented, assert_matches_sql, assert_same_rows, keyed, run_sql, stop_on_call
 
 
 def test_a_stopped_build_is_completed_by_running_it_again(spark, messy, target, monkeypatch, caplog):
@@ -24,12 +24,37 @@ def test_a_stopped_build_is_completed_by_running_it_again(spark, messy, target,
 
 def test_the_whole_warehouse_ties_out_and_can_be_tested_without_rebuilding(spark, sample_data, target):
     folder = str(sample_data / "sf0.001")
-    assert_matches_sql(jobs.warehouse_build(spark, folder, target), folder, "warehouse_build")
+    manifest = jobs.warehouse_build(spark, folder, target)
+    assert_matches_sql(manifest, folder, "warehouse_build")
+    for layer, name, *_ in [*manifest.collect(), ("audit", "test_results")]:
+        assert_documented(spark, f"{layer}.{name}")
     test_only = ["build", "--source", folder, "--target", target, "--layer", "tests"]
     assert (main(test_only), main([*test_only, "--strict"])) == (0, 1)
     assert SnapshotTable(spark, f"{target}/mart_rcm/mart_ar_aging").labels() == ["build"]
 
 
+def test_every_model_can_be_queried_by_its_documented_name(spark, messy, target):
+    dictionary = jobs.warehouse_catalog(spark, messy, target).collect()
+    names = {row.model: f"{row.namespace}.{row.relation_name}" for row in dictionary}
+    assert len(set(names.values())) == 15
+    assert all(row.relation_comment and row.column_comment for row in dictionary)
+    for model, name in names.items():
+        columns, expected = run_sql(messy, f"FROM {model}" if name.startswith("lookup.") else f"FROM {{{model}}}")
+        own = [row for row in dictionary if row.model == model]
+        assert [(row.column_name, row.row_count) for row in own] == [(column, len(expected)) for column in columns]
+        assert_same_rows(spark.newSession().table(name).select(columns).collect(), expected)
+        keys = {tuple(value for value, column in zip(row, own) if column.in_key) for row in expected}
+        assert len(keys) == (1 if model == "stg_denials" else len(expected))
+    assert_same_rows(jobs.warehouse_catalog(spark, messy, target).collect(), dictionary)
+
+
+def test_the_build_takes_its_lookups_from_delimited_files(spark, source, target, tmp_path):
+    for table, row in ((ICD_CODES, "E11,,Diabetes,false"), (DENIAL_REASONS, "DR-1,Late,ADMINISTRATIVE,30")):
+        (tmp_path / f"{table.name}.csv").write_text(f"{','.join(table.columns)}\n{row}\n")
+    main(["build", "--source", source.path, "--target", target, "--layer", "lookup", "--files", str(tmp_path)])
+    assert keyed(spark.table("lookup.denial_reasons"), "description", "appeal_window_days") == {"Late": 30}
+
+
 def test_a_single_layer_builds_nothing_else(spark, messy, target):
     assert keyed(jobs.revenue_cycle_build(spark, messy, target, layers=["lookup"]), "relation_name", "layer") == {
         "icd_codes": "lookup",

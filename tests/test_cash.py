@@ -1,7 +1,9 @@
 from claimtide import Settings
 from claimtide.cash import jobs
+from claimtide.cash.statements import statements
 from claimtide.sources.schemas import RAW_CHARGES, RAW_CLAIMS, RAW_PAYMENTS
-from tests.support import assert_same_rows, keyed, run_sql
+from claimtide.staging import Staged
+from tests.support import assert_documented, assert_same_rows, keyed, run_sql
 
 
 def test_cash_is_flagged_only_beyond_the_threshold(spark, source, target):
@@ -31,6 +33,64 @@ def test_payments_fill_the_oldest_charge_first(spark, source):
     )
 
 
+def test_unapplied_receipts_get_different_claims_that_were_billed_in_time(spark, source):
+    source.deliver(
+        RAW_CLAIMS,
+        dict(claim_id=10, billed_date="2025-03-01"),
+        dict(claim_id=9, billed_date="2025-03-01", paid_amount=20),
+        dict(claim_id=3, billed_date="2025-03-05", paid_amount=100, posted_date="2025-05-01"),
+        dict(claim_id=4, billed_date="2025-01-01", claim_status_code="VOID"),
+        dict(claim_id=5, billed_date="2025-01-01", payer_id=2),
+        dict(claim_id=6, billed_date="2025-01-01"),
+        dict(claim_id=7, billed_date="2025-06-01"),
+        payer_id=1,
+        allowed_amount=120,
+        patient_responsibility=20,
+    )
+    days = "2025-02-28", "2025-03-01", "2025-04-01", "2025-04-01", "2025-05-01", "2025-06-01", None
+    receipts = [dict(payment_id=number, posted_date=day) for number, day in enumerate(days, 1)]
+    applied = dict(payment_id=8, claim_id=6)
+    source.deliver(RAW_PAYMENTS, *receipts * 2, applied, payer_id=1, payment_source="PAYER", payment_amount=100)
+    found = jobs.unapplied_cash_matches(spark, source.path)
+    assert keyed(found, "payment_id", "suggested_claim_id", "candidate_count", "match_kind") == {
+        "1": (None, 0, None),
+        "2": ("9", 2, "STILL_OWED"),
+        "3": ("10", 1, "STILL_OWED"),
+        "4": (None, 0, None),
+        "5": ("3", 1, "ALREADY_COUNTED"),
+        "6": ("7", 1, "STILL_OWED"),
+        "7": (None, 0, None),
+    }
+
+
+def test_a_statement_sets_credits_off_and_a_rerun_replaces_it(spark, source, target):
+    source.deliver(
+        RAW_CLAIMS,
+        dict(claim_id=1, service_date=None),
+        dict(claim_id=10),
+        dict(claim_id=9),
+        dict(claim_id=2),
+        dict(claim_id=3, claim_status_code="WRITTEN_OFF"),
+        dict(claim_id=4, patient_responsibility=None),
+        dict(claim_id=5, patient_id=2, patient_responsibility="0.01"),
+        patient_id=1,
+        service_date="2025-01-01",
+        patient_responsibility=20,
+    )
+    payments = (1, 10, 30), (1, 10, 30), (2, 10, -5), (3, 2, 20), (4, 4, 20)
+    own = (dict(payment_id=n, claim_id=c, payment_amount=a, payment_source="patient ") for n, c, a in payments)
+    source.deliver(RAW_PAYMENTS, *own, dict(payment_id=5, claim_id=9, payment_amount=20, payment_source="PAYER"))
+    for _ in range(2):
+        lines = jobs.patient_statements(spark, source.path, target)
+    expected = {"9": (1, 20, 35), "10": (2, -5, 35), "1": (3, 20, 35)}
+    assert keyed(lines, "claim_id", "line_number", "amount_due", "statement_total") == expected
+    assert keyed(spark.table("mart_rcm.patient_statements"), "patient_id", "lines.claim_id") == {"1": list(expected)}
+    assert_documented(spark, "mart_rcm.patient_statements")
+    staged = Staged(spark, source.path)
+    parts = statements(staged.claims, staged.delivered_payments, staged.patients, lines_per_part=2)
+    assert keyed(parts, "part_number", "lines.line_number") == {1: [1, 2], 2: [3]}
+
+
 def test_a_curve_starts_in_the_month_of_billing_even_without_cash(spark, source):
     source.deliver(RAW_CLAIMS, dict(claim_id=1, billed_date="2025-09-30", billed_amount=200))
     source.deliver(RAW_PAYMENTS, dict(payment_id=1, claim_id=1, posted_date="2025-11-01", payment_amount=50))
@@ -42,6 +102,7 @@ def test_a_renamed_payer_is_listed_under_its_new_name(spark, source, target):
     old = [dict(claim_id=claim, payer_name="Old Mutual Aid", billed_date="2025-01-01") for claim in range(3)]
     source.deliver(RAW_CLAIMS, *old, dict(claim_id=9, payer_name="New Aid", billed_date="2025-12-01"), payer_id=1)
     assert keyed(jobs.payer_directory(spark, source.path, target), "payer_name", "names_used") == {"New Aid": 2}
+    assert_documented(spark, "lookup.payers")
 
 
 def test_percentiles_of_days_to_pay_lie_within_one_percent_in_rank(spark, sample_data):
