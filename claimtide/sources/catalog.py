@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from claimtide.session import new_folder
 from claimtide.sources.dictionary import column_meaning, grain_of
 from claimtide.sources.files import Folder
+from claimtide.sources.schemas import ID_COLUMNS
 from claimtide.sources.storage import SnapshotTable, StoredTable
 
 # The namespaces, each of which is also a folder under the target.
@@ -60,7 +61,7 @@ def publish_stored(target: str, namespace: str, name: str, table: StoredTable, w
         if pattern and field.name == table.partition_by:
             # Spark skips the files whose paths a filter on this rules out.
             value = f"regexp_extract(_metadata.file_path, '=([^/]+)/[^/]+$')"
-        kind = "string" if field.name.endswith("_id") else field.dataType.simpleString()
+        kind = "string" if field.name in ID_COLUMNS else field.dataType.simpleString()
         shown[field.name] = f"CAST({value} AS {kind}) AS {field.name}"
     shown.pop(BLOCK, None)
     rows = f"FROM parquet.`{pattern.replace('`', '``')}` WHERE {where}" if pattern else "WHERE false"

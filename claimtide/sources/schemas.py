@@ -186,6 +186,7 @@ LOOKUPS = (ICD_CODES, DENIAL_REASONS)
 BILLING_TABLES = (RAW_CLAIMS, RAW_DENIALS, RAW_CHARGES, RAW_PAYMENTS, RAW_ADJUSTMENTS, CLAIM_EXPORT_LINES)
 CLINICAL_TABLES = (RAW_PATIENTS, RAW_REFERRALS, RAW_ORDERS, RAW_THERAPIES)
 SOURCE_TABLES = (*BILLING_TABLES, *CLINICAL_TABLES, *LOOKUPS, PAYER_CONTRACTS)
+ID_COLUMNS = {name for table in SOURCE_TABLES for name, kind in table.columns.items() if kind is Kind.ID}
 
 # Each table whose key other tables refer to, under the same column name.
 REFERENCES = (

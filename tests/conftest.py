@@ -7,7 +7,7 @@ import pytest
 
 from claimtide.session import local_session
 from tests.messy import messy_source
-from tests.support import Source
+from tests.support import Source, session_conf
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +39,9 @@ def source(tmp_path):
 @pytest.fixture
 def target(tmp_path):
     return str(tmp_path / "stored tables")
+
+
+@pytest.fixture
+def few_state_stores(spark):
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield

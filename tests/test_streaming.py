@@ -14,14 +14,9 @@ from claimtide.sources.tables import stream_table
 from claimtide.streaming import jobs
 from claimtide.streaming.copies import without_copies
 from tests.messy import messy_deliveries
-from tests.support import assert_documented, assert_matches_sql, keyed, session_conf, stop_on_call
-
-
-@pytest.fixture(autouse=True)
-def few_state_stores(spark):
-    with session_conf(spark, {"spark.sql.shuffle.partitions": "2"}):
-        yield
+from tests.support import assert_documented, assert_matches_sql, keyed, stop_on_call
 
+pytestmark = pytest.mark.usefixtures("few_state_stores")
 
 PUBLISHED_AS = {"stream_export_upsert": "branch_claims", "stream_denial_claim_match": "denial_matches"}
 
