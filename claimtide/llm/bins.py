@@ -1,6 +1,7 @@
 """Filling bins of one capacity with a bounded pool of items: best fit, then swap-based local search."""
 
 import heapq
+import random
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import combinations
@@ -9,11 +10,24 @@ Bin = list[int]
 Offers = dict[int, tuple[int, ...]]
 
 
-def best_fit(lengths: Sequence[int], capacity: int) -> list[Bin]:
-    """Put the items, longest first, each into the bin that it leaves fullest. Bins list item numbers."""
+def fill(lengths: Sequence[int], capacity: int) -> list[Bin]:
+    """As few bins as the search finds, each a list of item numbers.
+
+    Longest first is usually perfect, but where short items are scarce it spends them too early for any
+    swap to mend. So unless that leaves less than a bin unused, a fixed shuffled order is tried as well.
+    """
+    bins = improve(best_fit(lengths, capacity), lengths, capacity)
+    if len(bins) * capacity - sum(lengths) < capacity:
+        return bins
+    shuffled = random.Random(0).sample(range(len(lengths)), len(lengths))
+    return min(bins, improve(best_fit(lengths, capacity, shuffled), lengths, capacity), key=len)
+
+
+def best_fit(lengths: Sequence[int], capacity: int, order: Sequence[int] = ()) -> list[Bin]:
+    """Put the items, in ``order`` or else longest first, each into the bin that it leaves fullest."""
     bins: list[Bin] = []
     by_gap = _Shelves()
-    for item in sorted(range(len(lengths)), key=lambda item: -lengths[item]):
+    for item in order or sorted(range(len(lengths)), key=lambda item: -lengths[item]):
         gap = by_gap.smallest_from(lengths[item])
         if gap is None:
             gap, chosen = capacity, len(bins)

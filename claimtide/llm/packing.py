@@ -65,7 +65,8 @@ def pack(pieces: DataFrame, capacity: int, key: str = "doc_id", pool_size: int =
     def pack_pool(pool: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         rows = table.sort_by([(f".row.{name}", "ascending") for name in (key, "piece")])["row"].combine_chunks()
         sequences, offsets = _place(rows.field("length").fill_null(0).to_numpy(), capacity)
-        return pa.table({"row": rows, "sequence_id": sequences + (pool[0].as_py() << _SEQUENCE_BITS), "offset": offsets})
+        first_id = pool[0].as_py() << _SEQUENCE_BITS
+        return pa.table({"row": rows, "sequence_id": first_id + sequences, "offset": offsets})
 
     schema = StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     pools = dealt.select("row", (F.col("part") * n_pools + F.col("pool")).alias("pool")).groupBy("pool")
@@ -76,8 +77,7 @@ def _place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The number of each item's bin, and the sum of the lengths before it there."""
     if lengths.min() < 1 or lengths.max() > capacity:
         raise ValueError(f"Every piece needs a length from 1 to {capacity}")
-    sizes = lengths.tolist()
-    filled = bins.improve(bins.best_fit(sizes, capacity), sizes, capacity)
+    filled = bins.fill(lengths.tolist(), capacity)
     order, counts = np.concatenate(filled), [len(items) for items in filled]
     numbers = np.repeat(np.arange(len(filled)), counts)
     before = offsets_of(lengths[order])
