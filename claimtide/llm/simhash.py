@@ -8,6 +8,7 @@ Near-Duplicates for Web Crawling", 2007). No link is lost, and no bucket is capp
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -27,6 +28,8 @@ from claimtide.session import write_through
 _SEED = 42
 _SHINGLES_PER_STEP = 2**15
 _BYTES_PER_NODE = 24
+_SHARDS_PER_CROWD = 16
+_PROBES_PER_CROWD = 256
 _TREES = "shard long, part long, parts long, buckets array<long>, fingerprints array<long>, edges array<long>"
 
 
@@ -116,17 +119,16 @@ def _grouped(texts: DataFrame, simhash: SimHash) -> DataFrame:
 def link_fingerprints(prints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """Links (``node``, ``other``) that connect the same values of ``fingerprint`` as all close pairs would.
 
-    A shard holds the trees of many buckets. One that a crowd of near copies swells is split into parts,
-    and each part is probed by itself and the later parts, in tasks of their own. A task reports one
-    link per fingerprint at most, not the pairs it found.
+    A shard holds the trees of many buckets. One that a crowd of near copies swells is split into a few
+    parts, and each part is probed by itself and the later parts, in tasks of their own. A task reports
+    one link per fingerprint at most, not the pairs it found.
     """
     limit_batches(prints.sparkSession)
     distinct = write_through(prints.select("fingerprint").dropna().distinct())
-    n_distinct = distinct.count()
-    masks = bucket_masks(n_distinct, simhash.radius)
-    n_nodes = n_distinct * len(masks)
+    masks = bucket_masks(distinct.count(), simhash.radius)
     buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks))
-    nodes = distinct.select("fingerprint", F.explode(buckets).alias("bucket"))
+    nodes = break_up_crowds(distinct.select("fingerprint", F.explode(buckets).alias("bucket")), simhash)
+    n_nodes = nodes.count()
     nodes = nodes.withColumn("shard", F.pmod("bucket", F.lit(n_nodes // simhash.shard_size + 1)))
     parts = GroupSplit(nodes, "shard", 2 * simhash.shard_size).deal(nodes, F.col("fingerprint"))
     trees = write_through(parts.groupBy("shard", "part", "parts").applyInArrow(_build_trees, _TREES))
@@ -160,6 +162,35 @@ def bucket_masks(n_fingerprints: int, radius: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def break_up_crowds(nodes: DataFrame, simhash: SimHash) -> DataFrame:
+    """Refile each ``fingerprint`` of a ``bucket`` that would fill many shards, until none does.
+
+    The bits that vary within the crowd are dealt into one more block than the radius, so close members
+    again agree on some block. Work thus does not grow with the square of a crowd. Crowds and their bits
+    are spotted on a share of the fingerprints, which affects the layout but no link.
+    """
+    crowd, n_blocks = _SHARDS_PER_CROWD * simhash.shard_size, simhash.radius + 1
+    step = max(1, crowd // _PROBES_PER_CROWD)
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
+    bits = "array_remove(transform(sequence(0, 63), place -> shiftleft(1L, place) & varying), 0L)"
+    block = f"aggregate(filter({bits}, (bit, place) -> place % {n_blocks} = block), 0L, (mask, bit) -> mask | bit)"
+    narrower = F.transform("masks", lambda mask: F.xxhash64("bucket", mask, F.col("fingerprint").bitwiseAND(mask)))
+    settled = []
+    while True:
+        crowds = write_through(
+            nodes.where(F.xxhash64("fingerprint") % step == 0)
+            .groupBy("bucket")
+            .agg(F.count("*").alias("seen"), varying.alias("varying"))
+            .where((F.col("seen") * step > crowd) & (F.bit_count("varying") >= n_blocks))
+            .selectExpr("bucket", f"transform(sequence(0, {n_blocks - 1}), block -> {block}) AS masks")
+        )
+        if crowds.isEmpty():
+            return reduce(DataFrame.union, settled, nodes)
+        settled.append(attach(nodes, crowds, ["bucket"], "left_anti"))
+        refiled = attach(nodes, crowds, ["bucket"], "inner").select("fingerprint", F.explode(narrower).alias("bucket"))
+        nodes = write_through(refiled)
+
+
 def _build_trees(nodes: pa.Table) -> pa.Table:
     forest = Forest.build(nodes["bucket"].to_numpy(), nodes["fingerprint"].to_numpy())
     place = {name: nodes[name][:1] for name in ("shard", "part", "parts")}

@@ -1,7 +1,8 @@
 """SimHash near-dedup against bit-by-bit fingerprints and all-pairs components."""
 
 import re
-from itertools import combinations
+from collections import defaultdict
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -69,7 +70,7 @@ def test_some_mask_survives_any_three_flips(n_fingerprints, n_masks):
     "layout, join",
     [
         (SimHash(), "BroadcastHashJoin"),
-        (SimHash(shard_size=8), "BroadcastHashJoin"),
+        (SimHash(shard_size=2), "BroadcastHashJoin"),
         (SimHash(shard_size=8, broadcast_bytes=0), "SortMergeJoin"),
     ],
 )
@@ -81,6 +82,17 @@ def test_links_connect_what_all_pairs_connect_in_any_layout(spark, layout, join)
     assert join in links._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_crowd_is_refiled_into_small_buckets_in_which_close_pairs_still_meet(spark):
+    crowd = np.unique(np.random.default_rng(1).integers(-(2**13), 2**13, 2000) << 50)
+    nodes = spark.createDataFrame([(value, 0) for value in crowd.tolist()], "fingerprint long, bucket long")
+    buckets = defaultdict(list)
+    for value, bucket in simhash.break_up_crowds(nodes, SimHash(shard_size=4)).collect():
+        buckets[bucket].append(value)
+    meeting = {pair for members in buckets.values() for pair in product(members, members)}
+    assert max(map(len, buckets.values())) <= 64
+    assert set(map(tuple, crowd[np.argwhere(hamming(crowd[:, None], crowd) <= 3)].tolist())) <= meeting
+
+
 def test_job_matches_brute_force(spark, corpus):
     expected = plain_components(stored(corpus, "documents", "doc_id", "text"))
     assert_same_rows(jobs.simhash_duplicates(spark, corpus).collect(), [(d, f"{f:016x}", c) for d, f, c in expected])
