@@ -1,6 +1,7 @@
 """Running Arrow and NumPy code on a column of texts, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.functions import ColumnOrName
+from claimtide.session import is_local
 
 SLICE_BYTES = 2**20
 
@@ -38,15 +40,21 @@ def map_batches(values: ColumnOrName, kernel: Callable[[pa.Array], pa.Array], re
     def apply(batch: pa.Array) -> pa.Array:
         return kernel(batch)
 
-    limit_batches(SparkSession.active())
+    prepare_workers(SparkSession.active())
     # Spark would evaluate a deterministic function again for every filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(values)
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Keep the batches sent to Python small even where rows are long, unless the session sets its own limit."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep the batches sent to Python small even where rows are long, unless the session sets its own limit.
+
+    The workers of a local session are also told where this library lies. On a cluster it is installed or
+    shipped with the job.
+    """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    if is_local(spark):
+        spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:

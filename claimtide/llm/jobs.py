@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimtide.llm import classifier, licences, neighbours, packing, rules, simhash, urls
+from claimtide.llm import classifier, licences, neighbours, packing, revisits, rules, simhash, urls, warc
 from claimtide.llm.licence_texts import read_licences, standard_licences
 from claimtide.llm.pieces import PieceCodec, PieceModel
 from claimtide.llm.tables import read_corpus
@@ -81,8 +81,14 @@ def _is_held_out() -> Column:
 
 
 def quality_rules(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store every document's measurements and failed rules, and judge it by the standard policy."""
-    return rules.apply_policy(_rule_ledger(spark, source, target)).select(
+    """Store every document's measurements and failed rules, and judge it by the standard policy.
+
+    What each rule costs under each policy is stored next to the ledger, as ``corpus/rule_ablations``.
+    """
+    folder = f"{resolve_target(spark, target)}/corpus"
+    ledger = rules.store(rules.evaluate(read_corpus(spark, source, "documents")), f"{folder}/rule_ledger")
+    rules.store(rules.ablations(ledger), f"{folder}/rule_ablations")
+    return rules.apply_policy(ledger).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -97,9 +103,9 @@ def quality_rules(spark: SparkSession, source: str, target: str | None = None) -
     )
 
 
-def _rule_ledger(spark: SparkSession, source: str, target: str | None) -> DataFrame:
-    ledger = rules.evaluate(read_corpus(spark, source, "documents"))
-    return rules.store_ledger(ledger, f"{resolve_target(spark, target)}/corpus/rule_ledger")
+def archive_revisits(spark: SparkSession, source: str) -> DataFrame:
+    """The revisits in the WARC files at ``source``, each with the earlier response that it stands for."""
+    return revisits.resolve_revisits(warc.parse_records(warc.read_archives(spark, source)))
 
 
 def licence_scan(spark: SparkSession, source: str, licence_dir: str | None = None) -> DataFrame:

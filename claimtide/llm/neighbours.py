@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtide.llm.batches import limit_batches, map_batches
+from claimtide.llm.batches import map_batches, prepare_workers
 from claimtide.llm.codebooks import Codebooks
 from claimtide.llm.groups import GroupSplit
 from claimtide.llm.sampling import bounded_sample
@@ -104,7 +104,7 @@ def search(index: MultiIndex, queries: DataFrame, k: int, depth: int, task_rows:
     another length gives no rows. Cells are searched whole: a shard with over twice ``task_rows``
     entries or over ``task_rows`` queries is spread over several tasks.
     """
-    limit_batches(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     cells_per_shard = math.ceil(index.codebooks.n_cells * task_rows / max(index.sizes.sum(), 1))
     entries = index.entries.withColumn("shard", F.floor(F.col("cell") / cells_per_shard))
     probes = write_through(_probes(index, queries, k, depth, cells_per_shard))

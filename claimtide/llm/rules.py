@@ -82,10 +82,10 @@ def evaluate(documents: DataFrame, keys: Sequence[str] = ("doc_id",), text: str
     return measured.select(*keys, *MEASURES, bits.alias("failure_bits"))
 
 
-def store_ledger(ledger: DataFrame, path: str) -> DataFrame:
-    """Make ``ledger`` the content of the stored table at ``path``, and return it as read from there."""
-    table = SnapshotTable(ledger.sparkSession, path, ledger.schema)
-    table.replace(ledger)
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Make a ledger or a report the content of the stored table at ``path``, and return it as read from there."""
+    table = SnapshotTable(rows.sparkSession, path, rows.schema)
+    table.replace(rows)
     return table.read()
 
 

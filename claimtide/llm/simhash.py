@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from claimtide.functions import ColumnOrName
-from claimtide.llm.batches import limit_batches, map_texts
+from claimtide.llm.batches import map_texts, prepare_workers
 from claimtide.llm.bktree import Forest
 from claimtide.llm.groups import GroupSplit
 from claimtide.operators.graphs import connected_components
@@ -123,7 +123,7 @@ def link_fingerprints(prints: DataFrame, simhash: SimHash = SimHash()) -> DataFr
     parts, and each part is probed by itself and the later parts, in tasks of their own. A task reports
     one link per fingerprint at most, not the pairs it found.
     """
-    limit_batches(prints.sparkSession)
+    prepare_workers(prints.sparkSession)
     distinct = write_through(prints.select("fingerprint").dropna().distinct())
     masks = bucket_masks(distinct.count(), simhash.radius)
     buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.functions import ColumnOrName
-from claimtide.llm.batches import SLICE_BYTES, limit_batches
+from claimtide.llm.batches import SLICE_BYTES, prepare_workers
 
 _BLANK_LINE = "\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -38,7 +38,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    limit_batches(spark)
+    prepare_workers(spark)
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(split, "file string, position long, record binary")
 

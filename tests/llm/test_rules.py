@@ -61,6 +61,8 @@ def test_job_matches_plain_python_and_stores_its_ledger(spark, corpus, target):
         if failed or doc_id in quality:
             assert found[doc_id][-1] == (not failed and quality[doc_id] == 1)
     assert SnapshotTable(spark, f"{target}/corpus/rule_ledger").read().count() == len(found)
+    ablations = SnapshotTable(spark, f"{target}/corpus/rule_ablations").read().where("policy = 'standard-1'")
+    assert {row.n_kept for row in ablations.collect()} == {sum(row[-1] for row in found.values())}
 
 
 def test_each_rule_catches_its_own_kind_of_text(spark):

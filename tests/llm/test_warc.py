@@ -4,6 +4,7 @@ import gzip
 import random
 
 from claimtide.llm import revisits, warc
+from claimtide.llm.__main__ import main
 from claimtide.operators.scans import HOT_GROUP_ROWS
 from tests.llm.samples import with_clashing_columns
 from tests.support import keyed, session_conf
@@ -62,6 +63,14 @@ def test_archives_give_back_their_records_up_to_any_damage(spark, tmp_path):
     assert [row.payload for row in warc.parse_records(archives.where("file LIKE '%zipped%'")).collect()] == bodies
 
 
+def test_the_command_line_resolves_a_revisit_across_archives(spark, tmp_path, target):
+    (tmp_path / "crawl").mkdir()
+    (tmp_path / "crawl" / "1.warc.gz").write_bytes(gzip.compress(response("page", "http://a.test/", 1, "ETag: 1")))
+    (tmp_path / "crawl" / "2.warc").write_bytes(revisit("again", "http://a.test/", 2, "ETag: 1"))
+    main(["archive_revisits", "--source", f"{tmp_path}/crawl", "--output", target])
+    assert keyed(spark.read.parquet(target), "record_id", "payload") == {"again": b"page"}
+
+
 def test_parsing_headers_and_broken_records(spark):
     whole = response("r", "<http://ä.test/>", 2, "A: 1:2", "Vary: x,", "\ty", "a:é ", "no colon", body=b"body")
     note = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Date: never\r\nContent-Length: 4\r\n\r\nnote\r\n\r\n"
