@@ -25,13 +25,15 @@ def cut_pieces(
     and its packed ``ids``. Only a last piece is shorter. A null or empty text is one piece that holds
     the end id. Every row is cut, also a repeated one or one with a null key. Other columns are ignored.
     """
-    ended = F.concat(tokenizer.ids(text), F.lit(end_id.to_bytes(ID_BYTES, "little")))
-    size = capacity * ID_BYTES
-    starts = F.sequence(F.lit(1), F.length("ids"), F.lit(size))
-    pieces = F.posexplode(F.transform(starts, lambda start: F.substring("ids", start, size)))
+
+    def cut(packed: pa.Array) -> pa.Array:
+        size, end = capacity * ID_BYTES, end_id.to_bytes(ID_BYTES, "little")
+        ended = (ids + end for ids in packed.to_pylist())
+        return pa.array([[ids[start : start + size] for start in range(0, len(ids), size)] for ids in ended])
+
     return (
-        documents.select(F.col(key).alias("key"), ended.alias("ids"))
-        .select("key", pieces.alias("piece", "ids"))
+        documents.select(F.col(key).alias("key"), tokenizer.map_ids(text, cut, "array<binary>").alias("pieces"))
+        .select("key", F.posexplode("pieces").alias("piece", "ids"))
         .select(
             F.col("key").alias(key),
             "piece",

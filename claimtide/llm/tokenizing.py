@@ -94,11 +94,11 @@ class Tokenizer:
 
     def ids(self, text: ColumnOrName) -> Column:
         """The packed ids of the whole text; none for null."""
-        return self._map(text, lambda packed: packed, "binary")
+        return self.map_ids(text, lambda packed: packed, "binary")
 
     def count(self, text: ColumnOrName) -> Column:
         """The number of ids of the whole text; 0 for null."""
-        return self._map(text, lambda packed: pc.divide(pc.binary_length(packed).cast(pa.int64()), ID_BYTES), "bigint")
+        return self.map_ids(text, lambda packed: pc.divide(pc.binary_length(packed).cast("int64"), ID_BYTES), "bigint")
 
     def normalized(self, text: ColumnOrName) -> Column:
         """The text without those differences that cannot change its ids."""
@@ -106,7 +106,8 @@ class Tokenizer:
             return whole_text(text)
         return F.trim(F.regexp_replace(whole_text(text), r"\s{2,}|[\x09-\x0D]", " "))
 
-    def _map(self, text: ColumnOrName, finish: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+    def map_ids(self, text: ColumnOrName, finish: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+        """The column that ``finish`` makes of the texts' packed ids, before they leave the worker."""
         content, is_json, by_word = self._content, self._is_json, self.ignores_spacing
         slice_bytes = CACHED_SLICE_BYTES if by_word else _PLAIN_SLICE_BYTES
 
