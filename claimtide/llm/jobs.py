@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.llm import classifier, licences, neighbours, packing, revisits, rules, simhash, urls, warc
-from claimtide.llm.licence_texts import read_licences, standard_licences
+from claimtide.llm.licence_texts import read_licences, standard_digests
 from claimtide.llm.pieces import PieceCodec, PieceModel
 from claimtide.llm.tables import read_corpus
 from claimtide.llm.token_counts import CountCache, count_tokens
@@ -110,10 +110,10 @@ def archive_revisits(spark: SparkSession, source: str) -> DataFrame:
 
 def licence_scan(spark: SparkSession, source: str, licence_dir: str | None = None) -> DataFrame:
     """The licence that each document is and those it names, among the standard ones and any in ``licence_dir``."""
-    catalogue = standard_licences(spark)
+    known = standard_digests(spark)
     if licence_dir:
-        catalogue = catalogue.union(read_licences(spark, licence_dir))
-    return licences.scan(read_corpus(spark, source, "documents"), catalogue)
+        known = known.union(licences.digests_of(read_licences(spark, licence_dir)))
+    return licences.scan(read_corpus(spark, source, "documents"), known)
 
 
 def sequence_packing(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,9 +1,11 @@
-"""The licences that a scan knows, as rows of ``licence`` (an SPDX identifier) and ``text``."""
+"""The licences that a scan knows, by their SPDX identifiers."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimtide.llm.licences import digests_of
+
 # A one-line notice is a subject, a verb, "under" and one of a licence's usual names.
 _SUBJECTS = ("", "This work is", "This software is", "This project is", "This file is", "This content is", "Text is")
 _VERBS = ("licensed", "released", "distributed", "published", "available")
@@ -95,17 +97,35 @@ _WORDINGS = (
     ("LicenseRef-all-rights-reserved", "All rights reserved.", ()),
 )
 
+# The canonical digests of the long licences as published; Apache also without its appendix, and without
+# the line that ends its terms. A change to the canonical form means computing them again.
+_LONG_LICENCES = (
+    ("Apache-2.0", "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2"),
+    ("Apache-2.0", "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa"),
+    ("Apache-2.0", "4a5c997f699d48a9d5d896407c9483ff173d598244ff0c434b9d500b0a6e23c1"),
+    ("CC0-1.0", "982e930b05041091f8768f9064644a6f44c73c335d341fef43dacb909b81004a"),
+    ("GFDL-1.2-only", "9b397e9113f0abd5366afd5425d3a2bd37395d0cb87763e970c899927e780552"),
+    ("GFDL-1.3-only", "db7da6d545ee8eb702ff43c7f37197f09bdd69ba2d8c51c5b89b169414fa91ff"),
+    ("GPL-2.0-only", "7583c68eb560fa9587035565eac8cd71aa855411f4756dc012b9b0c791b5ec68"),
+    ("GPL-3.0-only", "4cbf3512a0b691bd4fb622d518113cf4fd518b613f2ed6d313325ce7b9bffba1"),
+    ("LGPL-2.1-only", "d38a79c70db69398e128c1a15500d58eff24b661688f94307f29c8b6d614d59c"),
+    ("LGPL-3.0-only", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "cd0828ca197df301a180b07166d24f5f1589f29b3cdcbb064547da36b3897141"),
+    ("MPL-2.0", "e9af5613d12178ca32b91b2ade7529235ddbb410b0f44d3d1f6d47044bf9c363"),
+)
+
 
-def standard_licences(spark: SparkSession) -> DataFrame:
-    """The short licences with and without their titles, standard notices, SPDX tags and one-line statements."""
+def standard_digests(spark: SparkSession) -> DataFrame:
+    """``licence`` and ``digest`` of the common licences, their standard notices, SPDX tags and one-line statements."""
     rows = [(licence, f"{title}\n{text}") for licence, text, titles in _WORDINGS for title in ("", *titles)]
     for licence, names in _NAMES.items():
         rows.append((licence, f"SPDX-License-Identifier: {licence}"))
         rows += [(licence, f"{who} {verb} under {name}") for who in _SUBJECTS for verb in _VERBS for name in names]
-    return spark.createDataFrame(pa.table(list(zip(*rows)), names=["licence", "text"]))
+    worded = digests_of(spark.createDataFrame(pa.table(list(zip(*rows)), names=["licence", "text"])))
+    return worded.union(spark.createDataFrame(pa.table(list(zip(*_LONG_LICENCES)), names=worded.columns)))
 
 
 def read_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """The licences in a folder with one file ``<identifier>.txt`` each, as the SPDX list is published."""
+    """``licence`` and ``text`` from a folder with one file ``<identifier>.txt`` each, as the SPDX list is published."""
     name = F.regexp_replace("_metadata.file_name", r"\.txt\z", "")
     return spark.read.text(folder, wholetext=True).select(name.alias("licence"), F.col("value").alias("text"))

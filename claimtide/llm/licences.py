@@ -57,25 +57,24 @@ _RESERVATION = "allrightsreserved"
 _BROADCAST_DIGESTS = 100_000
 
 
-def known_digests(catalogue: DataFrame) -> DataFrame:
-    """The ``licence`` of each ``digest``, from rows of ``licence`` and ``text``.
-
-    Entries without a name or without words are ignored. Where two have one digest, the first name wins.
-    """
-    entries = _canonical_lines(catalogue.select(F.col("licence").alias("key"), "text")).where(F.isnotnull("key"))
-    digested = entries.select("key", _digest(_entire("lines")).alias("digest"))
-    return digested.groupBy("digest").agg(F.min("key").alias("licence")).where(F.isnotnull("digest"))
+def digests_of(licences: DataFrame) -> DataFrame:
+    """The ``licence`` and canonical ``digest`` of each row of ``licence`` and ``text``."""
+    entries = _canonical_lines(licences.select(F.col("licence").alias("key"), "text"))
+    return entries.select(F.col("key").alias("licence"), _digest(_entire("lines")).alias("digest"))
 
 
-def scan(documents: DataFrame, catalogue: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def scan(documents: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document, its ``key``, canonical ``digest``, ``licence`` and ``notices``.
 
+    ``known`` has ``licence`` and ``digest``. Rows that lack either are ignored, and where two licences
+    have one digest the first name wins.
+
     ``licence`` is the one that the entire text is, else null. ``notices`` are the sorted licences that an
     entire paragraph or line of it is, which finds a statement within a longer text. A text that is null,
     empty or only a copyright line has a null digest and matches nothing. Rows with the same key, also a
     null one, and the same digest give one row; no rows give none. Other columns are ignored.
     """
-    known = write_through(known_digests(catalogue))
+    known = write_through(known.groupBy("digest").agg(F.min("licence").alias("licence")).dropna())
     if known.count() <= _BROADCAST_DIGESTS:
         known = F.broadcast(known)
     blocks = F.split(F.concat_ws("\n", "lines"), "\n\n")
@@ -84,7 +83,8 @@ def scan(documents: DataFrame, catalogue: DataFrame, key: str = "doc_id", text:
     listed = (
         _canonical_lines(documents.select(F.col(key).alias("key"), F.col(text).alias("text")))
         .select("key", digests.alias("digests"))
-        .select("key", F.col("digests")[0].alias("entire"), F.posexplode_outer("digests").alias("place", "digest"))
+        .withColumn("entire", F.col("digests")[0])
+        .select("key", "entire", F.posexplode_outer("digests").alias("place", "digest"))
     )
     is_entire = F.col("place") == 0
     found = attach(listed, known, ["digest"]).where(is_entire | F.isnotnull("licence"))

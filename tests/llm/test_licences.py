@@ -1,17 +1,21 @@
 """Licence scans on reworded licences. The holders and added clauses here are made up for the tests."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from claimtide.llm import jobs, licences
-from claimtide.llm.licence_texts import APACHE_NOTICE, BSD_2_CLAUSE, BSD_3_CLAUSE, MIT, MOZILLA_NOTICE, standard_licences
+from claimtide.llm.licence_texts import APACHE_NOTICE, BSD_2_CLAUSE, BSD_3_CLAUSE, MIT, MOZILLA_NOTICE, standard_digests
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, prose, stored, with_clashing_columns
 from tests.support import assert_same_rows, keyed
 
 RESERVED = "LicenseRef-all-rights-reserved"
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
 
 
 def scanned(spark, texts, column):
-    found = keyed(licences.scan(documents(spark, texts), standard_licences(spark)), "doc_id", column)
+    found = keyed(licences.scan(documents(spark, texts), standard_digests(spark)), "doc_id", column)
     return {text: found[number] for number, text in enumerate(texts)}
 
 
@@ -33,6 +37,14 @@ def test_only_immaterial_changes_keep_the_digest(spark):
     assert scanned(spark, list(cases), "licence") == cases
 
 
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="the system has no copies of the long licences")
+def test_the_stored_digests_are_those_of_the_long_licences(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only", "MPL-2.0": "MPL-2.0"}
+    cases = {(SYSTEM_LICENCES / file).read_text(): licence for file, licence in files.items()}
+    cases |= {next(iter(cases)).partition(end)[0]: "Apache-2.0" for end in ("APPENDIX:", "END OF TERMS")}
+    assert scanned(spark, list(cases), "licence") == cases
+
+
 def test_notices_are_whole_lines_or_paragraphs(spark):
     cases = {
         f"{prose(1, 200_000)}RELEASED UNDER THE MIT LICENCE\n// SPDX-License-Identifier: ISC": ["ISC", "MIT"],
@@ -46,7 +58,8 @@ def test_notices_are_whole_lines_or_paragraphs(spark):
 def test_odd_rows_and_odd_catalogues(spark):
     rows = [*enumerate(ODD_TEXTS), (4, "ONE."), (None, "one"), (20, "Copyright (c) 2020")]
     table = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS))
-    known = spark.createDataFrame([("B", "One"), ("A", "one!"), ("C", None), ("D", " "), (None, "two words")], "licence string, text string")
+    entries = [("B", "One"), ("A", "one!"), ("C", None), ("D", " "), (None, "two words")]
+    known = licences.digests_of(spark.createDataFrame(entries, "licence string, text string"))
     found = licences.scan(table, known).selectExpr("doc_id", "licence", "digest IS NULL")
     expected = [(key, "A" if key in (4, None) else None, key in (0, 1, 2, 3, 20)) for key in {key for key, _ in rows}]
     assert_same_rows(found.collect(), expected)
