@@ -10,6 +10,7 @@ table; it neither encodes nor decodes here.
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from math import copysign
 from pathlib import Path
 
 import numpy as np
@@ -62,6 +63,9 @@ class PieceModel:
         special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
         pieces = ["" if any(test(id_) for test in special) else model.id_to_piece(id_) for id_ in ids]
         scores = [model.get_score(id_) for id_ in ids]
+        # Only user-defined symbols score plus zero; the first merge scores minus zero.
+        if any(piece and copysign(1, score) > 0 for piece, score in zip(pieces, scores)):
+            raise ValueError(f"{path} has user-defined symbols, which are not supported")
         return cls(
             pieces=[piece.replace(_SPACE_MARK, " ") for piece in pieces],
             scores=scores,

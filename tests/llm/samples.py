@@ -1,6 +1,7 @@
 """Small tables of documents. All texts here are made up for the tests, the corrupted ones included."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 
@@ -47,3 +48,9 @@ def with_clashing_columns(rows):
 def stored(source, table, *columns):
     """Columns of a sample table as a list of tuples."""
     return list(zip(*pq.read_table(f"{source}/{table}.parquet", columns=list(columns)).to_pydict().values()))
+
+
+def shuffles_of(rows, column):
+    """How many shuffles in the plan of ``rows`` carry a column of that name."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan))

@@ -98,7 +98,7 @@ def test_layout_ignores_partitioning_and_spreads_a_repeated_key(spark):
     assert layouts[0] == layouts[1]
     repeated = packing.pack(pieces.selectExpr("1L AS doc_id", "piece", "length"), 64, pool_size=200)
     assert sum(map(len, assert_gapless(repeated.collect(), 64).values())) == 3000
-    assert max(row["count"] for row in repeated.selectExpr("sequence_id >> 22 AS pool").groupBy("pool").count().collect()) < 500
+    assert repeated.selectExpr("sequence_id >> 22 AS pool").groupBy("pool").count().where("count > 500").isEmpty()
 
 
 def test_no_documents_and_impossible_lengths(spark, word_tokenizer):

@@ -1,5 +1,7 @@
 """SentencePiece coding against the library, brute-force segmentation and round trips."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -46,7 +48,7 @@ def test_suffix_array_finds_every_occurrence_within_a_string(strings, patterns):
 def test_relaxation_equals_merging_pair_by_pair(longer, word):
     scores = {"a": -9, "b": -9, "c": -9, **longer}
     symbols, pieces = list(word), list(scores)
-    while merges := [(-scores[pair], at) for at in range(len(symbols) - 1) if (pair := "".join(symbols[at : at + 2])) in scores]:
+    while merges := [(-scores[pair], at) for at, pair in enumerate(map("".join, pairwise(symbols))) if pair in scores]:
         at = min(merges)[1]
         symbols[at : at + 2] = ["".join(symbols[at : at + 2])]
     (path,) = lattice.best_paths([word], Patterns(pieces), lattice.merge_weight(pieces, list(scores.values())))
@@ -60,7 +62,8 @@ def test_relaxation_finds_the_likeliest_of_all_segmentations(longer, word):
     pieces = list(scores)
 
     def likeliest(rest):
-        return max((scores[piece] + likeliest(rest[len(piece) :]) for piece in pieces if rest.startswith(piece)), default=0)
+        totals = (scores[piece] + likeliest(rest[len(piece) :]) for piece in pieces if rest.startswith(piece))
+        return max(totals, default=0)
 
     (path,) = lattice.best_paths([word], Patterns(pieces), lattice.unigram_weight(list(scores.values())))
     assert "".join(pieces[piece] for piece in path) == word
@@ -79,8 +82,10 @@ def test_odd_and_very_long_texts_equal_the_library_and_come_back(spark, codec, l
     chance = np.random.default_rng(0)
     alphabet = [*"aeinrst=-.   \n1é漢\U0010fffd", "    ", "the", "ing"]
     any_pieces = (library.decode(chance.integers(259, 32_000, 12).tolist()) for _ in range(1000))
-    texts = [*ODD_TEXTS, " " * 70, prose(1, 200_000), *any_pieces, *("".join(chance.choice(alphabet, 40)) for _ in range(1000))]
-    encoded = with_clashing_columns(documents(spark, [*texts, *texts[:5]])).select("text", codec.encode("text").alias("ids"))
+    any_characters = ("".join(chance.choice(alphabet, 40)) for _ in range(1000))
+    texts = [*ODD_TEXTS, " " * 70, prose(1, 200_000), *any_pieces, *any_characters]
+    table = with_clashing_columns(documents(spark, [*texts, *texts[:5]]))
+    encoded = table.select("text", codec.encode("text").alias("ids"))
     rows = encoded.withColumn("decoded", codec.decode("ids")).collect()
     assert len(rows) == len(texts) + 5
     for text, ids, decoded in rows:

@@ -98,7 +98,8 @@ def ledger_of(spark, *failures):
 
 def test_policies_differ_on_one_ledger(spark):
     ledger = ledger_of(spark, [], ["too_short"], ["shouting"], ["bullet_list"], ["bullet_list", "many_digits"])
-    kept = {p.version: [row.doc_id for row in rules.apply_policy(ledger, p).collect() if row.kept] for p in rules.POLICIES}
+    judged = (rules.apply_policy(ledger, policy).where("kept").collect() for policy in rules.POLICIES)
+    kept = {rows[0].policy: [row.doc_id for row in rows] for rows in judged}
     assert kept == {"base-1": [0, 2, 3, 4], "standard-1": [0, 3], "strict-1": [0]}
 
 

@@ -48,11 +48,13 @@ def test_counts_equal_the_library_on_odd_rows(spark, target, name):
     rows = [*enumerate(ODD_TEXTS), (None, "Two words"), (99, prose(1, 200_000)), (4, "one")]
     table = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS).coalesce(2))
     found = count_tokens(table, Tokenizer(spark, path), CountCache(spark, target))
-    assert_same_rows(found.collect(), [(key, len((text or "").encode()), len(encode(text or ""))) for key, text in rows])
+    expected = [(key, len((text or "").encode()), len(encode(text or ""))) for key, text in rows]
+    assert_same_rows(found.collect(), expected)
 
 
 def test_job_matches_the_library(spark, corpus, library_ids):
-    counts = [(key, len(text.encode()), len(library_ids(text))) for key, text in stored(corpus, "documents", "doc_id", "text")]
+    texts = stored(corpus, "documents", "doc_id", "text")
+    counts = [(key, len(text.encode()), len(library_ids(text))) for key, text in texts]
     assert_same_rows(jobs.token_counts(spark, corpus).collect(), [(*row, row[2] > 2048) for row in counts])
 
 
