@@ -23,7 +23,9 @@ options AS MATERIALIZED (
 SELECT
     r.payment_id::VARCHAR AS payment_id, r.payer_id::VARCHAR AS payer_id, r.posted_date, r.amount AS payment_amount,
     ifnull(len(waiting), 0) AS candidate_count, c.claim_id::VARCHAR AS suggested_claim_id,
-    CASE WHEN paid_amount >= r.amount THEN 'ALREADY_COUNTED' WHEN c.claim_id IS NOT NULL THEN 'STILL_OWED' END AS match_kind
+    CASE
+        WHEN paid_amount >= r.amount THEN 'ALREADY_COUNTED' WHEN c.claim_id IS NOT NULL THEN 'STILL_OWED'
+    END AS match_kind
 FROM receipts r
 LEFT JOIN (FROM walk WHERE len(waiting) > 0) w ON w.payment_id = r.payment_id
 LEFT JOIN {current_claims} c ON c.claim_id = waiting[1]

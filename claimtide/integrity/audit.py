@@ -87,8 +87,8 @@ def anomaly_scores(claims: DataFrame, charges: DataFrame, payments: DataFrame) -
     """
     measures = _measures()
     shown = ["claim_id", "payer_id", "procedure_code", "billed_amount"]
-    facts = _with_ledger_facts(claims, charges, payments)
-    facts = write_through(facts.select(*shown, *_PROFILE_CODES, *(value.alias(name) for name, value in measures.items())))
+    facts = _with_ledger_facts(claims, charges, payments).withColumns(measures)
+    facts = write_through(facts.select(*shown, *_PROFILE_CODES, *measures))
     norms, rarities = write_through(_norms(facts, list(measures))), write_through(_code_surprises(facts))
 
     deviations = {name: (F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_spread") for name in measures}

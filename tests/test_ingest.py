@@ -98,7 +98,8 @@ def test_files_of_one_name_all_load_once_without_reading_each_others_rows(spark,
     for file in stored:
         file.write_bytes(b"garbled")
     for _ in range(2):
-        exports.load_lines(exports.read_export_files(spark, f"{tmp_path}/east", f"{target}/loaded/branch_files"), *tables)
+        lines = exports.read_export_files(spark, f"{tmp_path}/east", f"{target}/loaded/branch_files")
+        exports.load_lines(lines, *tables)
     for file, content in stored.items():
         file.write_bytes(content)
     expected = {10_000_000_002: "west side", 10_000_000_003: None, 20_000_000_002: "east", 20_000_000_003: None}

@@ -59,7 +59,7 @@ def test_totals_and_details_share_one_read_of_the_claims(spark, messy, plan_of,
     assert len(re.findall(r"ReadSchema: .*load_seq", plan_of(job(spark, messy)))) == 1
 
 
-@pytest.mark.parametrize(("job", "entry"), [(receivables.ar_rollforward, "entry_id"), (cash.cash_monthly, "payment_id")])
+@pytest.mark.parametrize("job, entry", [(receivables.ar_rollforward, "entry_id"), (cash.cash_monthly, "payment_id")])
 def test_ledger_and_claims_are_each_shuffled_once(spark, messy, plan_of, job, entry):
     plan = plan_of(job(spark, messy))
     by_claim = [keys for keys in shuffle_keys(plan) if "claim_id" in keys and entry not in keys]

@@ -65,7 +65,7 @@ def expect(spark, source):
 
 def test_a_patient_is_the_undated_or_latest_version_with_its_nulls(given, expect):
     # The names are made up for the test.
-    versions = (1, None, " Ash,  Al\t "), (1, ago(0), "Dated"), (2, ago(1), "First"), (2, ago(1), None), (None, None, "x")
+    versions = (1, None, " Ash,  Al\t "), (1, ago(0), "Bo"), (2, ago(1), "Cy"), (2, ago(1), None), (None, None, "x")
     given(RAW_PATIENTS, "patient_id updated_at patient_name", *versions)
     expect("stg_patients", "patient_id patient_name", ("1", "Ash,  Al\t"), ("2", None))
 
@@ -109,8 +109,8 @@ def test_the_bridge_gives_each_claim_the_first_disposition_that_applies(given, e
 def test_the_worklist_has_open_denials_first_and_ends_after_25(given, expect):
     given(RAW_CLAIMS, "billed_amount", *[(5,)] * 28, (9,), (1,), **OPEN)
     given(RAW_DENIALS, "claim_id appeal_status", (30, "PENDING"), (28, "UPHELD"))
-    ranked = enumerate([30, 29, *range(1, 24)], 1)
-    expect("ar_review_worklist", "review_rank claim_id payer_open_claims", *((n, str(claim), 30) for n, claim in ranked))
+    ranked = [(rank, str(claim), 30) for rank, claim in enumerate([30, 29, *range(1, 24)], 1)]
+    expect("ar_review_worklist", "review_rank claim_id payer_open_claims", *ranked)
 
 
 def test_the_rollup_counts_patients_afresh_and_weighs_only_known_ages(given, expect):
@@ -126,8 +126,8 @@ def test_the_rollup_counts_patients_afresh_and_weighs_only_known_ages(given, exp
 
 
 def test_days_in_receivables_divide_by_exactly_90_days_of_billing(given, expect):
-    claims = (1, ago(89), "DENIED"), (1, ago(0), None), (1, ago(0), "VOID"), (1, ago(-1), "PAID"), (2, ago(90), "DENIED")
-    given(RAW_CLAIMS, "payer_id billed_date claim_status_code", *claims, billed_amount=10)
+    claims = (1, ago(89), "DENIED"), (1, ago(0), None), (1, ago(0), "VOID"), (1, ago(-1), "PAID")
+    given(RAW_CLAIMS, "payer_id billed_date claim_status_code", *claims, (2, ago(90), "DENIED"), billed_amount=10)
     expect("days_in_ar", "payer_id days_in_ar overall_days_in_ar", ("1", 45, 90), ("2", None, 90))
 
 
@@ -283,8 +283,8 @@ def test_a_waiting_claim_is_at_risk_through_its_last_day(given, expect):
 
 
 def test_billing_is_late_after_30_days(given, expect):
-    lags = [0] * 8 + [30, 31, -1]
-    given(RAW_CLAIMS, "billed_date", *((ago(40 - lag),) for lag in lags), (None,), service_date=ago(40), billed_amount=2)
+    billed = [(ago(40 - lag),) for lag in [0] * 8 + [30, 31, -1]]
+    given(RAW_CLAIMS, "billed_date", *billed, (None,), service_date=ago(40), billed_amount=2)
     expect("billing_lag", "claim_count unbilled_amount late_claims avg_lag_days p90_lag_days", (12, 2, 1, 6.1, 30))
 
 
@@ -362,7 +362,7 @@ def test_renewals_lead_to_a_broken_link_but_not_out_of_a_loop(given, expect):
 
 
 def test_an_order_is_renewed_neither_by_itself_nor_by_a_cancelled_one(given, expect):
-    active = [("ACTIVE", ago(days), previous) for days, previous in ((0, 1), (-14, None), (-15, None), (3, None), (3, None))]
+    active = [("ACTIVE", ago(0), 1), *(("ACTIVE", ago(days), None) for days in (-14, -15, 3, 3))]
     given(RAW_ORDERS, "order_status auth_end_date previous_order_id", *active, ("CANCELLED", None, 4), (None, None, 5))
     given(RAW_THERAPIES, "order_id", *zip(range(1, 6)), start_date=ago(30))
     expect("expiring_authorizations", "order_id days_left", ("1", 0), ("2", 14), ("4", -3))
