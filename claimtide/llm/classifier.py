@@ -23,13 +23,14 @@ from claimtide.llm.sampling import bounded_sample
 from claimtide.operators.versions import first_row
 from claimtide.session import write_through
 
-# The structure statistics: each is the logarithm of one plus a measure per another.
+# The structure statistics: each is the logarithm of one plus a measure per another. Variety of
+# words is a ratio of logarithms, since the plain share of different words falls with the length of any text.
 _RATIOS = (
     ("word_chars", "n_words"),
     ("n_words", "n_lines"),
     ("n_symbols", "n_words"),
     ("n_repeat_words", "n_words"),
-    ("n_distinct_words", "n_words"),
+    ("log_n_distinct_words", "log_n_words"),
     ("n_top_word", "n_words"),
     ("n_doubled_words", "n_words"),
     ("n_letter_words", "n_words"),
@@ -162,6 +163,7 @@ def _features(texts: pa.Array, metadata: pa.ListArray) -> SparseRows:
     texts = texts.cast(pa.string())
     words, rows = Tokens.words(texts), np.arange(len(texts) + 1) * _N_FEATURES
     found = measure_texts(words, Tokens.lines(texts))
+    found |= {f"log_{name}": np.log1p(found[name]) for name in ("n_words", "n_distinct_words")}
     statistics = np.log1p(np.column_stack([found[part] / np.maximum(found[whole], 1) for part, whole in _RATIOS]))
 
     spellings = pc.utf8_lower(words.vocabulary).cast(pa.binary()).to_pylist()

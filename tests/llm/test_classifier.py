@@ -63,6 +63,14 @@ def test_job_is_accurate_on_held_out_documents(spark, sample_data):
     assert np.mean(hits) >= 0.98
 
 
+def test_a_clean_text_far_longer_than_any_example_is_kept(spark, corpus):
+    quality = dict(stored(corpus, "labels", "doc_id", "quality"))
+    texts = stored(corpus, "documents", "doc_id", "lang", "text")
+    book = "\n".join(dict.fromkeys(text for key, lang, text in texts if quality.get(key) == 1 and lang == "en"))
+    model = jobs.quality_model(spark, corpus)
+    assert documents(spark, [book]).select(classifier.score(model, jobs.quality_inputs())).first()[0] > 0.9
+
+
 def test_scores_ignore_held_out_labels_language_source_and_partitioning(spark, corpus, tmp_path):
     flipped = F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality)")
     read_corpus(spark, corpus, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
