@@ -30,10 +30,11 @@ def daily_census(therapies: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     adds one on its first day and takes it away after its last, so no range is expanded into days.
     """
     ranges = covered_ranges(therapies, settings)
+    spans = merge_spans(ranges, ["patient_id", "service_line"])
     changes = (
         _level_changes(ranges, "therapies", F.col("service_line"))
-        .union(_level_changes(merge_spans(ranges, ["patient_id", "service_line"]), "patients", F.col("service_line")))
-        .union(_level_changes(merge_spans(ranges, ["patient_id"]), "all_lines", F.lit(None)))
+        .union(_level_changes(spans, "patients", F.col("service_line")))
+        .union(_level_changes(merge_spans(spans, ["patient_id"]), "all_lines", F.lit(None)))
     )
     counted, step = F.col("counted"), F.col("step")
     days = changes.groupBy("census_date", "service_line").agg(

@@ -9,7 +9,7 @@ from claimtide.functions.money import TOTAL, exact_count, or_zero, ratio, rounde
 from claimtide.operators.intervals import fill_gaps
 from claimtide.operators.joins import attach
 from claimtide.operators.scans import running_sum, scan_groups
-from claimtide.session import materialize
+from claimtide.session import write_through
 from claimtide.settings import DEFAULTS, Settings
 
 DENIAL_GRAIN = ("denial_month", "payer_id", "denial_reason_code")
@@ -26,11 +26,15 @@ def denial_groups(denials: DataFrame, claims: DataFrame, settings: Settings = DE
     """Recent denials per month, payer and reason, with a row for each wording of a payer or reason.
 
     The payer is the claim's, so denials of unknown claims gather under the null payer. Amounts and
-    flags count every delivered row, while the ``denial_count`` counts each id once.
+    flags count every delivered row, while the ``denial_count`` counts each id once. A description can
+    run to pages, so a digest stands in for it until the groups are counted.
     """
     payers = claims.select("claim_id", "payer_id", "payer_name", "payer_type")
-    return (
-        attach(recent_denials(denials, settings).drop("payer_id"), payers, ["claim_id"])
+    recent, description = recent_denials(denials, settings), "denial_reason_description"
+    digest = F.sha2(description, 256)
+    wordings = recent.select(description).distinct().select(F.col(description).alias("text"), digest.alias(description))
+    groups = (
+        attach(recent.drop("payer_id").withColumn(description, digest), payers, ["claim_id"])
         .groupBy(month_of("denial_date").alias("denial_month"), "payer_id", *_GROUP_DETAILS)
         .agg(
             F.count_distinct("denial_id").alias("denial_count"),
@@ -44,6 +48,7 @@ def denial_groups(denials: DataFrame, claims: DataFrame, settings: Settings = DE
             _mean_days_to_resolve(),
         )
     )
+    return attach(groups, wordings, [description]).withColumn(description, F.col("text")).drop("text")
 
 
 def denial_mart(denials: DataFrame, claims: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -52,7 +57,7 @@ def denial_mart(denials: DataFrame, claims: DataFrame, settings: Settings = DEFA
     Within a month the total runs in the order of the remaining group columns, so reruns agree.
     Descriptions are free text, which leaves the number of a payer's rows unbounded.
     """
-    groups = materialize(denial_groups(denials, claims, settings))
+    groups = write_through(denial_groups(denials, claims, settings))
     order = ["denial_month", *_GROUP_DETAILS]
     return scan_groups(groups, ["payer_id"], order, so_far=running_sum("total_denied_amount")).select(
         surrogate_key(*DENIAL_GRAIN).alias("denial_summary_id"),

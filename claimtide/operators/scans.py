@@ -25,6 +25,7 @@ from claimtide.session import materialize, shuffle_partitions
 HOT_GROUP_ROWS = "spark.claimtide.hotGroupRows"
 _DEFAULT_HOT_GROUP_ROWS = "100000"
 _PROBES_PER_HOT_GROUP = 100
+_LEAST_STORED_ROW_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -146,8 +147,11 @@ def _hot_groups(rows: DataFrame, group: Column) -> list[int]:
     """The groups to cut up, judged from a random probe that affects speed but never the result.
 
     At most one per shuffle partition is returned; any further one is smaller than an average partition.
+    Rows whose files are too small for a hot group to matter are not probed at all.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, _DEFAULT_HOT_GROUP_ROWS))
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < hot_rows * _LEAST_STORED_ROW_BYTES:
+        return []
     probes = min(hot_rows, _PROBES_PER_HOT_GROUP)
     sizes = rows.select(group.alias("group")).sample(probes / hot_rows, seed=0).groupBy("group").count()
     largest = sizes.where(F.col("count") >= probes).orderBy(F.desc("count"))

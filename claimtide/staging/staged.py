@@ -1,8 +1,8 @@
 """The staged tables that jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimtide.operators.joins import referenced_by
 from claimtide.sources import schemas
 from claimtide.sources.schemas import Table
 from claimtide.sources.tables import read_table
@@ -39,9 +39,17 @@ class Staged:
         """Every delivered version of every claim, copies included."""
         return self._clean(models.CLAIMS)
 
-    def claims_named_by(self, rows: DataFrame) -> DataFrame:
-        """The current claims that ``rows`` refer to, found without ranking the versions of all others."""
-        return models.CLAIMS.stage(referenced_by(self.raw(models.CLAIMS.table), rows, "claim_id"))
+    def claims_named_by(self, rows: DataFrame, broadcast_rows: int = 2_000_000) -> DataFrame:
+        """The current claims that ``rows`` refer to.
+
+        Up to ``broadcast_rows`` references are broadcast, so the versions of all other claims are dropped as
+        they are read. More would have to be joined by a shuffle of every version; then each task first
+        keeps one version per claim, and the join shares the shuffle that finds the current ones.
+        """
+        named = rows.select("claim_id")
+        if named.count() > broadcast_rows:
+            return self.claims.join(named.distinct(), "claim_id")
+        return models.CLAIMS.stage(self.raw(models.CLAIMS.table).join(F.broadcast(named), "claim_id", "left_semi"))
 
     @property
     def claims(self) -> DataFrame:

@@ -14,7 +14,7 @@ from claimtide.receivables import jobs as receivables
 from claimtide.sources.schemas import RAW_CLAIMS, RAW_DENIALS
 from claimtide.staging import Staged
 from claimtide.streaming.matching import denial_updates
-from tests.support import assert_matches_sql, session_conf
+from tests.support import assert_matches_sql, assert_same_rows, session_conf
 
 
 @pytest.fixture
@@ -85,3 +85,10 @@ def test_a_burst_of_denials_on_one_claim_is_matched_in_many_tasks(spark, source)
         matches = denial_updates(staged.denials, staged.claim_versions)
         per_task = [row["count"] for row in matches.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 200 * 100 and max(per_task) < sum(per_task) / 4
+
+
+def test_claims_named_by_too_many_rows_for_a_broadcast_are_thinned_before_their_only_shuffle(spark, messy, plan_of):
+    staged = Staged(spark, messy)
+    named = staged.claims_named_by(staged.denials, broadcast_rows=0)
+    assert "row_number(), 1, Partial" in plan_of(named) and shuffle_keys(plan_of(named)) == [["claim_id"]] * 2
+    assert_same_rows(named.collect(), staged.claims_named_by(staged.denials).collect())
