@@ -54,11 +54,11 @@ def converged(monkeypatch):
     assert losses[-5] - losses[-1] < 1e-6 * losses[0]
 
 
-def test_a_fit_that_does_not_converge_fails_and_publishes_nothing(spark, messy, target, monkeypatch):
+def test_a_fit_that_does_not_converge_fails_and_publishes_nothing(spark, sample_data, target, monkeypatch):
     monkeypatch.setattr(linear, "_RUNAWAY_PASSES", 2)
     for job in (jobs.appeal_success_model, jobs.days_to_pay_model):
         with pytest.raises(RuntimeError, match="did not converge"):
-            job(spark, messy, target)
+            job(spark, str(sample_data / "sf0.01"), target)
     assert not Path(target).exists()
 
 
