@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Sequence
 from functools import cache, lru_cache
-from itertools import pairwise
+from itertools import pairwise, takewhile
 from math import inf
 
 import numpy as np
+import pyarrow as pa
 
 from claimtide.llm.suffixes import Patterns, concatenate
 
@@ -15,39 +16,64 @@ NO_PIECE = -1
 # How far below the least likely piece a unigram model scores an unknown character.
 _UNKNOWN_PENALTY = 10.0
 
+_EDGES_WORTH_A_BATCH = 64
+
 Weight = Callable[[int, int], float]
 
 
-def best_paths(words: Sequence[str], pieces: Patterns, weight: Weight) -> list[list[int | str]]:
+def best_paths(words: Sequence[str], pieces: Patterns, weight: Weight) -> pa.ListArray:
     """For each word, the pieces of the greatest total ``weight(piece before, piece)``.
 
-    A character that is no piece appears as itself. Of equally good ways to a position, the one with
-    the longest last piece wins.
+    A character that is no piece appears as the bitwise complement of its code point. Of equally good
+    ways to a position, the one with the longest last piece wins.
     """
     codes, bounds = concatenate(words)
+    lengths = np.append(pieces.lengths, 1).astype(np.int32)
     starts, found = pieces.occurrences(codes)
-    lengths = pieces.lengths[found]
-    unknown = np.setdiff1d(np.flatnonzero(codes), starts[lengths == 1], assume_unique=True)
-    edges = np.hstack([(starts, starts + lengths, found), (unknown, unknown + 1, np.full_like(unknown, NO_PIECE))])
-    edges = edges.astype(np.int32)[:, np.argsort(edges[0], kind="stable")]
-
-    best, last = [-inf] * len(codes), [NO_PIECE] * len(codes)
-    for start in bounds[:-1].tolist():
-        best[start] = 0.0
-    for start, end, piece in zip(*map(memoryview, edges)):
-        total = best[start] + weight(last[start], piece)
-        if total > best[end]:
-            best[end], last[end] = total, piece
-
-    steps, paths = [*pieces.lengths.tolist(), 1], []
-    for start, after in pairwise(bounds.tolist()):
-        end, path = after - 1, []
-        while end > start:
-            piece = last[end]
-            end -= steps[piece]
-            path.append(chr(codes[end] - 1) if piece == NO_PIECE else piece)
-        paths.append(path[::-1])
-    return paths
+    is_unknown = codes > 0
+    is_unknown[starts[lengths[found] == 1]] = False
+    starts = np.append(starts, np.flatnonzero(is_unknown).astype(np.int32))
+    found = np.pad(found, (0, len(starts) - len(found)), constant_values=NO_PIECE)
+
+    places = np.arange(len(codes)) - np.repeat(bounds[:-1], np.diff(bounds))
+    last = _relax(places.astype(np.min_scalar_type(places.max())), starts, starts + lengths[found], found, weight)
+    on_path = _reachable(bounds[1:] - 1, np.arange(len(codes)) - np.where(places > 0, lengths[last], 0))
+    ends = np.flatnonzero(on_path & (places > 0))
+    steps = np.where(last[ends] == NO_PIECE, -codes[ends - 1], last[ends])
+    return pa.ListArray.from_arrays(np.searchsorted(ends, bounds), steps)
+
+
+def _relax(places: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray, weight: Weight) -> np.ndarray:
+    """The last piece on the best way to each position, given each position's place in its word.
+
+    The edges are sorted by the place they start at. Those of one place lie in different words or end at
+    different positions, so they are relaxed together, until only a few long words are left.
+    """
+    best, last = np.where(places == 0, 0.0, -inf), np.full(len(places), NO_PIECE, np.int32)
+    order, done = np.argsort(places[starts], kind="stable"), 0
+    for count in takewhile(lambda count: count >= _EDGES_WORTH_A_BATCH, np.bincount(places[starts])):
+        edges, done = order[done : done + count], done + count
+        pairs = pa.array(np.column_stack([last[starts[edges]], pieces[edges]]).view(np.int64)[:, 0]).dictionary_encode()
+        distinct = pairs.dictionary.to_numpy().view(np.int32).reshape(-1, 2).T.tolist()
+        totals = best[starts[edges]] + np.fromiter(map(weight, *distinct), float)[pairs.indices.to_numpy()]
+        is_better = totals > best[ends[edges]]
+        edges = edges[is_better]
+        best[ends[edges]], last[ends[edges]] = totals[is_better], pieces[edges]
+    best_so_far, last_so_far = memoryview(best), memoryview(last)
+    for start, end, piece in zip(*(memoryview(values[order[done:]]) for values in (starts, ends, pieces))):
+        total = best_so_far[start] + weight(last_so_far[start], piece)
+        if total > best_so_far[end]:
+            best_so_far[end], last_so_far[end] = total, piece
+    return last
+
+
+def _reachable(origins: np.ndarray, previous: np.ndarray) -> np.ndarray:
+    """Whether following ``previous`` from one of the origins leads through each position, by pointer doubling."""
+    reached = np.zeros(len(previous), bool)
+    while not reached[origins].all():
+        reached[origins] = True
+        origins, previous = previous[reached], previous[previous]
+    return reached
 
 
 def unigram_weight(scores: Sequence[float]) -> Weight:

@@ -7,7 +7,7 @@ the weight of an edge. The SentencePiece library reads the model file and applie
 table; it neither encodes nor decodes here.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from math import copysign
@@ -22,9 +22,9 @@ from sentencepiece import SentencePieceProcessor
 
 from claimtide.functions import ColumnOrName
 from claimtide.llm import lattice
-from claimtide.llm.batches import map_batches, map_texts, raw_bytes
+from claimtide.llm.batches import map_batches, map_texts, offsets_of, raw_bytes
 from claimtide.llm.suffixes import Patterns
-from claimtide.llm.tokenizing import CACHED_SLICE_BYTES, ID_BYTES, WordCache
+from claimtide.llm.tokenizing import CACHED_SLICE_BYTES, ID_BYTES, WordCache, pack_ids
 
 # How models write a space, and how an unknown piece reads when decoded.
 _SPACE_MARK = "▁"
@@ -104,16 +104,21 @@ class PieceModel:
     def _words(self) -> WordCache:
         patterns = Patterns(self.pieces)
         weight = lattice.merge_weight(self.pieces, self.scores) if self.merges else lattice.unigram_weight(self.scores)
-        return WordCache(lambda words: [list(self._ids(path)) for path in lattice.best_paths(words, patterns, weight)])
-
-    def _ids(self, path: Sequence[int | str]) -> Iterator[int]:
-        for before, step in zip([0, *path], path):
-            if isinstance(step, int):
-                yield step
-            elif self.byte_ids:
-                yield from (self.byte_ids[byte] for byte in step.encode())
-            elif isinstance(before, int):
-                yield self.unknown_id
+        return WordCache(lambda words: self._packed_ids(lattice.best_paths(words, patterns, weight)))
+
+    def _packed_ids(self, paths: pa.ListArray) -> pa.Array:
+        steps, bounds = paths.flatten().to_numpy(), paths.offsets.to_numpy()
+        if not self.byte_ids:
+            counts = (steps >= 0) | (np.roll(steps, 1) >= 0) | np.isin(np.arange(len(steps)), bounds)
+            steps, bounds = steps[counts], offsets_of(counts)[bounds]
+        encoded = pa.array(steps).dictionary_encode()
+        ids = pack_ids(map(self._ids_of, encoded.dictionary.to_pylist())).take(encoded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, ids), b"")
+
+    def _ids_of(self, step: int) -> list[int]:
+        if step >= 0:
+            return [step]
+        return [self.byte_ids[byte] for byte in chr(~step).encode()] if self.byte_ids else [self.unknown_id]
 
 
 def _split_words(texts: pa.Array) -> pa.ListArray:

@@ -17,11 +17,13 @@ def concatenate(strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
     """The positions in order of the ``depth`` or more codes that start there, by prefix doubling."""
-    ranks, sorted_depth = codes.astype(np.int64), 1
+    ranks, sorted_depth = (np.cumsum(np.bincount(codes) > 0) - 1)[codes], 1
     while sorted_depth < depth:
-        following = np.zeros_like(ranks)
-        following[:-sorted_depth] = ranks[sorted_depth:] + 1
-        ranks = np.unique(ranks << 32 | following, return_inverse=True)[1]
+        # Pairs of ranks are themselves in order, and need renumbering only before they would overflow.
+        if ranks.max() >= 2**31:
+            ranks = np.unique(ranks, return_inverse=True)[1]
+        following, ranks = ranks[sorted_depth:], ranks * (ranks.max() + 1)
+        ranks[:-sorted_depth] += following
         sorted_depth *= 2
     return np.argsort(ranks)
 
@@ -47,7 +49,7 @@ class Patterns:
             low[open_] = _first_from(codes[place:], suffixes, wanted, low[open_], high[open_])
             high[open_] = _first_from(codes[place:], suffixes, wanted + 1, low[open_], high[open_])
         patterns, places = expand_ranges(low, high)
-        return suffixes[places], patterns
+        return suffixes.astype(np.int32)[places], patterns.astype(np.int32)
 
 
 def _first_from(codes: np.ndarray, suffixes: np.ndarray, wanted: np.ndarray, low: np.ndarray, high: np.ndarray):

@@ -46,14 +46,14 @@ def pack_ids(id_lists: Iterable[Sequence[int]]) -> pa.Array:
 
 
 class WordCache:
-    """The ids of the words that one worker has met, so that ``encode`` sees a word only once.
+    """The packed ids of the words that one worker has met, so that ``encode`` sees a word only once.
 
     Beyond ``max_bytes`` the later half is forgotten; frequent words turn up early and so stay.
     """
 
     _WORDS_PER_CALL = 2**15
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], max_bytes: int = 24 * 2**20):
+    def __init__(self, encode: Callable[[list[str]], pa.Array], max_bytes: int = 24 * 2**20):
         self._encode = encode
         self._max_bytes = max_bytes
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
@@ -64,7 +64,7 @@ class WordCache:
         encoded = pa.concat_arrays([self._words, per_text.flatten()]).dictionary_encode()
         words = encoded.dictionary
         starts = range(n_known, len(words), self._WORDS_PER_CALL)
-        new_ids = (pack_ids(self._encode(words.slice(start, self._WORDS_PER_CALL).to_pylist())) for start in starts)
+        new_ids = (self._encode(words.slice(start, self._WORDS_PER_CALL).to_pylist()) for start in starts)
         ids = pa.concat_arrays([self._ids, *new_ids])
         self._words, self._ids = words, ids
         while self._words.nbytes + self._ids.nbytes > self._max_bytes:
@@ -125,7 +125,7 @@ def _encoder(content: bytes, is_json: bool, by_word: bool) -> Callable[[pa.Array
     encode = _json_encoder(content) if is_json else _model_encoder(content)
     if not by_word:
         return lambda texts: pack_ids(encode(texts.to_pylist()))
-    cache = WordCache(encode)
+    cache = WordCache(lambda words: pack_ids(encode(words)))
     return lambda texts: cache(pc.ascii_split_whitespace(texts))
 
 

@@ -29,6 +29,13 @@ def codec(spark):
     return PieceCodec(spark, PieceModel.load(tokenizer_path(jobs.PIECE_MODEL)))
 
 
+def best_path(word, pieces, weight):
+    """The word's path, which must be the same alone, edge by edge, as among many words that are relaxed together."""
+    (alone,), among_many = (lattice.best_paths([word] * n, Patterns(pieces), weight).to_pylist() for n in (1, 70))
+    assert among_many == [alone] * 70
+    return alone
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("ab\0🙂", max_size=12), min_size=1), st.lists(st.text("ab\0🙂", max_size=5), min_size=1))
 def test_suffix_array_finds_every_occurrence_within_a_string(strings, patterns):
@@ -51,7 +58,7 @@ def test_relaxation_equals_merging_pair_by_pair(longer, word):
     while merges := [(-scores[pair], at) for at, pair in enumerate(map("".join, pairwise(symbols))) if pair in scores]:
         at = min(merges)[1]
         symbols[at : at + 2] = ["".join(symbols[at : at + 2])]
-    (path,) = lattice.best_paths([word], Patterns(pieces), lattice.merge_weight(pieces, list(scores.values())))
+    path = best_path(word, pieces, lattice.merge_weight(pieces, list(scores.values())))
     assert [pieces[piece] for piece in path] == symbols
 
 
@@ -65,7 +72,7 @@ def test_relaxation_finds_the_likeliest_of_all_segmentations(longer, word):
         totals = (scores[piece] + likeliest(rest[len(piece) :]) for piece in pieces if rest.startswith(piece))
         return max(totals, default=0)
 
-    (path,) = lattice.best_paths([word], Patterns(pieces), lattice.unigram_weight(list(scores.values())))
+    path = best_path(word, pieces, lattice.unigram_weight(list(scores.values())))
     assert "".join(pieces[piece] for piece in path) == word
     assert sum(scores[pieces[piece]] for piece in path) == likeliest(word)
 

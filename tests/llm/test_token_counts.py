@@ -29,7 +29,7 @@ def test_a_full_word_cache_forgets_words_but_not_their_ids():
 
     def encode(words):
         encoded.extend(words)
-        return [list(word.encode()) for word in words]
+        return pack_ids(word.encode() for word in words)
 
     cache = WordCache(encode, max_bytes=200)
     for seed in range(5):
