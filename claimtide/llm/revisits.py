@@ -59,7 +59,9 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
     """
     matched = write_through(_judge(_as_of(write_through(_timeline(records))), permitted))
     split = GroupSplit(matched, "source", limit=2**13)
-    payloads = split.repeat(records.where(_is_full_response()).select(_identity().alias("source"), "payload"))
+    # With the very type that the stored sources have, the join reuses the one shuffle of the payloads.
+    source = _identity().cast(matched.schema["source"].dataType).alias("source")
+    payloads = split.repeat(records.where(_is_full_response()).select(source, "payload"))
     payloads = payloads.groupBy("source", "part").agg(F.any_value("payload").alias("payload"))
     revisits = split.deal(matched, F.col("serial"))
     return revisits.join(payloads, ["source", "part"], "left").drop("source", "part", "parts", "serial")

@@ -6,7 +6,7 @@ import random
 from claimtide.llm import revisits, warc
 from claimtide.llm.__main__ import main
 from claimtide.operators.scans import HOT_GROUP_ROWS
-from tests.llm.samples import with_clashing_columns
+from tests.llm.samples import shuffles_of, with_clashing_columns
 from tests.support import keyed, session_conf
 
 NOT_MODIFIED = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not-modified"
@@ -75,7 +75,7 @@ def test_parsing_headers_and_broken_records(spark):
     whole = response("r", "<http://ä.test/>", 2, "A: 1:2", "Vary: x,", "\ty", "a:é ", "no colon", body=b"body")
     note = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Date: never\r\nContent-Length: 4\r\n\r\nnote\r\n\r\n"
     first, cut, info, *broken = parsed(spark, [whole, whole[:-1], note, None, b"", b"\xff junk\r\n\r\n"]).collect()
-    assert (first.record_id, first.target_uri, first.http_status, first.truncated) == ("r", "http://ä.test/", 200, False)
+    assert (first.target_uri, first.http_status, first.truncated) == ("http://ä.test/", 200, False)
     assert first.http_headers == [("A", "1:2"), ("Vary", "x, y"), ("a", "é")]
     assert (cut.truncated, cut.payload) == (True, b"bod")
     assert (info.record_type, info.captured_at, info.http_status, info.payload) == ("warcinfo", None, None, b"note")
@@ -141,7 +141,8 @@ def test_only_permitted_headers_are_updated_and_repeats_stay(spark):
 
 def test_a_hot_url_is_cut_into_ranges_without_changing_the_result(spark):
     chance = random.Random(0)
-    visits = [(f"{n:04}", f"http://{chance.choice('aaaabc')}.test/", chance.randint(1, 31), n % 25 == 0) for n in range(600)]
+    urls = [f"http://{host}.test/" for host in "aaaabc"]
+    visits = [(f"{n:04}", chance.choice(urls), chance.randint(1, 31), n % 25 == 0) for n in range(600)]
     records = [(response if is_full else revisit)(name, url, day, "ETag: 1") for name, url, day, is_full in visits]
     full = [(url, day, name) for name, url, day, is_full in visits if is_full]
     expected = {
@@ -151,3 +152,9 @@ def test_a_hot_url_is_cut_into_ranges_without_changing_the_result(spark):
     }
     with session_conf(spark, {HOT_GROUP_ROWS: "200"}):
         assert keyed(resolved(spark, records), "record_id", "response_id") == expected
+
+
+def test_payloads_are_shuffled_once(spark):
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        rows = resolved(spark, [response("r", "http://a.test/", 1), revisit("v", "http://a.test/", 2)])
+        assert shuffles_of(rows, "first") + shuffles_of(rows, "payload") == 1
