@@ -105,7 +105,10 @@ def drop_near_duplicates(
     rows = documents.select(identity.alias("key"), F.struct("*").alias("row"))
     grouped = _grouped(rows.select("key", F.col("row")[text].alias("text")), simhash)
     staying = grouped.groupBy("group").agg(F.min("key").alias("key"))
-    return rows.groupBy("key").agg(F.any_value("row").alias("row")).join(staying, "key", "left_semi").select("row.*")
+    # With the very type that the stored keys have, the join reuses the one shuffle of the texts.
+    same_key = F.col("key").cast(staying.schema["key"].dataType).alias("key")
+    distinct = rows.groupBy(same_key).agg(F.any_value("row").alias("row"))
+    return distinct.join(staying, "key", "left_semi").select("row.*")
 
 
 def _grouped(texts: DataFrame, simhash: SimHash) -> DataFrame:

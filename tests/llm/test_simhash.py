@@ -11,8 +11,8 @@ from xxhash import xxh64_intdigest
 from claimtide.llm import bktree, jobs, simhash
 from claimtide.llm.bktree import Forest, hamming
 from claimtide.llm.simhash import SimHash
-from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, prose, stored, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, prose, shuffles_of, stored, with_clashing_columns
+from tests.support import assert_same_rows, session_conf
 
 
 def plain_fingerprint(text):
@@ -77,7 +77,7 @@ def test_some_mask_survives_any_three_flips(n_fingerprints, n_masks):
 def test_links_connect_what_all_pairs_connect_in_any_layout(spark, layout, join):
     values = crowded_fingerprints()
     pairs = values[np.argwhere(hamming(values[:, None], values) <= 3)].tolist()
-    links = simhash.link_fingerprints(spark.createDataFrame([(v,) for v in values.tolist()], "fingerprint long"), layout)
+    links = simhash.link_fingerprints(spark.createDataFrame(zip(values.tolist()), "fingerprint long"), layout)
     assert lowest_connected(values.tolist(), links.collect()) == lowest_connected(values.tolist(), pairs)
     assert join in links._jdf.queryExecution().executedPlan().toString()
 
@@ -115,3 +115,9 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id", "text").collect(), staying)
     components = {(row.doc_id, row.component_id) for row in simhash.near_duplicates(table).collect()}
     assert components == {(2, 2), (3, 2), (None, 2), (None, None), (5, 5), (6, 5), (7, 7)}
+
+
+def test_dropping_copies_shuffles_the_texts_once(spark):
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = simhash.drop_near_duplicates(documents(spark, ["a", "b"]))
+        assert shuffles_of(kept, "first") + shuffles_of(kept, "row") == 1
