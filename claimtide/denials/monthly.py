@@ -33,7 +33,8 @@ def refresh(denials: DataFrame, as_of: date, path: str) -> None:
     """Load what the history at ``path`` has not recorded.
 
     The days of entry before the month of ``as_of`` that no delivery has closed yet form one, which is
-    never read again. All later days form the open delivery, which is loaded on every run.
+    never read again. All later days form the open delivery, which is loaded on every run. Should the
+    source be corrected for closed days, :func:`load_delivery` loads them again.
     """
     recorded = map(Delivery.from_label, _details_table(denials, path).labels())
     closed = sorted({delivery.last_day for delivery in recorded if delivery.last_day})

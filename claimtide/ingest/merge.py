@@ -1,8 +1,8 @@
 """Stored tables of claims that are kept current by merging in changes."""
 
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 from math import isqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,6 +89,14 @@ class Delivery:
         """The delivery that a table has recorded under ``label``."""
         return cls(*(None if day in ("initial", "open") else date.fromisoformat(day) for day in label.split("_")))
 
+    def after(self, recorded: Iterable["Delivery"]) -> "Delivery | None":
+        """This delivery from its first day that no closed one among ``recorded`` covers; none if they cover all."""
+        first_day = self.first_day
+        for done in sorted((each for each in recorded if each.last_day), key=lambda each: each.last_day):
+            if (done.first_day or date.min) <= (first_day or date.min) <= done.last_day:
+                first_day = done.last_day + timedelta(days=1)
+        return replace(self, first_day=first_day) if (first_day or date.min) <= (self.last_day or date.max) else None
+
     def covers(self, arrived: Column) -> Column:
         """Whether a row that ``arrived`` on that day belongs to this delivery."""
         if self.first_day:
@@ -97,7 +105,7 @@ class Delivery:
 
 
 def merge_deliveries(versions: DataFrame, deliveries: Iterable[Delivery], path: str) -> ClaimTable:
-    """Merge each delivery that the table of current claims at ``path`` has not recorded, and return the table.
+    """Merge the days of each delivery that the table of current claims at ``path`` has not recorded; return it.
 
     A delivery's rows and its record are committed together. An open delivery is merged every
     time, because it may have grown.
@@ -115,7 +123,6 @@ def merge_deliveries(versions: DataFrame, deliveries: Iterable[Delivery], path:
 
     table = ClaimTable(versions.sparkSession, path, changes.select(columns).schema)
     for delivery in deliveries:
-        if delivery.last_day is None or delivery.label not in table.labels():
-            delivered = changes.where(delivery.covers(F.col("load_date")))
-            table.merge(delivered.select(columns), latest_state, delivery.label)
+        if due := delivery.after(map(Delivery.from_label, table.labels())):
+            table.merge(changes.where(due.covers(F.col("load_date"))).select(columns), latest_state, due.label)
     return table

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from claimtide import Settings
 from claimtide.functions.codes import ids_as_text
 from claimtide.ingest import exports, jobs, lookups
 from claimtide.ingest.merge import ClaimTable, Delivery, merge_deliveries
@@ -141,6 +142,15 @@ def test_merging_in_any_order_with_a_stop_equals_a_full_build(spark, messy, targ
     assert PartitionedTable(spark, f"{target}/loaded/current_claims", BLOCK).labels().count(summer.label) == 1
 
 
+def test_a_run_in_a_later_month_does_not_merge_the_history_again(spark, messy, target):
+    for as_of in (date(2025, 10, 20), date(2025, 12, 31), date(2026, 1, 31)):
+        merged = jobs.claims_incremental_merge(spark, messy, target, Settings(as_of=as_of))
+    assert_matches_sql(merged, messy, "claims_incremental_merge")
+    labels = PartitionedTable(spark, f"{target}/loaded/current_claims", BLOCK).labels()
+    closed = [label[:7] for label in labels if not label.endswith("open")]
+    assert closed == ["initial", "2025-09", "2025-10", "2025-11", "2025-12"]
+
+
 def test_rows_without_a_date_of_arrival_come_with_the_initial_load(spark, source, target):
     source.deliver(RAW_CLAIMS, dict(claim_id=1, load_date=None), dict(claim_id=2, load_date="2025-11-30"))
     merged = jobs.claims_incremental_merge(spark, source.path, target)
