@@ -21,6 +21,9 @@ RESOLVED = "resolved"
 # The headers that a 304 response may bring up to date. Those that describe the payload are not among them.
 PERMITTED_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 
+# A payload that more revisits than this lead to is sent to several tasks.
+_REVISITS_PER_PAYLOAD = 2**10
+
 _NOT_MODIFIED_PROFILE = "/revisit/server-not-modified"
 _URL = r"\A\s*([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?#]*@)?([^/?#\s]+)([^?#]*)\??([^#]*)"
 _TRACKING_PARAMETER = r"(?i)\A(utm_\w+|fbclid|gclid)="
@@ -58,13 +61,14 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
     records is cut into ranges of time; payloads are read again and shuffled once.
     """
     matched = write_through(_judge(_as_of(write_through(_timeline(records))), permitted))
-    split = GroupSplit(matched, "source", limit=2**13)
+    resolved, others = (matched.where(test("source")) for test in (F.isnotnull, F.isnull))
+    split = GroupSplit(resolved, "source", _REVISITS_PER_PAYLOAD)
     # With the very type that the stored sources have, the join reuses the one shuffle of the payloads.
     source = _identity().cast(matched.schema["source"].dataType).alias("source")
     payloads = split.repeat(records.where(_is_full_response()).select(source, "payload"))
     payloads = payloads.groupBy("source", "part").agg(F.any_value("payload").alias("payload"))
-    revisits = split.deal(matched, F.col("serial"))
-    return revisits.join(payloads, ["source", "part"], "left").drop("source", "part", "parts", "serial")
+    rebuilt = split.deal(resolved, F.col("serial")).join(payloads, ["source", "part"], "left")
+    return rebuilt.unionByName(others, allowMissingColumns=True).drop("source", "part", "parts", "serial")
 
 
 def _is_full_response() -> Column:
