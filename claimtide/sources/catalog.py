@@ -52,8 +52,8 @@ def publish_view(
 def publish_stored(target: str, namespace: str, name: str, table: StoredTable, where: str = "true") -> None:
     """Let ``namespace.name`` show what a table that is maintained in parts holds now, with ids as text.
 
-    The view names the table's current folders, so it moves from one finished load to the next in one
-    step and can be queried without this library.
+    The view names the table's current folders, so it never shows part of a load and
+    can be queried without this library.
     """
     pattern, shown = table.file_pattern(), {}
     for field in table.schema:
