@@ -38,7 +38,10 @@ def map_batches(values: ColumnOrName, kernel: Callable[[pa.Array], pa.Array], re
     """The column that ``kernel`` computes from Arrow batches of ``values``."""
 
     def apply(batch: pa.Array) -> pa.Array:
-        return kernel(batch)
+        result = kernel(batch)
+        # Arrow would hold on to its freed memory, which NumPy cannot use and an idle worker does not need.
+        pa.default_memory_pool().release_unused()
+        return result
 
     prepare_workers(SparkSession.active())
     # Spark would evaluate a deterministic function again for every filter on its result.

@@ -28,7 +28,7 @@ ID_BYTES = ID_TYPE.itemsize
 
 # Slices are large where a word cache is consulted once per slice, and small where the libraries'
 # bulky results for whole texts have to fit in memory.
-CACHED_SLICE_BYTES = 2**23 + 2**20
+CACHED_SLICE_BYTES = 5 * 2**20
 _PLAIN_SLICE_BYTES = 2**18
 
 
@@ -60,17 +60,25 @@ class WordCache:
 
     def __call__(self, per_text: pa.ListArray) -> pa.Array:
         """The packed ids of each list of words."""
-        n_known = len(self._words)
-        encoded = pa.concat_arrays([self._words, per_text.flatten()]).dictionary_encode()
-        words = encoded.dictionary
-        starts = range(n_known, len(words), self._WORDS_PER_CALL)
-        new_ids = (self._encode(words.slice(start, self._WORDS_PER_CALL).to_pylist()) for start in starts)
-        ids = pa.concat_arrays([self._ids, *new_ids])
-        self._words, self._ids = words, ids
+        encoded = per_text.flatten().dictionary_encode()
+        ids = self._look_up(encoded.dictionary).take(encoded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(per_text.offsets, ids), b"")
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        # The few words asked for are hashed and the many known ones streamed past, not the other way around.
+        asked = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        starts = range(0, len(new), self._WORDS_PER_CALL)
+        new_ids = [self._encode(new.slice(start, self._WORDS_PER_CALL).to_pylist()) for start in starts]
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *new_ids])
+        found = self._ids.take(places)
         while self._words.nbytes + self._ids.nbytes > self._max_bytes:
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
-        return pc.binary_join(pa.ListArray.from_arrays(per_text.offsets, ids.take(encoded.indices[n_known:])), b"")
+        return found
 
 
 class Tokenizer:
