@@ -21,15 +21,15 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.functions import ColumnOrName
-from claimtide.llm.batches import map_texts, offsets_of, whole_text
+from claimtide.llm.batches import map_texts, offsets_of, slices, whole_text
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 
-# Slices are large where a word cache is consulted once per slice, and small where the libraries'
-# bulky results for whole texts have to fit in memory.
+# A word cache is consulted for much text at a time, while an encoder is given little, since it needs a
+# hundred times the memory of its input.
 CACHED_SLICE_BYTES = 5 * 2**20
-_PLAIN_SLICE_BYTES = 2**18
+_ENCODED_BYTES = 5 * 2**16
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -51,8 +51,6 @@ class WordCache:
     Beyond ``max_bytes`` the later half is forgotten; frequent words turn up early and so stay.
     """
 
-    _WORDS_PER_CALL = 2**15
-
     def __init__(self, encode: Callable[[list[str]], pa.Array], max_bytes: int = 24 * 2**20):
         self._encode = encode
         self._max_bytes = max_bytes
@@ -71,8 +69,7 @@ class WordCache:
         places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        starts = range(0, len(new), self._WORDS_PER_CALL)
-        new_ids = [self._encode(new.slice(start, self._WORDS_PER_CALL).to_pylist()) for start in starts]
+        new_ids = [self._encode(new[part].to_pylist()) for part in slices(new, _ENCODED_BYTES)]
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *new_ids])
         found = self._ids.take(places)
         while self._words.nbytes + self._ids.nbytes > self._max_bytes:
@@ -117,7 +114,7 @@ class Tokenizer:
     def map_ids(self, text: ColumnOrName, finish: Callable[[pa.Array], pa.Array], returns: str) -> Column:
         """The column that ``finish`` makes of the texts' packed ids, before they leave the worker."""
         content, is_json, by_word = self._content, self._is_json, self.ignores_spacing
-        slice_bytes = CACHED_SLICE_BYTES if by_word else _PLAIN_SLICE_BYTES
+        slice_bytes = CACHED_SLICE_BYTES if by_word else _ENCODED_BYTES
 
         def kernel(texts: pa.Array) -> pa.Array:
             return finish(_encoder(content.value, is_json, by_word)(texts))
