@@ -8,6 +8,7 @@ from math import inf
 import numpy as np
 import pyarrow as pa
 
+from claimtide.llm.batches import offsets_of
 from claimtide.llm.suffixes import Patterns, concatenate
 
 # The edge over a character that is no piece. It also stands for the start of a word.
@@ -21,11 +22,12 @@ _EDGES_WORTH_A_BATCH = 64
 Weight = Callable[[int, int], float]
 
 
-def best_paths(words: Sequence[str], pieces: Patterns, weight: Weight) -> pa.ListArray:
+def best_paths(words: Sequence[str], pieces: Patterns, weight: Weight, whole: Sequence[int] = ()) -> pa.ListArray:
     """For each word, the pieces of the greatest total ``weight(piece before, piece)``.
 
     A character that is no piece appears as the bitwise complement of its code point. Of equally good
-    ways to a position, the one with the longest last piece wins.
+    ways to a position, the one with the longest last piece wins. The pieces in ``whole`` are taken wherever
+    they occur; of overlapping ones the leftmost, and then the longest.
     """
     codes, bounds = concatenate(words)
     lengths = np.append(pieces.lengths, 1).astype(np.int32)
@@ -34,6 +36,9 @@ def best_paths(words: Sequence[str], pieces: Patterns, weight: Weight) -> pa.Lis
     is_unknown[starts[lengths[found] == 1]] = False
     starts = np.append(starts, np.flatnonzero(is_unknown).astype(np.int32))
     found = np.pad(found, (0, len(starts) - len(found)), constant_values=NO_PIECE)
+    if whole:
+        is_open = _around_whole(starts, starts + lengths[found], np.isin(found, whole), len(codes))
+        starts, found = starts[is_open], found[is_open]
 
     places = np.arange(len(codes)) - np.repeat(bounds[:-1], np.diff(bounds))
     last = _relax(places.astype(np.min_scalar_type(places.max())), starts, starts + lengths[found], found, weight)
@@ -43,6 +48,20 @@ def best_paths(words: Sequence[str], pieces: Patterns, weight: Weight) -> pa.Lis
     return pa.ListArray.from_arrays(np.searchsorted(ends, bounds), steps)
 
 
+def _around_whole(starts: np.ndarray, ends: np.ndarray, is_whole: np.ndarray, n_positions: int) -> np.ndarray:
+    """Which edges are left once whole pieces have claimed their positions: those, and all that touch none."""
+    candidates = np.flatnonzero(is_whole)
+    taken, is_claimed = [], np.zeros(n_positions, bool)
+    for edge in candidates[np.lexsort((-ends[candidates], starts[candidates]))]:
+        if not is_claimed[starts[edge]]:
+            is_claimed[starts[edge] : ends[edge]] = True
+            taken.append(edge)
+    claimed_before = offsets_of(is_claimed)
+    is_open = claimed_before[starts] == claimed_before[ends]
+    is_open[taken] = True
+    return is_open
+
+
 def _relax(places: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray, weight: Weight) -> np.ndarray:
     """The last piece on the best way to each position, given each position's place in its word.
 
@@ -82,13 +101,15 @@ def unigram_weight(scores: Sequence[float]) -> Weight:
     return lambda _, piece: weights[piece]
 
 
-def merge_weight(pieces: Sequence[str], scores: Sequence[float]) -> Weight:
+def merge_weight(pieces: Sequence[str], scores: Sequence[float], whole: Sequence[int] = ()) -> Weight:
     """The weight under which the only finite path is the one that byte-pair merging ends with.
 
     Merging yields a sequence of pieces exactly if it yields each two neighbours from their own text.
     So an edge weighs nothing if no merge would reach across its start, and minus infinity otherwise.
+    The pieces in ``whole`` take part in no merge.
     """
-    priorities = {piece: score for piece, score in zip(pieces, scores) if piece}
+    apart = {NO_PIECE, *whole}
+    priorities = {piece: scores[id_] for id_, piece in enumerate(pieces) if piece and id_ not in apart}
 
     @cache
     def history(piece: int) -> list[tuple[float, str, str]]:
@@ -104,11 +125,11 @@ def merge_weight(pieces: Sequence[str], scores: Sequence[float]) -> Weight:
 
     @lru_cache(maxsize=2**18)
     def weight(before: int, piece: int) -> float:
-        if piece == NO_PIECE:
+        if piece in apart:
             return 0.0
         if history(piece)[-1][1] != pieces[piece]:
             return -inf
-        if before == NO_PIECE:
+        if before in apart:
             return 0.0
         left_states, right_states = iter(history(before)), iter(history(piece))
         (left, _, tail), (right, head, _) = next(left_states), next(right_states)

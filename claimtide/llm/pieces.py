@@ -30,10 +30,13 @@ from claimtide.llm.tokenizing import CACHED_SLICE_BYTES, ID_BYTES, WordCache, pa
 _SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
 
+# What a unigram model scores a user-defined symbol for each byte after the first, so that it beats other pieces.
+_SYMBOL_BONUS = 0.1
+
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A vocabulary whose pieces hold spaces only at their start, and that has no user-defined symbols.
+    """A vocabulary whose pieces hold spaces only at their start.
 
     Attributes:
         pieces: The text that each id matches; empty for control, unknown and byte ids.
@@ -42,6 +45,7 @@ class PieceModel:
         unknown_id: Stands for a run of characters that are no pieces, unless there are byte ids.
         byte_ids: The ids of the 256 bytes that such characters fall back to, or none.
         normalize: Turns texts into what is matched, usually with a space in front.
+        symbols: The ids of a byte-pair model's user-defined symbols, which are never split or merged.
     """
 
     pieces: Sequence[str]
@@ -50,6 +54,7 @@ class PieceModel:
     unknown_id: int
     byte_ids: Sequence[int]
     normalize: Callable[[list[str]], list[str]]
+    symbols: Sequence[int] = ()
 
     def __post_init__(self) -> None:
         if any(" " in piece.lstrip(" ") for piece in self.pieces):
@@ -63,17 +68,22 @@ class PieceModel:
         special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
         pieces = ["" if any(test(id_) for test in special) else model.id_to_piece(id_) for id_ in ids]
         scores = [model.get_score(id_) for id_ in ids]
+        # Merge priorities are negated ranks, while log probabilities are never all whole numbers.
+        merges = all(score.is_integer() for score in scores)
+        if merges and any(map(model.is_unused, ids)):
+            raise ValueError(f"{path} merges through pieces that are switched off, which is not supported")
         # Only user-defined symbols score plus zero; the first merge scores minus zero.
-        if any(piece and copysign(1, score) > 0 for piece, score in zip(pieces, scores)):
-            raise ValueError(f"{path} has user-defined symbols, which are not supported")
+        symbols = [id_ for id_ in ids if pieces[id_] and copysign(1, scores[id_]) > 0]
+        for id_ in symbols:
+            scores[id_] = _SYMBOL_BONUS * (len(pieces[id_].encode()) - 1)
         return cls(
             pieces=[piece.replace(_SPACE_MARK, " ") for piece in pieces],
             scores=scores,
-            # Merge priorities are negated ranks, while log probabilities are never all whole numbers.
-            merges=all(score.is_integer() for score in scores),
+            merges=merges,
             unknown_id=model.unk_id(),
             byte_ids=sorted(filter(model.is_byte, ids), key=model.id_to_piece),
             normalize=model.normalize,
+            symbols=symbols if merges else (),
         )
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -103,8 +113,11 @@ class PieceModel:
     @cached_property
     def _words(self) -> WordCache:
         patterns = Patterns(self.pieces)
-        weight = lattice.merge_weight(self.pieces, self.scores) if self.merges else lattice.unigram_weight(self.scores)
-        return WordCache(lambda words: self._packed_ids(lattice.best_paths(words, patterns, weight)))
+        if self.merges:
+            weight = lattice.merge_weight(self.pieces, self.scores, self.symbols)
+        else:
+            weight = lattice.unigram_weight(self.scores)
+        return WordCache(lambda words: self._packed_ids(lattice.best_paths(words, patterns, weight, self.symbols)))
 
     def _packed_ids(self, paths: pa.ListArray) -> pa.Array:
         steps, bounds = paths.flatten().to_numpy(), paths.offsets.to_numpy()

@@ -1,5 +1,6 @@
 """SentencePiece coding against the library, brute-force segmentation and round trips."""
 
+import struct
 from itertools import pairwise
 
 import numpy as np
@@ -85,6 +86,48 @@ def test_unigram_model_without_bytes_marks_a_run_of_unknown_characters_once():
     assert model.decode(ids).to_pylist() == ["ab a ⁇ b".encode()]
 
 
+def model_file(folder, scores, symbols=(), unused=(), merges=True):
+    """A model file written by hand in the library's protobuf layout, with a vocabulary made up for the test."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def entry(piece, score, kind):
+        return field(1, field(1, piece.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
+
+    normal, unknown, user_defined, switched_off = 1, 2, 4, 5
+    entries = [entry("<unk>", 0, unknown), *(entry(symbol, 0, user_defined) for symbol in symbols)]
+    entries += [entry(piece, score, switched_off if piece in unused else normal) for piece, score in scores.items()]
+    path = folder / "made_up.model"
+    path.write_bytes(b"".join(entries) + field(2, bytes([3 << 3, 2 if merges else 1])) + field(3, bytes([4 << 3, 0])))
+    return str(path)
+
+
+@pytest.mark.parametrize(
+    "merges, symbols",
+    [(True, ["<m>", "<m><m>", "abab", "bab", "▁▁", "\n", "é"]), (False, ["<m>", "<m>c", "\n", "é"]), (False, [])],
+    ids=["byte pairs with overlapping symbols", "unigrams with symbols", "unigrams"],
+)
+def test_other_kinds_of_model_equal_the_library(tmp_path, merges, symbols):
+    chance = np.random.default_rng(0)
+    for _ in range(10):
+        drawn = (chance.choice([*"▁abc"]) + "".join(chance.choice([*"abc<>"], n % 3 + 1)) for n in range(60))
+        pieces = [piece for piece in dict.fromkeys([*drawn, *"▁abcm<>"]) if piece not in symbols]
+        scores = -np.arange(1.0, len(pieces) + 1) if merges else -chance.integers(2**10, 2**14, len(pieces)) / 2**10
+        path = model_file(tmp_path, dict(zip(pieces, scores)), symbols, merges=merges)
+        library, model = SentencePieceProcessor(model_file=path), PieceModel.load(path)
+        texts = ["".join(chance.choice([*"aabbc  <>?\né", "<m>", "ab"], size % 25)) for size in range(300)]
+        ids = model.encode(pa.array(texts))
+        assert ids.to_pylist() == library.encode(texts)
+        assert model.decode(ids).to_pylist() == [(library.decode(own) or "").encode() for own in ids.to_pylist()]
+
+
+def test_a_byte_pair_model_with_pieces_switched_off_is_refused(tmp_path):
+    path = model_file(tmp_path, {"ab": -1, "abc": -2, "a": -3, "b": -4, "c": -5}, unused=["ab"])
+    with pytest.raises(ValueError, match="switched off"):
+        PieceModel.load(path)
+
+
 def test_odd_and_very_long_texts_equal_the_library_and_come_back(spark, codec, library):
     chance = np.random.default_rng(0)
     alphabet = [*"aeinrst=-.   \n1é漢\U0010fffd", "    ", "the", "ing"]
