@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from claimtide.functions import ColumnOrName
 from claimtide.llm.batches import SLICE_BYTES, prepare_workers
 
-_BLANK_LINE = "\r\n\r\n"
+_AFTER_BLANK_LINE = r"(?<=\n\r?\n)"
 _GZIP_MAGIC = b"\x1f\x8b"
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,10})\s*$")
 
@@ -71,10 +71,11 @@ def parse_records(records: DataFrame, record: str = "record") -> DataFrame:
     ``http_headers`` is an array of (``name``, ``value``) in their order, with folded lines joined. The
     payload of any other block is the block itself. A missing or unreadable field is null, as are all
     fields of a null record or one that is no WARC record. ``truncated`` is true if the record says so or
-    is shorter than it claims. Every row gives one row; other columns are ignored.
+    is shorter than it claims. Header lines may end in a bare line feed, as some servers send them. Every
+    row gives one row; other columns are ignored.
     """
     # Latin-1 has one character per byte, so lengths in the text are lengths in the record.
-    parts = F.split(F.decode("raw", "ISO-8859-1"), _BLANK_LINE, 3)
+    parts = F.split(F.decode("raw", "ISO-8859-1"), _AFTER_BLANK_LINE, 3)
     head = F.when(F.col("parts")[0].startswith("WARC/"), F.col("parts")[0])
     located = (
         records.select(F.col(record).alias("raw"))
@@ -82,11 +83,11 @@ def parse_records(records: DataFrame, record: str = "record") -> DataFrame:
         .select("raw", F.length(head).alias("head_size"), F.get("parts", 1).alias("block_head"))
         .withColumn("head", _unfold(F.make_valid_utf8(F.substring("raw", 1, "head_size").cast("string"))))
         .withColumn("claimed", _field("Content-Length").try_cast("int"))
-        .withColumn("block", F.substring("raw", F.col("head_size") + len(_BLANK_LINE) + 1, "claimed"))
+        .withColumn("block", F.substring("raw", F.col("head_size") + 1, "claimed"))
     )
     is_http = F.lower(_field("Content-Type")).startswith("application/http")
     located = located.withColumn("http", F.when(is_http, F.left("block_head", "claimed")))
-    after_headers = F.coalesce(F.length("http") + len(_BLANK_LINE), F.lit(0)) + 1
+    after_headers = F.zeroifnull(F.length("http")) + 1
     fields = located.select(
         _field("WARC-Record-ID").alias("record_id"),
         F.lower(_field("WARC-Type")).alias("record_type"),
@@ -113,7 +114,7 @@ def _field(name: str) -> Column:
 
 
 def _unfold(lines: Column) -> Column:
-    return F.regexp_replace(lines, r"\r\n[ \t]+", " ")
+    return F.regexp_replace(lines, r"\r?\n[ \t]+", " ")
 
 
 def _header_list(message_head: Column) -> Column:
