@@ -90,6 +90,7 @@ the MPL was not distributed with this file, You can obtain one at https://mozill
 _WORDINGS = (
     ("MIT", MIT, ("MIT License", "The MIT License", "The MIT License (MIT)")),
     ("ISC", ISC, ("ISC License",)),
+    ("ISC", ISC.replace("and/or", "and"), ("ISC License",)),
     ("BSD-2-Clause", BSD_2_CLAUSE, ("BSD 2-Clause License",)),
     ("BSD-3-Clause", BSD_3_CLAUSE, ("BSD 3-Clause License",)),
     ("Apache-2.0", APACHE_NOTICE, ()),

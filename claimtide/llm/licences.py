@@ -1,8 +1,9 @@
 """Recognizing licences by the digest of their canonical form.
 
-The canonical form follows the SPDX matching guidelines: case, punctuation, spacing, list markers and
-copyright lines do not count, and equivalent spellings are made one. Any other change, such as an added
-clause, gives another digest and so no match. Texts never leave their task; only digests are joined.
+The canonical form follows the SPDX matching guidelines: case, punctuation, spacing, list markers,
+copyright lines and the holder's name within a clause do not count, and equivalent spellings are made one.
+Any other change, such as an added clause, gives another digest and so no match. Texts never leave their
+task; only digests are joined.
 """
 
 from itertools import chain
@@ -50,9 +51,23 @@ EQUIVALENT_WORDS = {
 _NOT_WORD = r"[^\p{L}\p{N}]"
 # A line that claims copyright, as opposed to a wrapped sentence that happens to begin with the word.
 _COPYRIGHT_LINE = rf"\A{_NOT_WORD}*?(copyright\s*(\(c\)|©|\d{{4}}|[<\[{{])|©|\(c\)\s*\d{{4}})"
+# The words with which terms begin. Such a line ends before a sentence that opens with them.
+_OPENINGS = "permission is hereby|permission to use|redistribution and use|licen[cs]ed under|released under"
+_AFTER_CLAIM = rf"[.;>]\s+((?:{_OPENINGS}).*)"
 _LIST_MARKER = r"\A[\s#*/;-]*\(?(\d{1,2}|[a-z])[.)]\s"
 _RESERVATION = "allrightsreserved"
 
+# The places where the short licences let a holder fill in a name of up to 100 letters, each with its nameless form.
+_NAMED_CLAUSES = {
+    "neitherthenames?of.{1,100}?northenamesof.{0,100}?contributorsmaybeusedto": "nonamemaybeusedto",
+    "thenames?of.{1,100}?maynotbeusedto": "nonamemaybeusedto",
+    "softwareisprovidedby.{1,100}?asisandany": "softwareisprovidedasisandany",
+    "providedasisand.{1,100}?disclaims?allwarranties": "providedasisanddisclaimsallwarranties",
+    "innoeventshall.{1,100}?beliableforany": "innoeventshallbeliableforany",
+}
+# The numbers of the BSD clauses, which no longer start a line once a text has been reflowed.
+_CLAUSE_NUMBER = "[1-3](?=redistributions|nonamemaybeusedto)"
+
 # Up to this many known digests, about 100 bytes each, are broadcast.
 _BROADCAST_DIGESTS = 100_000
 
@@ -99,16 +114,17 @@ def scan(documents: DataFrame, known: DataFrame, key: str = "doc_id", text: str
 
 
 def _canonical_lines(texts: DataFrame) -> DataFrame:
-    """Each ``key`` with the ``lines`` of its text as bare letters and digits; a copyright line is empty."""
+    """Each ``key`` with the ``lines`` of its text as bare letters and digits, without claims of copyright."""
     spelling = F.create_map(*map(F.lit, chain.from_iterable(EQUIVALENT_WORDS.items())))
 
     def canonical(line: Column) -> Column:
-        words = F.split(F.regexp_replace(line, _LIST_MARKER, ""), f"{_NOT_WORD}+")
+        terms = F.when(line.rlike(_COPYRIGHT_LINE), F.regexp_extract(line, _AFTER_CLAIM, 1)).otherwise(line)
+        words = F.split(F.regexp_replace(terms, _LIST_MARKER, ""), f"{_NOT_WORD}+")
         respelt = F.transform(words, lambda word: F.when(word.isin(*EQUIVALENT_WORDS), spelling[word]).otherwise(word))
-        return F.when(line.rlike(_COPYRIGHT_LINE), "").otherwise(F.concat_ws("", respelt))
+        return F.concat_ws("", respelt)
 
     lowered = F.replace(F.lower(whole_text("text")), F.lit(" & "), F.lit(" and "))
-    return texts.select("key", F.transform(F.split(lowered, "\n"), canonical).alias("lines"))
+    return texts.select("key", F.transform(F.split(lowered, r"\n|\r\n?"), canonical).alias("lines"))
 
 
 def _entire(lines: Column | str) -> Column:
@@ -119,4 +135,7 @@ def _entire(lines: Column | str) -> Column:
 
 
 def _digest(canonical: Column) -> Column:
-    return F.when(canonical != "", F.sha2(canonical, 256))
+    nameless = canonical
+    for clause, form in _NAMED_CLAUSES.items():
+        nameless = F.regexp_replace(nameless, clause, form)
+    return F.when(canonical != "", F.sha2(F.regexp_replace(nameless, _CLAUSE_NUMBER, ""), 256))

@@ -6,7 +6,15 @@ from pathlib import Path
 import pytest
 
 from claimtide.llm import jobs, licences
-from claimtide.llm.licence_texts import APACHE_NOTICE, BSD_2_CLAUSE, BSD_3_CLAUSE, MIT, MOZILLA_NOTICE, standard_digests
+from claimtide.llm.licence_texts import (
+    APACHE_NOTICE,
+    BSD_2_CLAUSE,
+    BSD_3_CLAUSE,
+    ISC,
+    MIT,
+    MOZILLA_NOTICE,
+    standard_digests,
+)
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, prose, stored, with_clashing_columns
 from tests.support import assert_same_rows, keyed
 
@@ -37,9 +45,30 @@ def test_only_immaterial_changes_keep_the_digest(spark):
     assert scanned(spark, list(cases), "licence") == cases
 
 
+def test_a_holders_name_is_free_but_the_terms_around_it_are_not(spark):
+    bsd, mit, isc = (" ".join(text.split()) for text in (BSD_3_CLAUSE, MIT, ISC))
+    neither = "Neither the name of the copyright holder nor the names of its contributors may"
+    named = bsd.replace("the copyright holder nor", "Exämple, Inc. nor").replace("COPYRIGHT HOLDER", "REGENT")
+    cases = {
+        named: "BSD-3-Clause",
+        textwrap.fill(named, 30): "BSD-3-Clause",
+        bsd.replace(neither, "The name of the author may not"): "BSD-3-Clause",
+        mit.replace("THE AUTHORS OR COPYRIGHT HOLDERS", "EXAMPLE LTD"): "MIT",
+        isc.replace("THE AUTHOR", "EXAMPLE LTD").replace("and/or", "and"): "ISC",
+        f"Copyright (c) 2020 Example Ltd. All rights reserved. {mit}": "MIT",
+        f"Copyright (c) 2020 Example Ltd\n\n{BSD_2_CLAUSE}".replace("\n", "\r"): "BSD-2-Clause",
+        bsd.replace(neither, "The name of the author may"): None,
+        named.replace("Exämple, Inc.", prose(1, 60)): None,
+        named.replace("without specific", "with specific"): None,
+    }
+    assert len(cases) == 10 and scanned(spark, list(cases), "licence") == cases
+
+
 @pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="the system has no copies of the long licences")
 def test_the_stored_digests_are_those_of_the_long_licences(spark):
-    files = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only", "MPL-2.0": "MPL-2.0"}
+    files = {name: name for name in ("Apache-2.0", "CC0-1.0", "MPL-1.1", "MPL-2.0")}
+    files |= {name: f"{name}-only" for name in ("GFDL-1.2", "GFDL-1.3", "LGPL-2.1")}
+    files |= {name: f"{name}.0-only" for name in ("GPL-2", "GPL-3", "LGPL-3")}
     cases = {(SYSTEM_LICENCES / file).read_text(): licence for file, licence in files.items()}
     cases |= {next(iter(cases)).partition(end)[0]: "Apache-2.0" for end in ("APPENDIX:", "END OF TERMS")}
     assert scanned(spark, list(cases), "licence") == cases
@@ -50,6 +79,8 @@ def test_notices_are_whole_lines_or_paragraphs(spark):
         f"{prose(1, 200_000)}RELEASED UNDER THE MIT LICENCE\n// SPDX-License-Identifier: ISC": ["ISC", "MIT"],
         f"Copyright 2021 Example\n{MOZILLA_NOTICE}\n \n{prose(2)}": ["MPL-2.0"],
         "Licensed under CC BY-NC 4.0.\nLicensed under CC BY-NC 4.0.\nAll rights reserved.": ["CC-BY-NC-4.0", RESERVED],
+        f"{prose(3)}Copyright 2021 Example. Licensed under the MIT License.": ["MIT"],
+        f"{prose(3)}Copyright 2021 Example. Not licensed under the MIT License.": [],
         "This was never released under the MIT License.": [],
     }
     assert scanned(spark, list(cases), "notices") == cases
