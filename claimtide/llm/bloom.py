@@ -98,6 +98,18 @@ def build_cascade(listed: DataFrame, universe: DataFrame, n_hashes: int = 7, max
     return Cascade(spark, levels)
 
 
+def might_be_among(key: ColumnOrName, members: DataFrame, bits_per_key: int = 10, max_bytes: int = 2**26) -> Column:
+    """One filter alone: true for every non-null ``key`` of the stored ``members``, and for about 1% of all others.
+
+    It never outgrows ``max_bytes``. With more members it lets more others through, but still loses no member.
+    """
+    n_members = max(members.count(), 1)
+    n_words = max(1, min(math.ceil(n_members * bits_per_key / 64), max_bytes // 8))
+    n_hashes = max(1, round(min(64 * n_words / n_members, bits_per_key) * math.log(2)))
+    shared = members.sparkSession.sparkContext.broadcast(_filled(BloomFilter(0, n_hashes, n_words), members))
+    return map_batches(key, lambda keys: pa.array(shared.value.passes(keys)), "boolean")
+
+
 def _filled(level: BloomFilter, members: DataFrame) -> BloomFilter:
     """Set the bits of all members. They are merged by word on the executors, so only the filter is collected."""
     positions = map_batches("key", lambda keys: pa.array(list(level.positions(keys))), "array<long>")

@@ -1,9 +1,12 @@
 """Token counts that are computed once per content and tokenizer, and looked up ever after."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimtide.llm.bloom import might_be_among
 from claimtide.llm.tokenizing import Tokenizer
 from claimtide.operators.joins import attach
 from claimtide.session import write_through
@@ -15,22 +18,27 @@ _CACHE_SCHEMA = "content_digest binary, tokenizer_digest string, n_tokens bigint
 class CountCache:
     """Stored counts by the digests of the normalized content and of the tokenizer's version.
 
-    An append counts only once it is finished, so a stopped run leaves the cache as it was.
+    An append counts only once it is finished, so a stopped run leaves the cache as it was. Each has a
+    folder of its own that is named after its tokenizer, so runs may overlap and a lookup opens no file of
+    another tokenizer.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = GrowingTable(spark, path, StructType.fromDDL(_CACHE_SCHEMA))
 
     def counts(self, tokenizer: Tokenizer) -> DataFrame:
-        """``n_tokens`` per ``content_digest`` for this version of the tokenizer."""
-        return self.table.read().where(F.col("tokenizer_digest") == tokenizer.version).drop("tokenizer_digest")
+        """``content_digest`` and ``n_tokens`` for this version of the tokenizer. Overlapping runs may repeat a row."""
+        own = {label for label in self.table.labels() if label.startswith(tokenizer.version)}
+        return self.table.read(own).where(F.col("tokenizer_digest") == tokenizer.version).drop("tokenizer_digest")
 
-    def add(self, contents: DataFrame, tokenizer: Tokenizer) -> None:
-        """Encode each ``content`` and append its count."""
+    def add(self, contents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+        """Encode each ``content``, append its count, and return the appended :meth:`counts`."""
         version, n_tokens = F.lit(tokenizer.version), tokenizer.count("content")
+        label = f"{tokenizer.version}.{uuid.uuid4().hex}"
         self.table.append(
-            contents.select("content_digest", version.alias("tokenizer_digest"), n_tokens.alias("n_tokens"))
+            contents.select("content_digest", version.alias("tokenizer_digest"), n_tokens.alias("n_tokens")), label
         )
+        return self.table.read([label]).drop("tokenizer_digest")
 
 
 def count_tokens(
@@ -38,9 +46,10 @@ def count_tokens(
 ) -> DataFrame:
     """Per row, its ``key``, the ``n_bytes`` of its text in UTF-8 and its ``n_tokens``.
 
-    Only digests meet the cache. The texts are read a second time only if some digests miss; then each
-    task keeps one text per digest before the shuffle, so a content is encoded once however many
-    copies it has. Few misses are broadcast, and the texts that hit are then not shuffled at all.
+    Only digests meet the cache, which is read once. The texts are read a second time only if some digests
+    miss; then each task keeps one text per digest before the shuffle, so a content is encoded once however
+    many copies it has. Where most digests hit, a Bloom filter of the misses, of a bounded size, keeps nearly
+    all known texts out of that shuffle, and an exact join removes the rest.
 
     A null text counts as empty. Every row gets a result, also a repeated one or one with a null key;
     no rows give none and leave the cache alone. Other columns are ignored.
@@ -51,10 +60,14 @@ def count_tokens(
         tokenizer.normalized(text).alias("content"),
     ).withColumn("content_digest", F.unhex(F.sha2("content", 256)))
     digests = write_through(contents.drop("content"))
-    wanted = digests.select("content_digest").distinct()
-    misses = write_through(wanted.join(cache.counts(tokenizer), "content_digest", "left_anti"))
-    if not misses.isEmpty():
+    wanted = digests.select("content_digest").distinct().join(cache.counts(tokenizer), "content_digest", "left")
+    looked_up = write_through(wanted.groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens")))
+    counts, misses = looked_up.dropna(), looked_up.where(F.isnull("n_tokens")).drop("n_tokens")
+    n_hits, n_misses = looked_up.agg(F.count("n_tokens"), F.count_if(F.isnull("n_tokens"))).first()
+    if 0 < n_misses < n_hits:
+        is_new = might_be_among("content_digest", misses.toDF("key"))
+        contents = contents.withColumn("is_new", is_new).where("is_new")
+    if n_misses:
         distinct = contents.groupBy("content_digest").agg(F.any_value("content").alias("content"))
-        cache.add(distinct.join(misses, "content_digest", "left_semi"), tokenizer)
-    counted = attach(digests, cache.counts(tokenizer), ["content_digest"])
-    return counted.select(F.col("key").alias(key), "n_bytes", "n_tokens")
+        counts = counts.union(cache.add(distinct.join(misses, "content_digest", "left_semi"), tokenizer))
+    return attach(digests, counts, ["content_digest"]).select(F.col("key").alias(key), "n_bytes", "n_tokens")

@@ -11,7 +11,7 @@ from claimtide.llm.token_counts import CountCache, count_tokens
 from claimtide.llm.tokenizing import Tokenizer, WordCache, pack_ids, tokenizer_path
 from claimtide.sources.storage import GrowingTable
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, prose, stored, with_clashing_columns
-from tests.support import assert_same_rows, keyed, stop_on_call
+from tests.support import assert_same_rows, keyed, session_conf, stop_on_call
 
 
 def test_ids_by_word_equal_those_of_whole_texts(spark, word_tokenizer, library_ids):
@@ -78,3 +78,40 @@ def test_a_stopped_run_is_completed_without_doubling(spark, target, word_tokeniz
         count_tokens(rows, word_tokenizer, cache)
     assert keyed(count_tokens(rows, word_tokenizer, cache), "doc_id", "n_tokens") == {0: 2, 1: 1}
     assert cache.table.read().count() == 2
+
+
+def test_two_runs_that_miss_the_same_text_at_once_double_no_row(spark, target, word_tokenizer, monkeypatch):
+    cache, rows = CountCache(spark, target), documents(spark, ["a b", "c"])
+    append = cache.table.append
+
+    def append_after_another_run(*arguments):
+        count_tokens(rows, word_tokenizer, CountCache(spark, target))
+        append(*arguments)
+
+    monkeypatch.setattr(cache.table, "append", append_after_another_run)
+    for _ in range(2):
+        assert_same_rows(count_tokens(rows, word_tokenizer, cache).collect(), [(0, 3, 2), (1, 1, 1)])
+    assert len(set(cache.table.labels())) == 2
+
+
+def test_a_lookup_opens_no_file_of_another_tokenizer(spark, target, word_tokenizer):
+    cache, other = CountCache(spark, target), Tokenizer(spark, tokenizer_path("byte_bpe_50k.json"))
+    for tokenizer in (word_tokenizer, other):
+        count_tokens(documents(spark, ["a b"]), tokenizer, cache)
+    assert not set(cache.counts(word_tokenizer).inputFiles()) & set(cache.counts(other).inputFiles())
+
+
+def test_known_texts_are_sieved_out_before_the_shuffle(spark, target, word_tokenizer, monkeypatch):
+    cache, rows = CountCache(spark, target), documents(spark, ["a " * size for size in range(100)])
+    count_tokens(rows.where("doc_id % 20 > 0"), word_tokenizer, cache)
+    add, plans = cache.add, []
+
+    def add_and_keep_plan(contents, tokenizer):
+        plans.append(contents._jdf.queryExecution().executedPlan().toString())
+        return add(contents, tokenizer)
+
+    monkeypatch.setattr(cache, "add", add_and_keep_plan)
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = keyed(count_tokens(rows, word_tokenizer, cache), "doc_id", "n_tokens")
+    assert found == {size: size for size in range(100)} and cache.table.read().count() == 100
+    assert plans[0].index("Exchange") < plans[0].index("AND pythonUDF0") < plans[0].index("Scan ExistingRDD")

@@ -5,7 +5,7 @@ import pytest
 
 from claimtide.crosscheck import crosscheck_sql
 from claimtide.llm import jobs, urls
-from claimtide.llm.bloom import build_cascade
+from claimtide.llm.bloom import build_cascade, might_be_among
 from tests.llm.samples import with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -39,6 +39,14 @@ def test_a_leaky_cascade_is_still_exact_on_its_universe(spark):
     assert found == list(map(str, range(0, 6000, 30)))
 
 
+@pytest.mark.parametrize("max_bytes, most_mistakes", [(2**20, 150), (500, 1500), (0, 9000)])
+def test_a_single_filter_passes_all_members_however_small_it_must_be(spark, max_bytes, most_mistakes):
+    keys = spark.range(10_000, numPartitions=2).selectExpr("id", "unhex(sha2(string(id), 256)) AS key")
+    passing = keys.where(might_be_among("key", keys.where("id < 1000"), max_bytes=max_bytes))
+    assert passing.where("id < 1000").count() == 1000
+    assert passing.where("id >= 1000").count() <= most_mistakes
+
+
 @pytest.mark.parametrize("sizing", [{}, {"max_bytes": 0}], ids=["cascade", "too large to broadcast"])
 def test_longest_fitting_rule_decides(spark, sizing):
     rows = [*((number, *case) for number, case in enumerate(CASES)), (0, *CASES[0]), (None, *CASES[2])]
