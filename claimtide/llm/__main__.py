@@ -9,6 +9,8 @@ from claimtide.session import build_session
 
 JOBS = (
     jobs.quality_rules,
+    jobs.policy_verdicts,
+    jobs.quality_training,
     jobs.quality_scores,
     jobs.simhash_duplicates,
     jobs.licence_scan,
@@ -18,6 +20,7 @@ JOBS = (
     jobs.token_counts,
     jobs.sentence_pieces,
     jobs.sequence_packing,
+    jobs.training_sequences,
 )
 
 
@@ -28,8 +31,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     for job in JOBS:
         command = commands.add_parser(job.__name__, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.add_argument("--output", required=True, metavar="FOLDER")
-        for name in list(inspect.signature(job).parameters)[1:]:
-            command.add_argument(f"--{name.replace('_', '-')}", required=name == "source", metavar="FOLDER")
+        for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
+            command.add_argument(f"--{name.replace('_', '-')}", required=parameter.default is parameter.empty)
         command.set_defaults(job=job)
     options = vars(parser.parse_args(argv))
     job, output = options.pop("job"), options.pop("output")

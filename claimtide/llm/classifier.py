@@ -22,6 +22,7 @@ from claimtide.llm.measures import Tokens, measure_texts
 from claimtide.llm.sampling import bounded_sample
 from claimtide.operators.versions import first_row
 from claimtide.session import write_through
+from claimtide.sources.storage import SnapshotTable
 
 # The structure statistics: each is the logarithm of one plus a measure per another. Variety of
 # words is a ratio of logarithms, since the plain share of different words falls with the length of any text.
@@ -47,6 +48,9 @@ _FIRST_WORD = len(_RATIOS)
 _FIRST_METADATUM = _FIRST_WORD + _WORD_BUCKETS
 _N_FEATURES = _FIRST_METADATUM + _METADATA_BUCKETS
 
+# Stored with a model, whose parameters mean nothing under other features.
+_LAYOUT = f"{', '.join(map('/'.join, _RATIOS))}, {_WORD_BUCKETS} words, {_METADATA_BUCKETS} metadata"
+
 # A statistic is scaled by its spread among the examples, or by this if it hardly varied there, and is
 # held within a few spreads so that one extreme value cannot swamp all the products it takes part in.
 _LEAST_SPREAD = 0.05
@@ -136,6 +140,23 @@ def fit(
     return replace(model, machine=machine, n_examples=table.num_rows)
 
 
+def save(spark: SparkSession, model: QualityModel, path: str) -> None:
+    """Make ``model`` the one stored at ``path``, as a row of Parquet. A stopped write leaves the earlier one."""
+    arrays = vars(model.machine) | {"means": model.means, "spreads": model.spreads}
+    row = {name: [values.ravel()] for name, values in arrays.items()}
+    row |= {"n_examples": [model.n_examples], "layout": [_LAYOUT]}
+    SnapshotTable(spark, path).replace(spark.createDataFrame(pa.table(row)))
+
+
+def load(spark: SparkSession, path: str) -> QualityModel:
+    """The model last saved at ``path``. One that was fitted on other features is refused."""
+    row = SnapshotTable(spark, path).read().first()
+    if row.layout != _LAYOUT:
+        raise ValueError(f"The model at {path} was fitted on other features and must be fitted again: {row.layout}")
+    machine = Machine(np.array(row.bias), np.array(row.weights), np.reshape(row.factors, (-1, _N_FEATURES)))
+    return QualityModel(machine, np.array(row.means), np.array(row.spreads), row.n_examples)
+
+
 def score(model: QualityModel, inputs: Inputs = Inputs()) -> Column:
     """The probability of the label 1, from the same ``inputs`` as the model was fitted on.
 

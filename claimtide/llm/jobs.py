@@ -1,4 +1,4 @@
-"""The training-data jobs. Each takes a session and the source of the corpus tables."""
+"""The training-data jobs. Each takes a session and the folders that it works on."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +46,15 @@ def sentence_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None
     return encoded.select("doc_id", F.size("coded.ids").cast("bigint").alias("n_tokens"), "coded.*")
 
 
-def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Allow or block every page by the longest rule that fits its URL; a page that none fits is allowed."""
-    listed = spark.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))))
+def url_verdicts(spark: SparkSession, source: str, rule_dir: str | None = None) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL; a page that none fits is allowed.
+
+    The lists in ``rule_dir``, if given, replace the default rules.
+    """
+    if rule_dir:
+        listed = urls.read_rules(spark, rule_dir)
+    else:
+        listed = spark.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))))
     return urls.judge_urls(read_corpus(spark, source, "pages"), listed.toDF("verdict", "host", "path"))
 
 
@@ -58,13 +64,26 @@ def simhash_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def quality_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's probability of being of good quality, and whether it was held out from learning."""
-    score = classifier.score(quality_model(spark, source), quality_inputs()).alias("score")
+def quality_scores(spark: SparkSession, source: str, model_dir: str | None = None) -> DataFrame:
+    """Each document's probability of being of good quality, and whether it was held out from learning.
+
+    The model is the one stored in ``model_dir`` if given, so that the source needs no labels.
+    """
+    model = classifier.load(spark, model_dir) if model_dir else quality_model(spark, source)
+    score = classifier.score(model, quality_inputs()).alias("score")
     scored = read_corpus(spark, source, "documents").select("doc_id", _is_held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
+def quality_training(spark: SparkSession, source: str, model_dir: str) -> DataFrame:
+    """Store the classifier in ``model_dir``, and count the held-out documents by label and prediction."""
+    classifier.save(spark, quality_model(spark, source), model_dir)
+    labels = read_corpus(spark, source, "labels").where(_is_held_out() & F.col("quality").isin(0, 1))
+    scores = quality_scores(spark, source, model_dir).where("held_out").select("doc_id", "predicted").distinct()
+    judged = scores.join(labels.select("doc_id", "quality").distinct(), "doc_id")
+    return judged.groupBy("quality", "predicted").agg(F.count("*").alias("n_documents"))
+
+
 def quality_model(spark: SparkSession, source: str) -> classifier.QualityModel:
     """The classifier learnt from the source's labels, except for the held-out quarter."""
     labels = read_corpus(spark, source, "labels").where(~_is_held_out())
@@ -88,7 +107,16 @@ def quality_rules(spark: SparkSession, source: str, target: str | None = None) -
     folder = f"{resolve_target(spark, target)}/corpus"
     ledger = rules.store(rules.evaluate(read_corpus(spark, source, "documents")), f"{folder}/rule_ledger")
     rules.store(rules.ablations(ledger), f"{folder}/rule_ablations")
-    return rules.apply_policy(ledger).select(
+    return _rule_verdicts(ledger, rules.STANDARD)
+
+
+def policy_verdicts(spark: SparkSession, target: str, policy: str) -> DataFrame:
+    """Judge the ledger that ``quality_rules`` stored in ``target`` by another policy, without reading a text."""
+    return _rule_verdicts(rules.load(spark, f"{target}/corpus/rule_ledger"), rules.policy_of(policy))
+
+
+def _rule_verdicts(ledger: DataFrame, policy: rules.Policy) -> DataFrame:
+    return rules.apply_policy(ledger, policy).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -121,6 +149,13 @@ def sequence_packing(spark: SparkSession, source: str, tokenizer_dir: str | None
     return packing_plan(read_corpus(spark, source, "documents"), tokenizer_dir)
 
 
+def training_sequences(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed sequences themselves: their token ids, and the offsets at which their pieces begin."""
+    tokenizer = Tokenizer(spark, tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
+    pieces = packing.cut_pieces(read_corpus(spark, source, "documents"), tokenizer, SEQUENCE_LENGTH, END_ID)
+    return packing.assemble(packing.pack(pieces, SEQUENCE_LENGTH))
+
+
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of ``documents``, with a checksum in place of its ids."""
     tokenizer = Tokenizer(documents.sparkSession, tokenizer_path(WORD_TOKENIZER, tokenizer_dir))

@@ -8,7 +8,7 @@ trying another policy never reads a text again.
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.llm.measures import MEASURES, measure
@@ -71,6 +71,14 @@ STRICT = Policy("strict-1", mask_of(rule.name for rule in RULES))
 POLICIES = (BASE, STANDARD, STRICT)
 
 
+def policy_of(version: str) -> Policy:
+    """The one of ``POLICIES`` with that version."""
+    known = {policy.version: policy for policy in POLICIES}
+    if version not in known:
+        raise ValueError(f"Unknown policy {version!r}; choose among {', '.join(known)}")
+    return known[version]
+
+
 def evaluate(documents: DataFrame, keys: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
     """The ledger: per row, its ``keys``, the measurements of its whole text and its ``failure_bits``.
 
@@ -89,6 +97,11 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def load(spark: SparkSession, path: str) -> DataFrame:
+    """The ledger or report last stored at ``path``."""
+    return SnapshotTable(spark, path).read()
+
+
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Add the verdict ``kept``, the ``policy`` that gave it and the names of all ``failed_rules``."""
     bits = F.col("failure_bits")

@@ -7,7 +7,7 @@ URLs are judged where they lie and are never joined or shuffled.
 
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtide.functions import ColumnOrName
@@ -17,6 +17,7 @@ from claimtide.operators.joins import attach
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_RULE_LINE = rf"\A(?:({ALLOW}|{BLOCK})\s+)?([^/\s]*[^/\s:])(/\S*)?\z"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -30,6 +31,20 @@ def path_of(url: ColumnOrName) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
 
 
+def read_rules(spark: SparkSession, path: str) -> DataFrame:
+    """The rules in text files with lines such as ``allow example.net/en/`` or ``block net/``.
+
+    A line without a verdict blocks, as in published lists of domains, and one without a path covers the
+    whole host. Blank lines and comments from ``#`` are skipped. Any other line is an error.
+    """
+    line = F.regexp_replace("value", r"\A\s+|\s*(#.*)?\z", "")
+    lines = spark.read.text(path).select(line.alias("line")).where(F.col("line") != "")
+    unreadable = F.raise_error(F.concat(F.lit("Not a URL rule: "), "line"))
+    checked = F.when(F.col("line").rlike(_RULE_LINE), F.col("line")).otherwise(unreadable)
+    verdict, host, prefix = (F.regexp_extract(checked, _RULE_LINE, group) for group in (1, 2, 3))
+    return lines.select(F.when(verdict == ALLOW, ALLOW).otherwise(BLOCK), host, prefix).toDF("verdict", "host", "path")
+
+
 def judge_urls(
     pages: DataFrame, rules: DataFrame, key: str = "page_id", url: str = "url", default: str = ALLOW, **sizing: int
 ) -> DataFrame:
