@@ -69,7 +69,8 @@ def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def _k_means(points: np.ndarray, size: int) -> np.ndarray:
-    centroids = points[np.random.default_rng(0).permutation(len(points))[:size]]
+    # Centroids that started on copies of one point would all be lost but one.
+    centroids = np.random.default_rng(0).permutation(np.unique(points, axis=0))[:size]
     last_error = np.inf
     while True:
         members = _nearest(points, centroids)

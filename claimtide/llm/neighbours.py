@@ -28,6 +28,9 @@ _MAX_CENTROIDS = 2**10
 _ENTRIES_PER_CELL = 16
 _SCORES_PER_STEP = 2**22
 
+# A cell with this many times the usual entries is searched for copies. At most one cell in so many can be.
+_CROWDED = 64
+
 _PROBES = "query_id long, vector array<double>, shard long, cells array<int>"
 _CANDIDATES = "query_id long, id long, score double, cell long"
 _NO_CANDIDATES = pa.schema({"query_id": "int64", "id": "int64", "score": "double", "cell": "int64"}).empty_table()
@@ -106,7 +109,7 @@ def search(index: MultiIndex, queries: DataFrame, k: int, depth: int, task_rows:
     """
     prepare_workers(queries.sparkSession)
     cells_per_shard = math.ceil(index.codebooks.n_cells * task_rows / max(index.sizes.sum(), 1))
-    entries = index.entries.withColumn("shard", F.floor(F.col("cell") / cells_per_shard))
+    entries = contenders(index, k).withColumn("shard", F.floor(F.col("cell") / cells_per_shard))
     probes = write_through(_probes(index, queries, k, depth, cells_per_shard))
 
     by_entries, by_queries = GroupSplit(entries, "shard", 2 * task_rows), GroupSplit(probes, "shard", task_rows)
@@ -120,6 +123,21 @@ def search(index: MultiIndex, queries: DataFrame, k: int, depth: int, task_rows:
     return _ranked(candidates, k).select("query_id", "rank", "id", "score")
 
 
+def contenders(index: MultiIndex, k: int) -> DataFrame:
+    """The entries without those copies in crowded cells that cannot be among any query's ``k`` nearest.
+
+    Equal vectors tie and ties go to the smaller id, so only the ``k + 1`` lowest ids of a vector can be
+    found, one of them being the query's own. The result is the same, but a huge group of copies is no
+    longer scored against each of its own members.
+    """
+    crowded = np.flatnonzero(index.sizes > _CROWDED * index.sizes.mean()).tolist()
+    if not crowded:
+        return index.entries
+    is_crowded = F.col("cell").isin(crowded)
+    lowest = top_rows(index.entries.where(is_crowded), ["cell", "vector"], [F.col("id")], k + 1, "copy")
+    return index.entries.where(~is_crowded).unionByName(write_through(lowest.drop("copy")))
+
+
 def measure_recall(index: MultiIndex, queries: DataFrame, found: DataFrame, k: int, sample: int = 256) -> float:
     """The share of the true ``k`` nearest that ``found`` holds, on a fresh sample of queries; 1 if there are none."""
     truth = _exact_neighbours(index, bounded_sample(index.fitting(queries), "id", sample, seed=1).toArrow(), k)

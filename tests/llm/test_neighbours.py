@@ -86,3 +86,14 @@ def test_nothing_to_find_gives_no_rows(spark, tmp_path, rows):
     found = jobs.nearest_neighbours(spark, str(tmp_path))
     assert found.collect() == []
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
+
+
+def test_a_third_of_all_rows_being_copies_costs_little_and_changes_no_result(spark, monkeypatch):
+    drawn = "transform(sequence(1, 8), n -> hash(if(id % 3 = 0, 0, id), n) / pow(2, if(id % 3 = 0, 30, 31)))"
+    vectors = spark.range(6000, numPartitions=2).selectExpr("id", f"{drawn} AS vector")
+    index, queries = neighbours.build_index(vectors), vectors.where("id % 20 = 0 OR id < 30")
+    assert (index.entries.count(), neighbours.contenders(index, 5).count()) == (6000, 4006)
+    found = sorted(neighbours.search(index, queries, 5, 40).collect())
+    assert [row.id for row in found if row.query_id == 3] == [0, 6, 9, 12, 15]
+    monkeypatch.setattr(neighbours, "contenders", lambda index, _: index.entries)
+    assert found == sorted(neighbours.search(index, queries, 5, 40).collect())
