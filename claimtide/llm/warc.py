@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from claimtide.functions import ColumnOrName
 from claimtide.llm.batches import SLICE_BYTES, prepare_workers
 
-_AFTER_BLANK_LINE = r"(?<=\n\r?\n)"
 _GZIP_MAGIC = b"\x1f\x8b"
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,10})\s*$")
 
@@ -74,20 +73,18 @@ def parse_records(records: DataFrame, record: str = "record") -> DataFrame:
     is shorter than it claims. Header lines may end in a bare line feed, as some servers send them. Every
     row gives one row; other columns are ignored.
     """
-    # Latin-1 has one character per byte, so lengths in the text are lengths in the record.
-    parts = F.split(F.decode("raw", "ISO-8859-1"), _AFTER_BLANK_LINE, 3)
-    head = F.when(F.col("parts")[0].startswith("WARC/"), F.col("parts")[0])
+    is_warc = F.col("raw").cast("string").startswith("WARC/")
+    is_http = F.lower(_field("Content-Type")).startswith("application/http")
     located = (
         records.select(F.col(record).alias("raw"))
-        .select("raw", parts.alias("parts"))
-        .select("raw", F.length(head).alias("head_size"), F.get("parts", 1).alias("block_head"))
-        .withColumn("head", _unfold(F.make_valid_utf8(F.substring("raw", 1, "head_size").cast("string"))))
+        .withColumn("head_size", F.when(is_warc, _head_size("raw")))
+        .withColumn("head", F.make_valid_utf8(F.substring("raw", 1, "head_size").cast("string")))
+        .withColumn("head", _unfold(F.col("head")))
         .withColumn("claimed", _field("Content-Length").try_cast("int"))
         .withColumn("block", F.substring("raw", F.col("head_size") + 1, "claimed"))
+        .withColumn("http_size", F.when(is_http, _head_size("block")))
+        .withColumn("http", F.decode(F.substring("block", 1, "http_size"), "ISO-8859-1"))
     )
-    is_http = F.lower(_field("Content-Type")).startswith("application/http")
-    located = located.withColumn("http", F.when(is_http, F.left("block_head", "claimed")))
-    after_headers = F.zeroifnull(F.length("http")) + 1
     fields = located.select(
         _field("WARC-Record-ID").alias("record_id"),
         F.lower(_field("WARC-Type")).alias("record_type"),
@@ -98,7 +95,7 @@ def parse_records(records: DataFrame, record: str = "record") -> DataFrame:
         (F.isnotnull(_field("WARC-Truncated")) | (F.length("block") < F.col("claimed"))).alias("truncated"),
         F.regexp_extract("http", r"\AHTTP/\S+ (\d{3})", 1).try_cast("int").alias("http_status"),
         _header_list(F.col("http")).alias("http_headers"),
-        F.substr("block", after_headers).alias("payload"),
+        F.substr("block", F.zeroifnull("http_size") + 1).alias("payload"),
     )
     # A filter that Spark pushed below this step would repeat the parsing for every field it mentions.
     return fields.select(F.inline_outer(F.array(F.struct("*"))))
@@ -109,12 +106,19 @@ def header(headers: ColumnOrName, name: str) -> Column:
     return F.get(F.filter(headers, lambda field: F.lower(field["name"]) == name.lower()), 0)["value"]
 
 
+def _head_size(message: str) -> Column:
+    """The bytes up to and including the first blank line. The search is on bytes, so no payload is decoded."""
+    lines = F.concat(F.substring_index(F.col(message).cast("string"), "\n\r\n", 1), F.lit("\n"))
+    return F.octet_length(F.substring_index(lines, "\n\n", 1)) + 2
+
+
 def _field(name: str) -> Column:
     return F.nullif(F.btrim(F.regexp_extract("head", rf"\n(?i){name}:([^\r\n]*)", 1), F.lit(" \t")), F.lit(""))
 
 
 def _unfold(lines: Column) -> Column:
-    return F.regexp_replace(lines, r"\r?\n[ \t]+", " ")
+    is_folded = lines.contains("\n ") | lines.contains("\n\t")
+    return F.when(is_folded, F.regexp_replace(lines, r"\r?\n[ \t]+", " ")).otherwise(lines)
 
 
 def _header_list(message_head: Column) -> Column:

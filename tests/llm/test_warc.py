@@ -161,11 +161,11 @@ def test_payloads_are_shuffled_once(spark):
 
 
 def test_heads_with_bare_line_feeds_keep_the_whole_payload(spark):
-    payload, raws = b"\r\n<p>one</p>\n\n<p>two</p>\r\n\r\n<p>three</p>", []
+    payload, raws = b"\r\n<p>one</p>\n\n<p>\xff\xf0</p>\r\n\r\n<p>three</p>", []
     for outer, inner in ((b"\r\n", b"\r\n"), (b"\r\n", b"\n"), (b"\n", b"\r\n"), (b"\n", b"\n")):
-        message = inner.join([b"HTTP/1.0 200 OK", b"Vary: a,", b" b", b"", payload])
+        message = inner.join([b"HTTP/1.0 200 OK", b"Vary: a,", b" b\xf0", b"", payload])
         head = [b"WARC/1.0", b"Content-Type: application/http", b"Content-Length: %d" % len(message)]
         raws.append((outer.join([*head, b"", message]),))
     found = warc.parse_records(spark.createDataFrame(raws, "record binary"))
-    expected = (200, [("Vary", "a, b")], payload, False)
+    expected = (200, [("Vary", "a, b\xf0")], payload, False)
     assert found.select("http_status", "http_headers", "payload", "truncated").collect() == [expected] * 4
